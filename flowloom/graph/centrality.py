@@ -24,9 +24,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     state = degrees(edges).select("vertex", F.lit(1.0).alias("mass"), F.lit(1.0).alias("arrived"))
     largest_arrival = 1.0
     while largest_arrival > tolerance / (1 + tolerance):
-        for _ in range(STEPS_PER_WRITE):
-            state = _pass_on(state, transfers)
-        state = write_through(state)
+        state = write_through(_pass_on(state, transfers, STEPS_PER_WRITE))
         largest_arrival = state.agg(F.max("arrived")).first()[0] or 0.0
     return state.select("vertex", (F.col("mass") / state.agg(F.sum("mass")).scalar()).alias("score"))
 
@@ -42,13 +40,10 @@ def _transfers(edges: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _pass_on(state: DataFrame, transfers: DataFrame) -> DataFrame:
-    fraction = F.col("fraction")
-    return (
-        transfers.join(state, "vertex")
-        .groupBy(F.col("dst").alias("vertex"))
-        .agg(
-            (1 + F.sum(fraction * F.col("mass"))).alias("mass"),
-            F.sum(fraction * F.col("arrived")).alias("arrived"),
-        )
-    )
+def _pass_on(state: DataFrame, transfers: DataFrame, steps: int) -> DataFrame:
+    receiver = F.col("dst").alias("vertex")
+    mass = (1 + F.sum(F.col("fraction") * F.col("mass"))).alias("mass")
+    arrived = F.sum(F.col("fraction") * F.col("arrived")).alias("arrived")
+    for _ in range(steps):
+        state = transfers.join(state, "vertex").groupBy(receiver).agg(mass, arrived)
+    return state

@@ -1,4 +1,8 @@
-"""Communities of high modularity on weighted, undirected edges."""
+"""Communities of high modularity on weighted, undirected edges between numbered vertices.
+
+Modularity rewards groups that exchange more than their sizes would give by chance. The search
+first merges groups, many at a time, and then lets single vertices change sides.
+"""
 
 import itertools
 
@@ -6,109 +10,146 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import share, total_if
-from flowloom.graph.links import attach, both_directions, degrees
+from flowloom.graph.links import attach, both_directions
 from flowloom.operators.lookup import Lookup
 from flowloom.session import write_through
 
+# Vertices stop changing sides once a pass adds less modularity than this.
+MIN_IMPROVEMENT = 0.002
+
 
 def find_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
-    """Each vertex's `community`, named after the member that the others gathered around.
+    """Each vertex's `community`, named after its busiest member, and the number of its `members`.
 
-    Two groups gain from merging if they exchange more than `resolution` times what their sizes
-    would give by chance. In each pass, many groups at once join their most rewarding larger
-    neighbour, and the graph shrinks to one vertex per group. Every pass raises the modularity, and
-    the search ends when no merge can.
+    `inside_share` is the part of the vertex's weight that stays inside the community, and
+    `community_inside_share` that of all members. A higher `resolution` gives smaller communities.
     """
-    membership = degrees(edges).select("vertex", F.col("vertex").alias("community"))
-    groups = both_directions(edges)
-    all_weight = groups.agg(F.sum("weight")).first()[0]
-    if not all_weight:
-        return membership
-    chance = resolution / all_weight
+    arcs = both_directions(edges)
+    volumes = Lookup.of(_volumes(arcs))
+    all_volume = volumes.rows.agg(F.sum("volume")).first()[0] or 1.0
+    chance = resolution / all_volume
+    merged = _merge_groups(arcs, volumes, chance)
+    standings = _move_vertices(arcs, volumes, merged, chance, MIN_IMPROVEMENT * all_volume)
+    per_community = standings.groupBy("community").agg(
+        F.max(F.struct("volume", "vertex"))["vertex"].alias("busiest"),
+        F.count("*").alias("members"),
+        share(F.sum("inside"), F.sum("volume")).alias("community_inside_share"),
+    )
+    return (
+        volumes.like(per_community)
+        .join_to(standings, "community")
+        .withColumns({"community": F.col("busiest"), "inside_share": share("inside", "volume")})
+        .select("vertex", "community", "members", "inside_share", "community_inside_share")
+    )
+
+
+def _volumes(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy(F.col("src").alias("vertex")).agg(F.sum("weight").alias("volume"))
+
+
+def _heads(vertex: str, seed: int) -> Column:
+    return F.xxhash64(vertex, F.lit(seed)) > 0
+
+
+def _merge_groups(arcs: DataFrame, volumes: Lookup, chance: float) -> DataFrame:
+    """Merge groups and contract the graph until no merge pays. Every pass raises the modularity."""
+    membership = volumes.rows.withColumn("community", F.col("vertex"))
     for seed in itertools.count():
-        wishes = write_through(_wishes(groups, chance))
+        wishes = write_through(_wishes(arcs, volumes.like(_volumes(arcs)), chance))
         if wishes.isEmpty():
-            return membership
-        moves = Lookup.of_stored(write_through(_granted(wishes, chance, seed)))
-        membership = write_through(_moved(membership, moves, "community"))
-        merged = _moved(_moved(groups, moves, "src"), moves, "dst")
-        groups = write_through(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+            break
+        moves = volumes.like(write_through(_granted(wishes, volumes, chance, seed)))
+        membership = _moved(membership, moves, "community")
+        contracted = _moved(_moved(arcs, moves, "src"), moves, "dst").groupBy("src", "dst")
+        arcs = write_through(contracted.agg(F.sum("weight").alias("weight")))
+    return write_through(membership)
 
 
-def _wishes(groups: DataFrame, chance: float) -> DataFrame:
+def _wishes(arcs: DataFrame, volumes: Lookup, chance: float) -> DataFrame:
     """Each group `src` whose best merge is with a larger group `dst`, and the `gain` of it."""
-    volumes = Lookup.of(
-        groups.groupBy(F.col("src").alias("vertex")).agg(F.sum("weight").alias("volume"))
-    )
     gain = F.col("weight") - chance * (F.col("src_volume") * F.col("dst_volume"))
     return (
-        attach(attach(groups, volumes, "src"), volumes, "dst")
-        .where((F.col("src") != F.col("dst")) & (gain > 0))
+        attach(attach(arcs, volumes, "src"), volumes, "dst")
+        .withColumn("gain", gain)
+        .where("src != dst AND gain > 0")
         .groupBy("src", "src_volume")
-        .agg(F.max(F.struct(gain.alias("gain"), "dst_volume", "dst")).alias("best"))
-        .select("src", "src_volume", "best.*")
-        .where(F.struct("src_volume", "src") < F.struct("dst_volume", "dst"))
-        .select("src", "dst", "gain", F.col("src_volume").alias("volume"))
+        .agg(F.max(F.struct("gain", "dst_volume", "dst")).alias("best"))
+        .where("(src_volume, src) < (best.dst_volume, best.dst)")
+        .selectExpr("src", "best.dst", "best.gain", "src_volume AS volume")
     )
 
 
-def _granted(wishes: DataFrame, chance: float, seed: int) -> DataFrame:
+def _granted(wishes: DataFrame, volumes: Lookup, chance: float, seed: int) -> DataFrame:
     """The wishes that can be met together, as `vertex` and `target`.
 
-    A group that both applies and has applicants tosses a coin for which role it plays. Applicants
-    to one host also end up with each other, so each must gain more than its half of what that could
+    A group that both applies and has applicants tosses a coin, and hosts on heads. Applicants to
+    one host also end up with each other, so each must gain more than its half of what that could
     cost. The best applicant is always taken, at the others' expense.
     """
-    roles = wishes.selectExpr("dst AS vertex", "volume", "struct(gain, src, volume) AS bid")
-    hosts = Lookup.of(
-        roles.unionByName(wishes.selectExpr("src AS vertex"), allowMissingColumns=True)
+    bids = wishes.selectExpr("dst AS vertex", "struct(gain, src, volume) AS bid")
+    hosts = volumes.like(
+        bids.unionByName(wishes.selectExpr("src AS vertex"), allowMissingColumns=True)
         .groupBy("vertex")
         .agg(
-            F.sum("volume").alias("crowd"),
+            F.sum("bid.volume").alias("crowd"),
             F.max("bid").alias("best"),
             F.bool_or(F.isnull("bid")).alias("applies"),
         )
-        .where(F.col("best").isNotNull())
     )
-
-    def chooses_to_host(group: str) -> Column:
-        return F.xxhash64(group, F.lit(seed)) > 0
-
-    can_leave = F.col("src_best").isNull() | ~chooses_to_host("src")
-    host_stays = ~F.col("dst_applies") | chooses_to_host("dst")
-    others = F.col("dst_crowd") - F.col("volume") + F.col("dst_best.volume")
-    pays_off = F.col("gain") > chance * F.col("volume") * others / 2
+    can_leave = F.isnull("src_crowd") | ~_heads("src", seed)
+    host_stays = ~F.col("dst_applies") | _heads("dst", seed)
+    pays_off = F.col("gain") > chance * F.expr("volume * (dst_crowd - volume + dst_best.volume) / 2")
     return (
-        attach(attach(wishes, hosts, "dst"), hosts, "src", "left")
-        .where(can_leave & host_stays & (pays_off | (F.col("src") == F.col("dst_best.src"))))
+        attach(attach(wishes, hosts, "dst"), hosts, "src")
+        .where(can_leave & host_stays & (pays_off | F.expr("src = dst_best.src")))
         .selectExpr("src AS vertex", "dst AS target")
     )
 
 
 def _moved(rows: DataFrame, moves: Lookup, column: str) -> DataFrame:
-    with_target = attach(rows, moves, column, "left")
-    return with_target.withColumn(column, F.coalesce(f"{column}_target", column)).select(*rows.columns)
-
+    target = F.coalesce(f"{column}_target", column)
+    return attach(rows, moves, column, "left").withColumn(column, target).select(*rows.columns)
 
-def describe_communities(edges: DataFrame, membership: DataFrame) -> DataFrame:
-    """Add to each vertex its community's `members` and how much of their weight stays inside.
 
-    `inside_share` is that of the vertex itself, `community_inside_share` that of all members.
-    """
-    assigned = Lookup.of_stored(membership)
-    is_inside = F.col("src_community") == F.col("dst_community")
-    per_vertex = write_through(
-        attach(attach(both_directions(edges), assigned, "src"), assigned, "dst")
-        .groupBy(F.col("src").alias("vertex"), F.col("src_community").alias("community"))
-        .agg(F.sum("weight").alias("weight"), total_if(is_inside, "weight").alias("inside"))
+def _move_vertices(
+    arcs: DataFrame, volumes: Lookup, membership: DataFrame, chance: float, min_gain: float
+) -> DataFrame:
+    """Let a random half of the vertices move at a time; return the best `_standings` reached."""
+    best, best_quality = None, float("-inf")
+    for seed in itertools.count():
+        standings = write_through(_standings(arcs, volumes.like(membership), chance))
+        quality = standings.agg(F.sum("quality")).first()[0] or 0.0
+        if quality < best_quality + min_gain:
+            return standings if quality > best_quality else best
+        best, best_quality = standings, quality
+        community = F.coalesce(F.when(_heads("vertex", seed), F.col("better")), "community")
+        membership = standings.select("vertex", "volume", community.alias("community"))
+
+
+def _standings(arcs: DataFrame, membership: Lookup, chance: float) -> DataFrame:
+    """Per vertex: its weight `inside` its community, its part of the `quality`, and any `better`."""
+    sizes = membership.like(
+        membership.rows.groupBy(F.col("community").alias("vertex")).agg(F.sum("volume").alias("size"))
     )
-    per_community = per_vertex.groupBy("community").agg(
-        F.count("*").alias("members"),
-        share(F.sum("inside"), F.sum("weight")).alias("community_inside_share"),
+    ties = (
+        attach(attach(arcs, membership, "src"), membership, "dst")
+        .selectExpr("src", "src_volume AS volume", "src_community AS own", "dst_community AS other", "weight")
+        .groupBy("src", "volume", "own", "other")
+        .agg(F.sum("weight").alias("weight"))
     )
+    is_own, by_chance = F.col("own") == F.col("other"), chance * F.col("volume")
+    offer = F.struct((F.col("weight") - by_chance * F.col("other_size")).alias("gain"), "other")
+    staying = F.col("inside") - by_chance * (F.col("own_size") - F.col("volume"))
     return (
-        Lookup.of(per_community)
-        .join_to(per_vertex, "community")
-        .withColumn("inside_share", share("inside", "weight"))
-        .select("vertex", "community", "members", "inside_share", "community_inside_share")
+        attach(attach(ties, sizes, "own"), sizes, "other")
+        .groupBy("src", "volume", "own", "own_size")
+        .agg(total_if(is_own, "weight").alias("inside"), F.max(F.when(~is_own, offer)).alias("offer"))
+        .select(
+            F.col("src").alias("vertex"),
+            F.col("own").alias("community"),
+            "volume",
+            "inside",
+            (F.col("inside") - by_chance * F.col("own_size")).alias("quality"),
+            F.when(F.col("offer.gain") > staying, F.col("offer.other")).alias("better"),
+        )
     )

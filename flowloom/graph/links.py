@@ -1,6 +1,6 @@
 """Edges between institutions, taken from the history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.volumes import total_if
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import both_ways
+from flowloom.operators.ranking import number_rows
 from flowloom.operators.registry import Registry
 from flowloom.session import write_through
 from flowloom.settings import NOISE_THRESHOLD, SAMPLING_RATE
@@ -59,12 +60,17 @@ def attach(edges: DataFrame, values: Lookup, end: str, how: str = "inner") -> Da
 
 
 def on_numbered_vertices(
-    edges: DataFrame, algorithm: Callable[[DataFrame], DataFrame]
+    edges: DataFrame, algorithm: Callable[[DataFrame], DataFrame], also: Sequence[str] = ()
 ) -> DataFrame:
-    """Run an algorithm on numbers instead of long labels, and label its result."""
-    numbers = Lookup.of(degrees(edges).select("vertex", F.monotonically_increasing_id().alias("id")))
-    numbered = attach(attach(edges, numbers, "src"), numbers, "dst").selectExpr(
-        "src_id AS src", "dst_id AS dst", "weight"
-    )
-    result = algorithm(write_through(numbered))
-    return numbers.join_to(result.withColumnRenamed("vertex", "id"), "id").select(*result.columns)
+    """Run an algorithm on numbers that sort like the labels, which can be very long.
+
+    The result gets its labels back in `vertex` and in the columns `also`.
+    """
+    numbers = Lookup.of_stored(number_rows(degrees(edges).select("vertex"), ["vertex"]))
+    numbered = attach(attach(edges, numbers, "src"), numbers, "dst")
+    result = algorithm(write_through(numbered.selectExpr("src_place src", "dst_place dst", "weight")))
+    labels = numbers.view(lambda rows: rows.selectExpr("place AS vertex", "vertex AS label"))
+    for column in ("vertex", *also):
+        labelled = attach(result, labels, column).withColumn(column, F.col(f"{column}_label"))
+        result = labelled.select(*result.columns)
+    return result

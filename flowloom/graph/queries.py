@@ -1,11 +1,13 @@
 """The graph analyses, run on a dataset folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.graph.centrality import pagerank
 from flowloom.graph.cohesion import cores, triangles
-from flowloom.graph.communities import describe_communities, find_communities
+from flowloom.graph.communities import find_communities
 from flowloom.graph.links import as_edges, on_numbered_vertices, research_links
 from flowloom.graph.reach import components, distances
 from flowloom.operators.pairs import institution_links
@@ -37,7 +39,8 @@ def collaboration_cores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate groups of institutions that links above the noise threshold connect."""
-    return _labelled(components(as_edges(collaboration_links(spark, data_dir).where("strong"))))
+    edges = as_edges(collaboration_links(spark, data_dir).where("strong"))
+    return _labelled(on_numbered_vertices(edges, components, also=["component"]))
 
 
 def collaboration_communities(
@@ -45,7 +48,8 @@ def collaboration_communities(
 ) -> DataFrame:
     """Groups of institutions that exchange far more among themselves than with others."""
     edges = as_edges(collaboration_links(spark, data_dir))
-    return _labelled(describe_communities(edges, find_communities(edges, resolution)))
+    search = partial(find_communities, resolution=resolution)
+    return _labelled(on_numbered_vertices(edges, search, also=["community"]))
 
 
 def hops_from_pinned(spark: SparkSession, data_dir: str) -> DataFrame:

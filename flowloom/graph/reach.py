@@ -14,34 +14,35 @@ HOPS_PER_WRITE = 8
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """Each vertex's `component`, named after its least vertex, and the number of its `members`.
+    """Each numbered vertex's `component`, named after its least vertex, and its `members`.
 
     Edges are rewired until every component is a star around its least vertex. The number of passes
     grows with the logarithm of a chain's length (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014).
     """
     edges = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    vertices = Lookup.of_stored(degrees(edges))
     while not _are_stars(edges):
-        edges = write_through(_join_lesser_neighbours(_skip_to_grandparents(edges)))
+        for rewire in (_skip_to_grandparents, _join_lesser_neighbours):
+            edges = rewire(edges, vertices.like(_parents(edges)))
+        edges = write_through(edges)
     membership = edges.toDF("vertex", "component").union(edges.select("dst", "dst").distinct())
-    sizes = membership.groupBy("component").agg(F.count("*").alias("members"))
-    return Lookup.of(sizes).join_to(membership, "component").select("vertex", "component", "members")
+    sizes = vertices.like(membership.groupBy("component").agg(F.count("*").alias("members")))
+    return sizes.join_to(membership, "component").select("vertex", "component", "members")
 
 
-def _parents(edges: DataFrame) -> Lookup:
+def _parents(edges: DataFrame) -> DataFrame:
     """Each vertex's least neighbour. All edges here lead from the greater to the lesser end."""
-    return Lookup.of(edges.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("parent")))
+    return edges.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("parent"))
 
 
-def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
-    with_parent = attach(edges, _parents(edges), "dst", "left")
-    return with_parent.select("src", F.coalesce("dst_parent", "dst").alias("dst"))
+def _skip_to_grandparents(edges: DataFrame, parents: Lookup) -> DataFrame:
+    return attach(edges, parents, "dst", "left").selectExpr("src", "nvl(dst_parent, dst) AS dst")
 
 
-def _join_lesser_neighbours(edges: DataFrame) -> DataFrame:
-    child = F.when(F.col("dst") == F.col("src_parent"), F.col("src")).otherwise(F.col("dst"))
-    with_parent = attach(edges, _parents(edges), "src")
-    return with_parent.select(child, "src_parent").toDF("src", "dst").distinct()
+def _join_lesser_neighbours(edges: DataFrame, parents: Lookup) -> DataFrame:
+    child = "if(dst = src_parent, src, dst) AS src"
+    return attach(edges, parents, "src").selectExpr(child, "src_parent AS dst").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowloom.functions.file_names import is_summary_name, router_day_of
 from flowloom.functions.times import parse_time
 from flowloom.operators.lookup import Lookup
-from flowloom.schemas import AS_PAIR, COUNTERS, FLOW_FIELDS, HISTORY
+from flowloom.schemas import AS_PAIR, COUNTERS, FLOW_FIELDS, ROUTER_DAY
 
 GOOD, IGNORED = "good", "ignored"
 BAD_NAME = "bad_name"
@@ -19,6 +19,9 @@ BAD_NAME = "bad_name"
 HEADER_START = "ts,te,"
 PADDING = " \r"
 
+# Delivered files know no quoting, so the quote is the one character that no line can hold.
+NO_QUOTING = {"quote": "\n"}
+
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """The earliest delivery of each file name. Later ones never count, whatever they hold."""
@@ -33,50 +36,48 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add the 48 typed fields and a `verdict`: good, ignored, or what is wrong with the line.
+    """Add each line's `fields` as texts and a `verdict`: good, ignored, or what is wrong with it.
 
-    Only times, counters and AS numbers can spoil a line. Other unreadable fields become null.
+    Only times, counters and AS numbers can spoil a line.
     """
     line = F.col("line_text")
-    fields = lines.withColumn("fields", F.split(line, ",")).selectExpr(
-        "*",
-        *(
-            f"btrim(get(fields, {position}), '{PADDING}') AS {name}"
-            for position, name in enumerate(FLOW_FIELDS.names)
-        ),
-    )
+    fields = F.transform(F.split(line, ","), lambda field: F.btrim(field, F.lit(PADDING)))
     verdict = (
-        F.when(line.startswith(HEADER_START) | (F.btrim(line, F.lit(PADDING)) == ""), IGNORED)
+        F.when(line.startswith(HEADER_START) | line.rlike(rf"\A[{PADDING}]*\z"), IGNORED)
         .when(F.size("fields") != len(FLOW_FIELDS), "wrong_field_count")
-        .when(parse_time(F.col("ts")).isNull() | parse_time(F.col("te")).isNull(), "bad_time")
+        .when(parse_time(_field("ts")).isNull() | parse_time(_field("te")).isNull(), "bad_time")
         .when(~_are_plain_numbers(*COUNTERS), "bad_counter")
         .when(~_are_plain_numbers(*AS_PAIR), "bad_as_number")
         .otherwise(GOOD)
     )
-    return fields.withColumn("verdict", verdict).selectExpr(
-        *lines.columns,
-        "verdict",
-        *(
-            f"try_cast(nullif({field.name}, '') AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in FLOW_FIELDS
-        ),
-    )
+    return lines.withColumn("fields", fields).withColumn("verdict", verdict)
+
 
+def _field(name: str) -> Column:
+    return F.col("fields")[FLOW_FIELDS.names.index(name)]
 
-def _are_plain_numbers(*fields: str) -> Column:
+
+def _are_plain_numbers(*names: str) -> Column:
     """Whether each field is empty or up to 18 digits, which always fit a bigint."""
-    return F.least(*(F.col(name).rlike(r"\A\d{0,18}\z") for name in fields))
+    return F.concat_ws(",", *map(_field, names)).rlike(r"\A\d{0,18}(,\d{0,18})*\z")
 
 
 def judge_deliveries(lines: DataFrame, deliveries: Lookup) -> DataFrame:
     """The judged lines of those `deliveries` that are properly named, with router and day."""
-    accepted = deliveries.view(lambda rows: rows.where(is_summary_name(F.col("file_name"))))
-    chosen = accepted.join_to(lines, deliveries.rows.columns, "left_semi")
-    return judge_lines(chosen).withColumns(router_day_of(F.col("file_name")))
+    return judge_lines(deliveries.view(accepted).join_to(lines, deliveries.rows.columns))
+
+
+def accepted(deliveries: DataFrame) -> DataFrame:
+    """The properly named deliveries, with the `router` and `capture_day` of their names."""
+    name = F.col("file_name")
+    return deliveries.where(is_summary_name(name)).withColumns(router_day_of(name))
 
 
 def good_rows(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == GOOD).select("file_name", *HISTORY.names)
+    """The good lines as typed history rows. An empty or unreadable field becomes null."""
+    record = F.from_csv(F.array_join("fields", ","), FLOW_FIELDS.simpleString(), NO_QUOTING)
+    good = judged.where(F.col("verdict") == GOOD).withColumn("record", record)
+    return good.select("file_name", *ROUTER_DAY, "record.*")
 
 
 def rejects(judged: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -44,6 +44,10 @@ class Lookup:
         """The table after filtering, selecting or renaming, which leave the measure valid."""
         return Lookup(narrow(self.rows), self.is_small)
 
+    def like(self, rows: DataFrame) -> Lookup:
+        """Another table that needs no measuring: a few numbers each for at most as many rows."""
+        return Lookup(rows if self.is_small else materialize(rows), self.is_small)
+
     def join_to(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """`facts.join(rows, on, how)` for an inner, left, semi or anti join.
 

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.times import SECOND, floor_to, periods_between, to_micros
+from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import both_ways
 from flowloom.schemas import CONNECTION
+from flowloom.session import materialize
 
 TOLERANCE_SECONDS = 2
 
@@ -44,17 +46,10 @@ def drop_second_sightings(
     return kept.select(*flows.columns)
 
 
-def sightings(flows: DataFrame) -> DataFrame:
-    """The `records` and `ibyt` per connection, interface and instant `at`, in microseconds."""
-    return flows.groupBy(*CONNECTION, "router", "in_if", to_micros(F.col("ts")).alias("at")).agg(
-        F.count("*").alias("records"), F.sum("ibyt").alias("ibyt")
-    )
-
-
 def count_overlaps(
-    seen: DataFrame, is_new: Column, tolerance_seconds: int = TOLERANCE_SECONDS
+    flows: DataFrame, is_new: Column, tolerance_seconds: int = TOLERANCE_SECONDS
 ) -> DataFrame:
-    """Per two interfaces, the matching pairs of records in `seen` of which at least one is new.
+    """Per two interfaces, the matching pairs of records of which at least one is new.
 
     Side a is the lesser router. Each of its sightings opens a span of time and closes it again; a
     running sum over those events tells a sighting of side b how many records it matches.
@@ -64,7 +59,11 @@ def count_overlaps(
     at, records = F.col("at"), F.col("records")
     place = [*CONNECTION, "block"]
     side_a = ["router_a", "in_if_a"]
-    seen = seen.withColumn("is_new", is_new)
+    seen = materialize(
+        _of_shared_connections(flows.withColumn("is_new", is_new))
+        .groupBy(*CONNECTION, "router", "in_if", "is_new", to_micros(F.col("ts")).alias("at"))
+        .agg(F.count("*").alias("records"), F.sum("ibyt").alias("ibyt"))
+    )
 
     spans = seen.withColumnsRenamed({"router": "router_a", "in_if": "in_if_a"}).withColumn(
         "block", F.explode(periods_between(at - tolerance, at + tolerance, block))
@@ -94,3 +93,15 @@ def count_overlaps(
             F.sum(F.col("matched") * F.col("ibyt")).alias("ibyt_b"),
         )
     )
+
+
+def _of_shared_connections(flows: DataFrame) -> DataFrame:
+    """Drop connections with only one router or nothing new, shuffling only hashes to find them."""
+    flows = flows.withColumn("connection", F.xxhash64(*CONNECTION))
+    router = F.xxhash64("router")
+    shared = (
+        flows.groupBy("connection")
+        .agg(((F.min(router) < F.max(router)) & F.bool_or("is_new")).alias("can_match"))
+        .where("can_match")
+    )
+    return Lookup.of(shared.select("connection")).join_to(flows, "connection", "left_semi")

@@ -10,9 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.file_names import is_summary_name, router_day_of, summary_file_name
+from flowloom.functions.file_names import summary_file_name
 from flowloom.functions.volumes import or_zero, total
-from flowloom.operators.deliveries import first_deliveries, good_rows, judge_deliveries, rejects
+from flowloom.operators.deliveries import (
+    accepted,
+    first_deliveries,
+    good_rows,
+    judge_deliveries,
+    rejects,
+)
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import merge_pairs, summarize_pairs
 from flowloom.schemas import AS_PAIR, ROUTER_DAY
@@ -61,9 +67,7 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame, load_date: date) ->
     """Load each unrecorded file once and rebuild the pair summary; return the new ledger entries."""
     deliveries = Lookup.of(unrecorded(warehouse, first_deliveries(lines)))
     rows = screen_deliveries(warehouse, lines, deliveries)
-    name = F.col("file_name")
-    router_days = deliveries.rows.where(is_summary_name(name)).withColumns(router_day_of(name))
-    entries = load_router_days(warehouse, router_days, rows, load_date)
+    entries = load_router_days(warehouse, accepted(deliveries.rows), rows, load_date)
     refresh_pair_summary(warehouse)
     return entries
 

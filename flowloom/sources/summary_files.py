@@ -77,7 +77,7 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of delivered summary files; `paths` may name files, folders or patterns.
 
     Such files can be torn or run together, and a CSV reader would pad or cut a line with the wrong
-    number of fields. So they are read as lines, to which `judge_lines` applies the 48-field schema.
+    number of fields. So lines are judged first, and the good ones parsed with the 48-field schema.
     """
     return _delivered_lines(spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True))
 

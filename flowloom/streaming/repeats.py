@@ -1,38 +1,30 @@
 """Traffic that arrives twice: records delivered again, and flows seen by two routers.
 
 Both jobs must remember every record for good. That is as large as the captures themselves, too
-much for Spark's state store, so they look back into stored tables, at the days a batch touches.
+much for Spark's state store, so they look back into stored tables, at the times a batch touches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowloom.functions.times import HOUR, SECOND, floor_to, periods_between
+from flowloom.functions.times import HOUR, SECOND, WEEK, floor_to, periods_between, to_micros
 from flowloom.operators.literals import literal_rows
-from flowloom.operators.sightings import TOLERANCE_SECONDS, count_overlaps, sightings
+from flowloom.operators.sightings import TOLERANCE_SECONDS, count_overlaps
 from flowloom.schemas import CONNECTION, FLOWS, LONG, ROUTER_DAY, TEXT, schema_of
 from flowloom.sources.files import Folder
 from flowloom.sources.tables import AppendTable, Table
 from flowloom.streaming.job import StreamJob
 
-WEEK = 7 * 24 * HOUR
+SIGHTING_COLUMNS = (*CONNECTION, "router", "in_if", "ts", "ibyt")
 SIGHTINGS = StructType(
-    [
-        *(FLOWS[name] for name in (*CONNECTION, "router", "in_if")),
-        *schema_of(("at records ibyt batch_id week", LONG)),
-    ]
+    [*(FLOWS[name] for name in SIGHTING_COLUMNS), *schema_of(("batch_id hour week", LONG))]
 )
 OVERLAPS = schema_of(
     ("router_a", TEXT), ("in_if_a", LONG), ("router_b", TEXT), ("in_if_b matches ibyt_b", LONG)
 )
 
 
-def _periods_in(rows: DataFrame, period: Column) -> list:
-    """The distinct days or weeks of a batch, as values by which Spark can prune partitions."""
-    return [row[0] for row in rows.select(period).distinct().collect()]
-
-
 class UniqueFlows(StreamJob):
     """Stores each distinct record once in the Parquet table `<folder>/flows`.
 
@@ -46,14 +38,23 @@ class UniqueFlows(StreamJob):
         return f"{self.folder}/flows"
 
     def stored(self) -> DataFrame:
-        if not Folder(self.spark, self.path).exists():
+        if not self._has_table():
             return literal_rows(self.spark, [], FLOWS)
         return self.spark.read.schema(FLOWS).parquet(self.path).select(*FLOWS.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        day = F.col("capture_day")
-        known = self.stored().where(day.isin(_periods_in(batch, day)))
-        fresh = (
+        fresh = self._unknown(batch) if self._has_table() else batch.distinct()
+        in_order = fresh.sortWithinPartitions("capture_day", "slot")
+        in_order.write.mode("append").partitionBy("capture_day").parquet(self.path)
+
+    def _has_table(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
+    def _unknown(self, batch: DataFrame) -> DataFrame:
+        """A repeat has the day and slot of its original, so all other stored files are skipped."""
+        days, slots = batch.agg(F.collect_set("capture_day"), F.collect_set("slot")).first()
+        known = self.stored().where(F.col("capture_day").isin(days) & F.col("slot").isin(slots))
+        return (
             batch.withColumn("is_known", F.lit(False))
             .unionByName(known.withColumn("is_known", F.lit(True)))
             .groupBy(*FLOWS.names)
@@ -61,8 +62,6 @@ class UniqueFlows(StreamJob):
             .where(~F.col("is_known"))
             .drop("is_known")
         )
-        writer = fresh.hint("rebalance", "capture_day").write.partitionBy("capture_day")
-        writer.mode("append").parquet(self.path)
 
     def result(self) -> DataFrame:
         """The stored records and their unscaled bytes per router-day."""
@@ -86,19 +85,16 @@ class RouterOverlap(StreamJob):
         self.overlaps = Table(spark, f"{folder}/overlaps", OVERLAPS)
         self.tolerance_seconds = tolerance_seconds
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        at = to_micros(F.col("ts"))
+        periods = {"hour": floor_to(at, HOUR), "week": floor_to(at, WEEK)}
+        return arrivals.select(*SIGHTING_COLUMNS).withColumns(periods)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        at, tolerance = F.col("at"), self.tolerance_seconds * SECOND
-        stamps = {"batch_id": F.lit(batch_id).cast("long"), "week": floor_to(at, WEEK)}
-        new = self.seen.append(sightings(batch).withColumns(stamps), tag)
-        weeks = _periods_in(new, F.explode(periods_between(at - tolerance, at + tolerance, WEEK)))
-        earlier = (
-            self.seen.read()
-            .where(F.col("week").isin(weeks) & (F.col("batch_id") < batch_id))
-            .join(new.select(*CONNECTION).distinct(), list(CONNECTION), "left_semi")
-        )
-        is_new = F.col("batch_id") == batch_id
-        added = count_overlaps(new.unionByName(earlier), is_new, self.tolerance_seconds)
+        new = self.seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), tag)
+        candidates = new.unionByName(self._earlier_near(new, batch_id)) if batch_id else new
+        added = count_overlaps(candidates, F.col("batch_id") == batch_id, self.tolerance_seconds)
         counts = (
             self.overlaps.read()
             .unionByName(added)
@@ -109,3 +105,12 @@ class RouterOverlap(StreamJob):
 
     def result(self) -> DataFrame:
         return self.overlaps.read()
+
+    def _earlier_near(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Earlier batches' sightings from the hours that the new ones can reach."""
+        at, tolerance = to_micros(F.col("ts")), self.tolerance_seconds * SECOND
+        reached = new.select(F.explode(periods_between(at - tolerance, at + tolerance, HOUR)))
+        hours = [hour for (hour,) in reached.distinct().collect()]
+        weeks = {hour - hour % WEEK for hour in hours}
+        is_near = F.col("week").isin(weeks) & F.col("hour").isin(hours)
+        return self.seen.read().where(is_near & (F.col("batch_id") < batch_id))
