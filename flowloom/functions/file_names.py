@@ -35,6 +35,11 @@ def router_day_of(file_name: Column) -> dict[str, Column]:
     return {"router": router_of(file_name), "capture_day": day_of(file_name)}
 
 
+def percent_decoded(path: Column) -> Column:
+    """Undo the encoding with which Spark reports paths. A plus sign in them is not a space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def scanned_file_name() -> Column:
-    """The name of the file that a row is read from, without Spark's percent-encoding."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name of the file that a row is read from."""
+    return percent_decoded(F.col("_metadata.file_name"))

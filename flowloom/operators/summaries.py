@@ -23,13 +23,13 @@ class SummaryOptions:
 
     Attributes:
         limit: Rows kept per router-day; None keeps all.
-        predicate: A condition on raw records; those that fail it are left out.
+        predicate: A condition on raw records, as a column or in SQL; those that fail it are left out.
         interfaces: Rows of (router, if_index): the incoming interfaces to collect from.
         require_first_slot: Whether to skip a router-day that lacks its first capture.
     """
 
     limit: int | None = DAILY_CUT
-    predicate: Column | None = None
+    predicate: Column | str | None = None
     interfaces: DataFrame | None = None
     require_first_slot: bool = True
 

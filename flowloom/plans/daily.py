@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from flowloom.days import DayRange, today
 from flowloom.operators.matrix import MatrixOptions
-from flowloom.operators.registry import Registry
 from flowloom.operators.summaries import SummaryOptions
 from flowloom.plans.history import (
     compare_histories,
@@ -17,7 +16,7 @@ from flowloom.plans.history import (
     load_router_days,
     refresh_pair_summary,
 )
-from flowloom.plans.publish import publish_matrix
+from flowloom.plans.publish import publish_stored
 from flowloom.plans.registry import store_registry
 from flowloom.plans.summarize import SummaryRun, summarize_captures
 from flowloom.schemas import ROUTER_DAY
@@ -62,9 +61,7 @@ class CaptureJobs:
 
     def run_days(self, days: DayRange, routers: Sequence[str]) -> RunResult:
         report = self.load_days(days, routers)
-        if not self.warehouse.registry.exists():
-            store_registry(self.warehouse, self.public, self.private)
-        return RunResult(self._publish(), report)
+        return RunResult(self.publish(), report)
 
     def load_days(self, days: DayRange, routers: Sequence[str]) -> DataFrame:
         """Summarise and load the router-days that the ledger lacks; return the run's report."""
@@ -100,7 +97,7 @@ class CaptureJobs:
         stored = self.warehouse.history.replace(run.rows())
         self.warehouse.ledger.replace(ledger_entries(run.loadable.rows, stored, self.load_date))
         refresh_pair_summary(self.warehouse)
-        return RunResult(self._publish(), run.report)
+        return RunResult(self.publish(), run.report)
 
     def summarize(
         self,
@@ -120,11 +117,12 @@ class CaptureJobs:
             force,
         )
 
+    def publish(self) -> DataFrame:
+        """Publish the matrix of all that is loaded, building the registry only if there is none."""
+        if not self.warehouse.registry.exists():
+            store_registry(self.warehouse, self.public, self.private)
+        return publish_stored(self.warehouse, self.matrix_options)
+
     def _load(self, run: SummaryRun) -> None:
         load_router_days(self.warehouse, run.loadable.rows, run.rows(), self.load_date)
         refresh_pair_summary(self.warehouse)
-
-    def _publish(self) -> DataFrame:
-        registry = Registry.of_stored(self.warehouse.registry.read())
-        pairs = self.warehouse.pair_summary.read()
-        return publish_matrix(pairs, registry, self.matrix_options, self.warehouse.site)

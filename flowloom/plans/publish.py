@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from flowloom.days import DayRange
 from flowloom.operators.matrix import MatrixOptions, traffic_matrix, transpose
 from flowloom.operators.registry import Registry
 from flowloom.session import materialize
 from flowloom.sources.site import write_site
+from flowloom.sources.warehouse import Warehouse
 
 
 def publish_matrix(
@@ -23,3 +25,21 @@ def publish_matrix(
     cells = materialize(transpose(cells) if by_receiver else cells)
     write_site(cells, site)
     return cells
+
+
+def publish_stored(
+    warehouse: Warehouse,
+    options: MatrixOptions,
+    site: str | None = None,
+    days: DayRange | None = None,
+    by_receiver: bool = False,
+) -> DataFrame:
+    """`publish_matrix` for a warehouse's pair summary, or for some `days` of its history."""
+    if not warehouse.registry.exists():
+        raise ValueError(f"the warehouse {warehouse.root} has no registry yet")
+    if days is None:
+        traffic = warehouse.pair_summary.read()
+    else:
+        traffic = warehouse.history.read().where(days.covers())
+    registry = Registry.of_stored(warehouse.registry.read())
+    return publish_matrix(traffic, registry, options, site or warehouse.site, by_receiver)

@@ -11,7 +11,7 @@ from flowloom.operators.matrix import MatrixOptions, assign_nodes, select_nodes
 from flowloom.operators.ranking import top_rows
 from flowloom.operators.registry import Registry
 from flowloom.operators.sightings import TOLERANCE_SECONDS, drop_second_sightings
-from flowloom.operators.summaries import heaviest_rows, merge_flows, ready_flows
+from flowloom.operators.summaries import SUMMARY_KEY, heaviest_rows, merge_flows, ready_flows
 from flowloom.schemas import AS_PAIR, LONG, ROUTER_DAY, TEXT, schema_of
 from flowloom.session import materialize
 from flowloom.settings import CATCH_ALL, DAILY_CUT
@@ -97,6 +97,32 @@ def cut_losses(flows: DataFrame, limit: int = DAILY_CUT) -> DataFrame:
     )
 
 
+def drifted_days(history: DataFrame, summaries: DataFrame) -> DataFrame:
+    """For each router-day in both tables, how far the history is from a fresh summary.
+
+    `differing_rows` counts the exporter and AS pair keys whose rows or bytes aren't the same in
+    both. Where there are any, the day was loaded twice, with other settings or before late captures
+    came, and can be redone.
+    """
+    is_stored = F.col("is_stored")
+    measures = ("stored_rows", "stored_ibyt", "fresh_rows", "fresh_ibyt")
+    differs = F.expr("stored_rows != fresh_rows OR stored_ibyt != fresh_ibyt")
+    return (
+        history.select(*SUMMARY_KEY, "ibyt", F.lit(True).alias("is_stored"))
+        .union(summaries.select(*SUMMARY_KEY, "ibyt", F.lit(False)))
+        .groupBy(*SUMMARY_KEY)
+        .agg(
+            F.count_if(is_stored).alias("stored_rows"),
+            total_if(is_stored, "ibyt").alias("stored_ibyt"),
+            F.count_if(~is_stored).alias("fresh_rows"),
+            total_if(~is_stored, "ibyt").alias("fresh_ibyt"),
+        )
+        .groupBy(*ROUTER_DAY)
+        .agg(*(F.sum(name).alias(name) for name in measures), F.count_if(differs).alias("differing_rows"))
+        .where("stored_rows > 0 AND fresh_rows > 0")
+    )
+
+
 def counted_once(flows: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """Each AS pair's plain totals beside those without repeated records and second sightings."""
     kept = drop_second_sightings(flows.distinct(), flows, tolerance_seconds)

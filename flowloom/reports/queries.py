@@ -15,6 +15,7 @@ from flowloom.operators.pairs import (
     touches_countries,
 )
 from flowloom.operators.registry import build_registry, winning_lines
+from flowloom.operators.summaries import ready_flows, summarize
 from flowloom.reports import (
     accounting,
     diagram,
@@ -276,6 +277,12 @@ def daily_cut_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.cut_losses(Dataset(spark, data_dir).flows)
 
 
+def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded router-days checked against their captures, to find those that need redoing."""
+    data = Dataset(spark, data_dir)
+    return accounting.drifted_days(data.history, summarize(ready_flows(data.flows)))
+
+
 def cross_router_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """AS pair totals that count each flow once, beside the plain totals."""
     return accounting.counted_once(Dataset(spark, data_dir).flows)

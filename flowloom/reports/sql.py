@@ -449,6 +449,21 @@ DAILY_CUT_LOSS = f"""
     FROM merged GROUP BY router, capture_day
 """
 
+HISTORY_DRIFT = f"""
+    WITH {summaries()},
+    stored AS (
+        SELECT router, capture_day, (ra, sas, das) AS pair, count(*) AS n, sum(ibyt) AS total
+        FROM flow_history GROUP BY ALL
+    ),
+    fresh AS (SELECT router, capture_day, (ra, sas, das) AS pair, ibyt FROM summaries)
+    SELECT router, capture_day, sum(n)::BIGINT AS stored_rows,
+           coalesce(sum(total), 0)::BIGINT AS stored_ibyt,
+           count(ibyt) AS fresh_rows, sum(ibyt)::BIGINT AS fresh_ibyt,
+           count(*) - count(*) FILTER (n = 1 AND coalesce(total, 0) = ibyt) AS differing_rows
+    FROM stored FULL JOIN fresh USING (router, capture_day, pair)
+    GROUP BY router, capture_day HAVING stored_rows > 0 AND fresh_rows > 0
+"""
+
 CROSS_ROUTER_DEDUP = """
     WITH copies AS (SELECT *, count(*) AS n FROM flows GROUP BY ALL),
     judged AS (

@@ -45,6 +45,11 @@ FLOW_FIELDS = schema_of(
     ("tr", TIME),
 )
 
+# The same fields as the header of a CSV file names them: the interfaces are `in` and `out`.
+CSV_FIELDS = StructType(
+    [StructField(field.name.removesuffix("_if"), field.dataType) for field in FLOW_FIELDS]
+)
+
 ROUTER_DAY = ("router", "capture_day")
 AS_PAIR = ("sas", "das")
 CONNECTION = ("sa", "da", "sp", "dp", "pr")

@@ -1,4 +1,4 @@
-"""Decoded flow records in Parquet: folders by router and day, or one plain table."""
+"""Decoded flow records: CSV files, a Parquet archive by router and day, or one plain table."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,12 +8,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.days import DayRange
+from flowloom.functions.file_names import percent_decoded
 from flowloom.operators.captures import FOLDER_DAY, IPV4_FOLDER, OWN_FOLDER, used_folders
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.lookup import Lookup
-from flowloom.schemas import FLOWS
+from flowloom.schemas import CSV_FIELDS, FLOWS
 from flowloom.sources.files import Folder, literal_path
 
+# A decoded capture's path below the base folder: router, optional subfolder, day and slot.
+CAPTURE_PATH = r"^/([^/]+)/(?:(.+)/)?nfcapd\.(\d{8})(\d{4})\.csv[^/]*$"
+CAPTURE_GLOB = "nfcapd.*.{csv,csv.gz,csv.bz2}"
+
+
+def read_capture_csv(spark: SparkSession, base: str) -> DataFrame:
+    """The records in `base/<router>[/<folder>]/nfcapd.<YYYYMMDDhhmm>.csv`.
+
+    Each file is a capture as `nfdump -q -o csv` prints it: the 48 fields, without a header. Router,
+    folder, day and slot come from the path. A damaged line or a misplaced file fails the job.
+    """
+    records = spark.read.options(
+        recursiveFileLookup=True,
+        pathGlobFilter=CAPTURE_GLOB,
+        ignoreLeadingWhiteSpace=True,
+        ignoreTrailingWhiteSpace=True,
+        mode="FAILFAST",
+    ).csv(base, CSV_FIELDS)
+    path = percent_decoded(F.parse_url("_metadata.file_path", F.lit("PATH")))
+    below_base = F.substr(path, F.lit(len(Folder(spark, base).absolute_path().rstrip("/")) + 1))
+    checked = F.when(below_base.rlike(CAPTURE_PATH), below_base).otherwise(
+        F.raise_error(F.concat(F.lit("not the path of a capture: "), path))
+    )
+    router, folder, day, slot = (F.regexp_extract(checked, CAPTURE_PATH, n) for n in (1, 2, 3, 4))
+    folder = F.when(folder == "", OWN_FOLDER).otherwise(folder)
+    return records.select(router, folder, F.to_date(day, "yyyyMMdd"), slot, "*").toDF(*FLOWS.names)
+
 
 def store_captures(flows: DataFrame, base: str) -> None:
     """Add records to `base/router=.../folder=.../capture_day=...`.

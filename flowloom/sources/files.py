@@ -27,6 +27,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def absolute_path(self) -> str:
+        """The path from the root of the file system, without scheme or host."""
+        return self._files.makeQualified(self._locate("")).toUri().getPath()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from flowloom.days import DayRange
 from flowloom.functions.file_names import (
@@ -16,12 +15,10 @@ from flowloom.functions.file_names import (
 )
 from flowloom.functions.times import from_micros, seconds_between
 from flowloom.operators.literals import literal_rows
-from flowloom.schemas import FLOW_FIELDS, HISTORY, TEXT, schema_of
+from flowloom.schemas import CSV_FIELDS, FLOW_FIELDS, HISTORY, TEXT, schema_of
 from flowloom.sources.files import Folder
 from flowloom.sources.text_files import CSV_READING, write_csv_files
 
-# The header of a summary file calls the two interface numbers `in` and `out`.
-HEADER = [name.removesuffix("_if") for name in FLOW_FIELDS.names]
 SUMMARY_GLOB = f"{PREFIX}.*.csv"
 
 
@@ -43,7 +40,7 @@ def write_summaries(summaries: DataFrame, router_days: DataFrame, path: str) ->
         for name in FLOW_FIELDS.names
     ]
     files = router_days.select(summary_file_name().alias("file_name"))
-    write_csv_files(files, rows, HEADER, fields, path)
+    write_csv_files(files, rows, CSV_FIELDS.names, fields, path)
 
 
 def list_summaries(spark: SparkSession, path: str) -> DataFrame:
@@ -59,9 +56,8 @@ def read_summaries(spark: SparkSession, path: str, days: DayRange | None = None)
 
     Only files named for one of `days` are opened. A damaged file fails the job.
     """
-    schema = StructType([StructField(name, f.dataType) for name, f in zip(HEADER, FLOW_FIELDS)])
     reader = spark.read.options(**CSV_READING, mode="FAILFAST", pathGlobFilter=SUMMARY_GLOB)
-    rows = reader.schema(schema).csv(path)
+    rows = reader.schema(CSV_FIELDS).csv(path)
     if days is not None:
         rows = rows.where(days.covers(day_of(F.col("_metadata.file_name"))))
     line_order = Window.partitionBy("file_name").orderBy("position")
