@@ -16,13 +16,27 @@ from flowloom.plans.daily import CaptureJobs, RunResult
 from flowloom.plans.history import load_deliveries
 from flowloom.plans.publish import publish_stored
 from flowloom.plans.registry import store_registry_from_files
+from flowloom.schemas import FLOWS
 from flowloom.session import get_session
 from flowloom.sources.captures import read_capture_csv, store_captures
 from flowloom.sources.lists import read_interface_filters, read_pinned_labels
 from flowloom.sources.registry_files import read_optional_registry_lines, read_registry_lines
+from flowloom.sources.streams import watch_parquet
 from flowloom.sources.summary_files import read_deliveries, watch_deliveries
 from flowloom.sources.warehouse import Warehouse
+from flowloom.streaming.alerts import CaptureGaps, ThresholdAlerts
 from flowloom.streaming.loading import SummaryLoader
+from flowloom.streaming.repeats import RouterOverlap, UniqueFlows
+from flowloom.streaming.totals import DailySummaries, SlidingRates
+
+FLOW_STREAMS = {
+    "daily-summaries": DailySummaries,
+    "sliding-rates": SlidingRates,
+    "threshold-alerts": ThresholdAlerts,
+    "capture-gaps": CaptureGaps,
+    "drop-repeats": UniqueFlows,
+    "router-overlap": RouterOverlap,
+}
 
 
 def import_captures(spark: SparkSession, args: Namespace) -> None:
@@ -64,7 +78,8 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load delivered summary files, each name once."""
     lines = read_deliveries(spark, args.files)
-    print(f"loaded {load_deliveries(Warehouse(spark, args.warehouse), lines, today()).count()} file(s)")
+    entries = load_deliveries(Warehouse(spark, args.warehouse), lines, today())
+    print(f"loaded {entries.count()} file(s)")
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -73,6 +88,13 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     loader.start(watch_deliveries(spark, args.inbox), args.every).awaitTermination()
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a result current while flow records arrive; a new call carries on."""
+    job = FLOW_STREAMS[args.job](spark, args.state)
+    job.start(watch_parquet(spark, args.captures, FLOWS), args.every).awaitTermination()
+    job.result().show(truncate=60)
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the matrix of what is loaded, or of a range of days."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -146,6 +168,10 @@ def _add_warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder that keeps all results")
 
 
+def _add_interval(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", help='such as "5 minutes"; without it, stop once caught up')
+
+
 def _add_registry_files(parser: ArgumentParser) -> None:
     parser.add_argument("--public", required=True, help="CSV file of the public AS registry")
     parser.add_argument("--private", help="CSV file of own additions; it may be missing")
@@ -209,9 +235,13 @@ def _parser() -> ArgumentParser:
     add = command(load, _add_warehouse)
     add("files", nargs="+", help="files, folders or patterns")
 
-    add = command(watch, _add_warehouse)
+    add = command(watch, _add_warehouse, _add_interval)
     add("inbox")
-    add("--every", help='interval such as "5 minutes"; without it, stop once caught up')
+
+    add = command(stream, _add_interval)
+    add("job", choices=FLOW_STREAMS)
+    add("--captures", required=True, help="folder in which Parquet files of flow records arrive")
+    add("--state", required=True, help="folder for the job's checkpoint and tables")
 
     add = command(publish, _add_warehouse, _add_matrix_options)
     add("--days", nargs=2, **day, help="first and last day")

@@ -26,7 +26,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     while largest_arrival > tolerance / (1 + tolerance):
         state = write_through(_pass_on(state, transfers, STEPS_PER_WRITE))
         largest_arrival = state.agg(F.max("arrived")).first()[0] or 0.0
-    return state.select("vertex", (F.col("mass") / state.agg(F.sum("mass")).scalar()).alias("score"))
+    all_mass = state.agg(F.sum("mass")).scalar()
+    return state.select("vertex", (F.col("mass") / all_mass).alias("score"))
 
 
 def _transfers(edges: DataFrame, damping: float) -> DataFrame:

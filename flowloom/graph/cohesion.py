@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import or_zero, share
-from flowloom.graph.links import attach, both_directions, degrees
+from flowloom.graph.links import attach_both, both_directions, degrees
 from flowloom.operators.lookup import Lookup
 from flowloom.session import write_through
 
@@ -19,15 +19,16 @@ def triangles(edges: DataFrame) -> DataFrame:
     of an edge's two ends.
     """
     partners = Lookup.of(degrees(edges))
-    ends = [F.struct(F.col(f"{end}_partners").alias("n"), F.col(end).alias("vertex")) for end in ("src", "dst")]
-    upward = attach(attach(edges, partners, "src"), partners, "dst").select(
-        F.least(*ends)["vertex"].alias("src"), F.greatest(*ends)["vertex"].alias("dst")
+    upward = (
+        attach_both(edges, partners)
+        .withColumn("points_up", F.expr("(src_partners, src) < (dst_partners, dst)"))
+        .selectExpr("if(points_up, src, dst) AS src", "if(points_up, dst, src) AS dst")
     )
     targets = Lookup.of(
         upward.groupBy(F.col("src").alias("vertex")).agg(F.collect_list("dst").alias("targets"))
     )
     counts = (
-        attach(attach(upward, targets, "dst"), targets, "src")
+        attach_both(upward, targets)
         .withColumn("third", F.explode(F.array_intersect("src_targets", "dst_targets")))
         .select(F.explode(F.array("src", "dst", "third")).alias("vertex"))
         .groupBy("vertex")

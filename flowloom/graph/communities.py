@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import share, total_if
-from flowloom.graph.links import attach, both_directions
+from flowloom.graph.links import attach, attach_both, both_directions
 from flowloom.operators.lookup import Lookup
 from flowloom.session import write_through
 
@@ -52,7 +52,7 @@ def _heads(vertex: str, seed: int) -> Column:
 
 
 def _merge_groups(arcs: DataFrame, volumes: Lookup, chance: float) -> DataFrame:
-    """Merge groups and contract the graph until no merge pays. Every pass raises the modularity."""
+    """Merge groups and shrink the graph until no merge pays. Every pass raises the modularity."""
     membership = volumes.rows.withColumn("community", F.col("vertex"))
     for seed in itertools.count():
         wishes = write_through(_wishes(arcs, volumes.like(_volumes(arcs)), chance))
@@ -60,8 +60,8 @@ def _merge_groups(arcs: DataFrame, volumes: Lookup, chance: float) -> DataFrame:
             break
         moves = volumes.like(write_through(_granted(wishes, volumes, chance, seed)))
         membership = _moved(membership, moves, "community")
-        contracted = _moved(_moved(arcs, moves, "src"), moves, "dst").groupBy("src", "dst")
-        arcs = write_through(contracted.agg(F.sum("weight").alias("weight")))
+        merged = _moved(_moved(arcs, moves, "src"), moves, "dst").groupBy("src", "dst")
+        arcs = write_through(merged.agg(F.sum("weight").alias("weight")))
     return write_through(membership)
 
 
@@ -69,7 +69,7 @@ def _wishes(arcs: DataFrame, volumes: Lookup, chance: float) -> DataFrame:
     """Each group `src` whose best merge is with a larger group `dst`, and the `gain` of it."""
     gain = F.col("weight") - chance * (F.col("src_volume") * F.col("dst_volume"))
     return (
-        attach(attach(arcs, volumes, "src"), volumes, "dst")
+        attach_both(arcs, volumes)
         .withColumn("gain", gain)
         .where("src != dst AND gain > 0")
         .groupBy("src", "src_volume")
@@ -98,9 +98,10 @@ def _granted(wishes: DataFrame, volumes: Lookup, chance: float, seed: int) -> Da
     )
     can_leave = F.isnull("src_crowd") | ~_heads("src", seed)
     host_stays = ~F.col("dst_applies") | _heads("dst", seed)
-    pays_off = F.col("gain") > chance * F.expr("volume * (dst_crowd - volume + dst_best.volume) / 2")
+    others = F.expr("dst_crowd - volume + dst_best.volume")
+    pays_off = F.col("gain") > chance * F.col("volume") * others / 2
     return (
-        attach(attach(wishes, hosts, "dst"), hosts, "src")
+        attach_both(wishes, hosts)
         .where(can_leave & host_stays & (pays_off | F.expr("src = dst_best.src")))
         .selectExpr("src AS vertex", "dst AS target")
     )
@@ -127,14 +128,16 @@ def _move_vertices(
 
 
 def _standings(arcs: DataFrame, membership: Lookup, chance: float) -> DataFrame:
-    """Per vertex: its weight `inside` its community, its part of the `quality`, and any `better`."""
-    sizes = membership.like(
-        membership.rows.groupBy(F.col("community").alias("vertex")).agg(F.sum("volume").alias("size"))
-    )
+    """How each vertex stands in its community, and a `better` one if a move would pay.
+
+    `inside` is its weight towards the community; `quality` its part of the unscaled modularity.
+    """
+    members = membership.rows.groupBy(F.col("community").alias("vertex"))
+    sizes = membership.like(members.agg(F.sum("volume").alias("size")))
     ties = (
-        attach(attach(arcs, membership, "src"), membership, "dst")
-        .selectExpr("src", "src_volume AS volume", "src_community AS own", "dst_community AS other", "weight")
-        .groupBy("src", "volume", "own", "other")
+        attach_both(arcs, membership)
+        .withColumnsRenamed({"src_community": "own", "dst_community": "other"})
+        .groupBy("src", F.col("src_volume").alias("volume"), "own", "other")
         .agg(F.sum("weight").alias("weight"))
     )
     is_own, by_chance = F.col("own") == F.col("other"), chance * F.col("volume")
@@ -143,7 +146,10 @@ def _standings(arcs: DataFrame, membership: Lookup, chance: float) -> DataFrame:
     return (
         attach(attach(ties, sizes, "own"), sizes, "other")
         .groupBy("src", "volume", "own", "own_size")
-        .agg(total_if(is_own, "weight").alias("inside"), F.max(F.when(~is_own, offer)).alias("offer"))
+        .agg(
+            total_if(is_own, "weight").alias("inside"),
+            F.max(F.when(~is_own, offer)).alias("offer"),
+        )
         .select(
             F.col("src").alias("vertex"),
             F.col("own").alias("community"),

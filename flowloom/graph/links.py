@@ -20,7 +20,7 @@ def research_links(
     min_bytes: int = NOISE_THRESHOLD,
     rate: int = SAMPLING_RATE,
 ) -> DataFrame:
-    """One row per two research institutions with traffic; `strong` if either way has `min_bytes`."""
+    """The traffic between each two research institutions; `strong` if one way has `min_bytes`."""
     sender, receiver = F.col("src"), F.col("dst")
     return (
         registry.research_only()
@@ -59,6 +59,10 @@ def attach(edges: DataFrame, values: Lookup, end: str, how: str = "inner") -> Da
     return values.view(lambda rows: rows.withColumnsRenamed(names)).join_to(edges, end, how)
 
 
+def attach_both(edges: DataFrame, values: Lookup) -> DataFrame:
+    return attach(attach(edges, values, "dst"), values, "src")
+
+
 def on_numbered_vertices(
     edges: DataFrame, algorithm: Callable[[DataFrame], DataFrame], also: Sequence[str] = ()
 ) -> DataFrame:
@@ -67,8 +71,8 @@ def on_numbered_vertices(
     The result gets its labels back in `vertex` and in the columns `also`.
     """
     numbers = Lookup.of_stored(number_rows(degrees(edges).select("vertex"), ["vertex"]))
-    numbered = attach(attach(edges, numbers, "src"), numbers, "dst")
-    result = algorithm(write_through(numbered.selectExpr("src_place src", "dst_place dst", "weight")))
+    numbered = attach_both(edges, numbers).selectExpr("src_place src", "dst_place dst", "weight")
+    result = algorithm(write_through(numbered))
     labels = numbers.view(lambda rows: rows.selectExpr("place AS vertex", "vertex AS label"))
     for column in ("vertex", *also):
         labelled = attach(result, labels, column).withColumn(column, F.col(f"{column}_label"))

@@ -5,7 +5,7 @@ mostly repeat past accidents. It is taken from the number of records instead, an
 the training hours decides how strongly the bytes follow it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowloom.days import DayRange
@@ -67,8 +67,9 @@ def _with_level_and_rhythm(hours: DataFrame, is_training: Column) -> DataFrame:
     like_hours = ["hour", F.weekday("day") >= 5]
     router = Window.partitionBy("router")
     usual_records = F.avg(F.when(is_training, F.col("records"))).over(router)
+    without_floods = F.least("records", FLOOD_MULTIPLE * F.ceil("usual"))
 
-    def activity(among: Window, prior: Column) -> Column:
+    def activity(among: WindowSpec, prior: Column) -> Column:
         seen, expected = (or_zero(F.sum(name).over(among)) for name in ("seen", "expected"))
         return (seen + PRIOR_RECORDS * prior) / (expected + PRIOR_RECORDS)
 
@@ -77,7 +78,7 @@ def _with_level_and_rhythm(hours: DataFrame, is_training: Column) -> DataFrame:
         hours.withColumn("level", F.avg(F.when(is_training, F.col("bytes"))).over(router))
         .withColumn("usual", usual_records)
         .where(F.col("usual") > 0)
-        .withColumn("seen", F.when(is_training, F.least("records", FLOOD_MULTIPLE * F.ceil("usual"))))
+        .withColumn("seen", F.when(is_training, without_floods))
         .withColumn("expected", F.when(is_training, F.avg("seen").over(router)))
         .withColumn("rhythm", activity(Window.partitionBy("router", *like_hours), all_routers))
     )

@@ -40,7 +40,8 @@ def suggest(edges: DataFrame, count: int = 5) -> DataFrame:
         .join(both_directions(edges), ["src", "dst"], "left_anti")
     )
     score = (1 + BOOST * F.col("overlap")) / F.col("rank")
-    return top_rows(candidates, count, [score.desc(), "rank"], by=["src"]).select("src", "place", "dst")
+    best = top_rows(candidates, count, [score.desc(), "rank"], by=["src"])
+    return best.select("src", "place", "dst")
 
 
 def _profiles(edges: DataFrame) -> Lookup:

@@ -10,12 +10,13 @@ from flowloom.session import materialize
 
 HOURS = range(24)
 MAX_STARTS = 10
+MAX_ITERATIONS = 50
 
 
 def daily_profiles(flows: DataFrame, min_records: int = 20) -> DataFrame:
     """Each busy enough sender's `profile`: the 24 shares of its records by hour of the day."""
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
-    counts = F.transform(F.lit(list(HOURS)), lambda hour: or_zero(F.try_element_at("by_hour", hour)))
+    counts = F.transform(F.lit(list(HOURS)), lambda hour: or_zero(F.col("by_hour")[hour]))
     return (
         flows.where(F.col("sas").isNotNull())
         .groupBy("sas", F.hour("te").alias("hour"))
@@ -53,11 +54,9 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
+    learner = KMeans(k=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
     for start in range(MAX_STARTS):
-        learner = KMeans(
-            k=clusters, seed=seed + start, initSteps=2 + start, maxIter=50, predictionCol="cluster_id"
-        )
-        model = learner.fit(vectors)
+        model = learner.setParams(seed=seed + start, initSteps=2 + start).fit(vectors)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model.transform(vectors)

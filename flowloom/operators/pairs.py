@@ -17,7 +17,7 @@ def _counter_sums() -> list[Column]:
 
 
 def summarize_pairs(traffic: DataFrame) -> DataFrame:
-    """Unscaled counters per (sas, das); one that was never reported stays null. Works on streams."""
+    """Unscaled counters per (sas, das); one never reported stays null. Works on streams."""
     return traffic.groupBy(*AS_PAIR).agg(*_counter_sums())
 
 

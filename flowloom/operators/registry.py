@@ -51,7 +51,7 @@ def build_registry(
 
 
 def registry_changes(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """What each corrected entry does to the stored registry, with label and flag before and after."""
+    """What each correction does to the stored registry, with label and flag before and after."""
     entry = F.struct("as_name", "country_code", "research_flag", "label")
     compared = corrections.select("as_number", entry.alias("new")).join(
         stored.select("as_number", entry.alias("old")), "as_number", "left"

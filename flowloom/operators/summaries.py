@@ -23,7 +23,7 @@ class SummaryOptions:
 
     Attributes:
         limit: Rows kept per router-day; None keeps all.
-        predicate: A condition on raw records, as a column or in SQL; those that fail it are left out.
+        predicate: A condition that raw records must meet, as a column or in SQL.
         interfaces: Rows of (router, if_index): the incoming interfaces to collect from.
         require_first_slot: Whether to skip a router-day that lacks its first capture.
     """
@@ -68,7 +68,7 @@ def heaviest_rows(merged: DataFrame, limit: int | None = DAILY_CUT) -> DataFrame
 
 
 def summarize(flows: DataFrame, options: SummaryOptions = SummaryOptions()) -> DataFrame:
-    """The summaries of all router-days in `flows`, with times in whole seconds as files hold them."""
+    """The summaries of all router-days in `flows`, in whole seconds as the files hold them."""
     kept = heaviest_rows(merge_flows(options.select_records(flows)), options.limit)
     whole_seconds = {name: floor_time(F.col(name), SECOND) for name in ("ts", "te")}
     return kept.withColumns(whole_seconds).select(*SUMMARY_COLUMNS, "place")

@@ -64,7 +64,7 @@ def parse_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def load_deliveries(warehouse: Warehouse, lines: DataFrame, load_date: date) -> DataFrame:
-    """Load each unrecorded file once and rebuild the pair summary; return the new ledger entries."""
+    """Load each unrecorded file and rebuild the pair summary; return the new ledger entries."""
     deliveries = Lookup.of(unrecorded(warehouse, first_deliveries(lines)))
     rows = screen_deliveries(warehouse, lines, deliveries)
     entries = load_router_days(warehouse, accepted(deliveries.rows), rows, load_date)

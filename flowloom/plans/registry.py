@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.operators.registry import build_registry, registry_changes
+from flowloom.session import materialize
 from flowloom.settings import RESEARCH_KEYWORDS
 from flowloom.sources.registry_files import (
     read_optional_registry_lines,
@@ -22,8 +23,7 @@ def store_registry(
     keywords: Sequence[str] = RESEARCH_KEYWORDS,
 ) -> DataFrame:
     """Replace the stored registry and its CSV export; return the stored entries."""
-    warehouse.registry.replace(build_registry(public, private, keywords))
-    return _check_and_export(warehouse)
+    return _replace_registry(warehouse, build_registry(public, private, keywords))
 
 
 def store_registry_from_files(
@@ -43,10 +43,9 @@ def merge_corrections(
 ) -> DataFrame:
     """Upsert private lines into the stored registry; return what each AS number's line changes."""
     before = warehouse.registry.read()
-    corrections = build_registry(private, keywords=keywords)
-    warehouse.registry.upsert(corrections)
-    warehouse.registry.compact()
-    _check_and_export(warehouse)
+    corrections = materialize(build_registry(private, keywords=keywords))
+    untouched = before.join(corrections, "as_number", "left_anti")
+    _replace_registry(warehouse, untouched.unionByName(corrections))
     return registry_changes(before, corrections)
 
 
@@ -57,8 +56,9 @@ def require_unique_numbers(entries: DataFrame) -> None:
         raise ValueError(f"AS {repeated.as_number} is in the registry more than once")
 
 
-def _check_and_export(warehouse: Warehouse) -> DataFrame:
-    entries = warehouse.registry.read()
+def _replace_registry(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """The table comes last, so a registry that exists has been checked and exported."""
+    entries = materialize(entries)
     require_unique_numbers(entries)
     write_registry_csv(entries, warehouse.registry_csv)
-    return entries
+    return warehouse.registry.replace(entries)

@@ -90,7 +90,8 @@ def _decide(
             listed = files.select("file_name").distinct().withColumn(name, F.lit(True))
             plan = plan.join(listed, "file_name", "left")
             status = status.when(F.col(name), name)
-    return plan.select(*ROUTER_DAY, "file_name", "records", status.otherwise(WRITTEN).alias("status"))
+    status = status.otherwise(WRITTEN)
+    return plan.select(*ROUTER_DAY, "file_name", "records", status.alias("status"))
 
 
 def _warn_of_skipped(skipped: DataFrame) -> None:

@@ -118,7 +118,10 @@ def drifted_days(history: DataFrame, summaries: DataFrame) -> DataFrame:
             total_if(~is_stored, "ibyt").alias("fresh_ibyt"),
         )
         .groupBy(*ROUTER_DAY)
-        .agg(*(F.sum(name).alias(name) for name in measures), F.count_if(differs).alias("differing_rows"))
+        .agg(
+            *(F.sum(name).alias(name) for name in measures),
+            F.count_if(differs).alias("differing_rows"),
+        )
         .where("stored_rows > 0 AND fresh_rows > 0")
     )
 

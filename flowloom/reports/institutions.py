@@ -105,7 +105,8 @@ def weekly_trend(flows: DataFrame, registry: Registry, rate: int = SAMPLING_RATE
         .agg(F.map_from_entries(F.collect_list(F.struct("week_start", "bytes"))).alias("sent"))
         .withColumn("weeks", _periods(flows, F.col("week_start")))
         .withColumn("week_start", F.explode("weeks"))
-        .select("label", "week_start", or_zero(F.try_element_at("sent", "week_start")).alias("bytes"))
+        .withColumn("bytes", or_zero(F.try_element_at("sent", "week_start")))
+        .select("label", "week_start", "bytes")
         .withColumn("change_bytes", F.col("bytes") - F.lag("bytes").over(so_far))
         .withColumn("running_bytes", F.sum("bytes").over(so_far))
     )
@@ -150,7 +151,8 @@ def partner_changes(history: DataFrame, registry: Registry) -> DataFrame:
     now, before = F.col("now"), F.col("before")
     return (
         exchanges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), this_month_and_next)
+        .withColumns({"a": F.least("src", "dst"), "b": F.greatest("src", "dst")})
+        .select("a", "b", this_month_and_next)
         .groupBy("a", "b", "month_start")
         .agg(F.bool_or("is_current").alias("now"), F.bool_or(~F.col("is_current")).alias("before"))
         .where(F.array_contains(_periods(history, F.col("month_start")), F.col("month_start")))

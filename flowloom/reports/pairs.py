@@ -47,10 +47,11 @@ def between_regions(
     rate: int = SAMPLING_RATE,
 ) -> DataFrame:
     """Scaled bytes and the number of AS pairs from each world region to each."""
-    ends = [region(F.col(f"{end}_country"), regions).alias(f"{end}_region") for end in ("src", "dst")]
+    ends = {f"{end}_region": region(F.col(f"{end}_country"), regions) for end in ("src", "dst")}
     pairs = traffic.groupBy(*AS_PAIR).agg(F.sum("ibyt").alias("ibyt"))
     return (
         registry.name_ends(pairs)
+        .withColumns(ends)
         .groupBy(*ends)
         .agg(volume(rate).alias("bytes"), F.count("*").alias("as_pairs"))
     )

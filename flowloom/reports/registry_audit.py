@@ -122,7 +122,8 @@ def check_pins(
 def _nearest_labels(pins: DataFrame, entries: DataFrame, max_edits: int) -> DataFrame:
     """Each pin's closest label within `max_edits`. Only labels of about its length can be."""
     length = F.length("label")
-    wanted = pins.withColumn("length", F.explode(F.sequence(length - max_edits, length + max_edits)))
+    near_lengths = F.sequence(length - max_edits, length + max_edits)
+    wanted = pins.withColumn("length", F.explode(near_lengths))
     return (
         entries.select(F.col("label").alias("nearest_label"), length.alias("length"))
         .join(F.broadcast(wanted), "length")

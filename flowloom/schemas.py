@@ -71,5 +71,4 @@ REGISTRY = schema_of(("as_number", LONG), ("as_name country_code research_flag l
 
 PINNED = schema_of(("pin_order", LONG), ("label", TEXT))
 INTERFACE_FILTERS = schema_of(("router", TEXT), ("if_index", LONG))
-NODES = schema_of(("idx", INT), ("label", TEXT))
 CELLS = schema_of(("src_idx dst_idx", INT), ("src dst", TEXT), ("bytes", LONG))

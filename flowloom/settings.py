@@ -1,4 +1,4 @@
-"""Defaults that define the published numbers. Every function that uses one takes it as an argument."""
+"""The values that define the published numbers; functions take them as default arguments."""
 
 GB = 10**9
 TB = 10**12

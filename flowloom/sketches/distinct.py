@@ -25,7 +25,11 @@ def _sketch(hashed: Column) -> Column:
 def distinct_per_router_day(flows: DataFrame) -> DataFrame:
     """Each router-day's records and its estimated distinct senders, host pairs and AS pairs."""
     as_pair = F.when(F.col("sas").isNotNull() & F.col("das").isNotNull(), F.xxhash64("sas", "das"))
-    counted = {"senders": F.xxhash64("sa"), "host_pairs": F.xxhash64("sa", "da"), "as_pairs": as_pair}
+    counted = {
+        "senders": F.xxhash64("sa"),
+        "host_pairs": F.xxhash64("sa", "da"),
+        "as_pairs": as_pair,
+    }
     return flows.groupBy(*ROUTER_DAY).agg(
         F.count("*").alias("records"),
         *(F.hll_sketch_estimate(_sketch(value)).alias(name) for name, value in counted.items()),

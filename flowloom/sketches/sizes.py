@@ -33,7 +33,7 @@ def heavy_pairs(flows: DataFrame, min_share: float = 0.001, rate: int = SAMPLING
     those, so the volumes that come out have no error at all.
     """
     counter = F.pmod(F.xxhash64(*AS_PAIR), F.lit(int(COUNTERS_PER_PAIR / min_share)))
-    counted = flows.where(F.col("ibyt") > 0).dropna(subset=list(AS_PAIR)).withColumn("counter", counter)
+    counted = flows.where("ibyt > 0").dropna(subset=list(AS_PAIR)).withColumn("counter", counter)
     counters = materialize(counted.groupBy("counter").agg(volume(rate).alias("bytes")))
     is_heavy = F.col("bytes") >= counters.agg(F.floor(F.sum("bytes") * min_share)).scalar()
     return (

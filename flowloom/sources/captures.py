@@ -12,7 +12,7 @@ from flowloom.functions.file_names import percent_decoded
 from flowloom.operators.captures import FOLDER_DAY, IPV4_FOLDER, OWN_FOLDER, used_folders
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.lookup import Lookup
-from flowloom.schemas import CSV_FIELDS, FLOWS
+from flowloom.schemas import CAPTURE_FILE, CSV_FIELDS, FLOWS
 from flowloom.sources.files import Folder, literal_path
 
 # A decoded capture's path below the base folder: router, optional subfolder, day and slot.
@@ -44,14 +44,23 @@ def read_capture_csv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_captures(flows: DataFrame, base: str) -> None:
-    """Add records to `base/router=.../folder=.../capture_day=...`.
+    """Add the captures that `base/router=.../folder=.../capture_day=...` doesn't hold yet.
 
     Rebalancing gives a quiet router-day one file and spreads a flooded one over many tasks.
     """
+    if Folder(flows.sparkSession, base).exists():
+        flows = _unarchived(flows, base)
     balanced = flows.select(*FLOWS.names).hint("rebalance", *FOLDER_DAY)
     balanced.write.mode("append").partitionBy(*FOLDER_DAY).parquet(base)
 
 
+def _unarchived(flows: DataFrame, base: str) -> DataFrame:
+    days = flows.agg(F.collect_set("capture_day")).first()[0]
+    archive = flows.sparkSession.read.schema(FLOWS).parquet(base)
+    held = archive.where(F.col("capture_day").isin(days)).select(*CAPTURE_FILE.names).distinct()
+    return Lookup.of(held).join_to(flows, CAPTURE_FILE.names, "left_anti")
+
+
 def read_captures(
     spark: SparkSession,
     base: str,

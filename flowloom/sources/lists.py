@@ -13,4 +13,5 @@ def read_pinned_labels(spark: SparkSession, path: str) -> list[str]:
 
 def read_interface_filters(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with the header `router,if_index`."""
-    return spark.read.csv(path, INTERFACE_FILTERS, header=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, INTERFACE_FILTERS)

@@ -9,7 +9,7 @@ from flowloom.sources.files import Folder
 from flowloom.sources.text_files import CSV_READING, write_csv_files
 
 COLUMNS = ("as_number", "as_name", "country_code", "research_flag")
-ROWS_PER_EXPORT_FILE = 1_000_000
+ROWS_PER_EXPORT_FILE = 250_000
 
 
 def read_registry_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +37,7 @@ def read_optional_registry_lines(spark: SparkSession, path: str | None) -> DataF
 
 
 def write_registry_csv(entries: DataFrame, path: str) -> None:
-    """Replace the export in the folder `path`: one file, or several for millions of entries.
+    """Replace the export in the folder `path`: one file, or several for a very large registry.
 
     The number of files never shrinks, so every file of an earlier export gets new content.
     """

@@ -24,6 +24,9 @@ from flowloom.sources.files import Folder
 
 WHOLE, CHANGE = "whole", "change"
 
+# Reading a keyed table means sifting through its upserts, so only this many may pile up.
+MAX_PENDING_UPSERTS = 100
+
 
 class Commit(NamedTuple):
     number: str
@@ -160,7 +163,9 @@ class KeyedTable(Table):
         self.key = key
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        """Add or replace rows by key, at a cost that depends on `rows` alone."""
+        """Add or replace rows by key. Only now and then is the whole table written anew."""
+        if len(self._live_commits()) > MAX_PENDING_UPSERTS:
+            self.compact()
         return self._commit(CHANGE, tag, rows)
 
     def _apply(self, rows: DataFrame, changes: Sequence[Commit]) -> DataFrame:

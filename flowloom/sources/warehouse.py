@@ -22,7 +22,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.root = root
-        self.registry = KeyedTable(spark, f"{root}/registry", schemas.REGISTRY, ["as_number"])
+        self.registry = Table(spark, f"{root}/registry", schemas.REGISTRY)
         self.history = GroupedTable(
             spark,
             f"{root}/history",

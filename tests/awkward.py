@@ -26,7 +26,12 @@ SCHEMAS = {
 
 ROUTERS = ["bdr1.velm", "bdr2.velm", "pe1.tarn", "4.20", "Zoë 5%+", "v6.only"]
 FOLDERS = {"bdr1.velm": ["ipv4", "ipv4", "ipv6", "."], "v6.only": ["ipv6"]}
-CAPTURE_DAYS = [date(2024, 1, 30), *(date(2024, 2, n) for n in (5, 6, 13, 15, 29)), date(2024, 3, 10)]
+CAPTURE_DAYS = [
+    date(2024, 1, 30),
+    *(date(2024, 2, n) for n in (5, 6, 13, 15, 29)),
+    date(2024, 3, 10),
+]
+UNSET_CLOCK = datetime(1969, 12, 31, 23, 59, 59)
 HISTORY_DAYS = [date(2023, 10, 31), date(2023, 11, 20), date(2024, 1, 1), date(2024, 1, 10)]
 
 OWNERS = [
@@ -127,7 +132,7 @@ def _flows(random: Random) -> list[dict]:
         router, capture_day = random.choice(ROUTERS), random.choice(CAPTURE_DAYS)
         # On the last day, many time zones have no such hour.
         clock = datetime.combine(capture_day, time(2, 29, 50))
-        clock = random.choice([clock] * 8 + [clock + timedelta(1), datetime(1969, 12, 31, 23, 59, 59)])
+        clock = random.choice([clock] * 8 + [clock + timedelta(1), UNSET_CLOCK])
         start = clock + timedelta(seconds=random.choice(OFFSETS))
         end = start + timedelta(seconds=random.choice([-5, 0, 0, 10, 310.25, 3600, 3600.000001]))
         rows.append(

@@ -24,7 +24,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
 
