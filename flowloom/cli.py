@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from flowloom import catalog, settings
@@ -266,5 +267,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         args.run(get_session(), args)
-    except ValueError as error:
-        parser.exit(1, f"flowloom: {error}\n")
+    except (ValueError, AnalysisException) as error:
+        parser.exit(1, f"flowloom: {str(error).splitlines()[0]}\n")

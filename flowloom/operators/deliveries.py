@@ -38,7 +38,8 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `fields` as texts and a `verdict`: good, ignored, or what is wrong with it.
 
-    Only times, counters and AS numbers can spoil a line.
+    Only times, counters and AS numbers can spoil a line. Parsing a line costs more than moving it,
+    so the lines are first dealt out evenly, whichever file they are from.
     """
     line = F.col("line_text")
     fields = F.transform(F.split(line, ","), lambda field: F.btrim(field, F.lit(PADDING)))
@@ -50,7 +51,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(~_are_plain_numbers(*AS_PAIR), "bad_as_number")
         .otherwise(GOOD)
     )
-    return lines.withColumn("fields", fields).withColumn("verdict", verdict)
+    return lines.hint("rebalance").withColumn("fields", fields).withColumn("verdict", verdict)
 
 
 def _field(name: str) -> Column:

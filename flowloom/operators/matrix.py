@@ -8,13 +8,13 @@ A matrix has at most `len(pinned) + ranked_senders + 1` nodes, however large the
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.names import home_first_key, institution_label
 from flowloom.functions.volumes import suppress_noise, total, volume
 from flowloom.operators.pairs import is_research_pair, touches_countries
-from flowloom.operators.ranking import top_rows
+from flowloom.operators.ranking import number_few, top_rows
 from flowloom.operators.registry import Registry
 from flowloom.schemas import CELLS
 from flowloom.session import materialize
@@ -113,7 +113,8 @@ def select_nodes(traffic: DataFrame, registry: Registry, options: MatrixOptions)
 def order_home_first(nodes: DataFrame, home: Sequence[str] = HOME_COUNTRIES) -> DataFrame:
     """Give the nodes of one matrix a `new_idx` that groups them by country, home first."""
     keyed = nodes.select("idx", "label", home_first_key(F.col("label"), home).alias("sort_key"))
-    return keyed.withColumn("new_idx", F.row_number().over(Window.orderBy("sort_key", "label")) - 1)
+    placed = number_few(keyed, ["sort_key", "label"])
+    return placed.select(*keyed.columns, (F.col("place") - 1).alias("new_idx"))
 
 
 def assign_nodes(named: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Top lists, positions and running totals that never send a whole group to one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,27 +8,45 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import or_zero
 from flowloom.operators.lookup import Lookup
-from flowloom.session import materialize
+from flowloom.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+# The most rows of one group that a task should have to sort for a top list.
+MAX_ROWS_PER_GROUP = 1_000_000
+
 
 def top_rows(rows: DataFrame, limit: int | None, order: Order, by: Sequence[str] = ()) -> DataFrame:
     """The first `limit` rows (all for None) of each group, with their `place` from 1.
 
     Up to a threshold Spark applies the limit in every input partition before it shuffles, so even
-    a huge group reaches its task trimmed. Longer lists are numbered in ranges instead.
+    a huge group reaches its task trimmed. If very many partitions could still add up to too much,
+    groups are salted and trimmed once more. Longer lists are numbered in ranges instead.
     """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if limit is not None and limit <= threshold:
-        placed = rows.withColumn(
-            "place", F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        )
-    else:
+    settings = rows.sparkSession.conf
+    if limit is None or limit > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         placed = number_rows(rows, order, by)
-    if limit is not None:
-        placed = placed.where(F.col("place") <= limit)
-    return placed.withColumn("place", F.col("place").cast("int"))
+        if limit is not None:
+            placed = placed.where(F.col("place") <= limit)
+        return placed.withColumn("place", F.col("place").cast("int"))
+    if not by:
+        return number_few(rows.orderBy(*order).limit(limit), order)
+    salts = math.ceil(limit * shuffle_partitions(rows.sparkSession) / MAX_ROWS_PER_GROUP)
+    if salts > 1:
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts))
+        rows = _trim(rows, limit, order, [*by, salt]).drop("place")
+    return _trim(rows, limit, order, by)
+
+
+def _trim(rows: DataFrame, limit: int, order: Order, by: Sequence[Column | str]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+
+def number_few(rows: DataFrame, order: Order) -> DataFrame:
+    """Add the `place` from 1 in one task. Only for rows whose number an argument fixes."""
+    in_order = rows.coalesce(1).sortWithinPartitions(*order)
+    return in_order.withColumn("place", F.monotonically_increasing_id().cast("int") + 1)
 
 
 def number_rows(
@@ -42,40 +61,31 @@ def number_rows(
     numbers its own rows and adds what the ranges before it hold. `order` must break all ties.
     """
     running = running or {}
+    piece = ["_group", "_range"]
     ranges = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
-        .withColumn("_piece", F.struct(F.spark_partition_id().alias("_range"), *by))
+        .withColumns({"_group": F.struct(*by), "_range": F.spark_partition_id()})
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    pieces = ranges.groupBy("_piece").agg(
+    pieces = ranges.groupBy(*piece).agg(
         F.min("_row").alias("_first_row"),
         F.count("*").alias("place"),
         *(F.sum(value).alias(name) for name, value in running.items()),
     )
     earlier_pieces = (
-        Window.partitionBy(*(F.col("_piece")[name] for name in by))
-        .orderBy("_piece._range")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     )
     before = {name: f"_{name}_before" for name in ("place", *running)}
     offsets = pieces.select(
-        "_piece",
+        *piece,
         "_first_row",
         *(or_zero(F.sum(name).over(earlier_pieces)).alias(alias) for name, alias in before.items()),
     )
-    piece_so_far = (
-        Window.partitionBy("_piece").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    )
+    piece_so_far = Window.partitionBy(*piece).orderBy("_row")
     within = {
         "place": F.col("_row") - F.col("_first_row") + 1,
         **{name: or_zero(F.sum(value).over(piece_so_far)) for name, value in running.items()},
     }
-    return (
-        Lookup.of(offsets)
-        .join_to(ranges, "_piece")
-        .select(
-            *rows.columns,
-            *((F.col(before[name]) + value).alias(name) for name, value in within.items()),
-        )
-    )
+    totals = [(F.col(before[name]) + value).alias(name) for name, value in within.items()]
+    return Lookup.of(offsets).join_to(ranges, piece).select(*rows.columns, *totals)

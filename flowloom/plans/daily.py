@@ -92,8 +92,10 @@ class CaptureJobs:
 
     def rebuild(self) -> RunResult:
         """Start over from all captures. Days whose captures are gone leave the history."""
-        store_registry(self.warehouse, self.public, self.private)
         run = self.summarize(force=True)
+        if self.warehouse.history.exists() and run.loadable.rows.isEmpty():
+            raise ValueError(f"{self.base} has no complete router-day; the history stays as it is")
+        store_registry(self.warehouse, self.public, self.private)
         stored = self.warehouse.history.replace(run.rows())
         self.warehouse.ledger.replace(ledger_entries(run.loadable.rows, stored, self.load_date))
         refresh_pair_summary(self.warehouse)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import or_zero
 from flowloom.schemas import ROUTER_DAY
+from flowloom.session import tuned
 
 OK = "ok"
 MAX_AGE_DAYS = 7
@@ -27,12 +28,14 @@ def separate_faulty_flows(
 ) -> DataFrame:
     """Write the tables `table=clean` and `table=quarantine` under the new folder `path`.
 
-    Both come from one pass without a shuffle. Returns records and bytes per router-day and verdict.
+    Each task writes to both at once, so the records are read once and neither shuffled nor sorted.
+    Returns the records and their bytes per router-day and verdict.
     """
     judged = flows.withColumn("verdict", flow_verdict(max_age_days)).withColumn(
         "table", F.when(F.col("verdict") == OK, "clean").otherwise("quarantine")
     )
-    judged.write.partitionBy("table").parquet(path)
+    with tuned(flows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        judged.write.partitionBy("table").parquet(path)
     return (
         flows.sparkSession.read.schema(judged.schema)
         .parquet(path)

@@ -130,7 +130,7 @@ def counted_once(flows: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -
     """Each AS pair's plain totals beside those without repeated records and second sightings."""
     kept = drop_second_sightings(flows.distinct(), flows, tolerance_seconds)
     is_kept = F.col("is_kept")
-    return (
+    return materialize(
         flows.select(*AS_PAIR, "ibyt", F.lit(False).alias("is_kept"))
         .union(kept.select(*AS_PAIR, "ibyt", F.lit(True)))
         .groupBy(*AS_PAIR)

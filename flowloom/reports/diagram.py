@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.names import label_country, label_name
 from flowloom.functions.volumes import format_bytes, share, suppress_noise
+from flowloom.operators.ranking import number_few
 from flowloom.settings import NOISE_THRESHOLD
 
 
@@ -23,19 +24,15 @@ def two_way_links(cells: DataFrame) -> DataFrame:
     """One chord per pair of nodes with traffic, from the heavier sender; thin ones come first."""
     sent, received = F.col("bytes"), F.col("reverse_bytes")
     leads = (sent > received) | ((sent == received) & (F.col("src_idx") <= F.col("dst_idx")))
-    drawing_order = Window.orderBy(sent + received, "src_idx", "dst_idx")
     title = F.concat_ws("\n", _hover_line("src", "dst", sent), _hover_line("dst", "src", received))
-    return (
-        with_reverse(cells)
-        .where(leads & (sent != 0))
-        .select(
-            "src",
-            "dst",
-            sent.alias("src_bytes"),
-            received.alias("dst_bytes"),
-            F.row_number().over(drawing_order).alias("place"),
-            title.alias("title"),
-        )
+    links = with_reverse(cells).where(leads & (sent != 0))
+    return number_few(links, [sent + received, "src_idx", "dst_idx"]).select(
+        "src",
+        "dst",
+        sent.alias("src_bytes"),
+        received.alias("dst_bytes"),
+        "place",
+        title.alias("title"),
     )
 
 

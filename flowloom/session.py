@@ -2,25 +2,50 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULTS = {
+SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+TUNING = {
+    # Split the partitions of hot join keys even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Whole records are too wide for one generated method, which the JVM is slow to compile.
+    "spark.sql.codegen.maxFields": "40",
+}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any other session."""
     builder = SparkSession.builder.appName("flowloom")
-    return builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SESSION_DEFAULTS, **TUNING, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Within the block, fill in those of the `TUNING` and `more` that the session leaves open."""
+    wanted = {**TUNING, **(more or {})}
+    left_open = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,7 +74,8 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with tuned(rows.sparkSession):
+        return rows.checkpoint()
 
 
 def write_through(rows: DataFrame) -> DataFrame:
@@ -59,5 +85,6 @@ def write_through(rows: DataFrame) -> DataFrame:
     which every further join multiplies, whereas a table has a true size to plan the next joins by.
     """
     path = new_work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    with tuned(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.session import shuffle_partitions
+
 COPIES_PER_CHUNK = 100_000
 
 
@@ -26,7 +28,7 @@ def threshold_sample(flows: DataFrame, threshold: int = 10**6, seed: int = 0) ->
         .agg(F.count("*").alias("copies"))
         .where((copies > 1) | is_drawn(F.lit(1)))
         .withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))))
-        .repartition(int(flows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .repartition(shuffle_partitions(flows.sparkSession))
     )
     last = F.least(copies, first + COPIES_PER_CHUNK - 1)
     return (

@@ -13,6 +13,7 @@ from flowloom.operators.captures import FOLDER_DAY, IPV4_FOLDER, OWN_FOLDER, use
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.lookup import Lookup
 from flowloom.schemas import CAPTURE_FILE, CSV_FIELDS, FLOWS
+from flowloom.session import tuned
 from flowloom.sources.files import Folder, literal_path
 
 # A decoded capture's path below the base folder: router, optional subfolder, day and slot.
@@ -51,7 +52,8 @@ def store_captures(flows: DataFrame, base: str) -> None:
     if Folder(flows.sparkSession, base).exists():
         flows = _unarchived(flows, base)
     balanced = flows.select(*FLOWS.names).hint("rebalance", *FOLDER_DAY)
-    balanced.write.mode("append").partitionBy(*FOLDER_DAY).parquet(base)
+    with tuned(flows.sparkSession):
+        balanced.write.mode("append").partitionBy(*FOLDER_DAY).parquet(base)
 
 
 def _unarchived(flows: DataFrame, base: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.ranking import top_rows
 from flowloom.schemas import TEXT
+from flowloom.session import tuned
 from flowloom.sources.files import Folder
 
 WHOLE, CHANGE = "whole", "change"
@@ -140,7 +141,8 @@ class Table:
     def _write(self, commit: Commit, rows: DataFrame, keys: DataFrame | None) -> None:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self.folder / f"rows/{commit.folder}")
+        with tuned(rows.sparkSession):
+            rows.write.parquet(self.folder / f"rows/{commit.folder}", partitionBy=self.partition_by)
         if keys is not None:
             keys.write.parquet(self.folder / f"keys/{commit.folder}")
         self.folder.touch(f"commits/{commit.name}")

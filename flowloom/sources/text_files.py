@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.session import shuffle_partitions
 from flowloom.sources.files import Folder
 
 PARALLEL_RENAMES = 8
@@ -28,7 +29,7 @@ def write_text_files(lines: DataFrame, path: str) -> None:
     spark = lines.sparkSession
     folder = Folder(spark, path)
     # Files are small and many, so their number, not their size, has to decide the parallelism.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     in_order = lines.repartition(tasks, "file_name").sortWithinPartitions("file_name", "line_no")
     writer = in_order.select("file_name", "line_text").write.partitionBy("file_name")
 

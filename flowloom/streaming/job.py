@@ -1,12 +1,12 @@
 """What all streaming jobs share: a checkpoint, a trigger and a sink that is safe to repeat."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flowloom.session import tuned
+
 # Records count however late they come, so there is no watermark and state never expires. It is
 # therefore kept on disk, and a batch checkpoints only what it changed.
 STATE_SETTINGS = {
@@ -49,23 +49,10 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        with _state_settings(arrivals.sparkSession):
+        with tuned(arrivals.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, arrivals: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
         self.start(arrivals).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them as it starts."""
-    open_settings = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)

@@ -98,3 +98,11 @@ def test_a_rebuild_owes_nothing_to_earlier_runs(spark, jobs):
     assert outcome(jobs) == (MATRIX, STATE)
     jobs.run_day(day(1), ROUTERS)
     assert outcome(jobs) == (MATRIX, STATE)
+
+
+def test_a_rebuild_without_captures_does_not_empty_the_history(spark, jobs, tmp_path):
+    warehouse = Warehouse(spark, jobs.warehouse.root, history_of(spark, flow()))
+    nothing = write_parquet(tmp_path / "nothing.parquet", [])
+    with pytest.raises(ValueError, match="no complete router-day"):
+        replace(jobs, warehouse=warehouse, base=nothing).rebuild()
+    assert warehouse.history.read().count() == 1

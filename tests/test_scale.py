@@ -13,7 +13,7 @@ from flowloom.operators.sightings import count_overlaps, drop_second_sightings
 from flowloom.reports import queries
 from flowloom.reports.transfers import large_transfers
 from flowloom.schemas import CONNECTION
-from flowloom.session import new_work_folder, shared_folder
+from flowloom.session import new_work_folder, shared_folder, tuned
 from tests.compare import rows_of
 
 HOT_RECORDS = 300_000
@@ -73,6 +73,14 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, plan_of):
     assert "row_number(), 1000, Partial" in plan_of(top_rows(rows, 1000, ["id"], ["group"]))
 
 
+@pytest.mark.parametrize("limit", [5, 1001])
+def test_salted_and_long_top_lists_are_exact(spark, monkeypatch, limit):
+    monkeypatch.setattr("flowloom.operators.ranking.MAX_ROWS_PER_GROUP", 10)
+    rows = spark.range(10_000).withColumn("group", F.col("id") % 2)
+    expected = [(n, n % 2, n // 2 + 1) for n in range(2 * limit)]
+    assert rows_of(top_rows(rows, limit, ["id"], ["group"])) == expected
+
+
 @pytest.mark.parametrize("by", [[], ["group"]])
 def test_numbering_in_ranges_equals_one_window(spark, configure, by):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -98,6 +106,14 @@ def test_a_hot_connection_is_one_transfer_per_router(hot_connection):
     assert rows_of(transfers, "records") == [(HOT_RECORDS // 2,)] * 2
 
 
+def test_tuning_is_temporary_and_yields_to_the_session(spark, configure):
+    chosen, left_open = "spark.sql.codegen.maxFields", "spark.sql.maxConcurrentOutputFileWriters"
+    configure({chosen: "77"})
+    with tuned(spark, {left_open: "3"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("77", "3")
+    assert (spark.conf.get(chosen), spark.conf.get(left_open, None)) == ("77", None)
+
+
 def test_work_folders_lie_in_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_work_folder(spark, "test")
 
