@@ -1 +1 @@
-"""Column expressions for names, volumes, times and file names. All of them run in the JVM."""
+"""Column expressions for names, addresses, volumes, times and file names."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.graph.links import attach, degrees
+from flowloom.graph.links import Arcs, attach, degrees
 from flowloom.operators.lookup import Lookup
 from flowloom.session import write_through
 
@@ -30,21 +30,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     return state.select("vertex", (F.col("mass") / all_mass).alias("score"))
 
 
-def _transfers(edges: DataFrame, damping: float) -> DataFrame:
+def _transfers(edges: DataFrame, damping: float) -> Arcs:
     """The `fraction` that each edge passes on, and an idle loop that keeps every vertex listed."""
     outgoing = edges.groupBy(F.col("src").alias("vertex")).agg(F.sum("weight").alias("weight"))
     fraction = damping * F.col("weight") / F.col("src_weight")
-    return write_through(
+    return Arcs(
         attach(edges, Lookup.of(outgoing), "src")
         .select(F.col("src").alias("vertex"), "dst", fraction.alias("fraction"))
         .union(degrees(edges).select("vertex", "vertex", F.lit(0.0)))
     )
 
 
-def _pass_on(state: DataFrame, transfers: DataFrame, steps: int) -> DataFrame:
+def _pass_on(state: DataFrame, transfers: Arcs, steps: int) -> DataFrame:
     receiver = F.col("dst").alias("vertex")
     mass = (1 + F.sum(F.col("fraction") * F.col("mass"))).alias("mass")
     arrived = F.sum(F.col("fraction") * F.col("arrived")).alias("arrived")
     for _ in range(steps):
-        state = transfers.join(state, "vertex").groupBy(receiver).agg(mass, arrived)
+        state = transfers.carrying(state).groupBy(receiver).agg(mass, arrived)
     return state

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import or_zero, share
-from flowloom.graph.links import attach_both, both_directions, degrees
+from flowloom.graph.links import Arcs, attach_both, both_directions, degrees
 from flowloom.operators.lookup import Lookup
 from flowloom.session import write_through
 
@@ -50,7 +50,7 @@ def cores(edges: DataFrame) -> DataFrame:
     estimate of at least k. Estimates only fall, and they stop at the core numbers (Montresor et
     al., "Distributed k-Core Decomposition", 2013).
     """
-    neighbours = write_through(both_directions(edges.select("src", "dst")).toDF("vertex", "dst"))
+    neighbours = Arcs(both_directions(edges.select("src", "dst")).toDF("vertex", "dst"))
     partners = write_through(degrees(edges))
     estimates = partners.withColumnRenamed("partners", "core")
     previous_sum, current_sum = -1, 0
@@ -62,11 +62,11 @@ def cores(edges: DataFrame) -> DataFrame:
     return partners.join(estimates, "vertex").withColumn("core", F.col("core").cast("int"))
 
 
-def _lower_estimates(estimates: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _lower_estimates(estimates: DataFrame, neighbours: Arcs) -> DataFrame:
     """Neighbours are counted per estimate first, so a hub's window holds only distinct values."""
     at_least = F.sum("count").over(Window.partitionBy("vertex").orderBy(F.desc("core")))
     return (
-        neighbours.join(estimates, "vertex")
+        neighbours.carrying(estimates)
         .groupBy(F.col("dst").alias("vertex"), "core")
         .count()
         .withColumn("supported", F.least("core", at_least))

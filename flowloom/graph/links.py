@@ -13,6 +13,9 @@ from flowloom.operators.registry import Registry
 from flowloom.session import write_through
 from flowloom.settings import NOISE_THRESHOLD, SAMPLING_RATE
 
+# A vertex with more edges than this is too much for one task of a join.
+MAX_EDGES_PER_TASK = 200_000
+
 
 def research_links(
     history: DataFrame,
@@ -63,6 +66,23 @@ def attach_both(edges: DataFrame, values: Lookup) -> DataFrame:
     return attach(attach(edges, values, "dst"), values, "src")
 
 
+class Arcs:
+    """Edges from `vertex` to `dst`, along which a loop passes values step after step."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = write_through(rows)
+        hubs = self.rows.groupBy("vertex").count().where(F.col("count") > MAX_EDGES_PER_TASK)
+        self.has_hub = not hubs.isEmpty()
+
+    def carrying(self, values: DataFrame) -> DataFrame:
+        """Each edge with the values of its `vertex`.
+
+        Values fresh from the previous step are already partitioned by vertex, which saves a shuffle
+        but keeps Spark from splitting a hub's edges. So with a hub they are written out first.
+        """
+        return self.rows.join(write_through(values) if self.has_hub else values, "vertex")
+
+
 def on_numbered_vertices(
     edges: DataFrame, algorithm: Callable[[DataFrame], DataFrame], also: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.graph.links import attach, both_directions, degrees
+from flowloom.graph.links import Arcs, attach, both_directions, degrees
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import both_ways
 from flowloom.session import write_through
@@ -66,7 +66,7 @@ def distances(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
     listed = F.lit(list(sources)).cast("array<string>")
     vertices = degrees(edges).select("vertex")
     # Loops of no cost let a vertex keep its path through the hops between two writes.
-    moves = write_through(
+    moves = (
         both_directions(edges)
         .select(F.col("src").alias("vertex"), "dst", F.lit(hop).alias("cost"))
         .union(vertices.select("vertex", "vertex", F.lit(0)))
@@ -77,7 +77,7 @@ def distances(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
     depth = 0
     while not frontier.isEmpty():
         onward = moves.join(reached.select(F.col("vertex").alias("dst")), "dst", "left_anti")
-        reached = write_through(reached.union(_advance(frontier, write_through(onward))))
+        reached = write_through(reached.union(_advance(frontier, Arcs(onward))))
         depth += HOPS_PER_WRITE
         frontier = reached.where(F.col("path") >= depth * hop)
     return vertices.join(reached, "vertex", "left").select(
@@ -87,10 +87,10 @@ def distances(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
     )
 
 
-def _advance(frontier: DataFrame, moves: DataFrame) -> DataFrame:
+def _advance(frontier: DataFrame, moves: Arcs) -> DataFrame:
     for _ in range(HOPS_PER_WRITE):
         frontier = (
-            moves.join(frontier, "vertex")
+            moves.carrying(frontier)
             .groupBy(F.col("dst").alias("vertex"))
             .agg(F.min(F.col("path") + F.col("cost")).alias("path"))
         )

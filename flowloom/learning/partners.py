@@ -1,60 +1,64 @@
 """Suggestions of new research partners.
 
-Institutions mostly link up with partners that are already popular, and more readily if both work
-with the same hubs. So a candidate's score is `(1 + BOOST * overlap) / rank`, where `rank` is its
-place by number of links and `overlap`, from 0 to under 1, is the share of hubs in common.
+Institutions mostly link up with partners that are already popular, and more readily with those of
+their own partners. So a candidate's score is `(1 + BOOST * overlap) / rank`, where `rank` is its
+place by number of links and `overlap`, from 0 to under 1, grows with the partners in common.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.graph.links import attach, both_directions, degrees
+from flowloom.functions.volumes import or_zero
+from flowloom.graph.links import both_directions, degrees
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.ranking import number_rows, top_rows
+from flowloom.session import write_through
 
-# The best connected institutions, as many as there are bits in a bigint.
-HUBS = 64
 BOOST = 2
 
 
 def suggest(edges: DataFrame, count: int = 5) -> DataFrame:
-    """For each vertex `src`, the `count` best scoring vertices `dst` that it has no edge with.
+    """For each vertex `src`, the `count` best scoring vertices `dst` that it has no edge with."""
+    arcs = both_directions(edges.select("src", "dst"))
+    candidates = write_through(_contenders(edges, count).join(arcs, ["src", "dst"], "left_anti"))
+    overlap = or_zero("shared") / (F.col("src_partners") + 1)
+    scored = candidates.join(_shared_partners(candidates, arcs), ["src", "dst"], "left").withColumn(
+        "score", (1 + BOOST * overlap) / F.col("rank")
+    )
+    best = top_rows(scored, count, [F.desc("score"), "rank"], by=["src"])
+    return best.select("src", "place", "dst")
+
+
+def _contenders(edges: DataFrame, count: int) -> DataFrame:
+    """All pairs that can be among a vertex's best; their number is linear in the edges.
 
-    The result is that of scoring all pairs, at a cost linear in the edges. A vertex with n partners
-    has enough candidates among the first n + count + 1 ranks, and nothing beyond 1 + BOOST times
-    that rank can outscore them.
+    A vertex with n partners has enough candidates in the first n + count + 1 ranks, and nothing
+    beyond 1 + BOOST times that rank can outscore them. The result is thus that of scoring everyone.
     """
-    profiles = _profiles(edges)
+    ranks = Lookup.of(number_rows(degrees(edges), [F.desc("partners"), "vertex"]))
     last_rank = (1 + BOOST) * (F.col("partners") + count + 1)
-    shortlists = profiles.rows.select(
+    wanted = ranks.rows.select(
         F.col("vertex").alias("src"),
-        F.col("hubs").alias("own_hubs"),
-        F.explode(F.sequence(F.lit(1), last_rank)).alias("rank"),
+        F.col("partners").alias("src_partners"),
+        F.explode(F.sequence(F.lit(1), last_rank)).alias("place"),
     )
-    shared_hubs = F.bit_count(F.col("own_hubs").bitwiseAND(F.col("hubs")))
-    overlap = shared_hubs / (F.bit_count("own_hubs") + 1)
-    candidates = (
-        profiles.join_to(shortlists, "rank")
-        .select("src", F.col("vertex").alias("dst"), "rank", overlap.alias("overlap"))
+    return (
+        ranks.join_to(wanted.hint("rebalance"), "place")
+        .withColumnsRenamed({"place": "rank", "vertex": "dst", "partners": "dst_partners"})
         .where(F.col("src") != F.col("dst"))
-        .join(both_directions(edges), ["src", "dst"], "left_anti")
     )
-    score = (1 + BOOST * F.col("overlap")) / F.col("rank")
-    best = top_rows(candidates, count, [score.desc(), "rank"], by=["src"])
-    return best.select("src", "place", "dst")
 
 
-def _profiles(edges: DataFrame) -> Lookup:
-    """Each vertex's `rank`, number of `partners`, and linked `hubs` as bits."""
-    ranks = Lookup.of(number_rows(degrees(edges), [F.desc("partners"), "vertex"]))
-    hubs = ranks.view(lambda rows: rows.where(F.col("place") <= HUBS))
-    linked_hubs = (
-        attach(both_directions(edges), hubs, "dst")
-        .groupBy(F.col("src").alias("vertex"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(dst_place - 1))) AS hubs"))
+def _shared_partners(pairs: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Count each pair's common partners by going through those of the end that has fewer."""
+    return (
+        pairs.withColumn("smaller", F.expr("if(src_partners <= dst_partners, src, dst)"))
+        .withColumn("larger", F.expr("if(smaller = src, dst, src)"))
+        .join(arcs.toDF("smaller", "partner"), "smaller")
+        .join(arcs.toDF("larger", "partner"), ["larger", "partner"], "left_semi")
+        .groupBy("src", "dst")
+        .agg(F.count("*").alias("shared"))
     )
-    profiles = ranks.rows.withColumnRenamed("place", "rank").join(linked_hubs, "vertex", "left")
-    return Lookup.of(profiles.fillna({"hubs": 0}))
 
 
 def mark_hits(suggestions: DataFrame, later_edges: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.names import research_flag, strip_handle
+from flowloom.functions.names import research_flag
 from flowloom.session import materialize
 from flowloom.settings import RESEARCH_KEYWORDS
 
 HASHED_FEATURES = 2**15
-REGULARISATION = 0.05
+REGULARISATION = 0.0001
 MAX_ITERATIONS = 20
 
 
@@ -51,7 +51,7 @@ def score_names(
 
 def _terms(name: Column, keywords: Sequence[str]) -> Column:
     """The words of the whole name, and the keyword verdict for names whose words are all new."""
-    words = F.regexp_extract_all(F.lower(strip_handle(name)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return F.array_union(words, F.array(F.concat(F.lit("keyword="), research_flag(name, keywords))))
 
 
@@ -61,6 +61,9 @@ def _with_scores(examples: DataFrame) -> DataFrame:
         return examples.withColumn("score", (F.col("keyword_flag") == "Y").cast("double"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     vectors = hashing.transform(examples)
-    learner = LogisticRegression(labelCol="target", regParam=REGULARISATION, maxIter=MAX_ITERATIONS)
+    # Standardising would lift the penalty from rare words, which mostly name a single owner.
+    learner = LogisticRegression(
+        labelCol="target", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, standardization=False
+    )
     model = learner.fit(vectors.where(F.col("target").isNotNull()))
     return model.transform(vectors).withColumn("score", vector_to_array("probability")[1])

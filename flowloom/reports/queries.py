@@ -294,6 +294,11 @@ def unregistered_as_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_audit.unregistered_networks(data.flows, data.registry)
 
 
+def unknown_as_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic whose AS the routers didn't know, by address block, with the block's likely AS."""
+    return registry_audit.likely_owners(Dataset(spark, data_dir).flows)
+
+
 def label_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where cleaning merges different names into one label, or splits a name over countries."""
     data = Dataset(spark, data_dir)

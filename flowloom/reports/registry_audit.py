@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.functions.addresses import address_block
 from flowloom.functions.names import contains_any, starts_a_word
-from flowloom.functions.volumes import total_if, volume
+from flowloom.functions.volumes import total, total_if, volume
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.pairs import both_ways
 from flowloom.operators.registry import Registry
@@ -43,6 +44,45 @@ def unregistered_networks(
     )
 
 
+def likely_owners(
+    flows: DataFrame, min_agreement: float = 0.9, rate: int = SAMPLING_RATE
+) -> DataFrame:
+    """Address blocks with traffic of unknown AS (null or 0), and the AS that they likely belong to.
+
+    The matrix drops such traffic, though other records usually do name the block's AS. `evidence`
+    counts those, and `as_number` is set if at least `min_agreement` of them name the same.
+    """
+    number, records = F.col("as_number"), F.col("records")
+    nothing = F.lit(0).cast("long")
+    ends = both_ways(
+        address=("sa", "da"),
+        as_number=("sas", "das"),
+        sent=("ibyt", nothing),
+        received=(nothing, "ibyt"),
+    )
+    votes = F.when(number.isNotNull(), records)
+    favourite = F.max(F.when(number.isNotNull(), F.struct(records, number)))["as_number"]
+    return (
+        flows.select(ends)
+        .withColumns({"block": address_block(F.col("address")), "as_number": F.nullifzero(number)})
+        .groupBy("block", "as_number")
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("sent").alias("sent"),
+            F.sum("received").alias("received"),
+        )
+        .groupBy("block")
+        .agg(
+            F.when(F.max(votes) >= min_agreement * F.sum(votes), favourite).alias("as_number"),
+            total(votes).alias("evidence"),
+            total_if(number.isNull(), "records").alias("unknown_records"),
+            (total_if(number.isNull(), "sent") * rate).alias("sent"),
+            (total_if(number.isNull(), "received") * rate).alias("received"),
+        )
+        .where(F.col("unknown_records") > 0)
+    )
+
+
 def collisions(entries: DataFrame) -> DataFrame:
     """Labels into which several names were `merged`, and names `split` over several labels."""
     findings = both_ways(

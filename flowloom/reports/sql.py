@@ -495,6 +495,30 @@ UNREGISTERED_AS_TRAFFIC = """
     WHERE as_number IS NOT NULL GROUP BY as_number
 """
 
+UNKNOWN_AS_OWNERS = r"""
+    WITH ends AS (
+        SELECT sa AS address, nullif(sas, 0) AS owner, ibyt AS outgoing, 0 AS incoming FROM flows
+        UNION ALL
+        SELECT da, nullif(das, 0), 0, ibyt FROM flows
+    ),
+    blocks AS (
+        SELECT *, CASE WHEN address LIKE '%.%' THEN regexp_replace(address, '\d+$', '0/24')
+                       ELSE regexp_extract(replace(lower(address), '::', ':0:0:'), '^(\w*:){3}')
+                            || ':/48' END AS block
+        FROM ends
+    ),
+    votes AS (
+        SELECT block, owner, count(*) AS n, sum(count(*)) OVER (PARTITION BY block) AS all_votes
+        FROM blocks WHERE owner IS NOT NULL GROUP BY block, owner
+    ),
+    elected AS (SELECT block, owner AS as_number FROM votes WHERE 10 * n >= 9 * all_votes)
+    SELECT block, as_number, count(owner) AS evidence, count(*) - count(owner) AS unknown_records,
+           (100 * sum(outgoing) FILTER (owner IS NULL))::BIGINT AS sent,
+           (100 * sum(incoming) FILTER (owner IS NULL))::BIGINT AS received
+    FROM blocks LEFT JOIN elected USING (block)
+    GROUP BY block, as_number HAVING unknown_records > 0
+"""
+
 LABEL_COLLISIONS = f"""
     WITH {registry()}
     SELECT 'merged' AS kind, label AS subject, list_sort(list(DISTINCT as_name)) AS variants,

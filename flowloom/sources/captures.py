@@ -118,6 +118,5 @@ def _partitions(archive: Folder, parent: str, column: str) -> dict[str, str]:
     prefix = f"{column}="
     return {
         unquote(name.removeprefix(prefix)): f"{parent}/{name}".lstrip("/")
-        for name in archive.names(parent)
-        if name.startswith(prefix)
+        for name in archive.names(parent, prefix)
     }

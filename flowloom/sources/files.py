@@ -37,12 +37,10 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._files.isFile(self._locate(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names of the entries; none if the folder is absent."""
-        if not self.exists(subfolder):
-            return []
-        entries = self._files.listStatus(self._locate(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, subfolder: str = "", prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with `prefix`; none in an absent folder."""
+        pattern = self._path_class(literal_path(f"{self / subfolder}/{prefix}") + "*")
+        return sorted(entry.getPath().getName() for entry in self._files.globStatus(pattern))
 
     def touch(self, name: str) -> None:
         """Create an empty file; fails if the name is taken."""

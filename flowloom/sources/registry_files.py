@@ -42,7 +42,7 @@ def write_registry_csv(entries: DataFrame, path: str) -> None:
     The number of files never shrinks, so every file of an earlier export gets new content.
     """
     spark = entries.sparkSession
-    earlier = [name for name in Folder(spark, path).names() if name.startswith("as_registry-")]
+    earlier = Folder(spark, path).names(prefix="as_registry-")
     count = max(1, len(earlier), math.ceil(entries.count() / ROWS_PER_EXPORT_FILE))
     file_name = F.format_string("as_registry-%05d.csv", "id")
     rows = entries.withColumn("id", F.pmod(F.xxhash64("as_number"), F.lit(count))).withColumns(

@@ -43,9 +43,8 @@ def write_text_files(lines: DataFrame, path: str) -> None:
             folder.publish(f"{staging}/{partition}/{part}", name)
 
         writer.option("maxRecordsPerFile", 0).text(folder / staging, compression="none")
-        partitions = [name for name in folder.names(staging) if name.startswith("file_name=")]
         with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
-            list(pool.map(publish, partitions))
+            list(pool.map(publish, folder.names(staging, "file_name=")))
 
 
 def write_csv_files(

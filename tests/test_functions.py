@@ -1,12 +1,14 @@
 """The column expressions, value by value."""
 
 from datetime import date, datetime
+from ipaddress import ip_network
 
 import pytest
 from pyspark.sql import functions as F
 
 from flowloom.days import DayRange
 from flowloom.functions import file_names, names, times, volumes
+from flowloom.functions.addresses import address_block
 from flowloom.schemas import LONG, TEXT, TIME, schema_of
 from tests.rows import table
 
@@ -52,6 +54,13 @@ def test_home_countries_sort_first(spark):
     assert_maps(spark, names.home_first_key, TEXT, expected)
 
 
+def test_address_blocks_are_those_of_the_standard_library(spark):
+    addresses = {"192.0.2.77": 24, "2001:DB8:a:1::18": 48, "2001:db8::1": 48, "2001::5:6": 48}
+    values = table(spark, zip(addresses), schema_of(("value", TEXT)))
+    for address, block in values.select("value", address_block(F.col("value"))).collect():
+        assert ip_network(block) == ip_network((address, addresses[address]), strict=False)
+
+
 def test_halves_go_up_in_byte_texts(spark):
     expected = {
         0: "0.0TB",

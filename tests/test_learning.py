@@ -123,11 +123,11 @@ def test_suggestions_equal_those_from_scoring_all_pairs(spark, data_dir):
     ranked = by_popularity(old)
     expected = []
     for label in ranked:
-        hubs = old[label].intersection(ranked[: partners.HUBS])
+        own = old[label]
         scores = {
-            other: (1 + partners.BOOST * (len(hubs & old[other]) / (len(hubs) + 1))) / rank
+            other: (1 + partners.BOOST * (len(own & old[other]) / (len(own) + 1))) / rank
             for rank, other in enumerate(ranked, start=1)
-            if other != label and other not in old[label]
+            if other != label and other not in own
         }
         best = sorted(scores, key=scores.get, reverse=True)[:5]
         expected += [(label, n, other, other in new[label]) for n, other in enumerate(best, 1)]
