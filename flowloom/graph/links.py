@@ -13,8 +13,8 @@ from flowloom.operators.registry import Registry
 from flowloom.session import write_through
 from flowloom.settings import NOISE_THRESHOLD, SAMPLING_RATE
 
-# A vertex with more edges than this is too much for one task of a join.
-MAX_EDGES_PER_TASK = 200_000
+# Up to this many edges, not even a hub that has them all is too much for one task.
+FEW_EDGES = 100_000
 
 
 def research_links(
@@ -71,16 +71,18 @@ class Arcs:
 
     def __init__(self, rows: DataFrame):
         self.rows = write_through(rows)
-        hubs = self.rows.groupBy("vertex").count().where(F.col("count") > MAX_EDGES_PER_TASK)
-        self.has_hub = not hubs.isEmpty()
+        is_tiny = self.rows.count() <= FEW_EDGES
+        self._vertices = None if is_tiny else Lookup.of_stored(self.rows.groupBy("vertex").count())
 
     def carrying(self, values: DataFrame) -> DataFrame:
-        """Each edge with the values of its `vertex`.
+        """Each edge with the `values` of its `vertex`.
 
-        Values fresh from the previous step are already partitioned by vertex, which saves a shuffle
-        but keeps Spark from splitting a hub's edges. So with a hub they are written out first.
+        A plain join takes the fewest stages, but Spark cannot split a hub's edges in it, because
+        the previous step left the values partitioned by vertex. So only a tiny graph gets one.
         """
-        return self.rows.join(write_through(values) if self.has_hub else values, "vertex")
+        if self._vertices is None:
+            return self.rows.join(values, "vertex")
+        return self._vertices.like(values).join_to(self.rows, "vertex")
 
 
 def on_numbered_vertices(

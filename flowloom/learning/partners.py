@@ -5,7 +5,7 @@ their own partners. So a candidate's score is `(1 + BOOST * overlap) / rank`, wh
 place by number of links and `overlap`, from 0 to under 1, grows with the partners in common.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import or_zero
@@ -21,25 +21,30 @@ def suggest(edges: DataFrame, count: int = 5) -> DataFrame:
     """For each vertex `src`, the `count` best scoring vertices `dst` that it has no edge with."""
     arcs = both_directions(edges.select("src", "dst"))
     candidates = write_through(_contenders(edges, count).join(arcs, ["src", "dst"], "left_anti"))
-    overlap = or_zero("shared") / (F.col("src_partners") + 1)
     scored = candidates.join(_shared_partners(candidates, arcs), ["src", "dst"], "left").withColumn(
-        "score", (1 + BOOST * overlap) / F.col("rank")
+        "score", _affinity(or_zero("shared"), F.col("src_partners")) / F.col("rank")
     )
     best = top_rows(scored, count, [F.desc("score"), "rank"], by=["src"])
     return best.select("src", "place", "dst")
 
 
+def _affinity(shared: Column, partners: Column) -> Column:
+    return 1 + BOOST * (shared / (partners + 1))
+
+
 def _contenders(edges: DataFrame, count: int) -> DataFrame:
     """All pairs that can be among a vertex's best; their number is linear in the edges.
 
-    A vertex with n partners has enough candidates in the first n + count + 1 ranks, and nothing
-    beyond 1 + BOOST times that rank can outscore them. The result is thus that of scoring everyone.
+    A vertex with n partners has enough candidates in the first n + count + 1 ranks. Only those are
+    left out that could not outscore them even with all n partners in common, so the suggestions are
+    the same as from scoring everyone.
     """
     ranks = Lookup.of(number_rows(degrees(edges), [F.desc("partners"), "vertex"]))
-    last_rank = (1 + BOOST) * (F.col("partners") + count + 1)
+    partners = F.col("partners")
+    last_rank = F.ceil(_affinity(partners, partners) * (partners + count + 1))
     wanted = ranks.rows.select(
         F.col("vertex").alias("src"),
-        F.col("partners").alias("src_partners"),
+        partners.alias("src_partners"),
         F.explode(F.sequence(F.lit(1), last_rank)).alias("place"),
     )
     return (

@@ -44,6 +44,10 @@ class Lookup:
         """The table after filtering, selecting or renaming, which leave the measure valid."""
         return Lookup(narrow(self.rows), self.is_small)
 
+    def subset(self, narrow: Callable[[DataFrame], DataFrame]) -> Lookup:
+        """A `view` that is measured anew if the whole is large, since the part may be small."""
+        return self.view(narrow) if self.is_small else Lookup.of_stored(narrow(self.rows))
+
     def like(self, rows: DataFrame) -> Lookup:
         """Another table that needs no measuring: a few numbers each for at most as many rows."""
         return Lookup(rows if self.is_small else materialize(rows), self.is_small)

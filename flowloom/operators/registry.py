@@ -100,7 +100,7 @@ class Registry:
         return self.lookup.rows
 
     def where(self, condition: Column) -> Registry:
-        return Registry(self.lookup.view(lambda entries: entries.where(condition)))
+        return Registry(self.lookup.subset(lambda entries: entries.where(condition)))
 
     def research_only(self) -> Registry:
         return self.where(F.col("research_flag") == "Y")

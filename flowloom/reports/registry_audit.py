@@ -11,7 +11,7 @@ from flowloom.functions.volumes import total, total_if, volume
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.pairs import both_ways
 from flowloom.operators.registry import Registry
-from flowloom.schemas import TEXT, schema_of
+from flowloom.schemas import AS_PAIR, TEXT, schema_of
 from flowloom.settings import RESEARCH_KEYWORDS, SAMPLING_RATE
 
 
@@ -24,22 +24,23 @@ def unregistered_networks(
 ) -> DataFrame:
     """AS numbers with traffic but no entry: their volumes, peers and first and last day."""
     number, is_sender = F.col("as_number"), F.col("is_sender")
-    ends = flows.select(
-        "capture_day",
-        "ibyt",
-        both_ways(
-            as_number=("sas", "das"), peer=("das", "sas"), is_sender=(F.lit(True), F.lit(False))
-        ),
+    registered = registry.lookup.subset(lambda entries: entries.select("as_number"))
+    days_seen = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
+    traffic = flows.withColumns(dict.fromkeys(("first_day", "last_day"), F.col("capture_day")))
+    if not registered.is_small:
+        traffic = traffic.groupBy(*AS_PAIR).agg(F.sum("ibyt").alias("ibyt"), *days_seen)
+    ends = both_ways(
+        as_number=("sas", "das"), peer=("das", "sas"), is_sender=(F.lit(True), F.lit(False))
     )
+    numbered_ends = traffic.select(ends, "ibyt", "first_day", "last_day").where(number.isNotNull())
     return (
-        registry.lookup.join_to(ends.where(number.isNotNull()), "as_number", "left_anti")
+        registered.join_to(numbered_ends, "as_number", "left_anti")
         .groupBy("as_number")
         .agg(
             (total_if(is_sender, "ibyt") * rate).alias("sent"),
             (total_if(~is_sender, "ibyt") * rate).alias("received"),
             F.count_distinct(F.nullif("peer", number)).alias("peers"),
-            F.min("capture_day").alias("first_day"),
-            F.max("capture_day").alias("last_day"),
+            *days_seen,
         )
     )
 

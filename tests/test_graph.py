@@ -88,7 +88,7 @@ def test_cores_equal_those_found_by_peeling(spark, data_dir):
 
 
 def test_a_hub_with_a_clique_and_a_tail(spark, monkeypatch):
-    monkeypatch.setattr("flowloom.graph.links.MAX_EDGES_PER_TASK", 1000)
+    monkeypatch.setattr("flowloom.graph.links.FEW_EDGES", 1000)
     hub = [(0, leaf) for leaf in range(1, 2000)]
     pairs = [*hub, *combinations(range(1, 6), 2), *pairwise(range(1999, 2009))]
     edges = edges_of(spark, pairs)
