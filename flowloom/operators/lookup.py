@@ -14,7 +14,7 @@ from flowloom.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.flowloom.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-STREAM_SALTS = 32
+SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -56,18 +56,24 @@ class Lookup:
         """`facts.join(rows, on, how)` for an inner, left, semi or anti join.
 
         A small table is broadcast. A large one is shuffled, and adaptive execution splits the
-        partitions of hot keys. Streams have no adaptive execution, so their keys are salted.
+        partitions of hot keys. In streams and sessions that lack it, the keys are salted instead.
         """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
-        if not facts.isStreaming:
+        if _splits_hot_keys(facts):
             return facts.join(self.rows.hint("merge"), keys, how)
-        salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(STREAM_SALTS)))
-        copies = self.rows.withColumn("salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+        salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
+        copies = self.rows.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
         return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def _splits_hot_keys(facts: DataFrame) -> bool:
+    needed = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    settings = facts.sparkSession.conf
+    return not facts.isStreaming and all(settings.get(name).lower() == "true" for name in needed)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """About what a row takes in a hash table: a header, a word per column, and long values."""
     size = F.lit(16 + 8 * len(rows.columns)).cast("long")

@@ -68,6 +68,17 @@ def test_a_hot_key_is_split_when_the_side_table_is_large(spark, configure, plan_
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_without_adaptive_execution_keys_are_salted(spark, configure, plan_of, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(300).selectExpr("nullif(id % 3, 2) AS id", "id AS n")
+    side = spark.range(1).withColumn("name", F.lit("hot"))
+    joined = Lookup.of(side).join_to(facts, "id", how)
+    assert "salt" in plan_of(joined)
+    assert rows_of(joined) == rows_of(facts.join(side, "id", how))
+
+
 def test_top_lists_are_trimmed_before_the_shuffle(spark, plan_of):
     rows = spark.range(10_000).withColumn("group", F.col("id") % 2)
     assert "row_number(), 1000, Partial" in plan_of(top_rows(rows, 1000, ["id"], ["group"]))
