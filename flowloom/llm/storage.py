@@ -1,0 +1,10 @@
+"""Reaching the cluster's shared storage from inside a task."""
+
+import re
+
+from pyarrow.fs import FileSystem
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a URI as Spark gives it."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
