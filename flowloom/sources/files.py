@@ -47,11 +47,14 @@ class Folder:
         self._files.create(self._locate(name), False).close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create or replace a small UTF-8 file. Readers never see a part of the text."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create or replace a small file. Readers never see a part of the content."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.publish(draft, name)
