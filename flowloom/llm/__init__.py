@@ -9,10 +9,3 @@ A table of documents has an integer `doc_id` and a `text`. All operators agree o
 - A `doc_id` names one text, so rows that share one are repeats of the same document. Each operator
   says what becomes of repeats, and of rows without an id.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,14 +1,10 @@
-"""Running vectorised Python over batches of texts, and the array routines that such code shares."""
+"""Array routines for code that works on a batch of texts at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 * 2**20
+import pyarrow.compute as pc
 
 # Working arrays are several times as large as their text; at this size they stay in the cache.
 SLICE_BYTES = 2**18
@@ -20,25 +16,6 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` on batches of bounded size."""
-    _bound_batches(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
-
-
-def batch_column(function: Callable[..., pa.Array], result: str, *arguments: Column) -> Column:
-    """A column that `function` computes from Arrow arrays of bounded size, once per row."""
-    _bound_batches(SparkSession.active())
-    # Catalyst would copy a deterministic call into every filter on its result.
-    return F.arrow_udf(lambda *arrays: function(*arrays), result).asNondeterministic()(*arguments)
-
-
-def _bound_batches(spark: SparkSession) -> None:
-    """Results are lazy, so the bound stays in the session. One that the caller has set is kept."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
-
-
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and where each begins, followed by the end."""
     texts = texts.cast(pa.large_binary())
@@ -58,6 +35,39 @@ def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Batches:
     return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
 
 
+def sorted_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of an integer column by which the batches are sorted."""
+    held, held_key = [], None
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        edges = [*np.flatnonzero(changes(keys)), len(keys)]
+        for start, end in zip(edges, edges[1:]):
+            if held and keys[start] != held_key:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch[start:end])
+            held_key = keys[start]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def record_array(**fields: pa.Array | np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def list_array(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def numbered(values: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number from 0 for each value, equal for equal values; and where each number is used."""
+    encoded = pc.dictionary_encode(values)
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    examples = np.empty(len(encoded.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """True at the first row and at each row that differs from the one before."""
     changed = np.ones(len(columns[0]), bool)

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.llm.columns import identified_texts, unused_name, whole_text, without_blanks
-from flowloom.llm.steps import annotate, sieve, store
+from flowloom.llm.columns import identified_texts, without_blanks
+from flowloom.llm.steps import annotate, drop_documents, sieve, store
 
 PREFIX_CHARS = 128
 
@@ -70,17 +70,8 @@ def mark_copies(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, normalize: Normalizer = without_blanks) -> DataFrame:
-    """The rows that stay, unchanged, and of repeated rows one.
-
-    Rows without an id all stay, unless they repeat each other's very text.
-    """
-    dropped = copy_groups(docs, normalize).where("doc_id != keep_id")
-    key = unused_name(docs, "identity")
-    stand_in = F.when(F.col("doc_id").isNull(), F.sha2(whole_text(), 256))
-    identity = F.coalesce(F.col("doc_id").cast("string"), stand_in).alias(key)
-    distinct = docs.select("*", identity).dropDuplicates([key])
-    unwanted = dropped.select(F.col("doc_id").cast("string").alias(key))
-    return distinct.join(unwanted, key, "left_anti").drop(key)
+    """The rows that `mark_copies` keeps, unchanged, and of repeated rows one."""
+    return drop_documents(docs, copy_groups(docs, normalize).where("doc_id != keep_id"))
 
 
 def _in_company(rows: DataFrame, *keys: str) -> DataFrame:

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import batch_column, binary_array
+from flowloom.llm.arrays import binary_array
+from flowloom.llm.tasks import batch_column
 
 EQUALITY_LANES = 128
 SKETCH_LANES = 128

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from flowloom.llm.arrays import batch_column
 from flowloom.llm.columns import whole_text
 from flowloom.llm.licenses.matching import Matcher, terms
 from flowloom.llm.licenses.templates import CUES, DEFAULT_TEMPLATES, Template
+from flowloom.llm.tasks import batch_column
 
 NOTICES = (
     "array<struct<license string, status string, rank int, saved_bytes int,"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flowloom.llm.columns import long_id
 from flowloom.llm.steps import store_counting
+from flowloom.llm.tasks import prepare
 from flowloom.operators.ranking import number_rows
 
 PIECES_PER_SHARD = 20_000
@@ -75,6 +76,7 @@ def pack_documents(
         given = {name: table[name] for name in ("doc_id", "size", "start", "length")}
         return pa.table(given | placed)
 
+    prepare(docs.sparkSession)
     by_shard = dealt.withColumn("shard", (F.col("place") - 1) % shards).groupBy("shard")
     empty = pieces.where("length = 0").drop("repeat")
     return by_shard.applyInArrow(pack_shard, PLACEMENTS).unionByName(empty, True)

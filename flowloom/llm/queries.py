@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from flowloom.llm.columns import whole_text, without_blanks
 from flowloom.llm.exact_dedup import copy_groups, mark_copies
+from flowloom.llm.language.identify import learn_languages
 from flowloom.llm.licenses.scan import scan_licenses
+from flowloom.llm.minhash.dedup import near_duplicate_groups
+from flowloom.llm.minhash.signatures import MinHash
 from flowloom.llm.mixing import Mixture, cyclic_weights, plan_mix
 from flowloom.llm.packing import pack_documents
+from flowloom.llm.repeats.substring_dedup import remove_repeated_words
+from flowloom.llm.repeats.suffix_dedup import remove_repeated_bytes
 from flowloom.llm.tokens import token_count
 
 MIXTURE = Mixture(cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2)
@@ -28,6 +33,40 @@ def best_fit_packing(spark: SparkSession, data_dir: str, rank_file: str | None =
     return pack_documents(read_documents(spark, data_dir), token_count(whole_text(), rank_file))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that a fixed fifth of the documents is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    predicted = learn_languages(docs.where("NOT held_out")).predict(docs)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, which share 80% of their four-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), MinHash(shingle_words=4))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that also start earlier."""
+    return remove_repeated_bytes(read_documents(spark, data_dir), window=100).select(
+        "doc_id",
+        F.col("size").alias("n_bytes"),
+        "n_removed",
+        F.array_size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 13-word sequences of earlier documents."""
+    return remove_repeated_words(read_documents(spark, data_dir), window=13).select(
+        "doc_id",
+        F.col("size").alias("n_words"),
+        "n_removed",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document declares, with the evidence."""
     return scan_licenses(read_documents(spark, data_dir)).select("doc_id", "licenses", "notices")

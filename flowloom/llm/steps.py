@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flowloom.llm.columns import unused_name, with_fields
+from flowloom.llm.columns import unused_name, whole_text, with_fields
 from flowloom.session import tuned, write_through
 
 STEP_SETTINGS = {
@@ -56,3 +56,14 @@ def annotate(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Co
     packed = findings.select(F.struct(*findings.columns).alias(name))
     joined = docs.join(packed, F.col("doc_id") == F.col(name)["doc_id"], "left")
     return with_fields(joined, fields(F.col(name))).drop(name)
+
+
+def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """One row for each document whose `doc_id` is not in `unwanted`.
+
+    Rows without an id all stay, except that those with the very same text are repeats too.
+    """
+    key, name = unused_name(docs, "identity"), F.col("doc_id").cast("string")
+    named = docs.withColumn(key, F.coalesce(name, F.sha2(whole_text(), 256)))
+    kept = named.dropDuplicates([key]).join(unwanted.select(name.alias(key)), key, "left_anti")
+    return kept.drop(key)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
 
-from flowloom.llm.arrays import batch_column
+from flowloom.llm.tasks import batch_column
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 

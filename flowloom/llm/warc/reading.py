@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flowloom.llm.arrays import BATCH_BYTES, Batches, map_batches
-from flowloom.llm.storage import locate
+from flowloom.llm.arrays import Batches
+from flowloom.llm.tasks import BATCH_BYTES, locate, map_batches
 from flowloom.llm.warc.frames import ArchiveError, decode_frames
 from flowloom.llm.warc.records import parse_record
 

@@ -12,9 +12,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import Batches, map_batches
+from flowloom.llm.arrays import Batches
 from flowloom.llm.columns import whole_text
 from flowloom.llm.steps import store
+from flowloom.llm.tasks import map_batches
 from flowloom.llm.warc.frames import DICTIONARY_MAGIC, SKIPPABLE_MAGICS, skippable_frame
 from flowloom.llm.warc.records import format_record
 from flowloom.operators.lookup import Lookup

@@ -25,7 +25,7 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def hashes(self) -> np.ndarray:
+    def symbols(self) -> np.ndarray:
         """A 64-bit hash of each whole word, which is read eight bytes at a time."""
         eights, lengths = octets(self.data), self.ends - self.starts
 
@@ -51,10 +51,10 @@ class Words:
         return binary_array(data, bounds[groups])
 
 
-def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """A hash of each short sequence of words, given the hashes of the words."""
-    combined = np.zeros(len(starts), np.uint64)
-    for step in range(np.max(lengths, initial=0)):
-        longer = (combined ^ (combined >> 29)) * GOLDEN + hashes.take(starts + step, mode="clip")
-        combined = np.where(step < lengths, longer, combined)
+def sequence_hashes(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each short stretch of unsigned symbols, such as bytes or the hashes of words."""
+    combined, shortest = np.zeros(len(starts), np.uint64), lengths.min(initial=2**31)
+    for step in range(lengths.max(initial=0)):
+        longer = (combined ^ (combined >> 29)) * GOLDEN + symbols.take(starts + step, mode="clip")
+        combined = longer if step < shortest else np.where(step < lengths, longer, combined)
     return mix(combined)
