@@ -6,17 +6,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "flows",
-    "flow_history",
-    "loaded_files",
-    "summary_lines",
-    "as_public",
-    "as_private",
-    "pinned_institutions",
-    "interface_filters",
-)
-
 # DuckDB's names for the types of Spark.
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -30,10 +19,10 @@ DUCKDB_TYPES = {
 def run_sql(data_dir: str, sql: str) -> list[tuple]:
     """The rows of a DuckDB query over the tables of a dataset folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            if path.stem in sql:
+                database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return database.execute(sql).fetchall()
 
 
