@@ -26,8 +26,8 @@ NOTICES = (
     " missing array<string>, added array<string>, block_start long, block_end long>>"
 )
 
-# A block ends with a line that ends a sentence, or at a blank line. Wrapped lines stay together.
-BLOCK_END = re.compile(r"(?<=[.!?])[ \t\r]*\n|\n[ \t\r]*\n|\Z")
+# A block ends at a blank line, or with a line that ends a sentence and not in an initial like "v.".
+BLOCK_END = re.compile(r"(?<=[.!?])(?<!\b[^\W\d]\.)[ \t\r]*\n|\n[ \t\r]*\n|\Z")
 REMEMBERED_BLOCKS = 4096
 
 

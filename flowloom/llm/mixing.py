@@ -43,10 +43,13 @@ class Mixture:
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weigher:
     """Weights by the name of the source, where None is the null source."""
-    weight = F.lit(float(default))
-    for source, value in weights.items():
-        weight = F.when(F.col("source").eqNullSafe(source), float(value)).otherwise(weight)
-    return lambda sources: sources.withColumn("weight", weight)
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        source = F.col("source")
+        named = (F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(float(default))))
+
+    return weigh
 
 
 def cyclic_weights(cycle: Sequence[float]) -> Weigher:
