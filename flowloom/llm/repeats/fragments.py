@@ -67,7 +67,8 @@ def candidate_fragments(texts: DataFrame, anchoring: Anchoring) -> tuple[DataFra
     the offset `anchor_at`. However often a passage occurs, it thus has to be searched only once.
     """
     places = store(_shared_places(texts, anchoring))
-    cut = map_batches(sieve(texts, places).join(places, "doc_id"), _cutter(anchoring), FRAGMENTS)
+    placed = sieve(texts, places).join(places, "doc_id")
+    cut = store(map_batches(placed, _cutter(anchoring), FRAGMENTS))
 
     # Copies that a task has recognised by itself have no content, and form no common group here.
     spread = F.xxhash64(F.coalesce("content", F.concat_ws(" ", "doc_id", "start").cast("binary")))

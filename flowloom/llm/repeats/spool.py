@@ -1,6 +1,6 @@
 """Sequences and priority queues of array rows that spill to shared storage beyond a memory budget.
 
-Files are written once and read by ranges, which any cluster file system supports.
+Files are written once and read one compressed block at a time, as any cluster file system allows.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections import Counter, deque
 from collections.abc import Iterator
 
 import numpy as np
+import zstandard
 
 from flowloom.llm.arrays import bounds_of, changes
 from flowloom.llm.tasks import locate
@@ -23,12 +24,13 @@ class Block:
 
     def __init__(self, rows: np.ndarray):
         self.rows, self.count, self.like = rows, len(rows), (rows.dtype, rows.shape[1:])
-        self.file, self.offset = None, 0
+        self.file, self.offset, self.size = None, 0, 0
 
 
 class Spool:
-    """The blocks of one task. When they outgrow the budget, all that are in memory go to one file.
+    """The blocks of one task. When they outgrow the budget, the newest quarter goes to one file.
 
+    The oldest stay, as they tend to be those that are read again and again.
     The files lie in a folder of their own below `folder`, which exists only inside `with`.
     """
 
@@ -38,6 +40,7 @@ class Spool:
         self._uri, self._budget = f"{folder}/spool-{uuid.uuid4().hex}", memory_bytes
         self._files = self._folder = None
         self._in_memory, self._held, self._blocks_in = {}, 0, Counter()
+        self._encoder, self._decoder = zstandard.ZstdCompressor(1), zstandard.ZstdDecompressor()
 
     def __enter__(self) -> Spool:
         return self
@@ -54,14 +57,12 @@ class Spool:
             self._spill()
         return block
 
-    def read(self, block: Block, start: int, end: int) -> np.ndarray:
+    def read(self, block: Block) -> np.ndarray:
         if block.file is None:
-            return block.rows[start:end]
-        rows = np.empty((end - start, *block.like[1]), block.like[0])
+            return block.rows
         with self._files.open_input_file(block.file) as file:
-            file.seek(block.offset + start * rows.strides[0])
-            file.readinto(rows.reshape(-1).view(np.uint8))
-        return rows
+            content = self._decoder.decompress(file.read_at(block.size, block.offset))
+        return np.frombuffer(content, block.like[0]).reshape(block.count, *block.like[1])
 
     def release(self, block: Block) -> None:
         if block.file is None:
@@ -78,12 +79,14 @@ class Spool:
             self._files.create_dir(self._folder)
         path, offset = f"{self._folder}/{self.spilled_bytes}", 0
         with self._files.open_output_stream(path, compression=None, buffer_size=2**20) as file:
-            for block in self._in_memory:
+            while self._held > self._budget * 3 // 4:
+                block, _ = self._in_memory.popitem()
                 rows, block.rows, block.file, block.offset = block.rows, None, path, offset
-                offset += file.write(rows.reshape(-1).view(np.uint8))
-        self._blocks_in[path] = len(self._in_memory)
-        self.spilled_bytes += offset
-        self._in_memory, self._held = {}, 0
+                block.size = file.write(self._encoder.compress(rows.reshape(-1).view(np.uint8)))
+                offset += block.size
+                self._blocks_in[path] += 1
+                self._held -= rows.nbytes
+                self.spilled_bytes += rows.nbytes
 
 
 class Tape:
@@ -106,7 +109,7 @@ class Tape:
             parts, before = [], self._length
             while self._blocks and before - self._length < self.spool.block_rows:
                 block = self._blocks.popleft() if step > 0 else self._blocks.pop()
-                parts.append(self.spool.read(block, 0, block.count)[::step])
+                parts.append(self.spool.read(block)[::step])
                 self.spool.release(block)
                 self._length, self._bounds = self._length - block.count, None
             yield np.concatenate(parts)
@@ -117,15 +120,14 @@ class Tape:
         self._length, self._bounds = 0, None
 
     def take(self, indices: np.ndarray) -> np.ndarray:
-        """The rows at some ascending indices. Of each block only the needed range is read."""
+        """The rows at some ascending indices. Only the blocks that hold any are read."""
         if self._bounds is None:
             self._bounds = bounds_of([block.count for block in self._blocks])
         first, last = np.searchsorted(self._bounds, indices[[0, -1]], "right") - 1
         cuts, parts = np.searchsorted(indices, self._bounds[first : last + 2]), []
         for step in np.flatnonzero(np.diff(cuts)):
             within = indices[cuts[step] : cuts[step + 1]] - self._bounds[first + step]
-            rows = self.spool.read(self._blocks[first + step], within[0], within[-1] + 1)
-            parts.append(rows.take(within - within[0], axis=0))
+            parts.append(self.spool.read(self._blocks[first + step]).take(within, axis=0))
         return np.concatenate(parts)
 
 
@@ -137,10 +139,14 @@ class BucketQueue:
 
     def __init__(self, spool: Spool, edges: np.ndarray):
         self._edges = edges
+        self._width = int(edges[1]) if (edges == edges[1] * np.arange(len(edges))).all() else None
         self.buckets = [Tape(spool) for _ in edges[1:]]
 
     def push(self, keys: np.ndarray, rows: np.ndarray) -> None:
-        buckets = np.searchsorted(self._edges, keys, "right") - 1
+        if self._width:
+            buckets = keys // self._width
+        else:
+            buckets = np.searchsorted(self._edges, keys, "right") - 1
         order = np.argsort(buckets.astype(np.min_scalar_type(len(self.buckets))), kind="stable")
         buckets, rows = buckets[order], rows.take(order, axis=0)
         cuts = [*np.flatnonzero(changes(buckets)).tolist(), len(rows)]
@@ -156,4 +162,11 @@ def sort_rows(
     for rows in blocks:
         queue.push(rows[:, column], rows)
     buckets = (np.concatenate(list(bucket.drain())) for bucket in queue.buckets if len(bucket))
-    return (rows.take(np.argsort(rows[:, column]), axis=0) for rows in buckets)
+    return (_in_slots(rows, rows[:, column] % spool.block_rows) for rows in buckets)
+
+
+def _in_slots(rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The rows in the order of their small, distinct numbers, without comparing any."""
+    owners = np.full(slots.max() + 1, -1)
+    owners[slots] = np.arange(len(rows))
+    return rows.take(owners[owners >= 0], axis=0)
