@@ -3,10 +3,12 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from typing import Any
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -23,6 +25,9 @@ TUNING = {
     "spark.sql.codegen.maxFields": "40",
 }
 
+# The folders that `write_through` has made in this process, by the DataFrame that reads each.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works on any other session."""
@@ -31,17 +36,26 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Within the block, fill in those of the `TUNING` and `more` that the session leaves open."""
-    wanted = {**TUNING, **(more or {})}
-    left_open = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, wanted[name])
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has these settings."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in left_open:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> AbstractContextManager:
+    """Within the block, fill in those of the `TUNING` and `more` that the session leaves open."""
+    wanted = {**TUNING, **(more or {})}
+    left_open = [name for name in wanted if spark.conf.get(name, None) is None]
+    return overriding(spark, {name: wanted[name] for name in left_open})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -87,4 +101,29 @@ def write_through(rows: DataFrame) -> DataFrame:
     path = new_work_folder(rows.sparkSession, "step")
     with tuned(rows.sparkSession):
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _step_folders[written] = path
+    return written
+
+
+def release(*steps: DataFrame) -> None:
+    """Free tables of `write_through` that nothing will read again. Other DataFrames are ignored."""
+    for step in steps:
+        if path := _step_folders.pop(step, None):
+            spark = step.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def write_measuring(
+    rows: DataFrame, measure: Column, replacing: DataFrame | None = None
+) -> tuple[DataFrame, Any]:
+    """`write_through`, and an aggregate of the rows that is taken on the way.
+
+    A loop names its previous state as `replacing`, which is then released.
+    """
+    seen = Observation()
+    written = write_through(rows.observe(seen, measure.alias("measure")))
+    if replacing is not None:
+        release(replacing)
+    return written, seen.get["measure"]

@@ -46,6 +46,14 @@ class Folder:
         """Create an empty file; fails if the name is taken."""
         self._files.create(self._locate(name), False).close()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._locate(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
@@ -60,8 +68,10 @@ class Folder:
         self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished file its final name, as the new content of any file of that name."""
+        """Give a finished draft its final name, as the new content of any file of that name."""
         source, target = self._locate(draft), self._locate(name)
+        if "/" in name:
+            self._files.mkdirs(target.getParent())
         if self._files.rename(source, target):
             return
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)

@@ -3,7 +3,10 @@
 Overwriting Parquet in place deletes the old files before the new ones exist, and a history whose
 captures are gone cannot be computed again. So every change is written to a folder of its own,
 `rows/commit=<name>`, and counts once the empty file `commits/<name>` exists. Nothing is deleted:
-`Table.superseded` names the folders that a retention policy may expire. A table has one writer.
+`Table.superseded` names the folders that a retention policy may expire.
+
+A table should have one writer. Each change first claims its number by creating `claims/<number>`,
+so of two that overlap the second fails.
 """
 
 import operator
@@ -11,6 +14,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count, filterfalse
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +26,12 @@ from flowloom.operators.ranking import top_rows
 from flowloom.schemas import TEXT
 from flowloom.session import tuned
 from flowloom.sources.files import Folder
+from flowloom.sources.text_files import CSV_DIALECT, CSV_READING
 
 WHOLE, CHANGE = "whole", "change"
 
-# Reading a keyed table means sifting through its upserts, so only this many may pile up.
-MAX_PENDING_UPSERTS = 100
+# Each read opens every change, so only this many may pile up on a table without partitions.
+MAX_PENDING_CHANGES = 100
 
 
 class Commit(NamedTuple):
@@ -53,6 +58,8 @@ class Table:
     makes retries safe.
     """
 
+    reading = writing = {"format": "parquet"}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -66,6 +73,16 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
         self.initial = initial
+        self._listed: list[Commit] | None = None
+
+    @property
+    def version(self) -> int:
+        """The number of the latest change; 0 before the first."""
+        return _last_number(self._commits())
+
+    @property
+    def latest_tag(self) -> str:
+        return next((commit.tag for commit in reversed(self._commits()) if commit.tag), "")
 
     def exists(self) -> bool:
         return self.initial is not None or bool(self._commits())
@@ -73,9 +90,9 @@ class Table:
     def has_applied(self, tag: str) -> bool:
         return any(commit.tag == tag for commit in self._commits())
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after later changes."""
-        live = self._live_commits()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or an earlier version's. Later changes don't alter the DataFrame."""
+        live = self._live_commits(version)
         layers = [self._scan("rows", self.schema, live)] if live else []
         if self.initial is not None and not any(commit.kind == WHOLE for commit in live):
             layers.append(self.initial.select(*self.schema.names, F.lit("").alias("commit")))
@@ -111,10 +128,16 @@ class Table:
         return rows
 
     def _commits(self) -> list[Commit]:
-        return [Commit(*name.split("-", 3)) for name in self.folder.names("commits")]
+        """The markers are listed anew only if another writer has claimed a number since."""
+        if self._listed is None or self._is_claimed(_last_number(self._listed) + 1):
+            self._listed = [Commit(*name.split("-", 3)) for name in self.folder.names("commits")]
+        return self._listed
+
+    def _is_claimed(self, number: int) -> bool:
+        return self.folder.exists(f"claims/{number}")
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self._commits()
+    def _live_commits(self, version: int | None = None) -> list[Commit]:
+        commits = [one for one in self._commits() if version is None or int(one.number) <= version]
         wholes = [position for position, commit in enumerate(commits) if commit.kind == WHOLE]
         return commits[max(wholes, default=0) :]
 
@@ -122,9 +145,14 @@ class Table:
         return (
             self.spark.read.schema(StructType([*schema, StructField("commit", TEXT)]))
             .option("basePath", self.folder / part)
-            .parquet(*(self.folder / f"{part}/{commit.folder}" for commit in commits))
+            .load([self.folder / f"{part}/{commit.folder}" for commit in commits], **self.reading)
         )
 
+    def _change(self, tag: str, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+        if not self.partition_by and len(self._live_commits()) > MAX_PENDING_CHANGES:
+            self.compact()
+        return self._commit(CHANGE, tag, rows, keys)
+
     def _commit(
         self, kind: str, tag: str, rows: DataFrame, keys: DataFrame | None = None
     ) -> DataFrame:
@@ -133,7 +161,7 @@ class Table:
         earlier = self._commits()
         commit = next((commit for commit in earlier if tag and commit.tag == tag), None)
         if commit is None:
-            number = int(earlier[-1].number) + 1 if earlier else 1
+            number = next(filterfalse(self._is_claimed, count(_last_number(earlier) + 1)))
             commit = Commit(f"{number:09d}", kind, uuid.uuid4().hex[:8], tag)
             self._write(commit, rows.select(*self.schema.names), keys)
         return self._scan("rows", self.schema, [commit]).select(*self.schema.names)
@@ -142,54 +170,90 @@ class Table:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         with tuned(rows.sparkSession):
-            rows.write.parquet(self.folder / f"rows/{commit.folder}", partitionBy=self.partition_by)
+            path = self.folder / f"rows/{commit.folder}"
+            rows.write.save(path, partitionBy=self.partition_by, **self.writing)
         if keys is not None:
             keys.write.parquet(self.folder / f"keys/{commit.folder}")
+        if self._is_claimed(int(commit.number)):
+            raise RuntimeError(f"another job changed {self.folder.path} meanwhile; run this one again")
+        self.folder.touch(f"claims/{int(commit.number)}")
         self.folder.touch(f"commits/{commit.name}")
+        self._listed.append(commit)
+
+
+def _last_number(commits: Sequence[Commit]) -> int:
+    return int(commits[-1].number) if commits else 0
+
+
+class CsvTable(Table):
+    """A table for other tools. Each version is a folder of CSV files that all have the header."""
+
+    reading = {"format": "csv", **CSV_READING}
+    writing = {"format": "csv", "header": "true", **CSV_DIALECT}
+
+    @property
+    def current_folder(self) -> str:
+        return self.folder / f"rows/{self._commits()[-1].folder}"
 
 
 class AppendTable(Table):
     """A table that grows by new rows."""
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
-        return self._commit(CHANGE, tag, rows)
+        return self._change(tag, rows)
 
 
-class KeyedTable(Table):
-    """A table with one row per key, in which null is a key value like any other."""
-
+class _TableWithKey(Table):
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], **options
     ):
         super().__init__(spark, path, schema, **options)
         self.key = key
 
+
+class SummedTable(_TableWithKey):
+    """A table of sums per key, to which amounts are added without reading it."""
+
+    def add(self, amounts: DataFrame, tag: str = "") -> DataFrame:
+        """Add one row of amounts per key. A key whose sums are all 0 is gone."""
+        return self._change(tag, amounts)
+
+    def _apply(self, rows: DataFrame, changes: Sequence[Commit]) -> DataFrame:
+        amounts = [name for name in self.schema.names if name not in self.key]
+        sums = rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in amounts))
+        return sums.where(reduce(operator.or_, (F.col(name) != 0 for name in amounts)))
+
+
+class KeyedTable(_TableWithKey):
+    """A table with one row per key, in which null is a key value like any other."""
+
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add or replace rows by key. Only now and then is the whole table written anew."""
-        if len(self._live_commits()) > MAX_PENDING_UPSERTS:
-            self.compact()
-        return self._commit(CHANGE, tag, rows)
+        return self._change(tag, rows)
 
     def _apply(self, rows: DataFrame, changes: Sequence[Commit]) -> DataFrame:
         return top_rows(rows, 1, [F.desc("commit")], by=self.key)
 
 
-class GroupedTable(Table):
+class GroupedTable(_TableWithKey):
     """A table whose rows are replaced in whole groups, such as all rows of a router-day."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], **options
-    ):
-        super().__init__(spark, path, schema, **options)
-        self.key = key
-
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> DataFrame:
         """Make `rows` the only rows of `groups`. A group without new rows ends up empty."""
-        return self._commit(CHANGE, "", rows, groups.select(*self.key))
+        return self._change("", rows, groups.select(*self.key))
+
+    def groups_changed_since(self, version: int) -> DataFrame | None:
+        """The keys replaced after an earlier version; None if the whole table was."""
+        later = [commit for commit in self._commits() if int(commit.number) > version]
+        if any(commit.kind == WHOLE for commit in later):
+            return None
+        return self._keys(later).select(*self.key).distinct()
+
+    def _keys(self, changes: Sequence[Commit]) -> DataFrame:
+        return self._scan("keys", StructType([self.schema[name] for name in self.key]), changes)
 
     def _apply(self, rows: DataFrame, changes: Sequence[Commit]) -> DataFrame:
-        key_schema = StructType([self.schema[name] for name in self.key])
-        replaced = self._scan("keys", key_schema, changes)
+        replaced = self._keys(changes)
         same_group = [rows[name].eqNullSafe(replaced[name]) for name in self.key]
         outdated = reduce(operator.and_, same_group, rows["commit"] < replaced["commit"])
         return rows.join(replaced, outdated, "left_anti")

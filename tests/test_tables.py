@@ -40,6 +40,28 @@ def test_a_failed_write_changes_nothing(spark, tmp_path, rows):
     assert rows_of(stored.read()) == [("a", 1)]
 
 
+def test_of_two_overlapping_writers_the_second_fails(spark, tmp_path, rows, monkeypatch):
+    slow, quick = (AppendTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    write = slow._write
+
+    def overtaken(*change) -> None:
+        quick.append(rows(("quick", 1)))
+        write(*change)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="another job"):
+        patch.setattr(slow, "_write", overtaken)
+        slow.append(rows(("slow", 1)))
+    slow.append(rows(("slow", 2)))
+    assert rows_of(quick.read()) == [("quick", 1), ("slow", 2)]
+
+
+def test_a_number_that_a_stopped_writer_claimed_is_passed_over(spark, tmp_path, rows):
+    stored = AppendTable(spark, str(tmp_path), SCHEMA)
+    stored.folder.touch("claims/1")
+    stored.append(rows(("a", 1)))
+    assert (stored.version, rows_of(stored.read())) == (2, [("a", 1)])
+
+
 def test_a_tag_counts_once_even_after_compaction(spark, tmp_path, rows):
     stored = AppendTable(spark, str(tmp_path), SCHEMA)
     stored.append(rows(("a", 1)), "batch-1")
@@ -58,7 +80,7 @@ def test_upserts_match_null_keys(spark, tmp_path, rows):
 
 
 def test_upserts_do_not_pile_up(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr("flowloom.sources.tables.MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr("flowloom.sources.tables.MAX_PENDING_CHANGES", 2)
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     for value, name in enumerate("abab"):
         stored.upsert(rows((name, value)))
