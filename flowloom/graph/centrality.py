@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.graph.links import Arcs, attach, degrees
+from flowloom.graph.arcs import Arcs, by_receiver
+from flowloom.graph.links import attach, degrees
 from flowloom.operators.lookup import Lookup
-from flowloom.session import write_through
+from flowloom.session import write_measuring
 
 STEPS_PER_WRITE = 8
 
@@ -21,11 +22,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     transfers = _transfers(edges, damping)
-    state = degrees(edges).select("vertex", F.lit(1.0).alias("mass"), F.lit(1.0).alias("arrived"))
+    state = transfers.vertices.withColumns(dict.fromkeys(("mass", "arrived"), F.lit(1.0)))
     largest_arrival = 1.0
-    while largest_arrival > tolerance / (1 + tolerance):
-        state = write_through(_pass_on(state, transfers, STEPS_PER_WRITE))
-        largest_arrival = state.agg(F.max("arrived")).first()[0] or 0.0
+    with transfers.stepping():
+        while (largest_arrival or 0.0) > tolerance / (1 + tolerance):
+            further = _pass_on(state, transfers, STEPS_PER_WRITE)
+            state, largest_arrival = write_measuring(further, F.max("arrived"), replacing=state)
     all_mass = state.agg(F.sum("mass")).scalar()
     return state.select("vertex", (F.col("mass") / all_mass).alias("score"))
 
@@ -36,15 +38,14 @@ def _transfers(edges: DataFrame, damping: float) -> Arcs:
     fraction = damping * F.col("weight") / F.col("src_weight")
     return Arcs(
         attach(edges, Lookup.of(outgoing), "src")
-        .select(F.col("src").alias("vertex"), "dst", fraction.alias("fraction"))
+        .select("src", "dst", fraction.alias("fraction"))
         .union(degrees(edges).select("vertex", "vertex", F.lit(0.0)))
     )
 
 
 def _pass_on(state: DataFrame, transfers: Arcs, steps: int) -> DataFrame:
-    receiver = F.col("dst").alias("vertex")
     mass = (1 + F.sum(F.col("fraction") * F.col("mass"))).alias("mass")
     arrived = F.sum(F.col("fraction") * F.col("arrived")).alias("arrived")
     for _ in range(steps):
-        state = transfers.carrying(state).groupBy(receiver).agg(mass, arrived)
+        state = by_receiver(transfers.carrying(state)).agg(mass, arrived)
     return state

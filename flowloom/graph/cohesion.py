@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import or_zero, share
-from flowloom.graph.links import Arcs, attach_both, both_directions, degrees
+from flowloom.graph.arcs import Arcs, by_receiver, for_each_piece, piece_for
+from flowloom.graph.links import attach_both, both_directions, degrees
 from flowloom.operators.lookup import Lookup
-from flowloom.session import write_through
-
-STEPS_PER_WRITE = 3
+from flowloom.session import write_measuring
 
 
 def triangles(edges: DataFrame) -> DataFrame:
@@ -50,26 +49,37 @@ def cores(edges: DataFrame) -> DataFrame:
     estimate of at least k. Estimates only fall, and they stop at the core numbers (Montresor et
     al., "Distributed k-Core Decomposition", 2013).
     """
-    neighbours = Arcs(both_directions(edges.select("src", "dst")).toDF("vertex", "dst"))
-    partners = write_through(degrees(edges))
-    estimates = partners.withColumnRenamed("partners", "core")
-    previous_sum, current_sum = -1, 0
-    while current_sum != previous_sum:
-        for _ in range(STEPS_PER_WRITE):
-            estimates = _lower_estimates(estimates, neighbours)
-        estimates = write_through(estimates)
-        previous_sum, current_sum = current_sum, estimates.agg(F.sum("core")).first()[0]
-    return partners.join(estimates, "vertex").withColumn("core", F.col("core").cast("int"))
+    arcs = Arcs(both_directions(edges.select("src", "dst")))
+    state = arcs.vertices.withColumns({"core": F.col("degree"), "has_fallen": F.lit(True)})
+    is_settling = True
+    with arcs.stepping():
+        while is_settling:
+            lowered = state.join(_new_estimates(state, arcs), "vertex", "left").withColumns(
+                {"core": F.least("core", "estimate"), "has_fallen": F.expr("estimate < core")}
+            )
+            state, is_settling = write_measuring(
+                lowered.drop("estimate"), F.max("has_fallen"), state
+            )
+    return state.selectExpr("vertex", "degree AS partners", "int(core) AS core")
+
 
+def _new_estimates(state: DataFrame, arcs: Arcs) -> DataFrame:
+    """The `estimate` of only those vertices that a neighbour has just fallen below.
 
-def _lower_estimates(estimates: DataFrame, neighbours: Arcs) -> DataFrame:
-    """Neighbours are counted per estimate first, so a hub's window holds only distinct values."""
+    Neighbours are counted per value first, so a hub's window holds only distinct values.
+    """
+    news = by_receiver(arcs.carrying(state.where("has_fallen"))).agg(F.min("core").alias("lowest"))
+    shaken = state.join(news, ["vertex", "pieces"]).where("lowest < core").select(
+        "vertex", "pieces"
+    )
+    asked = arcs.carrying(shaken).withColumn("piece", piece_for("vertex", "dst_pieces"))
+    answers = for_each_piece(state).selectExpr("vertex AS dst", "piece", "core")
     at_least = F.sum("count").over(Window.partitionBy("vertex").orderBy(F.desc("core")))
     return (
-        neighbours.carrying(estimates)
-        .groupBy(F.col("dst").alias("vertex"), "core")
+        asked.join(answers, ["dst", "piece"])
+        .groupBy("vertex", "core")
         .count()
         .withColumn("supported", F.least("core", at_least))
         .groupBy("vertex")
-        .agg(F.max("supported").alias("core"))
+        .agg(F.max("supported").alias("estimate"))
     )

@@ -9,10 +9,10 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.volumes import share, total_if
+from flowloom.functions.volumes import share, total, total_if
 from flowloom.graph.links import attach, attach_both, both_directions
 from flowloom.operators.lookup import Lookup
-from flowloom.session import write_through
+from flowloom.session import release, write_measuring, write_through
 
 # Vertices stop changing sides once a pass adds less modularity than this.
 MIN_IMPROVEMENT = 0.002
@@ -52,17 +52,25 @@ def _heads(vertex: str, seed: int) -> Column:
 
 
 def _merge_groups(arcs: DataFrame, volumes: Lookup, chance: float) -> DataFrame:
-    """Merge groups and shrink the graph until no merge pays. Every pass raises the modularity."""
-    membership = volumes.rows.withColumn("community", F.col("vertex"))
+    """Merge groups and shrink the graph until no merge pays. Every pass raises the modularity.
+
+    Each vertex rides along as a loop on its group that names it as `member`, so that one table
+    holds both the graph and the membership.
+    """
+    riders = volumes.rows.selectExpr("vertex src", "vertex dst", "volume weight", "vertex member")
+    graph = riders.unionByName(arcs, allowMissingColumns=True)
     for seed in itertools.count():
-        wishes = write_through(_wishes(arcs, volumes.like(_volumes(arcs)), chance))
-        if wishes.isEmpty():
-            break
-        moves = volumes.like(write_through(_granted(wishes, volumes, chance, seed)))
-        membership = _moved(membership, moves, "community")
-        merged = _moved(_moved(arcs, moves, "src"), moves, "dst").groupBy("src", "dst")
-        arcs = write_through(merged.agg(F.sum("weight").alias("weight")))
-    return write_through(membership)
+        arcs = graph.where("member IS NULL")
+        wishes = _wishes(arcs, volumes.like(_volumes(arcs)), chance)
+        answers, count = write_measuring(_answered(wishes, volumes, chance, seed), F.count("*"))
+        if not count:
+            members = graph.where("member IS NOT NULL")
+            return members.selectExpr("member AS vertex", "weight AS volume", "src AS community")
+        moves = volumes.like(answers)
+        merged = _moved(_moved(graph, moves, "src"), moves, "dst").groupBy("src", "dst", "member")
+        shrunk = write_through(merged.agg(F.sum("weight").alias("weight")))
+        release(graph, answers)
+        graph = shrunk
 
 
 def _wishes(arcs: DataFrame, volumes: Lookup, chance: float) -> DataFrame:
@@ -79,8 +87,8 @@ def _wishes(arcs: DataFrame, volumes: Lookup, chance: float) -> DataFrame:
     )
 
 
-def _granted(wishes: DataFrame, volumes: Lookup, chance: float, seed: int) -> DataFrame:
-    """The wishes that can be met together, as `vertex` and `target`.
+def _answered(wishes: DataFrame, volumes: Lookup, chance: float, seed: int) -> DataFrame:
+    """Each wishing `vertex`, with its `target` if the wish can be met together with the others.
 
     A group that both applies and has applicants tosses a coin, and hosts on heads. Applicants to
     one host also end up with each other, so each must gain more than its half of what that could
@@ -100,11 +108,9 @@ def _granted(wishes: DataFrame, volumes: Lookup, chance: float, seed: int) -> Da
     host_stays = ~F.col("dst_applies") | _heads("dst", seed)
     others = F.expr("dst_crowd - volume + dst_best.volume")
     pays_off = F.col("gain") > chance * F.col("volume") * others / 2
-    return (
-        attach_both(wishes, hosts)
-        .where(can_leave & host_stays & (pays_off | F.expr("src = dst_best.src")))
-        .selectExpr("src AS vertex", "dst AS target")
-    )
+    is_granted = can_leave & host_stays & (pays_off | F.expr("src = dst_best.src"))
+    target = F.when(is_granted, F.col("dst")).alias("target")
+    return attach_both(wishes, hosts).select(F.col("src").alias("vertex"), target)
 
 
 def _moved(rows: DataFrame, moves: Lookup, column: str) -> DataFrame:
@@ -118,8 +124,8 @@ def _move_vertices(
     """Let a random half of the vertices move at a time; return the best `_standings` reached."""
     best, best_quality = None, float("-inf")
     for seed in itertools.count():
-        standings = write_through(_standings(arcs, volumes.like(membership), chance))
-        quality = standings.agg(F.sum("quality")).first()[0] or 0.0
+        standings = _standings(arcs, volumes.like(membership), chance)
+        standings, quality = write_measuring(standings, total("quality"))
         if quality < best_quality + min_gain:
             return standings if quality > best_quality else best
         best, best_quality = standings, quality

@@ -13,9 +13,6 @@ from flowloom.operators.registry import Registry
 from flowloom.session import write_through
 from flowloom.settings import NOISE_THRESHOLD, SAMPLING_RATE
 
-# Up to this many edges, not even a hub that has them all is too much for one task.
-FEW_EDGES = 100_000
-
 
 def research_links(
     history: DataFrame,
@@ -27,6 +24,7 @@ def research_links(
     sender, receiver = F.col("src"), F.col("dst")
     return (
         registry.research_only()
+        .keeping("label")
         .name_sums(history.where(F.col("ibyt") > 0), by=["capture_day"])
         .where(sender != receiver)
         .groupBy(F.least("src", "dst").alias("label_a"), F.greatest("src", "dst").alias("label_b"))
@@ -66,37 +64,33 @@ def attach_both(edges: DataFrame, values: Lookup) -> DataFrame:
     return attach(attach(edges, values, "dst"), values, "src")
 
 
-class Arcs:
-    """Edges from `vertex` to `dst`, along which a loop passes values step after step."""
+class Numbering:
+    """Numbers for the vertices that sort like their labels, which can be very long."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = write_through(rows)
-        is_tiny = self.rows.count() <= FEW_EDGES
-        self._vertices = None if is_tiny else Lookup.of_stored(self.rows.groupBy("vertex").count())
+    def __init__(self, edges: DataFrame):
+        self._numbers = Lookup.of(number_rows(degrees(edges).select("vertex"), ["vertex"]))
+        numbered = attach_both(edges, self._numbers)
+        self.edges = write_through(numbered.selectExpr("src_place src", "dst_place dst", "weight"))
 
-    def carrying(self, values: DataFrame) -> DataFrame:
-        """Each edge with the `values` of its `vertex`.
+    def numbers_of(self, labels: Sequence[str]) -> list[int]:
+        """In the order of the labels; those that aren't vertices are left out."""
+        found = dict(self._numbers.rows.where(F.col("vertex").isin(list(labels))).collect())
+        return [found[label] for label in labels if label in found]
 
-        A plain join takes the fewest stages, but Spark cannot split a hub's edges in it, because
-        the previous step left the values partitioned by vertex. So only a tiny graph gets one.
-        """
-        if self._vertices is None:
-            return self.rows.join(values, "vertex")
-        return self._vertices.like(values).join_to(self.rows, "vertex")
+    def labelled(self, result: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """Put the labels back into `vertex` and the columns `also`."""
+        labels = self._numbers.view(lambda rows: rows.selectExpr("place vertex", "vertex label"))
+        for column in ("vertex", *also):
+            named = attach(result, labels, column, "left").withColumn(
+                column, F.col(f"{column}_label")
+            )
+            result = named.select(*result.columns)
+        return result
 
 
 def on_numbered_vertices(
     edges: DataFrame, algorithm: Callable[[DataFrame], DataFrame], also: Sequence[str] = ()
 ) -> DataFrame:
-    """Run an algorithm on numbers that sort like the labels, which can be very long.
-
-    The result gets its labels back in `vertex` and in the columns `also`.
-    """
-    numbers = Lookup.of_stored(number_rows(degrees(edges).select("vertex"), ["vertex"]))
-    numbered = attach_both(edges, numbers).selectExpr("src_place src", "dst_place dst", "weight")
-    result = algorithm(write_through(numbered))
-    labels = numbers.view(lambda rows: rows.selectExpr("place AS vertex", "vertex AS label"))
-    for column in ("vertex", *also):
-        labelled = attach(result, labels, column).withColumn(column, F.col(f"{column}_label"))
-        result = labelled.select(*result.columns)
-    return result
+    """Run an algorithm on the `Numbering` of a graph, and label its result."""
+    numbering = Numbering(edges)
+    return numbering.labelled(algorithm(numbering.edges), also)

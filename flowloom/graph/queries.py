@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowloom.graph.centrality import pagerank
 from flowloom.graph.cohesion import cores, triangles
 from flowloom.graph.communities import find_communities
-from flowloom.graph.links import as_edges, on_numbered_vertices, research_links
+from flowloom.graph.links import Numbering, as_edges, on_numbered_vertices, research_links
 from flowloom.graph.reach import components, distances
 from flowloom.operators.pairs import institution_links
 from flowloom.session import write_through
@@ -54,8 +54,9 @@ def collaboration_communities(
 
 def hops_from_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collaboration steps between each research institution and the nearest pinned one."""
-    edges = as_edges(collaboration_links(spark, data_dir))
-    found = distances(edges, Dataset(spark, data_dir).pinned)
+    graph = Numbering(as_edges(collaboration_links(spark, data_dir)))
+    sources = graph.numbers_of(Dataset(spark, data_dir).pinned)
+    found = graph.labelled(distances(graph.edges, sources), also=["nearest"])
     return _labelled(found).withColumnRenamed("nearest", "nearest_pinned")
 
 

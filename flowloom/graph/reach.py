@@ -1,16 +1,17 @@
 """What is connected to what, and by how many steps, on undirected edges."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from flowloom.graph.links import Arcs, attach, both_directions, degrees
+from flowloom.graph.arcs import Arcs, by_receiver
+from flowloom.graph.links import attach, both_directions, degrees
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import both_ways
-from flowloom.session import write_through
-
-HOPS_PER_WRITE = 8
+from flowloom.session import write_measuring, write_through
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -56,42 +57,26 @@ def _are_stars(edges: DataFrame) -> bool:
     )
 
 
-def distances(edges: DataFrame, sources: Sequence[str]) -> DataFrame:
+def distances(edges: DataFrame, sources: Sequence) -> DataFrame:
     """Each vertex's `hops` from its `nearest` source, the earlier one on a tie; else nulls.
 
-    A breadth-first search from all sources at once. A path is ranked by one number: its hops
-    times the number of sources, plus the position of its source.
+    A breadth-first search from all sources at once, in which only the frontier moves. What it
+    touches is new unless it lies in the last two levels.
     """
-    hop = max(len(sources), 1)
-    listed = F.lit(list(sources)).cast("array<string>")
-    vertices = degrees(edges).select("vertex")
-    # Loops of no cost let a vertex keep its path through the hops between two writes.
-    moves = (
-        both_directions(edges)
-        .select(F.col("src").alias("vertex"), "dst", F.lit(hop).alias("cost"))
-        .union(vertices.select("vertex", "vertex", F.lit(0)))
-    )
-    reached = frontier = vertices.where(F.col("vertex").isin(list(sources))).withColumn(
-        "path", F.array_position(listed, F.col("vertex")) - 1
-    )
-    depth = 0
-    while not frontier.isEmpty():
-        onward = moves.join(reached.select(F.col("vertex").alias("dst")), "dst", "left_anti")
-        reached = write_through(reached.union(_advance(frontier, Arcs(onward))))
-        depth += HOPS_PER_WRITE
-        frontier = reached.where(F.col("path") >= depth * hop)
-    return vertices.join(reached, "vertex", "left").select(
-        "vertex",
-        F.floor(F.col("path") / hop).cast("int").alias("hops"),
-        F.get(listed, (F.col("path") % hop).cast("int")).alias("nearest"),
+    arcs = Arcs(both_directions(edges.select("src", "dst")))
+    listed = F.lit(list(sources)).cast(ArrayType(edges.schema["src"].dataType))
+    position = F.array_position(listed, F.col("vertex")).cast("int").alias("source")
+    levels = [arcs.vertices.select("vertex", "pieces", position).where("source > 0")]
+    with arcs.stepping():
+        while True:
+            touched = by_receiver(arcs.carrying(levels[-1])).agg(F.min("source").alias("source"))
+            new = touched.join(reduce(DataFrame.union, levels[-2:]), ["vertex", "pieces"], "anti")
+            frontier, size = write_measuring(new, F.count("*"))
+            if not size:
+                break
+            levels.append(frontier)
+    by_hops = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    reached = arcs.vertices.select("vertex").join(
+        reduce(DataFrame.union, by_hops), "vertex", "left"
     )
-
-
-def _advance(frontier: DataFrame, moves: Arcs) -> DataFrame:
-    for _ in range(HOPS_PER_WRITE):
-        frontier = (
-            moves.carrying(frontier)
-            .groupBy(F.col("dst").alias("vertex"))
-            .agg(F.min(F.col("path") + F.col("cost")).alias("path"))
-        )
-    return frontier
+    return reached.select("vertex", "hops", F.get(listed, F.col("source") - 1).alias("nearest"))

@@ -19,6 +19,12 @@ from tests.compare import rows_of, run_sql
 from tests.rows import table
 
 
+@pytest.fixture(autouse=True)
+def small_pieces(monkeypatch) -> None:
+    """Cut even the hubs of small graphs into pieces."""
+    monkeypatch.setattr("flowloom.graph.arcs.ARCS_PER_PIECE", 7)
+
+
 def edges_of(spark, edges, kind=LONG):
     """From (src, dst) or (src, dst, weight)."""
     schema = schema_of(("src dst", kind), ("weight", DOUBLE))
@@ -87,8 +93,7 @@ def test_cores_equal_those_found_by_peeling(spark, data_dir):
     assert rows_of(found) == sorted((v, len(partners[v]), core) for v, core in peel(links).items())
 
 
-def test_a_hub_with_a_clique_and_a_tail(spark, monkeypatch):
-    monkeypatch.setattr("flowloom.graph.links.FEW_EDGES", 1000)
+def test_a_hub_with_a_clique_and_a_tail(spark):
     hub = [(0, leaf) for leaf in range(1, 2000)]
     pairs = [*hub, *combinations(range(1, 6), 2), *pairwise(range(1999, 2009))]
     edges = edges_of(spark, pairs)
