@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import or_zero, share, volume
+from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import both_ways
 from flowloom.settings import SAMPLING_RATE
 
 MEASURES = ("records", "peers")
+HOUR = ("as_number", "direction", "capture_day", "hour")
 
-# The relative error of the host counts; an anomaly is many times the usual count.
+# The relative error of the usual host counts; an anomaly is many times the usual count.
 PEER_COUNT_ERROR = 0.15
 
 
@@ -25,15 +27,26 @@ def unusual_hours(flows: DataFrame, min_score: float = 8.0, rate: int = SAMPLING
     """The hours whose `score`, in standard deviations above normal, is at least `min_score`.
 
     `kind` is `flood` if unusually many hosts sent to the network, `scan` if it sent to unusually
-    many, and `burst` if only its records rose.
+    many, and `burst` if only its records rose. Traffic of unknown AS, null or 0, is no network's.
+
+    An hour has no more hosts than records. Those with enough records to be unusual in either
+    measure have their hosts counted exactly; only the usual counts are estimates.
     """
     days = flows.select("capture_day").distinct().count()
-    hours = _hourly_activity(flows, rate)
-    for measure in MEASURES:
-        usual, high = (_exceeded_on(measure, int(days * part)) for part in (0.5, 0.25))
-        hours = hours.withColumns(
-            {f"usual_{measure}": usual, f"{measure}_score": _score(F.col(measure), usual, high)}
-        )
+    ends = _known_ends(flows)
+    hours = _hourly_activity(ends, rate).withColumns(
+        {
+            f"{level}_{measure}": _exceeded_on(measure, int(days * part))
+            for measure in MEASURES
+            for level, part in (("usual", 0.5), ("high", 0.25))
+        }
+    )
+    at_most = F.greatest(*(_score("records", measure) for measure in MEASURES))
+    suspects = Lookup.of(hours.drop("peers").where(at_most >= min_score))
+    exact = suspects.join_to(ends, HOUR, "left_semi").groupBy(*HOUR).agg(F.count_distinct("peer"))
+    hours = suspects.join_to(exact.toDF(*HOUR, "peers"), HOUR).withColumns(
+        {f"{measure}_score": _score(measure, measure) for measure in MEASURES}
+    )
     kind = (
         F.when(F.col("peers_score") < min_score, "burst")
         .when(F.col("direction") == "received", "flood")
@@ -55,22 +68,21 @@ def unusual_hours(flows: DataFrame, min_score: float = 8.0, rate: int = SAMPLING
     ).where(F.col("score") >= min_score)
 
 
-def _hourly_activity(flows: DataFrame, rate: int) -> DataFrame:
-    """Each network's hours with traffic. They go by the capture, since exporters' clocks err."""
+def _known_ends(flows: DataFrame) -> DataFrame:
+    """Each record as its two networks see it. Hours go by the capture, as exporters' clocks err."""
     ends = both_ways(
         as_number=("sas", "das"), direction=(F.lit("sent"), F.lit("received")), peer=("da", "sa")
     )
     hour = F.substring("slot", 1, 2).try_cast("int").alias("hour")
-    return (
-        flows.select(ends, "capture_day", hour, "ipkt", "ibyt")
-        .where(F.col("as_number").isNotNull())
-        .groupBy("as_number", "direction", "capture_day", "hour")
-        .agg(
-            F.count("*").alias("records"),
-            F.least(F.approx_count_distinct("peer", PEER_COUNT_ERROR), F.count("*")).alias("peers"),
-            volume(rate).alias("bytes"),
-            share(F.sum("ibyt"), F.sum("ipkt")).alias("packet_size"),
-        )
+    return flows.select(ends, "capture_day", hour, "ipkt", "ibyt").where(F.col("as_number") != 0)
+
+
+def _hourly_activity(ends: DataFrame, rate: int) -> DataFrame:
+    return ends.groupBy(*HOUR).agg(
+        F.count("*").alias("records"),
+        F.least(F.approx_count_distinct("peer", PEER_COUNT_ERROR), F.count("*")).alias("peers"),
+        volume(rate).alias("bytes"),
+        share(F.sum("ibyt"), F.sum("ipkt")).alias("packet_size"),
     )
 
 
@@ -84,7 +96,8 @@ def _exceeded_on(measure: str, days: int) -> Column:
     return or_zero(F.nth_value(measure, days + 1).over(highest_first))
 
 
-def _score(count: Column, median: Column, upper_quartile: Column) -> Column:
+def _score(count: str, measure: str) -> Column:
     """On Anscombe's square-root scale, chance alone gives any count a standard deviation of 1."""
-    value, centre, high = (2 * F.sqrt(each + 3 / 8) for each in (count, median, upper_quartile))
+    counts = (count, f"usual_{measure}", f"high_{measure}")
+    value, centre, high = (2 * F.sqrt(F.col(name) + 3 / 8) for name in counts)
     return (value - centre) / F.greatest((high - centre) / NormalDist().inv_cdf(0.75), F.lit(1.0))

@@ -1,68 +1,80 @@
 """Suggestions of new research partners.
 
 Institutions mostly link up with partners that are already popular, and more readily with those of
-their own partners. So a candidate's score is `(1 + BOOST * overlap) / rank`, where `rank` is its
-place by number of links and `overlap`, from 0 to under 1, grows with the partners in common.
+their own partners. So a candidate's score is 1 divided by its rank in number of links, plus a vote
+from each common partner, who shares one vote among all its partners. The greatest vote is left out,
+because a single common partner is mostly chance.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.volumes import or_zero
-from flowloom.graph.links import both_directions, degrees
+from flowloom.graph.links import attach_both, both_directions, degrees
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.ranking import number_rows, top_rows
 from flowloom.session import write_through
 
-BOOST = 2
+# Scores are whole multiples of one part in this many, so that sums don't depend on their order.
+SCORE_UNIT = 10**12
+
+RANKS_PER_ROW = 1000
 
 
 def suggest(edges: DataFrame, count: int = 5) -> DataFrame:
     """For each vertex `src`, the `count` best scoring vertices `dst` that it has no edge with."""
-    arcs = both_directions(edges.select("src", "dst"))
-    candidates = write_through(_contenders(edges, count).join(arcs, ["src", "dst"], "left_anti"))
-    scored = candidates.join(_shared_partners(candidates, arcs), ["src", "dst"], "left").withColumn(
-        "score", _affinity(or_zero("shared"), F.col("src_partners")) / F.col("rank")
+    ranks = Lookup.of(number_rows(degrees(edges), [F.desc("partners"), "vertex"]))
+    arcs = Lookup.of(attach_both(both_directions(edges.select("src", "dst")), ranks))
+    unlinked = arcs.join_to(_contenders(arcs, ranks, count), ["src", "dst"], "left_anti")
+    candidates = write_through(attach_both(unlinked, ranks))
+    score = F.expr(f"{SCORE_UNIT} DIV dst_place") + or_zero("votes")
+    scored = candidates.join(_votes(candidates, arcs), ["src", "dst"], "left")
+    return top_rows(scored, count, [score.desc(), "dst_place"], ["src"]).select(
+        "src", "place", "dst"
     )
-    best = top_rows(scored, count, [F.desc("score"), "rank"], by=["src"])
-    return best.select("src", "place", "dst")
-
 
-def _affinity(shared: Column, partners: Column) -> Column:
-    return 1 + BOOST * (shared / (partners + 1))
 
+def _contenders(arcs: Lookup, ranks: Lookup, count: int) -> DataFrame:
+    """All pairs that can be among a vertex's best, so the result is that of scoring everyone.
 
-def _contenders(edges: DataFrame, count: int) -> DataFrame:
-    """All pairs that can be among a vertex's best; their number is linear in the edges.
-
-    A vertex with n partners has enough candidates in the first n + count + 1 ranks. Only those are
-    left out that could not outscore them even with all n partners in common, so the suggestions are
-    the same as from scoring everyone.
+    A vertex with n partners has enough candidates in the first m = n + count + 1 ranks, and these
+    score 1/m or more. A contender must therefore get half of that from its rank or from votes. The
+    votes of hubs cannot add up to that much, so no hub's partners are paired with each other.
     """
-    ranks = Lookup.of(number_rows(degrees(edges), [F.desc("partners"), "vertex"]))
-    partners = F.col("partners")
-    last_rank = F.ceil(_affinity(partners, partners) * (partners + count + 1))
-    wanted = ranks.rows.select(
-        F.col("vertex").alias("src"),
-        partners.alias("src_partners"),
-        F.explode(F.sequence(F.lit(1), last_rank)).alias("place"),
-    )
-    return (
-        ranks.join_to(wanted.hint("rebalance"), "place")
-        .withColumnsRenamed({"place": "rank", "vertex": "dst", "partners": "dst_partners"})
-        .where(F.col("src") != F.col("dst"))
+    enough = F.col("src_partners") + count + 1
+    vertices = ranks.rows.selectExpr("vertex AS src", "partners AS src_partners")
+    popular = ranks.join_to(_each_place_up_to(vertices, 2 * enough), "place").select(
+        "src", "vertex"
     )
+    can_tip = F.col("dst_partners") < 2 * enough * (F.col("src_partners") - 1)
+    introduced = _through(arcs.rows.where(can_tip).selectExpr("src", "dst AS via"), arcs)
+    pairs = popular.union(introduced.select("src", "partner")).toDF("src", "dst")
+    return pairs.where("src != dst").distinct()
+
+
+def _each_place_up_to(vertices: DataFrame, last: Column) -> DataFrame:
+    """In two steps, so that a hub's many places are made by many tasks."""
+    first = F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_ROW)))
+    place = F.explode(F.sequence("first", F.least(F.col("first") + (RANKS_PER_ROW - 1), last)))
+    return vertices.withColumn("first", first).hint("rebalance").withColumn("place", place)
+
+
+def _through(rows: DataFrame, arcs: Lookup) -> DataFrame:
+    """Each row with every `partner` of its vertex `via`, and that partner's `vote`."""
+    vote = f"{SCORE_UNIT} DIV dst_partners AS vote"
+    onward = arcs.view(lambda links: links.selectExpr("src AS via", "dst AS partner", vote))
+    return onward.join_to(rows, "via")
 
 
-def _shared_partners(pairs: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Count each pair's common partners by going through those of the end that has fewer."""
+def _votes(pairs: DataFrame, arcs: Lookup) -> DataFrame:
+    """Find each pair's common partners by going through those of the end that has fewer."""
+    ends = pairs.withColumn("via", F.expr("if(src_partners <= dst_partners, src, dst)"))
+    tried = _through(ends.withColumn("other", F.expr("if(via = src, dst, src)")), arcs)
     return (
-        pairs.withColumn("smaller", F.expr("if(src_partners <= dst_partners, src, dst)"))
-        .withColumn("larger", F.expr("if(smaller = src, dst, src)"))
-        .join(arcs.toDF("smaller", "partner"), "smaller")
-        .join(arcs.toDF("larger", "partner"), ["larger", "partner"], "left_semi")
+        arcs.view(lambda rows: rows.selectExpr("src AS other", "dst AS partner"))
+        .join_to(tried, ["other", "partner"], "left_semi")
         .groupBy("src", "dst")
-        .agg(F.count("*").alias("shared"))
+        .agg((F.sum("vote") - F.max("vote")).alias("votes"))
     )
 
 

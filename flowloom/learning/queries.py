@@ -12,6 +12,7 @@ from flowloom.learning.forecast import forecast_traffic
 from flowloom.learning.partners import mark_hits, suggest
 from flowloom.learning.research_names import score_names
 from flowloom.learning.rhythms import cluster_profiles, daily_profiles
+from flowloom.learning.scans import scanning_hosts
 from flowloom.operators.registry import winning_lines
 from flowloom.sources.dataset import Dataset
 
@@ -51,3 +52,8 @@ def suggest_partners(
 def detect_unusual_traffic(spark: SparkSession, data_dir: str, min_score: float = 8.0) -> DataFrame:
     """Flag hours, such as floods and scans, in which a network is far from its normal traffic."""
     return unusual_hours(Dataset(spark, data_dir).flows, min_score)
+
+
+def detect_scans(spark: SparkSession, data_dir: str, min_targets: int = 20) -> DataFrame:
+    """Find hosts that sweep addresses or ports at the edge, and tell monitoring from scans."""
+    return scanning_hosts(Dataset(spark, data_dir).edge_flows, min_targets)

@@ -2,28 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.functions.names import research_flag
-from flowloom.session import materialize
+from flowloom.session import materialize, new_work_folder
 from flowloom.settings import RESEARCH_KEYWORDS
 
 HASHED_FEATURES = 2**15
 REGULARISATION = 0.0001
-MAX_ITERATIONS = 20
+TOLERANCE = 1e-6
 
 
 def score_names(
-    winners: DataFrame, keywords: Sequence[str] = RESEARCH_KEYWORDS, test_every: int = 5
+    winners: DataFrame,
+    keywords: Sequence[str] = RESEARCH_KEYWORDS,
+    test_every: int = 5,
+    max_iterations: int = 2000,
 ) -> DataFrame:
     """Give each of the `winning_lines` the probability that it names a research network.
 
     Noted AS numbers that are divisible by `test_every` are held out, so that the `predicted` flag
-    can be compared fairly with the `keyword_flag`.
+    can be compared fairly with the `keyword_flag`. The fit runs until its loss has settled, and
+    fails if that takes `max_iterations`.
     """
     note, name = F.upper("note"), F.col("raw_name")
     split = (
@@ -40,7 +44,7 @@ def score_names(
             _terms(name, keywords).alias("terms"),
         )
     )
-    return _with_scores(examples).select(
+    return _with_scores(examples, max_iterations).select(
         "as_number",
         "keyword_flag",
         "split",
@@ -55,15 +59,20 @@ def _terms(name: Column, keywords: Sequence[str]) -> Column:
     return F.array_union(words, F.array(F.concat(F.lit("keyword="), research_flag(name, keywords))))
 
 
-def _with_scores(examples: DataFrame) -> DataFrame:
+def _with_scores(examples: DataFrame, max_iterations: int) -> DataFrame:
     """Fit on the rows with a `target` and score all. Without both classes the keywords decide."""
     if examples.agg(F.count_distinct("target")).first()[0] < 2:
         return examples.withColumn("score", (F.col("keyword_flag") == "Y").cast("double"))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     vectors = hashing.transform(examples)
     # Standardising would lift the penalty from rare words, which mostly name a single owner.
-    learner = LogisticRegression(
-        labelCol="target", regParam=REGULARISATION, maxIter=MAX_ITERATIONS, standardization=False
-    )
+    learner = LogisticRegression(labelCol="target", regParam=REGULARISATION, standardization=False)
+    learner.setParams(tol=TOLERANCE, maxIter=max_iterations)
     model = learner.fit(vectors.where(F.col("target").isNotNull()))
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the classifier did not converge in {max_iterations} iterations")
+    # A reloaded model lacks the training summary, which drags the session along into every task.
+    path = new_work_folder(examples.sparkSession, "model")
+    model.save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(vectors).withColumn("score", vector_to_array("probability")[1])

@@ -9,8 +9,6 @@ from flowloom.functions.volumes import or_zero
 from flowloom.session import materialize
 
 HOURS = range(24)
-MAX_STARTS = 10
-MAX_ITERATIONS = 50
 
 
 def daily_profiles(flows: DataFrame, min_records: int = 20) -> DataFrame:
@@ -34,11 +32,20 @@ def daily_profiles(flows: DataFrame, min_records: int = 20) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Replace each `profile` with its k-means `cluster_id` and its `distance` from their mean."""
+def cluster_profiles(
+    profiles: DataFrame,
+    clusters: int = 4,
+    seed: int = 0,
+    max_starts: int = 10,
+    max_iterations: int = 1000,
+) -> DataFrame:
+    """Replace each `profile` with its k-means `cluster_id` and its `distance` from their mean.
+
+    Fails if none of `max_starts` converges in under `max_iterations` with all clusters in use.
+    """
     profiles = materialize(profiles)
     clusters = min(clusters, profiles.select("profile").distinct().count())
-    assigned = _assign(profiles, clusters, seed)
+    assigned = _assign(profiles, clusters, range(seed, seed + max_starts), max_iterations)
     means = assigned.groupBy("cluster_id").agg(
         F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("mean")
     )
@@ -49,14 +56,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     )
 
 
-def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(profiles: DataFrame, clusters: int, seeds: range, max_iterations: int) -> DataFrame:
     """Fit k-means, starting again in the rare case that a cluster ends up empty."""
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    learner = KMeans(k=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster_id")
-    for start in range(MAX_STARTS):
-        model = learner.setParams(seed=seed + start, initSteps=2 + start).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(vectors)
+    learner = KMeans(k=clusters, maxIter=max_iterations, predictionCol="cluster_id")
+    for start, seed in enumerate(seeds):
+        model = learner.setParams(seed=seed, initSteps=2 + start).fit(vectors)
+        in_use = sum(size > 0 for size in model.summary.clusterSizes)
+        if in_use == clusters and model.summary.numIter < max_iterations:
+            return model.transform(vectors)
+    raise RuntimeError(f"k-means did not converge to {clusters} clusters in {len(seeds)} starts")

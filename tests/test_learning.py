@@ -14,11 +14,13 @@ from flowloom.learning.anomalies import unusual_hours
 from flowloom.learning.forecast import forecast_traffic
 from flowloom.learning.research_names import score_names
 from flowloom.learning.rhythms import cluster_profiles, daily_profiles
+from flowloom.learning.scans import scanning_hosts
 from flowloom.operators.registry import winning_lines
 from flowloom.operators.sql import named, registry
+from flowloom.schemas import TEXT, schema_of
 from flowloom.sources.dataset import Dataset
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.rows import at, day, flow, flows_of, registry_lines
+from tests.rows import at, day, flow, flows_of, registry_lines, table
 
 TRAINING = DayRange(date(2024, 1, 29), date(2024, 2, 25))
 HORIZON = DayRange(date(2024, 2, 26), date(2024, 3, 3))
@@ -121,11 +123,11 @@ def test_suggestions_equal_those_from_scoring_all_pairs(spark, data_dir):
     old = partners_in(data_dir, "capture_day < '2024-01-01'")
     new = partners_in(data_dir, "capture_day >= '2024-01-01'")
     ranked = by_popularity(old)
-    expected = []
+    expected, unit = [], partners.SCORE_UNIT
     for label in ranked:
         own = old[label]
         scores = {
-            other: (1 + partners.BOOST * (len(own & old[other]) / (len(own) + 1))) / rank
+            other: unit // rank + sum(sorted(unit // len(old[z]) for z in own & old[other])[:-1])
             for rank, other in enumerate(ranked, start=1)
             if other != label and other not in own
         }
@@ -134,6 +136,22 @@ def test_suggestions_equal_those_from_scoring_all_pairs(spark, data_dir):
     assert rows_of(queries.suggest_partners(spark, data_dir)) == sorted(expected)
 
 
+def test_an_unpopular_partner_of_partners_is_suggested(spark):
+    crowd = [(f"hub{hub}", f"leaf{leaf}") for hub in range(30) for leaf in range(40)]
+    circle = [(end, friend) for end in ("me", "stranger") for friend in ("ann", "bob")]
+    edges = table(spark, crowd + circle, schema_of(("src dst", TEXT)))
+    suggested = partners.suggest(edges).where("src = 'me'")
+    assert (2, "stranger") in rows_of(suggested, "place", "dst")
+
+
+def test_fits_that_reach_their_bounds_say_so(spark, typical_dir):
+    data = Dataset(spark, typical_dir)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        score_names(winning_lines(data.public, data.private), max_iterations=3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        cluster_profiles(daily_profiles(data.flows), max_starts=2, max_iterations=1)
+
+
 def test_suggestions_come_true_as_often_as_the_most_popular_partners(spark, large_dir):
     old = partners_in(large_dir, "capture_day < '2024-01-01'")
     new = partners_in(large_dir, "capture_day >= '2024-01-01'")
@@ -155,10 +173,27 @@ def test_floods_and_scans_are_flagged_but_habits_and_large_transfers_are_not(spa
     ]
     transfer = [flow(slot="0900", ibyt=10**12)]
     # Both attacks are made up for the test.
-    flood = [flow(slot="1005", sas=None, sa=f"bot{n}") for n in range(150)]
+    flood = [flow(slot="1005", sas=0, sa=f"bot{n}") for n in range(150)]
     scan = [flow(slot="1500", sas=7, das=None, da=f"target{n}") for n in range(150)]
+    regulars = {row["sa"] for row in usual if (row["capture_day"], row["slot"]) == (day(0), "1000")}
     found = unusual_hours(flows_of(spark, *usual, *transfer, *flood, *scan))
-    assert rows_of(found, "as_number", "hour_start", "kind") == [
-        (2, datetime(2024, 2, 5, 10), "flood"),
-        (7, datetime(2024, 2, 5, 15), "scan"),
+    assert rows_of(found, "as_number", "hour_start", "kind", "peers") == [
+        (2, datetime(2024, 2, 5, 10), "flood", 150 + len(regulars)),
+        (7, datetime(2024, 2, 5, 15), "scan", 150),
+    ]
+
+
+def test_scans_are_told_from_daily_monitoring_and_from_real_traffic(spark):
+    # The scans are made up for the test.
+    sweep = [flow(sa="sweeper", da=f"host{n}", dp=22) for n in range(20)]
+    knock = [flow(sa="knocker", da="victim", dp=n, sas=0) for n in range(25)] * 2
+    monitor = [flow(sa="monitor", da=f"host{n}", capture_day=day(n // 20)) for n in range(59)]
+    others = [
+        flow(sa="mirror", da=f"host{n}", ipkt=900, capture_day=day(n % 4)) for n in range(200)
+    ]
+    assert rows_of(scanning_hosts(flows_of(spark, *sweep, *knock, *monitor, *others))) == [
+        ("knocker", day(0), "ports", "victim", None, 25, 50, 1, False),
+        ("monitor", day(0), "addresses", "443/TCP", 1, 20, 20, 3, True),
+        ("monitor", day(1), "addresses", "443/TCP", 1, 20, 20, 3, True),
+        ("sweeper", day(0), "addresses", "22/TCP", 1, 20, 20, 1, False),
     ]
