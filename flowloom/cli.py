@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -14,18 +15,22 @@ from flowloom.days import DayRange, today
 from flowloom.operators.matrix import MatrixOptions
 from flowloom.operators.summaries import SummaryOptions
 from flowloom.plans.daily import CaptureJobs, RunResult
+from flowloom.plans.discard import discard_days
 from flowloom.plans.history import load_deliveries
+from flowloom.plans.importing import import_files
 from flowloom.plans.publish import publish_stored
 from flowloom.plans.registry import store_registry_from_files
 from flowloom.schemas import FLOWS
 from flowloom.session import get_session
-from flowloom.sources.captures import read_capture_csv, store_captures
-from flowloom.sources.lists import read_interface_filters, read_pinned_labels
+from flowloom.sources.capture_files import RouterFolders
+from flowloom.sources.captures import Archive
+from flowloom.sources.lists import read_interface_filters, read_list
 from flowloom.sources.registry_files import read_optional_registry_lines, read_registry_lines
 from flowloom.sources.streams import watch_parquet
 from flowloom.sources.summary_files import read_deliveries, watch_deliveries
 from flowloom.sources.warehouse import Warehouse
 from flowloom.streaming.alerts import CaptureGaps, ThresholdAlerts
+from flowloom.streaming.captures import CaptureFollower
 from flowloom.streaming.loading import SummaryLoader
 from flowloom.streaming.repeats import RouterOverlap, UniqueFlows
 from flowloom.streaming.totals import DailySummaries, SlidingRates
@@ -42,12 +47,23 @@ FLOW_STREAMS = {
 
 def import_captures(spark: SparkSession, args: Namespace) -> None:
     """Add captures decoded to CSV to the Parquet archive that the other commands read."""
-    store_captures(read_capture_csv(spark, args.source), args.captures)
+    entries = import_files(Archive(spark, args.captures), _router_folders(spark, args))
+    print(f"imported {entries.count()} capture(s)")
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Import captures as they arrive, redo the days they touch and keep the matrix current."""
+    folders = _router_folders(spark, args)
+    follower = CaptureFollower(_capture_jobs(spark, args), folders)
+    follower.start(folders.watch(), args.every).awaitTermination()
+    print(f"waiting for their first capture: {follower.waiting().count()} router-day(s)")
 
 
 def registry(spark: SparkSession, args: Namespace) -> None:
     """Build the AS registry anew from the public and private files."""
-    entries = store_registry_from_files(Warehouse(spark, args.warehouse), args.public, args.private)
+    warehouse = Warehouse(spark, args.warehouse)
+    keywords = read_list(spark, args.keywords) if args.keywords else None
+    entries = store_registry_from_files(warehouse, args.public, args.private, keywords)
     print(f"stored {entries.count()} AS numbers")
 
 
@@ -73,7 +89,19 @@ def redo(spark: SparkSession, args: Namespace) -> None:
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Start over from the captures. Days whose captures are gone leave the history."""
-    _print_outcome(_capture_jobs(spark, args).rebuild())
+    jobs = _capture_jobs(spark, args)
+    captures = jobs.captures()
+    complete = captures.router_days().rows.where(jobs.summary_options.is_ready())
+    if not args.allow_empty and complete.isEmpty():
+        raise ValueError(f"{args.captures} has no complete router-day; see --allow-empty")
+    _print_outcome(replace(jobs, base=captures).rebuild())
+
+
+def discard(spark: SparkSession, args: Namespace) -> None:
+    """Take days that were run with wrong settings out of the cache, history and ledger."""
+    days = DayRange(args.first, args.last)
+    report = discard_days(Warehouse(spark, args.warehouse), days, args.routers or None)
+    print(f"discarded {report.where('discarded').count()} router-day(s)")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -105,11 +133,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold each table's changes together and list the folders that are no longer needed."""
-    for table in Warehouse(spark, args.warehouse).tables:
+    """Fold each table's changes together and list the paths that are no longer needed."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in warehouse.tables:
         table.compact()
         for folder in table.superseded():
             print(folder)
+    for (name,) in warehouse.summaries.discarded.read().toLocalIterator():
+        print(f"{warehouse.summaries.path}/{name}")
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -121,7 +152,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=60)
 
 
+def _router_folders(spark: SparkSession, args: Namespace) -> RouterFolders:
+    return RouterFolders(spark, args.source, args.routers or None, args.suffix or (".csv",))
+
+
 def _capture_jobs(spark: SparkSession, args: Namespace) -> CaptureJobs:
+    if args.keywords:
+        registry(spark, args)
     summary_options = SummaryOptions(
         limit=args.daily_cut or None,
         predicate=args.where,
@@ -140,7 +177,7 @@ def _capture_jobs(spark: SparkSession, args: Namespace) -> CaptureJobs:
 
 def _matrix_options(spark: SparkSession, args: Namespace) -> MatrixOptions:
     return MatrixOptions(
-        pinned=read_pinned_labels(spark, args.pinned) if args.pinned else (),
+        pinned=read_list(spark, args.pinned) if args.pinned else (),
         ranked_senders=args.ranked_senders,
         min_bytes=args.min_bytes,
         sampling_rate=args.sampling_rate,
@@ -176,6 +213,13 @@ def _add_interval(parser: ArgumentParser) -> None:
 def _add_registry_files(parser: ArgumentParser) -> None:
     parser.add_argument("--public", required=True, help="CSV file of the public AS registry")
     parser.add_argument("--private", help="CSV file of own additions; it may be missing")
+    parser.add_argument("--keywords", help="text file of research keywords to use from now on")
+
+
+def _add_router_folders(parser: ArgumentParser) -> None:
+    parser.add_argument("source", help="folder of <router>[/ipv4]/nfcapd.<YYYYMMDDhhmm>.csv")
+    parser.add_argument("routers", nargs="*", help="all, if none is given")
+    parser.add_argument("--suffix", action="append", help="instead of .csv, as .csv.gz; repeatable")
 
 
 def _add_summary_options(parser: ArgumentParser) -> None:
@@ -212,10 +256,11 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser.add_argument
 
-    add = command(import_captures)
-    add("source", help="folder of <router>[/ipv4]/nfcapd.<YYYYMMDDhhmm>.csv")
+    add = command(import_captures, _add_router_folders)
     add("--captures", required=True, help="the archive")
 
+    command(follow, _add_router_folders, *pipeline, _add_interval)
+
     command(registry, _add_warehouse, _add_registry_files)
 
     add = command(run_day, *pipeline)
@@ -226,12 +271,13 @@ def _parser() -> ArgumentParser:
     add("month", type=_date_written("%Y%m"), metavar="YYYYMM")
     add("routers", nargs="+")
 
-    add = command(redo, *pipeline)
-    add("first", **day, help="first day")
-    add("last", **day, help="last day")
-    add("routers", nargs="*", help="all, if none is given")
+    for add in (command(redo, *pipeline), command(discard, _add_warehouse)):
+        add("first", **day, help="first day")
+        add("last", **day, help="last day")
+        add("routers", nargs="*", help="all, if none is given")
 
-    command(rebuild, *pipeline)
+    add = command(rebuild, *pipeline)
+    add("--allow-empty", action="store_true", help="go on even if that leaves no history at all")
 
     add = command(load, _add_warehouse)
     add("files", nargs="+", help="files, folders or patterns")

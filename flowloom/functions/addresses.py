@@ -3,10 +3,38 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The first six groups of an IPv6 address that stands for an IPv4 one.
+IPV4_MAPPED = "0:0:0:0:0:ffff:"
+
 
 def address_block(address: Column) -> Column:
-    """The /24 of an IPv4 address or the /48 of an IPv6 one: the smallest blocks routed alone."""
-    padded = F.concat(F.substring_index(F.lower(address), "::", 1), F.lit(":0:0"))
-    ipv6 = F.concat(F.substring_index(padded, ":", 3), F.lit("::/48"))
-    ipv4 = F.concat(F.substring_index(address, ".", 3), F.lit(".0/24"))
-    return F.when(address.contains("."), ipv4).otherwise(ipv6)
+    """The /24 of an IPv4 address or the /48 of an IPv6 one: the smallest blocks routed alone.
+
+    Every spelling of an address gives the same block, and an IPv4-mapped one that of its IPv4.
+    """
+    ipv6 = F.transform(F.array(_spelled_out(address)), _ipv6_block)[0]
+    return F.when(address.contains(":"), ipv6).otherwise(_ipv4_block(address))
+
+
+def _ipv4_block(address: Column) -> Column:
+    return F.concat(F.substring_index(address, ".", 3), F.lit(".0/24"))
+
+
+def _ipv6_block(address: Column) -> Column:
+    rest = F.substr(address, F.lit(len(IPV4_MAPPED) + 1))
+    high, low = (
+        F.conv(F.substring_index(rest, ":", end), 16, 10).try_cast("int") for end in (1, -1)
+    )
+    octets = F.concat_ws(".", F.shiftright(high, 8), high % 256, F.shiftright(low, 8))
+    embedded = _ipv4_block(F.when(rest.contains("."), rest).otherwise(octets))
+    own = F.concat(F.substring_index(address, ":", 3), F.lit("::/48"))
+    return F.when(address.startswith(IPV4_MAPPED), embedded).otherwise(own)
+
+
+def _spelled_out(address: Column) -> Column:
+    """An IPv6 address with all its groups, in lower case and without leading zeros."""
+    groups = F.regexp_count(address, F.lit("[^:]+")) + address.contains(".").cast("int")
+    filled = F.replace(
+        address, F.lit("::"), F.concat(F.repeat(F.lit(":0"), 8 - groups), F.lit(":"))
+    )
+    return F.regexp_replace(F.lower(F.btrim(filled, F.lit(":"))), r"\b0+(?=\w)", "")

@@ -6,6 +6,8 @@ The name is a summary's identity. It says whose traffic the file holds, and the
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowloom.functions.times import from_micros
+
 PREFIX = "aggregated_netflow"
 _PATTERN = rf"(?s)\A{PREFIX}\.(.+)\.((?!0000)\d{{8}})\.csv\z"
 
@@ -43,3 +45,8 @@ def percent_decoded(path: Column) -> Column:
 def scanned_file_name() -> Column:
     """The name of the file that a row is read from."""
     return percent_decoded(F.col("_metadata.file_name"))
+
+
+def scanned_file_time() -> Column:
+    """When the file that a row is read from was last written, in UTC."""
+    return from_micros(F.unix_micros("_metadata.file_modification_time"))

@@ -22,19 +22,14 @@ FIRST_SLOT = "0000"
 FOLDER_DAY = ("router", "folder", "capture_day")
 
 
-def _used_folder(has_ipv4: Column) -> Column:
-    return F.when(has_ipv4, IPV4_FOLDER).otherwise(OWN_FOLDER)
-
-
-def used_folders(flows: DataFrame) -> DataFrame:
-    """The `folder` that each `router` is read from, judged over all its days."""
-    has_ipv4 = F.bool_or(F.col("folder") == IPV4_FOLDER)
-    return flows.groupBy("router").agg(_used_folder(has_ipv4).alias("folder"))
+def is_used_folder() -> Column:
+    """On one row per folder and day: whether the router is read from there on all days."""
+    has_ipv4 = F.bool_or(F.col("folder") == IPV4_FOLDER).over(Window.partitionBy("router"))
+    return F.col("folder") == F.when(has_ipv4, IPV4_FOLDER).otherwise(OWN_FOLDER)
 
 
 def folder_days(flows: DataFrame) -> DataFrame:
     """What each folder of each router holds per day, and whether that folder `is_used`."""
-    has_ipv4 = F.bool_or(F.col("folder") == IPV4_FOLDER).over(Window.partitionBy("router"))
     return (
         flows.groupBy(*FOLDER_DAY)
         .agg(
@@ -43,7 +38,7 @@ def folder_days(flows: DataFrame) -> DataFrame:
             F.count_distinct("slot").alias("slots"),
             F.bool_or(F.col("slot") == FIRST_SLOT).alias("has_first_slot"),
         )
-        .withColumn("is_used", F.col("folder") == _used_folder(has_ipv4))
+        .withColumn("is_used", is_used_folder())
     )
 
 
@@ -64,16 +59,16 @@ def router_days(flows: DataFrame) -> DataFrame:
 
 def coverage(flows: DataFrame, days: DayRange, routers: Sequence[str] | None = None) -> DataFrame:
     """`router_days` for every calendar day of the range, so that days without captures show."""
-    if routers is None:
-        expected = flows.select("router").distinct()
-    else:
-        names = [(router,) for router in set(routers)]
-        expected = literal_rows(flows.sparkSession, names, schema_of(("router", TEXT)))
-    return (
-        expected.withColumn("capture_day", F.explode(days.as_array()))
-        .join(router_days(flows), list(ROUTER_DAY), "left")
-        .fillna({"records": 0, "slots": 0, "has_data": False, "has_first_slot": False})
-    )
+    expected = flows.select("router").distinct() if routers is None else routers
+    return on_calendar(router_days(flows), days, expected)
+
+
+def on_calendar(found: DataFrame, days: DayRange, routers: DataFrame | Sequence[str]) -> DataFrame:
+    """A row for each router and day, with 0 and false where `found` has none."""
+    if not isinstance(routers, DataFrame):
+        routers = literal_rows(found.sparkSession, zip(set(routers)), schema_of(("router", TEXT)))
+    calendar = routers.withColumn("capture_day", F.explode(days.as_array()))
+    return calendar.join(found, list(ROUTER_DAY), "left").fillna(0).fillna(False)
 
 
 def unrecorded_router_days(flows: DataFrame, ledger: DataFrame) -> DataFrame:

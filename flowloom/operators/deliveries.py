@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.file_names import is_summary_name, router_day_of
 from flowloom.functions.times import parse_time
+from flowloom.operators.lines import (
+    GOOD,
+    IGNORED,
+    field,
+    split_lines,
+    typed_fields,
+    verdict_on_form,
+)
 from flowloom.operators.lookup import Lookup
 from flowloom.schemas import AS_PAIR, COUNTERS, FLOW_FIELDS, ROUTER_DAY
 
-GOOD, IGNORED = "good", "ignored"
 BAD_NAME = "bad_name"
 
-# What a header line starts with, and the characters that may pad a field.
-HEADER_START = "ts,te,"
-PADDING = " \r"
-
-# Delivered files know no quoting, so the quote is the one character that no line can hold.
-NO_QUOTING = {"quote": "\n"}
-
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """The earliest delivery of each file name. Later ones never count, whatever they hold."""
@@ -38,34 +38,31 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `fields` as texts and a `verdict`: good, ignored, or what is wrong with it.
 
-    Only times, counters and AS numbers can spoil a line. Parsing a line costs more than moving it,
-    so the lines are first dealt out evenly, whichever file they are from.
+    Only times, counters and AS numbers can spoil a line. Lines are judged where they lie.
     """
-    line = F.col("line_text")
-    fields = F.transform(F.split(line, ","), lambda field: F.btrim(field, F.lit(PADDING)))
     verdict = (
-        F.when(line.startswith(HEADER_START) | line.rlike(rf"\A[{PADDING}]*\z"), IGNORED)
-        .when(F.size("fields") != len(FLOW_FIELDS), "wrong_field_count")
-        .when(parse_time(_field("ts")).isNull() | parse_time(_field("te")).isNull(), "bad_time")
+        verdict_on_form()
+        .when(parse_time(field("ts")).isNull() | parse_time(field("te")).isNull(), "bad_time")
         .when(~_are_plain_numbers(*COUNTERS), "bad_counter")
         .when(~_are_plain_numbers(*AS_PAIR), "bad_as_number")
         .otherwise(GOOD)
     )
-    return lines.hint("rebalance").withColumn("fields", fields).withColumn("verdict", verdict)
-
-
-def _field(name: str) -> Column:
-    return F.col("fields")[FLOW_FIELDS.names.index(name)]
+    return split_lines(lines).withColumn("verdict", verdict)
 
 
 def _are_plain_numbers(*names: str) -> Column:
     """Whether each field is empty or up to 18 digits, which always fit a bigint."""
-    return F.concat_ws(",", *map(_field, names)).rlike(r"\A\d{0,18}(,\d{0,18})*\z")
+    return F.concat_ws(",", *map(field, names)).rlike(r"\A\d{0,18}(,\d{0,18})*\z")
 
 
 def judge_deliveries(lines: DataFrame, deliveries: Lookup) -> DataFrame:
-    """The judged lines of those `deliveries` that are properly named, with router and day."""
-    return judge_lines(deliveries.view(accepted).join_to(lines, deliveries.rows.columns))
+    """The lines of those `deliveries` that are properly named, with router, day and `verdict`.
+
+    A good line has its typed fields, null where empty or unreadable. Only others keep their text.
+    """
+    judged = judge_lines(deliveries.view(accepted).join_to(lines, deliveries.rows.columns))
+    text = F.when(F.col("verdict") != GOOD, F.col("line_text")).alias("line_text")
+    return judged.select("file_name", *ROUTER_DAY, "verdict", text, *typed_fields())
 
 
 def accepted(deliveries: DataFrame) -> DataFrame:
@@ -75,10 +72,9 @@ def accepted(deliveries: DataFrame) -> DataFrame:
 
 
 def good_rows(judged: DataFrame) -> DataFrame:
-    """The good lines as typed history rows. An empty or unreadable field becomes null."""
-    record = F.from_csv(F.array_join("fields", ","), FLOW_FIELDS.simpleString(), NO_QUOTING)
-    good = judged.where(F.col("verdict") == GOOD).withColumn("record", record)
-    return good.select("file_name", *ROUTER_DAY, "record.*")
+    """The good lines of `judge_deliveries` as history rows."""
+    good = judged.where(F.col("verdict") == GOOD)
+    return good.select("file_name", *ROUTER_DAY, *FLOW_FIELDS.names)
 
 
 def rejects(judged: DataFrame, deliveries: DataFrame) -> DataFrame:

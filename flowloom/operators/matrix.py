@@ -140,7 +140,8 @@ def raw_matrix(
         F.posexplode("labels").alias("src_idx", "src"),
         F.posexplode("labels").alias("dst_idx", "dst"),
     )
-    counted = registry.name_sums(traffic, by).where(options.counts())
+    ends = registry.keeping("label", "country_code", "research_flag")
+    counted = ends.name_sums(traffic, by).where(options.counts())
     return (
         assign_nodes(counted.select(*by, "src", "dst", "ibyt"), nodes, by)
         .unionByName(empty_cells, allowMissingColumns=True)

@@ -52,7 +52,8 @@ def institution_links(
     traffic: DataFrame, registry: Registry, rate: int = SAMPLING_RATE
 ) -> DataFrame:
     """Scaled `bytes` per directed pair of labels, without catch-all or threshold."""
-    return registry.name_sums(traffic).groupBy("src", "dst").agg(volume(rate).alias("bytes"))
+    named = registry.keeping("label").name_sums(traffic)
+    return named.groupBy("src", "dst").agg(volume(rate).alias("bytes"))
 
 
 def is_research_pair() -> Column:

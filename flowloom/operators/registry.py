@@ -102,6 +102,10 @@ class Registry:
     def where(self, condition: Column) -> Registry:
         return Registry(self.lookup.subset(lambda entries: entries.where(condition)))
 
+    def keeping(self, *columns: str) -> Registry:
+        """For a caller that needs only some columns, which may be small enough to broadcast."""
+        return Registry(self.lookup.subset(lambda entries: entries.select("as_number", *columns)))
+
     def research_only(self) -> Registry:
         return self.where(F.col("research_flag") == "Y")
 
@@ -132,12 +136,12 @@ class Registry:
         return self.name_ends(traffic.select(*by, *AS_PAIR, *counters), how)
 
     def _end(self, number: str, end: str) -> Lookup:
-        return self.lookup.view(
-            lambda entries: entries.selectExpr(
-                f"as_number AS {number}",
-                f"label AS {end}",
-                f"as_name AS {end}_name",
-                f"country_code AS {end}_country",
-                f"research_flag = 'Y' AS {end}_research",
-            )
-        )
+        renamed = {
+            "as_number": f"as_number AS {number}",
+            "label": f"label AS {end}",
+            "as_name": f"as_name AS {end}_name",
+            "country_code": f"country_code AS {end}_country",
+            "research_flag": f"research_flag = 'Y' AS {end}_research",
+        }
+        held = [text for name, text in renamed.items() if name in self.entries.columns]
+        return self.lookup.view(lambda entries: entries.selectExpr(*held))

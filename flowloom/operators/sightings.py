@@ -11,7 +11,7 @@ from flowloom.functions.times import SECOND, floor_to, periods_between, to_micro
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import both_ways
 from flowloom.schemas import CONNECTION
-from flowloom.session import materialize
+from flowloom.session import materialize, write_through
 
 TOLERANCE_SECONDS = 2
 
@@ -19,10 +19,8 @@ TOLERANCE_SECONDS = 2
 BLOCK_TOLERANCES = 8
 
 
-def drop_second_sightings(
-    flows: DataFrame, witnesses: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS
-) -> DataFrame:
-    """The `flows` that no router with a lesser name saw in `witnesses` at about the same time.
+def second_sightings(flows: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
+    """The `flows` that a router with a lesser name saw too, at about the same time.
 
     What one router saw within twice the tolerance covers an unbroken span of time. A record is
     tested against those spans, of which a block has at most a handful per router.
@@ -30,20 +28,21 @@ def drop_second_sightings(
     tolerance = tolerance_seconds * SECOND
     block = BLOCK_TOLERANCES * tolerance
     at = to_micros(F.col("ts"))
+    shared = write_through(_of_shared_connections(flows.withColumn("is_new", F.lit(True))))
     spans = (
-        witnesses.select(*CONNECTION, "router", at.alias("at"))
+        shared.select(*CONNECTION, "router", at.alias("at"))
         .groupBy(*CONNECTION, "router", floor_to(F.col("at"), 2 * tolerance))
         .agg((F.min("at") - tolerance).alias("first"), (F.max("at") + tolerance).alias("last"))
         .withColumn("block", F.explode(periods_between(F.col("first"), F.col("last"), block)))
     )
-    records = flows.withColumn("at", at).withColumn("block", floor_to(F.col("at"), block))
+    records = shared.withColumn("at", at).withColumn("block", floor_to(F.col("at"), block))
     seen_before = [
         *(F.col(f"record.{name}") == F.col(f"span.{name}") for name in (*CONNECTION, "block")),
         F.col("span.router") < F.col("record.router"),
         F.col("record.at").between(F.col("span.first"), F.col("span.last")),
     ]
-    kept = records.alias("record").join(spans.alias("span"), seen_before, "left_anti")
-    return kept.select(*flows.columns)
+    seconds = records.alias("record").join(spans.alias("span"), seen_before, "left_semi")
+    return seconds.select(*flows.columns)
 
 
 def count_overlaps(

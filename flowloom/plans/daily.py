@@ -14,12 +14,13 @@ from flowloom.plans.history import (
     compare_histories,
     ledger_entries,
     load_router_days,
-    refresh_pair_summary,
+    update_pair_summary,
 )
 from flowloom.plans.publish import publish_stored
 from flowloom.plans.registry import store_registry
-from flowloom.plans.summarize import SummaryRun, summarize_captures
+from flowloom.plans.summarize import Summarizer, SummaryRun
 from flowloom.schemas import ROUTER_DAY
+from flowloom.sources.captures import Captures, open_captures
 from flowloom.sources.warehouse import Warehouse
 
 
@@ -36,15 +37,15 @@ class CaptureJobs:
     """The jobs of one installation. Each can be run again, also after a stop at any point.
 
     Attributes:
-        warehouse: Where the results are kept.
-        base: The folder of decoded captures.
+        warehouse: Where the results and the research keywords are kept.
+        base: The folder of stored captures, or captures that are already opened.
         public: The lines of the public registry file.
         private: The lines of the private one, if there is one.
         load_date: The date to enter in the ledger.
     """
 
     warehouse: Warehouse
-    base: str
+    base: str | Captures
     public: DataFrame
     private: DataFrame | None = None
     summary_options: SummaryOptions = SummaryOptions()
@@ -63,12 +64,17 @@ class CaptureJobs:
         report = self.load_days(days, routers)
         return RunResult(self.publish(), report)
 
-    def load_days(self, days: DayRange, routers: Sequence[str]) -> DataFrame:
-        """Summarise and load the router-days that the ledger lacks; return the run's report."""
+    def load_days(
+        self, days: DayRange, routers: Sequence[str], skip_recorded: bool = False
+    ) -> DataFrame:
+        """Write the missing summaries and load those that the ledger lacks; return the report.
+
+        With `skip_recorded`, router-days in the ledger aren't even summarised, as suits a restart.
+        """
         if not routers or isinstance(routers, str):
             raise ValueError("give a list of at least one router")
-        run = self.summarize(days, routers)
-        self._load(run)
+        run = self.summarize(days, routers, skip_recorded=skip_recorded)
+        self.load(run)
         return run.report
 
     def redo_days(self, days: DayRange, routers: Sequence[str] | None = None) -> DataFrame:
@@ -79,7 +85,7 @@ class CaptureJobs:
         """
         before = self.warehouse.history.read()
         run = self.summarize(days, routers, force=True)
-        self._load(run)
+        self.load(run)
         action = (
             F.when(F.col("status").isNull(), "kept")
             .when(F.col("old_rows") > 0, "replaced")
@@ -91,40 +97,38 @@ class CaptureJobs:
         )
 
     def rebuild(self) -> RunResult:
-        """Start over from all captures. Days whose captures are gone leave the history."""
+        """Start over from all captures. Days whose captures are gone leave the history.
+
+        Only the warehouse's keywords, which are a setting, outlast it.
+        """
+        self.warehouse.summaries.discard(F.lit(True))
         run = self.summarize(force=True)
-        if self.warehouse.history.exists() and run.loadable.rows.isEmpty():
-            raise ValueError(f"{self.base} has no complete router-day; the history stays as it is")
         store_registry(self.warehouse, self.public, self.private)
         stored = self.warehouse.history.replace(run.rows())
         self.warehouse.ledger.replace(ledger_entries(run.loadable.rows, stored, self.load_date))
-        refresh_pair_summary(self.warehouse)
+        update_pair_summary(self.warehouse)
         return RunResult(self.publish(), run.report)
 
+    def captures(self) -> Captures:
+        is_open = isinstance(self.base, Captures)
+        return self.base if is_open else open_captures(self.warehouse.spark, self.base)
+
     def summarize(
-        self,
-        days: DayRange | None = None,
-        routers: Sequence[str] | None = None,
-        force: bool = False,
+        self, days: DayRange | None = None, routers: Sequence[str] | None = None, **choices: bool
     ) -> SummaryRun:
-        """Write summary files into the warehouse without loading them."""
-        return summarize_captures(
-            self.warehouse.spark,
-            self.base,
-            self.warehouse.summaries,
-            routers,
-            days,
-            self.summary_options,
-            self.warehouse.ledger.read(),
-            force,
-        )
+        """Write summary files into the warehouse without loading them; see `Summarizer`."""
+        cache, ledger = self.warehouse.summaries, self.warehouse.ledger.read()
+        summarizer = Summarizer(self.captures(), cache, self.summary_options, ledger, **choices)
+        return summarizer.run(routers, days)
+
+    def load(self, run: SummaryRun) -> None:
+        """Load what a run offers. If that is nothing, nothing is stored."""
+        if run.loadable_days:
+            load_router_days(self.warehouse, run.loadable.rows, run.rows(), self.load_date)
+        update_pair_summary(self.warehouse)
 
     def publish(self) -> DataFrame:
         """Publish the matrix of all that is loaded, building the registry only if there is none."""
         if not self.warehouse.registry.exists():
             store_registry(self.warehouse, self.public, self.private)
         return publish_stored(self.warehouse, self.matrix_options)
-
-    def _load(self, run: SummaryRun) -> None:
-        load_router_days(self.warehouse, run.loadable.rows, run.rows(), self.load_date)
-        refresh_pair_summary(self.warehouse)

@@ -21,8 +21,10 @@ from flowloom.operators.deliveries import (
 )
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import merge_pairs, summarize_pairs
-from flowloom.schemas import AS_PAIR, ROUTER_DAY
-from flowloom.session import materialize
+from flowloom.operators.sieve import surplus_copies
+from flowloom.operators.summaries import SUMMARY_KEY
+from flowloom.schemas import ROUTER_DAY
+from flowloom.session import write_through
 from flowloom.sources.warehouse import Warehouse
 
 
@@ -53,7 +55,7 @@ def load_router_days(
 
 def screen_deliveries(warehouse: Warehouse, lines: DataFrame, deliveries: Lookup) -> DataFrame:
     """The good rows of `deliveries`, after setting bad lines and badly named files aside."""
-    judged = materialize(judge_deliveries(lines, deliveries))
+    judged = write_through(judge_deliveries(lines, deliveries))
     warehouse.quarantine.replace_groups(deliveries.rows, rejects(judged, deliveries.rows))
     return good_rows(judged)
 
@@ -64,11 +66,11 @@ def parse_deliveries(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def load_deliveries(warehouse: Warehouse, lines: DataFrame, load_date: date) -> DataFrame:
-    """Load each unrecorded file and rebuild the pair summary; return the new ledger entries."""
+    """Load each unrecorded file and update the pair summary; return the new ledger entries."""
     deliveries = Lookup.of(unrecorded(warehouse, first_deliveries(lines)))
     rows = screen_deliveries(warehouse, lines, deliveries)
     entries = load_router_days(warehouse, accepted(deliveries.rows), rows, load_date)
-    refresh_pair_summary(warehouse)
+    update_pair_summary(warehouse)
     return entries
 
 
@@ -83,12 +85,35 @@ def ledger_overview(ledger: DataFrame, new_entries: DataFrame) -> DataFrame:
 
 
 def refresh_pair_summary(warehouse: Warehouse) -> DataFrame:
-    """Replace the stored pair summary with the roll-up of the whole history, and return it.
+    """Replace the stored pair summary with the roll-up of the whole history, and return it."""
+    version = warehouse.history.version
+    warehouse.pair_summary.replace(warehouse.history.read(version), version)
+    return warehouse.pair_summary.read()
 
-    It is stored in key order, so that a lookup of one sender skips nearly all files.
+
+def update_pair_summary(warehouse: Warehouse) -> None:
+    """Make the stored pair summary that of the current history, reading only the changed days.
+
+    The summary records which version of the history it covers, so this also makes up for a job that
+    stopped before it. The whole history is rolled up only at first and after it was replaced.
     """
-    pairs = summarize_pairs(warehouse.history.read())
-    return warehouse.pair_summary.replace(pairs.orderBy(*AS_PAIR))
+    history, covered = warehouse.history, warehouse.pair_summary.history_version
+    version = history.version
+    if covered == version:
+        return
+    keys = None if covered is None else history.groups_changed_since(covered)
+    if keys is None:
+        refresh_pair_summary(warehouse)
+        return
+    changed = Lookup.of(keys)
+    added, removed = (_of_router_days(history.read(each), changed) for each in (version, covered))
+    warehouse.pair_summary.update(added, removed, version)
+
+
+def _of_router_days(history: DataFrame, router_days: Lookup) -> DataFrame:
+    """Naming the days lets the scan skip all others."""
+    days = router_days.rows.agg(F.collect_set("capture_day")).first()[0]
+    return router_days.join_to(history.where(F.col("capture_day").isin(days)), ROUTER_DAY, "semi")
 
 
 def merge_into_pair_summary(warehouse: Warehouse, batch: DataFrame, batch_name: str) -> DataFrame:
@@ -97,11 +122,11 @@ def merge_into_pair_summary(warehouse: Warehouse, batch: DataFrame, batch_name:
     Returns the whole summary with the `action` on each pair. A batch name counts only once.
     """
     stored = warehouse.pair_summary.read()
-    if warehouse.pair_summary.has_applied(batch_name):
+    if warehouse.pair_summary.tallies.has_applied(batch_name):
         return merge_pairs(stored, batch.where(F.lit(False)))
-    merged = materialize(merge_pairs(stored, batch))
-    warehouse.pair_summary.upsert(merged.where(F.col("action") != "kept"), batch_name)
-    return merged
+    sums = write_through(summarize_pairs(batch))
+    warehouse.pair_summary.add(sums, batch_name)
+    return merge_pairs(stored, sums)
 
 
 def router_day_totals(history: DataFrame, rows: str, ibyt: str) -> DataFrame:
@@ -131,27 +156,36 @@ def stored_state(warehouse: Warehouse) -> DataFrame:
 
 
 def remove_double_loads(warehouse: Warehouse) -> DataFrame:
-    """Keep one of any equal history rows; return how each file stood with history and ledger."""
+    """Keep one of any equal history rows; return how each file stood with history and ledger.
+
+    Only the router-days that have copies are written again.
+    """
     before = warehouse.history.read()
-    after = warehouse.history.replace(before.distinct())
-    refresh_pair_summary(warehouse)
+    surplus = F.col("surplus")
+    doubled = Lookup.of(
+        surplus_copies(before, telling=SUMMARY_KEY)
+        .groupBy(*ROUTER_DAY)
+        .agg(F.sum(surplus).alias("surplus"), total(surplus * F.col("ibyt")).alias("removed_ibyt"))
+    )
+    warehouse.history.replace_groups(doubled.rows, _of_router_days(before, doubled).distinct())
+    update_pair_summary(warehouse)
     status = (
-        F.when(F.col("old_rows") == 0, "empty")
-        .when(F.col("new_rows") < F.col("old_rows"), "doubled")
+        F.when(F.col("history_rows") == 0, "empty")
+        .when(surplus > 0, "doubled")
         .when(F.col("ledger_rows") == 0, "unmarked")
         .otherwise("ok")
     )
     return (
-        compare_histories(before, after)
+        doubled.join_to(router_day_totals(before, "history_rows", "ibyt"), ROUTER_DAY, "left")
         .withColumn("file_name", summary_file_name())
         .join(_ledger_counts(warehouse), "file_name", "full")
         .fillna(0)
         .select(
             "file_name",
             "ledger_rows",
-            F.col("old_rows").alias("history_rows"),
-            F.col("new_rows").alias("distinct_rows"),
-            (F.col("old_ibyt") - F.col("new_ibyt")).alias("removed_ibyt"),
+            "history_rows",
+            (F.col("history_rows") - surplus).alias("distinct_rows"),
+            "removed_ibyt",
             status.alias("status"),
         )
     )

@@ -19,21 +19,41 @@ from flowloom.plans.history import (
 )
 from flowloom.plans.publish import publish_matrix
 from flowloom.plans.registry import merge_corrections, store_registry
-from flowloom.plans.summarize import summarize_captures
+from flowloom.plans.summarize import Summarizer
 from flowloom.plans.validate import separate_faulty_flows
+from flowloom.reports.registry_audit import retagging_effect
 from flowloom.schemas import AS_PAIR, CONNECTION, ROUTER_DAY
 from flowloom.session import new_work_folder
 from flowloom.settings import HOME_COUNTRIES, OPERATOR_AS
 from flowloom.sources.captures import read_captures, store_captures
 from flowloom.sources.dataset import Dataset
+from flowloom.sources.summary_files import SummaryCache
 from flowloom.sources.warehouse import Warehouse
 
+# Research keywords that match by accident less often than the default ones.
+OWN_KEYWORDS = (
+    "Universi",
+    "Research",
+    "Institute",
+    "College",
+    "Laborator",
+    "Polytechnic",
+    "Hochschule",
+    "Academy",
+    "Observatory",
+    "Synchrotron",
+    "Telescope",
+    "Supercomputer",
+    "Réseau",
+    "研究所",
+)
+
 
 def capture_jobs(data: Dataset, warehouse: Warehouse) -> CaptureJobs:
     """The jobs that take the dataset's flows, registry files and pinned labels to `warehouse`."""
     return CaptureJobs(
         warehouse,
-        data.path("flows"),
+        data.captures,
         data.public,
         data.private,
         matrix_options=data.matrix_options(),
@@ -67,8 +87,8 @@ def summarize_router_days(
     days: DayRange | None = None,
 ) -> DataFrame:
     """Write one summary file per complete router-day and return the rows that the files hold."""
-    base = Dataset(spark, data_dir).path("flows")
-    run = summarize_captures(spark, base, new_work_folder(spark, "summaries"), routers, days)
+    cache = SummaryCache(spark, new_work_folder(spark, "summaries"))
+    run = Summarizer(Dataset(spark, data_dir).captures, cache).run(routers, days)
     return run.rows().select(*SUMMARY_COLUMNS, "place")
 
 
@@ -112,6 +132,18 @@ def merge_private_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_corrections(warehouse, data.private)
 
 
+def apply_own_keywords(
+    spark: SparkSession, data_dir: str, keywords: Sequence[str] = OWN_KEYWORDS
+) -> DataFrame:
+    """Replace the research keywords for all later runs, and show how research traffic changes."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.empty_warehouse()
+    before = store_registry(warehouse, data.public, data.private)
+    warehouse.set_keywords(keywords)
+    after = store_registry(warehouse, data.public, data.private)
+    return retagging_effect(before, after, data.history)
+
+
 def repair_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the copies left by files that were loaded twice, and reconcile with the ledger."""
     return remove_double_loads(Dataset(spark, data_dir).continued_warehouse())
@@ -151,7 +183,7 @@ def download_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_day(spark: SparkSession, data_dir: str, day: date = date(2024, 2, 5)) -> DataFrame:
     """Add one day of all routers to the history and publish the matrix again."""
     data = Dataset(spark, data_dir)
-    return capture_jobs(data, data.continued_warehouse()).run_day(day, data.routers).cells
+    return capture_jobs(data, data.continued_warehouse()).run_day(day, data.captures.routers).cells
 
 
 def backfill_month(
@@ -160,7 +192,7 @@ def backfill_month(
     """Add a month of all routers to the history and publish the matrix again."""
     data = Dataset(spark, data_dir)
     jobs = capture_jobs(data, data.continued_warehouse())
-    return jobs.backfill_month(year, month, data.routers).cells
+    return jobs.backfill_month(year, month, data.captures.routers).cells
 
 
 def redo_loaded_days(

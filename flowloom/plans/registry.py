@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from flowloom.operators.registry import build_registry, registry_changes
 from flowloom.session import materialize
-from flowloom.settings import RESEARCH_KEYWORDS
-from flowloom.sources.registry_files import (
-    read_optional_registry_lines,
-    read_registry_lines,
-    write_registry_csv,
-)
+from flowloom.sources.registry_files import read_optional_registry_lines, read_registry_lines
 from flowloom.sources.warehouse import Warehouse
 
 
@@ -20,17 +15,22 @@ def store_registry(
     warehouse: Warehouse,
     public: DataFrame,
     private: DataFrame | None = None,
-    keywords: Sequence[str] = RESEARCH_KEYWORDS,
+    keywords: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Replace the stored registry and its CSV export; return the stored entries."""
-    return _replace_registry(warehouse, build_registry(public, private, keywords))
+    """Replace the stored registry and its CSV export; return the stored entries.
+
+    `keywords` replace the warehouse's research keywords, for this and all later jobs.
+    """
+    if keywords is not None:
+        warehouse.set_keywords(keywords)
+    return _replace_registry(warehouse, build_registry(public, private, warehouse.keywords()))
 
 
 def store_registry_from_files(
     warehouse: Warehouse,
     public_path: str,
     private_path: str | None = None,
-    keywords: Sequence[str] = RESEARCH_KEYWORDS,
+    keywords: Sequence[str] | None = None,
 ) -> DataFrame:
     """`store_registry` from CSV files, of which the private one may be missing."""
     public = read_registry_lines(warehouse.spark, public_path)
@@ -38,12 +38,10 @@ def store_registry_from_files(
     return store_registry(warehouse, public, private, keywords)
 
 
-def merge_corrections(
-    warehouse: Warehouse, private: DataFrame, keywords: Sequence[str] = RESEARCH_KEYWORDS
-) -> DataFrame:
+def merge_corrections(warehouse: Warehouse, private: DataFrame) -> DataFrame:
     """Upsert private lines into the stored registry; return what each AS number's line changes."""
     before = warehouse.registry.read()
-    corrections = materialize(build_registry(private, keywords=keywords))
+    corrections = materialize(build_registry(private, keywords=warehouse.keywords()))
     untouched = before.join(corrections, "as_number", "left_anti")
     _replace_registry(warehouse, untouched.unionByName(corrections))
     return registry_changes(before, corrections)
@@ -60,5 +58,5 @@ def _replace_registry(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     """The table comes last, so a registry that exists has been checked and exported."""
     entries = materialize(entries)
     require_unique_numbers(entries)
-    write_registry_csv(entries, warehouse.registry_csv)
+    warehouse.registry_csv.replace(entries)
     return warehouse.registry.replace(entries)

@@ -1,5 +1,7 @@
 """What the batch jobs return, in DuckDB SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from flowloom.operators.sql import (
     CAPTURED,
     COUNTER_SUMS,
@@ -9,6 +11,7 @@ from flowloom.operators.sql import (
     registry,
     summaries,
 )
+from flowloom.plans.queries import OWN_KEYWORDS
 
 
 def history_after(loads: str) -> str:
@@ -151,3 +154,21 @@ REDO_LOADED_DAYS = f"""
 REBUILD_FROM_CAPTURES = f"""
     WITH {summaries()}, {registry()}, {matrix("summaries")} SELECT * FROM cells
 """
+
+_OWN_KEYWORDS = "|".join(OWN_KEYWORDS).lower()
+
+APPLY_OWN_KEYWORDS = f"""
+    WITH {registry()},
+    flags AS (
+        SELECT as_number, label, research_flag AS old_flag,
+               CASE WHEN regexp_matches(
+                        translate(raw_name, '{ascii_uppercase}', '{ascii_lowercase}'),
+                        '{_OWN_KEYWORDS}') THEN 'Y' ELSE 'N' END AS new_flag
+        FROM registry
+    )
+    SELECT s.*,
+           coalesce(sum(100 * ibyt) FILTER (s.old_flag || d.old_flag = 'YY'), 0)::BIGINT old_sent,
+           coalesce(sum(100 * ibyt) FILTER (s.new_flag || d.new_flag = 'YY'), 0)::BIGINT new_sent
+    FROM flags s LEFT JOIN flow_history ON sas = s.as_number LEFT JOIN flags d ON das = d.as_number
+    GROUP BY ALL
+"""

@@ -3,18 +3,18 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.days import DayRange
 from flowloom.functions.file_names import summary_file_name
-from flowloom.operators.captures import coverage, router_days
+from flowloom.operators.captures import FOLDER_DAY, on_calendar
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.summaries import SummaryOptions, summarize
-from flowloom.schemas import ROUTER_DAY
-from flowloom.sources.captures import read_captures
-from flowloom.sources.summary_files import list_summaries, read_summaries, write_summaries
+from flowloom.sources.captures import Captures
+from flowloom.sources.summary_files import SummaryCache
 
 log = logging.getLogger(__name__)
 
@@ -25,14 +25,17 @@ ALREADY_LOADED = "already_loaded"
 ALREADY_WRITTEN = "already_written"
 WRITTEN = "written"
 
+SKIPPED = (MISSING, NO_FIRST_SLOT)
+LOADABLE = (ALREADY_WRITTEN, WRITTEN)
+
 
 @dataclass(frozen=True)
 class SummaryRun:
-    """The outcome of `summarize_captures`."""
+    """The outcome of summarising some router-days."""
 
     plan: Lookup
-    folder: str
-    days: DayRange | None
+    cache: SummaryCache
+    loadable_days: frozenset[date]
 
     @property
     def report(self) -> DataFrame:
@@ -42,61 +45,73 @@ class SummaryRun:
     @property
     def loadable(self) -> Lookup:
         """The router-days that have a finished file and aren't known to be loaded."""
-        return self.with_status(ALREADY_WRITTEN, WRITTEN)
-
-    def with_status(self, *statuses: str) -> Lookup:
-        return self.plan.view(lambda rows: rows.where(F.col("status").isin(*statuses)))
+        return self.plan.view(lambda rows: rows.where(F.col("status").isin(*LOADABLE)))
 
     def rows(self) -> DataFrame:
         """The rows that the loadable router-days' files hold."""
-        held = read_summaries(self.report.sparkSession, self.folder, self.days)
-        return self.loadable.join_to(held, ROUTER_DAY, "left_semi")
-
-
-def summarize_captures(
-    spark: SparkSession,
-    base: str,
-    folder: str,
-    routers: Sequence[str] | None = None,
-    days: DayRange | None = None,
-    options: SummaryOptions = SummaryOptions(),
-    ledger: DataFrame | None = None,
-    force: bool = False,
-) -> SummaryRun:
-    """Write the missing summaries of the given routers and days (None for all) to `folder`.
-
-    All router-days are summarised in one pass. Finished files and names in `ledger` are left
-    alone, unless `force` is set. Incomplete router-days are reported and skipped.
+        return self.cache.read(self.loadable, self.loadable_days)
+
+
+@dataclass(frozen=True)
+class Summarizer:
+    """Writes the summary files that the cache lacks, for any number of router-days in one pass.
+
+    Incomplete router-days are reported and skipped.
+
+    Attributes:
+        ledger: Names in it are not offered for loading, though their files are written.
+        skip_recorded: Whether to leave out even the files of names in the ledger.
+        force: Whether to write and offer every complete router-day, whatever cache and ledger hold.
     """
-    captures = read_captures(spark, base, routers, days)
-    found = router_days(captures) if days is None else coverage(captures, days, routers)
-    done = {} if force else {ALREADY_LOADED: ledger, ALREADY_WRITTEN: list_summaries(spark, folder)}
-    run = SummaryRun(Lookup.of(_decide(found, options, done)), folder, days)
-    _warn_of_skipped(run.with_status(MISSING, NO_FIRST_SLOT).rows)
-    due = run.with_status(WRITTEN)
-    summaries = summarize(due.join_to(captures, ROUTER_DAY, "left_semi"), options)
-    write_summaries(summaries, due.rows, folder)
-    return run
-
-
-def _decide(
-    found: DataFrame, options: SummaryOptions, done: dict[str, DataFrame | None]
-) -> DataFrame:
-    """Give each router-day its status; `done` maps a status to the file names that have it."""
-    plan = found.withColumn("file_name", summary_file_name())
-    status = F.when(~F.col("has_data"), MISSING).when(~options.is_ready(), NO_FIRST_SLOT)
-    for name, files in done.items():
-        if files is not None:
-            listed = files.select("file_name").distinct().withColumn(name, F.lit(True))
-            plan = plan.join(listed, "file_name", "left")
-            status = status.when(F.col(name), name)
-    status = status.otherwise(WRITTEN)
-    return plan.select(*ROUTER_DAY, "file_name", "records", status.alias("status"))
-
-
-def _warn_of_skipped(skipped: DataFrame) -> None:
-    per_router = skipped.groupBy("router", "status").agg(
-        F.count("*"), F.min("capture_day"), F.max("capture_day")
-    )
-    for row in sorted(per_router.collect()):
-        log.warning("%s: skipped as %s on %d day(s) from %s to %s", *row)
+
+    captures: Captures
+    cache: SummaryCache
+    options: SummaryOptions = SummaryOptions()
+    ledger: DataFrame | None = None
+    skip_recorded: bool = False
+    force: bool = False
+
+    def run(self, routers: Sequence[str] | None = None, days: DayRange | None = None) -> SummaryRun:
+        """Summarise the given routers and days; None means all."""
+        found = self.captures.router_days(routers, days).rows
+        if days is not None:
+            found = on_calendar(found, days, self.captures.routers if routers is None else routers)
+        return self.run_for(found)
+
+    def run_for(self, router_days: DataFrame) -> SummaryRun:
+        """Summarise rows of `Captures.router_days`; one without a folder has no captures."""
+        plan = Lookup.of(self._decide(router_days))
+        outcomes = plan.rows.groupBy("router", "status", "is_due").agg(F.collect_set("capture_day"))
+        due_days, loadable_days = set(), set()
+        for router, status, is_due, days in sorted(outcomes.collect()):
+            due_days.update(days if is_due else ())
+            loadable_days.update(days if status in LOADABLE else ())
+            if status in SKIPPED:
+                message = "%s: skipped as %s on %d day(s) from %s to %s"
+                log.warning(message, router, status, len(days), min(days), max(days))
+        if due_days:
+            due = plan.view(lambda rows: rows.where("is_due"))
+            flows = self.captures.read(due, DayRange(min(due_days), max(due_days)))
+            self.cache.write(summarize(flows, self.options), due.rows)
+        return SummaryRun(plan, self.cache, frozenset(loadable_days))
+
+    def _decide(self, router_days: DataFrame) -> DataFrame:
+        """Give each router-day its `status`, and say whether its file `is_due` to be written."""
+        plan = router_days.withColumn("file_name", summary_file_name())
+        done = {} if self.force else {"is_recorded": self.ledger, "is_cached": self.cache.names()}
+        for flag in ("is_recorded", "is_cached"):
+            if done.get(flag) is None:
+                plan = plan.withColumn(flag, F.lit(False))
+            else:
+                listed = done[flag].select("file_name").distinct().withColumn(flag, F.lit(True))
+                plan = plan.join(listed, "file_name", "left").fillna({flag: False})
+        status = (
+            F.when(F.col("folder").isNull(), MISSING)
+            .when(~self.options.is_ready(), NO_FIRST_SLOT)
+            .when(F.col("is_recorded"), ALREADY_LOADED)
+            .when(F.col("is_cached"), ALREADY_WRITTEN)
+            .otherwise(WRITTEN)
+        )
+        wanted = [WRITTEN] if self.skip_recorded else [WRITTEN, ALREADY_LOADED]
+        is_due = (status.isin(wanted) & ~F.col("is_cached")).alias("is_due")
+        return plan.select(*FOLDER_DAY, "file_name", "records", status.alias("status"), is_due)

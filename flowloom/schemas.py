@@ -57,6 +57,9 @@ COUNTERS = ("ipkt", "ibyt", "opkt", "obyt")
 
 CAPTURE_FILE = schema_of(("router folder", TEXT), ("capture_day", DATE), ("slot", TEXT))
 FLOWS = StructType([*CAPTURE_FILE, *FLOW_FIELDS])
+ARCHIVED_CAPTURES = StructType(
+    [*CAPTURE_FILE, *schema_of(("records checksum", LONG), ("delivered_at", TIME), ("batch", TEXT))]
+)
 HISTORY = StructType([*(FLOWS[name] for name in ROUTER_DAY), *FLOW_FIELDS])
 PAIR_SUMMARY = schema_of(("sas das ibyt obyt ipkt opkt", LONG))
 
@@ -68,6 +71,7 @@ REGISTRY_LINES = schema_of(
     ("line_no as_number", LONG), ("as_name country_code research_flag", TEXT)
 )
 REGISTRY = schema_of(("as_number", LONG), ("as_name country_code research_flag label", TEXT))
+REGISTRY_EXPORT = REGISTRY[:-1]
 
 PINNED = schema_of(("pin_order", LONG), ("label", TEXT))
 INTERFACE_FILTERS = schema_of(("router", TEXT), ("if_index", LONG))

@@ -1,66 +1,135 @@
-"""Decoded flow records: CSV files, a Parquet archive by router and day, or one plain table."""
+"""Stored flow records: an archive of captures by router and day, or one plain Parquet table."""
 
+import re
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date
-from urllib.parse import unquote
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowloom.days import DayRange
-from flowloom.functions.file_names import percent_decoded
-from flowloom.operators.captures import FOLDER_DAY, IPV4_FOLDER, OWN_FOLDER, used_folders
+from flowloom.functions.volumes import or_zero
+from flowloom.operators.captures import FIRST_SLOT, FOLDER_DAY, is_used_folder
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.lookup import Lookup
-from flowloom.schemas import CAPTURE_FILE, CSV_FIELDS, FLOWS
+from flowloom.schemas import ARCHIVED_CAPTURES, CAPTURE_FILE, FLOWS, QUARANTINED_LINES, TIME
 from flowloom.session import tuned
 from flowloom.sources.files import Folder, literal_path
+from flowloom.sources.tables import GroupedTable, KeyedTable
 
-# A decoded capture's path below the base folder: router, optional subfolder, day and slot.
-CAPTURE_PATH = r"^/([^/]+)/(?:(.+)/)?nfcapd\.(\d{8})(\d{4})\.csv[^/]*$"
-CAPTURE_GLOB = "nfcapd.*.{csv,csv.gz,csv.bz2}"
+# The characters that Spark escapes in the name of a partition's folder.
+ESCAPED_IN_PARTITIONS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
 
 
-def read_capture_csv(spark: SparkSession, base: str) -> DataFrame:
-    """The records in `base/<router>[/<folder>]/nfcapd.<YYYYMMDDhhmm>.csv`.
+class Captures(ABC):
+    """The captures at the time of opening, and what each folder holds per day."""
 
-    Each file is a capture as `nfdump -q -o csv` prints it: the 48 fields, without a header. Router,
-    folder, day and slot come from the path. A damaged line or a misplaced file fails the job.
-    """
-    records = spark.read.options(
-        recursiveFileLookup=True,
-        pathGlobFilter=CAPTURE_GLOB,
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
-        mode="FAILFAST",
-    ).csv(base, CSV_FIELDS)
-    path = percent_decoded(F.parse_url("_metadata.file_path", F.lit("PATH")))
-    below_base = F.substr(path, F.lit(len(Folder(spark, base).absolute_path().rstrip("/")) + 1))
-    checked = F.when(below_base.rlike(CAPTURE_PATH), below_base).otherwise(
-        F.raise_error(F.concat(F.lit("not the path of a capture: "), path))
-    )
-    router, folder, day, slot = (F.regexp_extract(checked, CAPTURE_PATH, n) for n in (1, 2, 3, 4))
-    folder = F.when(folder == "", OWN_FOLDER).otherwise(folder)
-    return records.select(router, folder, F.to_date(day, "yyyyMMdd"), slot, "*").toDF(*FLOWS.names)
+    def __init__(self, listing: DataFrame, records: Column):
+        self.spark = listing.sparkSession
+        per_day = listing.groupBy(*FOLDER_DAY).agg(
+            records.alias("records"), F.bool_or(F.col("slot") == FIRST_SLOT).alias("has_first_slot")
+        )
+        self._folder_days = Lookup.of(per_day.withColumn("is_used", is_used_folder()))
 
+    @cached_property
+    def routers(self) -> list[str]:
+        """The names of the routers with captures; their number doesn't grow with the traffic."""
+        return sorted(self._folder_days.rows.agg(F.collect_set("router")).first()[0])
 
-def store_captures(flows: DataFrame, base: str) -> None:
-    """Add the captures that `base/router=.../folder=.../capture_day=...` doesn't hold yet.
+    def router_days(
+        self, routers: Sequence[str] | None = None, days: DayRange | None = None
+    ) -> Lookup:
+        """Those in a used `folder`, with their `records` and `has_first_slot`; None means all."""
+        wanted = F.col("is_used") & (F.lit(True) if days is None else days.covers())
+        if routers is not None:
+            wanted &= F.col("router").isin(list(routers))
+        return self._folder_days.view(lambda rows: rows.where(wanted).drop("is_used"))
+
+    @abstractmethod
+    def read(self, router_days: Lookup, days: DayRange | None = None) -> DataFrame:
+        """The records of some of the `router_days`, which all lie within `days`."""
+
+
+class TableCaptures(Captures):
+    """One narrow pass over the table finds its routers, folders and complete days."""
+
+    def __init__(self, flows: DataFrame):
+        super().__init__(flows, F.count("*"))
+        self._flows = flows
+
+    def read(self, router_days: Lookup, days: DayRange | None = None) -> DataFrame:
+        flows = self._flows if days is None else self._flows.where(days.covers())
+        return router_days.join_to(flows, FOLDER_DAY, "left_semi").select(*FLOWS.names)
 
-    Rebalancing gives a quiet router-day one file and spreads a flooded one over many tasks.
-    """
-    if Folder(flows.sparkSession, base).exists():
-        flows = _unarchived(flows, base)
-    balanced = flows.select(*FLOWS.names).hint("rebalance", *FOLDER_DAY)
-    with tuned(flows.sparkSession):
-        balanced.write.mode("append").partitionBy(*FOLDER_DAY).parquet(base)
 
+class Archive:
+    """Captures in `records/batch=.../router=.../folder=.../capture_day=...`, and their `catalog`.
 
-def _unarchived(flows: DataFrame, base: str) -> DataFrame:
-    days = flows.agg(F.collect_set("capture_day")).first()[0]
-    archive = flows.sparkSession.read.schema(FLOWS).parquet(base)
-    held = archive.where(F.col("capture_day").isin(days)).select(*CAPTURE_FILE.names).distinct()
-    return Lookup.of(held).join_to(flows, CAPTURE_FILE.names, "left_anti")
+    A capture counts once the catalog names the batch that holds it. So it is never seen half
+    stored, and a later delivery replaces it whole.
+    """
+
+    def __init__(self, spark: SparkSession, base: str):
+        self.spark = spark
+        self.base = base
+        self.records = f"{base}/records"
+        self.catalog = KeyedTable(spark, f"{base}/catalog", ARCHIVED_CAPTURES, CAPTURE_FILE.names)
+        self.quarantine = GroupedTable(
+            spark, f"{base}/quarantine", QUARANTINED_LINES, ["file_name"]
+        )
+
+    def replace(self, captures: DataFrame, flows: DataFrame) -> DataFrame:
+        """Make `flows` the records of `captures`, and return their new entries in the catalog.
+
+        Each capture comes with its `delivered_at` and `checksum`, and may have no records at all.
+        """
+        batch = uuid.uuid4().hex
+        path = f"{self.records}/batch={batch}"
+        # Rebalancing gives a quiet router-day one file and spreads a flooded one over many tasks.
+        balanced = flows.select(*FLOWS.names).hint("rebalance", *FOLDER_DAY)
+        with tuned(flows.sparkSession):
+            balanced.write.partitionBy(*FOLDER_DAY).parquet(path)
+        counts = flows.groupBy(*CAPTURE_FILE.names).count()
+        entries = captures.join(counts, CAPTURE_FILE.names, "left")
+        stored = {"records": or_zero("count"), "batch": F.lit(batch)}
+        return self.catalog.upsert(entries.withColumns(stored))
+
+    def read(self, entries: DataFrame | None = None) -> DataFrame:
+        """The records of all captures, or of some entries of the catalog.
+
+        Only their folders are opened, so one day costs the same however large the archive is.
+        """
+        key = ["batch", *CAPTURE_FILE.names]
+        entries = self.catalog.read() if entries is None else entries
+        wanted = Lookup.of(entries.where("records > 0").select(*key))
+        folders = wanted.rows.drop("slot").distinct().collect()
+        if not folders:
+            return literal_rows(self.spark, [], FLOWS)
+        paths = ["/".join([self.records, *map(_partition, key, values)]) for values in folders]
+        reader = self.spark.read.schema(StructType([*FLOWS, ARCHIVED_CAPTURES["batch"]]))
+        stored = reader.option("basePath", self.records).parquet(*map(literal_path, paths))
+        return wanted.join_to(stored, key, "left_semi").select(*FLOWS.names)
+
+
+class ArchivedCaptures(Captures):
+    """The catalog tells what there is, so captures without records count and no record is read."""
+
+    def __init__(self, archive: Archive):
+        self._archive, self.catalog = archive, archive.catalog.read()
+        super().__init__(self.catalog, F.sum("records"))
+
+    def read(self, router_days: Lookup, days: DayRange | None = None) -> DataFrame:
+        return self._archive.read(router_days.join_to(self.catalog, FOLDER_DAY, "left_semi"))
+
+
+def open_captures(spark: SparkSession, base: str) -> Captures:
+    """The captures in a folder that is an `Archive`, or else a table of flow records."""
+    if Folder(spark, base).exists("catalog"):
+        return ArchivedCaptures(Archive(spark, base))
+    return TableCaptures(spark.read.schema(FLOWS).parquet(base))
 
 
 def read_captures(
@@ -69,54 +138,25 @@ def read_captures(
     routers: Sequence[str] | None = None,
     days: DayRange | None = None,
 ) -> DataFrame:
-    """The records in the used folder of the given routers and capture days; None means all.
+    """The records in the used folder of the given routers and capture days; None means all."""
+    captures = open_captures(spark, base)
+    return captures.read(captures.router_days(routers, days), days)
+
+
+def store_captures(flows: DataFrame, base: str) -> DataFrame:
+    """Archive whole captures from a table, and return the catalog's new entries.
 
-    Where `base` was written by `store_captures`, only the chosen folders are listed and opened,
-    so one day costs the same however large the archive is.
+    A capture that is stored with the same records is left alone, and any other is replaced.
     """
-    archive = Folder(spark, base)
-    router_folders = _partitions(archive, "", "router")
-    if not router_folders:
-        return _read_plain_table(spark, base, routers, days)
-    paths = [
-        literal_path(archive / day_folder)
-        for router, router_folder in router_folders.items()
-        if routers is None or router in routers
-        for day_folder in _day_folders(archive, router_folder, days)
-    ]
-    if not paths:
-        return literal_rows(spark, [], FLOWS)
-    return spark.read.schema(FLOWS).option("basePath", base).parquet(*paths).select(*FLOWS.names)
-
-
-def _read_plain_table(
-    spark: SparkSession, path: str, routers: Sequence[str] | None, days: DayRange | None
-) -> DataFrame:
-    flows = spark.read.schema(FLOWS).parquet(path)
-    if routers is not None:
-        flows = flows.where(F.col("router").isin(list(routers)))
-    used = Lookup.of(used_folders(flows))
-    if days is not None:
-        flows = flows.where(days.covers())
-    return used.join_to(flows, ["router", "folder"], "left_semi").select(*FLOWS.names)
-
-
-def _day_folders(archive: Folder, router_folder: str, days: DayRange | None) -> list[str]:
-    folders = _partitions(archive, router_folder, "folder")
-    used = folders.get(IPV4_FOLDER, folders.get(OWN_FOLDER))
-    if used is None:
-        return []
-    return [
-        folder
-        for day, folder in _partitions(archive, used, "capture_day").items()
-        if days is None or date.fromisoformat(day) in days
-    ]
-
-
-def _partitions(archive: Folder, parent: str, column: str) -> dict[str, str]:
-    """The subfolders `column=value` of `parent`, by value."""
-    prefix = f"{column}="
-    return {
-        unquote(name.removeprefix(prefix)): f"{parent}/{name}".lstrip("/")
-        for name in archive.names(parent, prefix)
-    }
+    archive, compared = Archive(flows.sparkSession, base), [*CAPTURE_FILE.names, "checksum"]
+    offered = flows.groupBy(*CAPTURE_FILE.names).agg(
+        F.count("*").alias("records"), F.sum(F.hash(*FLOWS.names)).alias("checksum")
+    )
+    changed = Lookup.of(offered.join(archive.catalog.read(), [*compared, "records"], "left_anti"))
+    captures = changed.rows.select(*compared, F.lit(None).cast(TIME).alias("delivered_at"))
+    return archive.replace(captures, changed.join_to(flows, CAPTURE_FILE.names, "left_semi"))
+
+
+def _partition(column: str, value: object) -> str:
+    name = re.sub(ESCAPED_IN_PARTITIONS, lambda match: f"%{ord(match[0]):02X}", str(value))
+    return f"{column}={name}"

@@ -9,6 +9,7 @@ from flowloom import schemas
 from flowloom.operators.matrix import MatrixOptions
 from flowloom.operators.registry import Registry
 from flowloom.session import new_work_folder
+from flowloom.sources.captures import Captures, open_captures
 from flowloom.sources.warehouse import Warehouse
 
 
@@ -29,6 +30,10 @@ class Dataset:
     def flows(self) -> DataFrame:
         return self._read("flows", schemas.FLOWS)
 
+    @cached_property
+    def edge_flows(self) -> DataFrame:
+        return self._read("edge_flows", schemas.FLOWS)
+
     @cached_property
     def history(self) -> DataFrame:
         return self._read("flow_history", schemas.HISTORY)
@@ -64,9 +69,8 @@ class Dataset:
         return [label for _, label in sorted(rows)]
 
     @cached_property
-    def routers(self) -> list[str]:
-        """The names of the routers with captures; their number doesn't grow with the traffic."""
-        return sorted(row.router for row in self.flows.select("router").distinct().collect())
+    def captures(self) -> Captures:
+        return open_captures(self.spark, self.path("flows"))
 
     def matrix_options(self, **choices) -> MatrixOptions:
         return MatrixOptions(pinned=self.pinned, **choices)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flowloom.schemas import INTERFACE_FILTERS
 
 
-def read_pinned_labels(spark: SparkSession, path: str) -> list[str]:
-    """The labels in a text file, one per line, in their order."""
+def read_list(spark: SparkSession, path: str) -> list[str]:
+    """The labels or keywords in a text file, one per line, in their order."""
     text = spark.read.text(path, wholetext=True).first()
-    return [label for label in text.value.splitlines() if label] if text else []
+    return [entry for entry in text.value.splitlines() if entry] if text else []
 
 
 def read_interface_filters(spark: SparkSession, path: str) -> DataFrame:

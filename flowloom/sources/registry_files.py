@@ -1,15 +1,12 @@
-"""The AS registry as CSV: the public and private input files, and the cleaned export."""
-
-import math
+"""The public and private CSV files from which the AS registry is built."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowloom.sources.files import Folder
-from flowloom.sources.text_files import CSV_READING, write_csv_files
+from flowloom.sources.text_files import CSV_READING
 
 COLUMNS = ("as_number", "as_name", "country_code", "research_flag")
-ROWS_PER_EXPORT_FILE = 250_000
 
 
 def read_registry_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,19 +31,3 @@ def read_optional_registry_lines(spark: SparkSession, path: str | None) -> DataF
     if path is None or not Folder(spark, path).exists():
         return None
     return read_registry_lines(spark, path)
-
-
-def write_registry_csv(entries: DataFrame, path: str) -> None:
-    """Replace the export in the folder `path`: one file, or several for a very large registry.
-
-    The number of files never shrinks, so every file of an earlier export gets new content.
-    """
-    spark = entries.sparkSession
-    earlier = Folder(spark, path).names(prefix="as_registry-")
-    count = max(1, len(earlier), math.ceil(entries.count() / ROWS_PER_EXPORT_FILE))
-    file_name = F.format_string("as_registry-%05d.csv", "id")
-    rows = entries.withColumn("id", F.pmod(F.xxhash64("as_number"), F.lit(count))).withColumns(
-        {"file_name": file_name, "line_no": F.col("as_number")}
-    )
-    files = spark.range(count, numPartitions=1).withColumn("file_name", file_name)
-    write_csv_files(files, rows, COLUMNS, [F.col(name) for name in COLUMNS], path)

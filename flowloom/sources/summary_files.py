@@ -1,72 +1,108 @@
 """Summary CSV files: those that the daily job writes, and those delivered from elsewhere."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flowloom.days import DayRange
 from flowloom.functions.file_names import (
     PREFIX,
     day_of,
     router_day_of,
     scanned_file_name,
+    scanned_file_time,
     summary_file_name,
 )
-from flowloom.functions.times import from_micros, seconds_between
+from flowloom.functions.times import seconds_between
 from flowloom.operators.literals import literal_rows
+from flowloom.operators.lookup import Lookup
 from flowloom.schemas import CSV_FIELDS, FLOW_FIELDS, HISTORY, TEXT, schema_of
 from flowloom.sources.files import Folder
+from flowloom.sources.tables import Table
 from flowloom.sources.text_files import CSV_READING, write_csv_files
 
 SUMMARY_GLOB = f"{PREFIX}.*.csv"
+FILE_NAMES = schema_of(("file_name", TEXT))
 
 
-def write_summaries(summaries: DataFrame, router_days: DataFrame, path: str) -> None:
-    """Write one file for each of `router_days`, in `place` order, with all 48 fields.
+class SummaryCache:
+    """A folder with one summary file per router-day, which spares summarising it again.
 
-    Fields that mean nothing once flows are merged, such as addresses and ports, stay empty.
+    Like all stored data, a file is taken out by a record and not destroyed: once it is listed in
+    `discarded`, no job sees it, the next run writes it anew, and a retention policy may expire it.
     """
-    rows = summaries.withColumns(
-        {
-            "file_name": summary_file_name(),
-            "line_no": F.col("place"),
-            "td": seconds_between(F.col("ts"), F.col("te")).cast("decimal(18,3)"),
-        }
-    )
-    filled = set(rows.columns)
-    fields = [
-        F.expr(f"CAST({name if name in filled else 'NULL'} AS string) AS {name}")
-        for name in FLOW_FIELDS.names
-    ]
-    files = router_days.select(summary_file_name().alias("file_name"))
-    write_csv_files(files, rows, CSV_FIELDS.names, fields, path)
-
-
-def list_summaries(spark: SparkSession, path: str) -> DataFrame:
-    """The `file_name` of every finished summary in the folder. No file is opened."""
-    if not Folder(spark, path).exists():
-        return literal_rows(spark, [], schema_of(("file_name", TEXT)))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", SUMMARY_GLOB).load(path)
-    return files.select(scanned_file_name().alias("file_name"))
-
 
-def read_summaries(spark: SparkSession, path: str, days: DayRange | None = None) -> DataFrame:
-    """What `write_summaries` wrote, as history rows with their `place` in the file.
-
-    Only files named for one of `days` are opened. A damaged file fails the job.
-    """
-    reader = spark.read.options(**CSV_READING, mode="FAILFAST", pathGlobFilter=SUMMARY_GLOB)
-    rows = reader.schema(CSV_FIELDS).csv(path)
-    if days is not None:
-        rows = rows.where(days.covers(day_of(F.col("_metadata.file_name"))))
-    line_order = Window.partitionBy("file_name").orderBy("position")
-    return (
-        rows.select("*", scanned_file_name(), F.monotonically_increasing_id())
-        .toDF(*FLOW_FIELDS.names, "file_name", "position")
-        .withColumns(router_day_of(F.col("file_name")))
-        .select(*HISTORY.names, F.row_number().over(line_order).alias("place"))
-    )
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self.discarded = Table(spark, f"{path}/_discarded", FILE_NAMES)
+
+    def names(self) -> DataFrame:
+        """The `file_name` of every file in the cache. No file is opened."""
+        if not Folder(self.spark, self.path).exists():
+            return literal_rows(self.spark, [], FILE_NAMES)
+        files = self.spark.read.format("binaryFile").load(self.path)
+        names = files.select(scanned_file_name().alias("file_name"))
+        if not self.discarded.exists():
+            return names
+        return names.join(self.discarded.read(), "file_name", "left_anti")
+
+    def discard(self, unwanted: Column) -> None:
+        """Take out the files whose `file_name` meets the condition, all at once."""
+        names = self.names().where(unwanted)
+        if not names.isEmpty():
+            self.discarded.replace(self.discarded.read().union(names))
+
+    def write(self, summaries: DataFrame, router_days: DataFrame) -> None:
+        """Write one file for each of `router_days`, in `place` order, with all 48 fields.
+
+        Fields that mean nothing once flows are merged, such as addresses and ports, stay empty.
+        """
+        rows = summaries.withColumns(
+            {
+                "file_name": summary_file_name(),
+                "line_no": F.col("place"),
+                "td": seconds_between(F.col("ts"), F.col("te")).cast("decimal(18,3)"),
+            }
+        )
+        filled = set(rows.columns)
+        fields = [
+            F.expr(f"CAST({name if name in filled else 'NULL'} AS string) AS {name}")
+            for name in FLOW_FIELDS.names
+        ]
+        files = router_days.select(summary_file_name().alias("file_name"))
+        write_csv_files(files, rows, CSV_FIELDS.names, fields, self.path)
+        if self.discarded.exists():
+            self.discarded.replace(self.discarded.read().join(files, "file_name", "left_anti"))
+
+    def read(self, files: Lookup, days: Collection[date]) -> DataFrame:
+        """The files with the given `file_name`s as history rows, with their `place` in the file.
+
+        Only files named for one of `days` are opened. A damaged line in a wanted file fails the
+        job.
+        """
+        if not days:
+            return literal_rows(self.spark, [], HISTORY).withColumn("place", F.lit(0))
+        reader = self.spark.read.schema(StructType([*CSV_FIELDS, *schema_of(("damage", TEXT))]))
+        options = {"pathGlobFilter": SUMMARY_GLOB, "columnNameOfCorruptRecord": "damage"}
+        rows = (
+            reader.options(**CSV_READING, **options)
+            .csv(self.path)
+            .where(day_of(F.col("_metadata.file_name")).isin(list(days)))
+            .select("*", scanned_file_name(), F.monotonically_increasing_id())
+            .toDF(*FLOW_FIELDS.names, "damage", "file_name", "position")
+        )
+        position = F.when(F.col("damage").isNull(), F.col("position")).otherwise(
+            F.raise_error(F.concat(F.lit("damaged line in "), "file_name"))
+        )
+        place = F.row_number().over(Window.partitionBy("file_name").orderBy(position))
+        return (
+            files.join_to(rows, "file_name", "left_semi")
+            .withColumns(router_day_of(F.col("file_name")))
+            .select(*HISTORY.names, place.alias("place"))
+        )
 
 
 def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -89,7 +125,7 @@ def watch_deliveries(spark: SparkSession, inbox: str, files_per_batch: int = 10_
 def _delivered_lines(text: DataFrame) -> DataFrame:
     return text.select(
         scanned_file_name().alias("file_name"),
-        from_micros(F.unix_micros("_metadata.file_modification_time")).alias("delivered_at"),
+        scanned_file_time().alias("delivered_at"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("value").alias("line_text"),
     )

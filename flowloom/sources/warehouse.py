@@ -1,9 +1,18 @@
 """Everything that the jobs keep between runs, under one root folder."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowloom import schemas
-from flowloom.sources.tables import AppendTable, GroupedTable, KeyedTable, Table
+from flowloom.settings import RESEARCH_KEYWORDS
+from flowloom.sources.files import Folder
+from flowloom.sources.pair_summary import PairSummary
+from flowloom.sources.summary_files import SummaryCache
+from flowloom.sources.tables import AppendTable, CsvTable, GroupedTable, Table
+
+KEYWORDS_FILE = "keywords.json"
 
 
 class Warehouse:
@@ -32,16 +41,28 @@ class Warehouse:
             initial=history,
         )
         self.ledger = AppendTable(spark, f"{root}/ledger", schemas.LEDGER, initial=ledger)
-        self.pair_summary = KeyedTable(
-            spark, f"{root}/pair_summary", schemas.PAIR_SUMMARY, schemas.AS_PAIR
-        )
+        self.pair_summary = PairSummary(spark, f"{root}/pair_summary")
         self.quarantine = GroupedTable(
             spark, f"{root}/quarantine", schemas.QUARANTINED_LINES, ["file_name"]
         )
-        self.registry_csv = f"{root}/registry_csv"
-        self.summaries = f"{root}/summaries"
+        self.registry_csv = CsvTable(spark, f"{root}/registry_csv", schemas.REGISTRY_EXPORT)
+        self.summaries = SummaryCache(spark, f"{root}/summaries")
         self.site = f"{root}/site"
 
     @property
     def tables(self) -> list[Table]:
-        return [self.registry, self.history, self.ledger, self.pair_summary, self.quarantine]
+        loaded = [self.history, self.ledger, self.pair_summary.tallies, self.quarantine]
+        return [self.registry, self.registry_csv, *loaded]
+
+    def keywords(self) -> Sequence[str]:
+        """The research keywords for every job: the operator's own, or else the default ones."""
+        folder = Folder(self.spark, self.root)
+        if not folder.exists(KEYWORDS_FILE):
+            return RESEARCH_KEYWORDS
+        return json.loads(folder.read_text(KEYWORDS_FILE))
+
+    def set_keywords(self, keywords: Sequence[str]) -> None:
+        if isinstance(keywords, str) or not all(keywords):
+            raise ValueError("give a list of keywords, none of them empty")
+        text = json.dumps(list(keywords), ensure_ascii=False)
+        Folder(self.spark, self.root).write_text(KEYWORDS_FILE, text)

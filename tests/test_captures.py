@@ -1,8 +1,6 @@
 """Reading captures, validating them, and turning them into summary files."""
 
 import csv
-import gzip
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,22 +8,13 @@ from pyspark.sql import functions as F
 
 from flowloom.days import DayRange
 from flowloom.operators.summaries import SummaryOptions
-from flowloom.plans.summarize import summarize_captures
+from flowloom.plans.summarize import Summarizer
 from flowloom.plans.validate import separate_faulty_flows
 from flowloom.schemas import FLOWS
-from flowloom.sources.captures import read_capture_csv, read_captures, store_captures
+from flowloom.sources.captures import open_captures, read_captures, store_captures
+from flowloom.sources.summary_files import SummaryCache
 from tests.compare import rows_of
-from tests.rows import (
-    DAY,
-    HEADER,
-    at,
-    day,
-    flow,
-    flows_of,
-    summary_line,
-    summary_name,
-    write_parquet,
-)
+from tests.rows import DAY, HEADER, at, day, flow, flows_of, summary_name, write_parquet
 
 RECORDS = [
     flow(router="4.20", sas=3, ibyt=5, ts=at(0.9), te=at(2.9)),
@@ -49,8 +38,13 @@ def base(request, spark, tmp_path) -> str:
 
 @pytest.fixture
 def summarize(spark, tmp_path):
-    base = write_parquet(tmp_path / "flows.parquet", RECORDS)
-    return lambda **choices: summarize_captures(spark, base, str(tmp_path / "out"), **choices)
+    captures = open_captures(spark, write_parquet(tmp_path / "flows.parquet", RECORDS))
+    cache = SummaryCache(spark, str(tmp_path / "out"))
+
+    def run(routers=None, days=None, **choices):
+        return Summarizer(captures, cache, **choices).run(routers, days)
+
+    return run
 
 
 def file_rows(path: Path, *fields: str) -> list[tuple]:
@@ -71,20 +65,21 @@ def test_only_the_chosen_folders_of_an_archive_are_opened(spark, tmp_path):
     assert "/router=4.20/folder=./capture_day=2024-02-05/" in file
 
 
-def test_csv_captures_take_router_folder_day_and_slot_from_their_path(spark, tmp_path):
-    router = tmp_path / "net flow" / "r+1"
-    (router / "ipv4").mkdir(parents=True)
-    line = summary_line(ibyt="      12", tr="2024-02-05 12:00:30.250") + "\n"
-    (router / "nfcapd.202402040000.csv").write_text(line)
-    (router / "ipv4" / "nfcapd.202402052355.csv.gz").write_bytes(gzip.compress(line.encode()))
-    (router / "nfcapd.202402040000").write_bytes(b"\0")
-    flows = read_capture_csv(spark, str(router.parent))
-    received = datetime(2024, 2, 5, 12, 0, 30, 250000)
-    assert flows.dtypes == flows_of(spark).dtypes
-    assert rows_of(flows, *FLOWS.names[:4], "ibyt", "tr") == [
-        ("r+1", ".", day(-1), "0000", 12, received),
-        ("r+1", "ipv4", DAY, "2355", 12, received),
-    ]
+def test_a_completed_capture_replaces_its_beginning_and_others_are_left_alone(spark, tmp_path):
+    whole, other = [flow(ibyt=size) for size in (1, 2, 2)], flow(slot="0005")
+    store_captures(flows_of(spark, whole[0], other), str(tmp_path))
+    entries = store_captures(flows_of(spark, *whole, other), str(tmp_path))
+    assert rows_of(entries, "slot", "records") == [("0000", 3)]
+    assert rows_of(read_captures(spark, str(tmp_path))) == rows_of(flows_of(spark, *whole, other))
+
+
+def test_a_damaged_summary_fails_the_job_only_if_it_is_wanted(summarize, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / summary_name("moved", day(1))).write_text(f"{HEADER}\ntorn,line\n")
+    run = summarize(routers=["4.20"], options=SummaryOptions(require_first_slot=False))
+    assert len(run.rows().collect()) == 4
+    with pytest.raises(Exception, match="damaged line in aggregated_netflow.moved"):
+        summarize().rows().collect()
 
 
 def test_a_summary_file_has_the_header_and_rows_in_place_order(summarize, tmp_path):

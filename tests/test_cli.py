@@ -7,12 +7,13 @@ import pytest
 
 from flowloom.cli import main
 from flowloom.streaming.totals import DailySummaries
-from tests.rows import summary_line, summary_name
+from tests.rows import summary_line, summary_name, write_parquet
 
 INPUTS = {
     "netflow/a/nfcapd.202402050000.csv": summary_line(ibyt=10**9, in_if=1),
     "netflow/a/nfcapd.202402050005.csv": summary_line(ibyt=10**9, in_if=2),
     "public.csv": "as_number,as_name,country_code,research_flag\n1,Alpha,AU,\n2,Beta,NZ,",
+    "keywords.txt": "alpha\nbeta\n",
     "pinned.txt": "nz.Beta\n",
     "interfaces.csv": "router,if_index\na,1",
     f"inbox/{summary_name('b')}": summary_line(sas=2, das=1, ibyt=3 * 10**9),
@@ -31,8 +32,10 @@ def test_a_day_of_operation(spark, tmp_path, capsys):
     def matrix_in(site: str) -> list[list[int]]:
         return json.loads(Path(tmp_path, site, "matrix.json").read_text())
 
-    for _ in range(2):
-        run("import-captures ~/netflow --captures ~/archive")
+    for count in (2, 0):
+        assert run(
+            "import-captures ~/netflow --captures ~/archive"
+        ) == f"imported {count} capture(s)\n"
     output = run(
         "run-day 20240205 a b --captures ~/archive --warehouse ~/house --public ~/public.csv"
         " --private ~/absent.csv --pinned ~/pinned.txt --interfaces ~/interfaces.csv"
@@ -48,9 +51,19 @@ def test_a_day_of_operation(spark, tmp_path, capsys):
     )
     assert matrix_in("downloads") == [[0, 10**11, 0], [3 * 10**11, 0, 0], [0, 0, 0]]
 
-    run("stream daily-summaries --captures ~/archive --state ~/live")
+    run("stream daily-summaries --captures ~/archive/records --state ~/live")
     assert DailySummaries(spark, str(tmp_path / "live")).result().first().ibyt == 2 * 10**9
 
+    assert run("discard 20240205 20240205 b --warehouse ~/house") == "discarded 1 router-day(s)\n"
+    common = "--warehouse ~/house --public ~/public.csv"
+    run(f"follow ~/netflow --captures ~/archive {common} --keywords ~/keywords.txt --research-only")
+    assert matrix_in("house/site") == [[0, 2 * 10**11], [0, 0]]
+
+    write_parquet(tmp_path / "nothing.parquet", [])
+    with pytest.raises(SystemExit, match="1"):
+        run(f"rebuild --captures ~/nothing.parquet {common}")
+    assert "no complete router-day" in capsys.readouterr().err
+
 
 def test_a_named_query_is_written_as_parquet(spark, typical_dir, tmp_path):
     main(["query", "top_source_orgs", typical_dir, "--output", str(tmp_path / "top")])

@@ -10,10 +10,24 @@ from flowloom.days import DayRange
 from flowloom.operators.matrix import MatrixOptions
 from flowloom.operators.summaries import SummaryOptions
 from flowloom.plans.daily import CaptureJobs
+from flowloom.plans.discard import discard_days
 from flowloom.plans.history import stored_state
+from flowloom.plans.registry import store_registry
+from flowloom.schemas import LEDGER
+from flowloom.sources.captures import store_captures
 from flowloom.sources.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.rows import DAY, day, flow, history_of, registry_lines, write_parquet
+from tests.rows import (
+    DAY,
+    day,
+    flow,
+    flows_of,
+    history_of,
+    registry_lines,
+    summary_name,
+    table,
+    write_parquet,
+)
 from tests.stops import Stop, stop_at
 
 CAPTURES = [
@@ -86,7 +100,7 @@ def test_redoing_days_corrects_them_and_records_each_once(jobs):
     assert outcome(jobs) == (MATRIX, STATE)
 
 
-def test_a_rebuild_owes_nothing_to_earlier_runs(spark, jobs):
+def test_a_rebuild_owes_nothing_to_earlier_runs(spark, jobs, tmp_path):
     jobs = replace(jobs, warehouse=Warehouse(spark, jobs.warehouse.root, history_of(spark, flow())))
     wrong = replace(
         jobs,
@@ -99,10 +113,54 @@ def test_a_rebuild_owes_nothing_to_earlier_runs(spark, jobs):
     jobs.run_day(day(1), ROUTERS)
     assert outcome(jobs) == (MATRIX, STATE)
 
+    late = flow(router="b", capture_day=day(1), ibyt=7)
+    replace(jobs, base=write_parquet(tmp_path / "later", [*CAPTURES, late])).run_day(
+        day(1), ROUTERS
+    )
+    assert outcome(jobs)[1] == [*STATE, ("b", day(1), 1, 1007, 1)]
+
 
-def test_a_rebuild_without_captures_does_not_empty_the_history(spark, jobs, tmp_path):
+def test_a_rebuild_without_captures_is_the_same_in_a_used_folder(spark, jobs, tmp_path):
     warehouse = Warehouse(spark, jobs.warehouse.root, history_of(spark, flow()))
     nothing = write_parquet(tmp_path / "nothing.parquet", [])
-    with pytest.raises(ValueError, match="no complete router-day"):
-        replace(jobs, warehouse=warehouse, base=nothing).rebuild()
-    assert warehouse.history.read().count() == 1
+    jobs = replace(jobs, warehouse=warehouse, base=nothing)
+    jobs.rebuild()
+    assert outcome(jobs) == ([[0]], [])
+
+
+def test_an_archive_gives_what_a_table_does_and_own_keywords_outlast_a_rebuild(
+    spark, jobs, tmp_path
+):
+    jobs = replace(jobs, base=str(tmp_path / "archive"))
+    store_captures(flows_of(spark, *CAPTURES), jobs.base)
+    store_registry(jobs.warehouse, jobs.public, keywords=["ALPH", "研究所"])
+    jobs.backfill_month(2024, 2, ROUTERS)
+    assert outcome(jobs) == (MATRIX, STATE)
+    replace(jobs, warehouse=Warehouse(spark, jobs.warehouse.root)).rebuild()
+    assert rows_of(jobs.warehouse.registry.read(), "as_number", "research_flag") == [
+        (1, "Y"),
+        (2, "N"),
+    ]
+
+
+@pytest.mark.parametrize("skip_recorded, files", [(False, ["a", "b"]), (True, ["b"])])
+def test_a_recorded_name_gets_its_file_but_is_not_loaded(spark, jobs, skip_recorded, files):
+    ledger = table(spark, [(summary_name("a"), "2024-02-06")], LEDGER)
+    warehouse = Warehouse(spark, jobs.warehouse.root, ledger=ledger)
+    replace(jobs, warehouse=warehouse).load_days(DayRange.day(DAY), ROUTERS, skip_recorded)
+    assert rows_of(warehouse.summaries.names()) == [(summary_name(router),) for router in files]
+    assert rows_of(stored_state(warehouse)) == STATE[2:]
+
+
+def test_discarded_days_are_new_to_the_next_run_even_after_a_stop(jobs):
+    replace(jobs, summary_options=SummaryOptions(limit=1)).load_days(DayRange(DAY, day(1)), ROUTERS)
+    with stop_at(jobs.warehouse.ledger, "replace"), pytest.raises(Stop):
+        discard_days(jobs.warehouse, DayRange.day(DAY), ["a"])
+    assert rows_of(discard_days(jobs.warehouse, DayRange.day(DAY), ["a"])) == [
+        (summary_name("a"), True, 0, 0, False, 0, 0),
+        (summary_name("a", day(1)), False, 0, 0, True, 1, 1),
+        (summary_name("b"), False, 0, 0, True, 1, 1),
+    ]
+    assert rows_of(jobs.warehouse.pair_summary.read(), "sas", "ibyt") == [(1, 10), (2, 5)]
+    jobs.run_day(DAY, ROUTERS)
+    assert outcome(jobs) == (MATRIX, STATE)

@@ -56,11 +56,21 @@ def test_home_countries_sort_first(spark):
 
 def test_address_blocks_are_those_of_the_standard_library(spark):
     addresses = {"192.0.2.77": 24, "2001:DB8:a:1::18": 48, "2001:db8::1": 48, "2001::5:6": 48}
+    addresses |= dict.fromkeys(
+        ["::", "::1", "1::3:4:5:6:7:8", "64:ff9b::192.0.2.1", "a00:b0::"], 48
+    )
     values = table(spark, zip(addresses), schema_of(("value", TEXT)))
     for address, block in values.select("value", address_block(F.col("value"))).collect():
         assert ip_network(block) == ip_network((address, addresses[address]), strict=False)
 
 
+def test_every_spelling_of_an_address_gives_the_same_block(spark):
+    ipv6 = ["2001:db8:1::5", "2001:0DB8:0001::5", "2001:db8:01:0:0:0:0:5"]
+    ipv4 = ["192.0.2.1", "::ffff:192.0.2.1", "::FFFF:c000:0201", "0:0:0:0:0000:ffff:192.0.2.9"]
+    expected = dict.fromkeys(ipv6, "2001:db8:1::/48") | dict.fromkeys(ipv4, "192.0.2.0/24")
+    assert_maps(spark, address_block, TEXT, expected)
+
+
 def test_halves_go_up_in_byte_texts(spark):
     expected = {
         0: "0.0TB",

@@ -6,13 +6,20 @@ from pathlib import Path
 
 import pytest
 
-from flowloom.plans.history import load_deliveries, merge_into_pair_summary, refresh_pair_summary
+from flowloom.operators.pairs import summarize_pairs
+from flowloom.plans.history import (
+    load_deliveries,
+    merge_into_pair_summary,
+    refresh_pair_summary,
+    remove_double_loads,
+    update_pair_summary,
+)
 from flowloom.schemas import LEDGER
 from flowloom.sources.summary_files import read_deliveries, watch_deliveries
 from flowloom.sources.warehouse import Warehouse
 from flowloom.streaming.loading import SummaryLoader
 from tests.compare import rows_of
-from tests.rows import DAY, HEADER, flow, history_of, summary_line, summary_name, table
+from tests.rows import DAY, HEADER, day, flow, history_of, summary_line, summary_name, table
 from tests.stops import Stop, stop_at
 
 LOAD_DATE = date(2024, 3, 4)
@@ -116,3 +123,53 @@ def test_a_batch_is_merged_into_the_pair_summary_once(spark, tmp_path):
     totals = [(None, 200), (5, 100), (6, 100)]
     assert rows_of(second.where("action = 'kept'"), "sas", "ibyt") == totals
     assert rows_of(warehouse.pair_summary.read(), "sas", "ibyt") == totals
+
+
+def test_the_updated_pair_summary_equals_a_full_roll_up(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), history_of(spark, flow(obyt=3), flow(sas=None)))
+    refresh_pair_summary(warehouse)
+
+    def replace_day(offset: int, *rows: dict) -> None:
+        dated = [row | {"capture_day": day(offset)} for row in (flow(), *rows)]
+        warehouse.history.replace_groups(history_of(spark, dated[0]), history_of(spark, *dated[1:]))
+
+    def assert_updated() -> None:
+        with stop_at(warehouse.pair_summary, "replace"):
+            update_pair_summary(warehouse)
+        expected = summarize_pairs(warehouse.history.read())
+        assert rows_of(warehouse.pair_summary.read()) == rows_of(expected)
+
+    replace_day(1, flow(), flow(sas=5, ibyt=None, ipkt=None), flow(sas=6, obyt=0))
+    assert_updated()
+    # The only row with an obyt goes, and so does a whole pair; the job stops before it can follow.
+    replace_day(0, flow(ibyt=1))
+    with stop_at(warehouse.pair_summary, "update"), pytest.raises(Stop):
+        update_pair_summary(warehouse)
+    replace_day(2, flow(sas=6, ibyt=-100))
+    assert_updated()
+    warehouse.pair_summary.tallies.compact()
+    replace_day(1)
+    assert_updated()
+    version = warehouse.pair_summary.tallies.version
+    update_pair_summary(warehouse)
+    assert warehouse.pair_summary.tallies.version == version
+
+
+def test_adding_a_day_reads_no_older_history(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    load(warehouse, deliver(tmp_path / summary_name("r1"), summary_line(ibyt=1)))
+    (older,) = (tmp_path / "warehouse/history/rows").rglob("*.parquet")
+    older.write_text("spoilt on purpose, so that reading it fails")
+    load(warehouse, deliver(tmp_path / summary_name("r1", day(1)), summary_line(ibyt=10)))
+    assert rows_of(warehouse.pair_summary.read(), "ibyt") == [(11,)]
+
+
+def test_only_router_days_with_copies_are_repaired(spark, tmp_path):
+    rows = [flow(), flow(), flow(nh=""), flow(router="sound"), flow(router="sound", td=1.0)]
+    warehouse = Warehouse(spark, str(tmp_path), history_of(spark, *rows))
+    assert rows_of(remove_double_loads(warehouse)) == [
+        (summary_name("r1"), 0, 3, 2, 100, "doubled"),
+        (summary_name("sound"), 0, 2, 2, 0, "unmarked"),
+    ]
+    assert rows_of(warehouse.history.groups_changed_since(0)) == [("r1", DAY)]
+    assert rows_of(warehouse.history.read()) == rows_of(history_of(spark, *rows[1:]))

@@ -13,7 +13,6 @@ from flowloom.plans.registry import (
     store_registry_from_files,
 )
 from flowloom.reports.registry_audit import check_pins
-from flowloom.sources import registry_files
 from flowloom.sources.warehouse import Warehouse
 from tests.compare import rows_of
 from tests.rows import history_of, registry_lines, registry_of
@@ -41,7 +40,7 @@ def written(path: Path, text: str) -> str:
 
 def exported(warehouse: Warehouse) -> list[tuple]:
     rows = []
-    for path in Path(warehouse.registry_csv).glob("*.csv"):
+    for path in Path(warehouse.registry_csv.current_folder).glob("*.csv"):
         with path.open(newline="") as file:
             header, *lines = csv.reader(file)
         assert header == ["as_number", "as_name", "country_code", "research_flag"]
@@ -81,12 +80,13 @@ def test_a_line_without_a_number_fails_and_leaves_the_registry(warehouse, tmp_pa
     assert rows_of(warehouse.registry.read()) == before
 
 
-def test_a_smaller_registry_leaves_nothing_of_a_larger(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(registry_files, "ROWS_PER_EXPORT_FILE", 4)
+def test_a_smaller_registry_leaves_nothing_of_a_larger(spark, warehouse, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "4"})
     store_registry(warehouse, registry_lines(spark, *((n, "Old", "US") for n in range(10))))
     assert len(exported(warehouse)) == 10
     store_registry(warehouse, registry_lines(spark, (77, "New", "NZ")))
     assert exported(warehouse) == [("77", "New", "NZ", "N")]
+    assert rows_of(warehouse.registry_csv.read()) == [(77, "New", "NZ", "N")]
     assert warehouse.registry.read().count() == 1
 
 

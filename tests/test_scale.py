@@ -7,14 +7,18 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowloom.graph.arcs import Arcs
+from flowloom.graph.links import both_directions
 from flowloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from flowloom.operators.ranking import number_rows, top_rows
-from flowloom.operators.sightings import count_overlaps, drop_second_sightings
+from flowloom.operators.sieve import surplus_copies
+from flowloom.operators.sightings import count_overlaps, second_sightings
 from flowloom.reports import queries
 from flowloom.reports.transfers import large_transfers
 from flowloom.schemas import CONNECTION
 from flowloom.session import new_work_folder, shared_folder, tuned
 from tests.compare import rows_of
+from tests.rows import flow, flows_of, registry_of
 
 HOT_RECORDS = 300_000
 
@@ -108,8 +112,54 @@ def test_billions_of_matching_pairs_are_counted_without_forming_them(hot_connect
 
 
 def test_second_sightings_of_a_hot_connection(hot_connection):
-    kept = drop_second_sightings(hot_connection, hot_connection)
-    assert rows_of(kept.groupBy("router").count()) == [("a", HOT_RECORDS // 2)]
+    seconds = second_sightings(hot_connection)
+    assert rows_of(seconds.groupBy("router").count()) == [("b", HOT_RECORDS // 2)]
+
+
+def shuffles_of(rows: DataFrame) -> list[tuple[int, int]]:
+    """Run a plan that isn't adaptive, and give the columns and rows that each shuffle wrote."""
+    rows.collect()
+    nodes, found = [rows._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            found.append((node.output().size(), written))
+    return sorted(found)
+
+
+def test_only_rows_with_a_repeated_fingerprint_are_shuffled_whole(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    numbers = spark.range(-2, 5000, numPartitions=2).selectExpr("abs(id) AS id")
+    copies = surplus_copies(numbers.selectExpr("id", *(f"id * {n} c{n}" for n in range(9))), ["id"])
+    assert [shuffle for shuffle in shuffles_of(copies) if shuffle[0] > 2] == [(11, 2)]
+
+
+def test_rows_whose_fingerprints_collide_are_not_taken_for_copies(spark):
+    records = [flow(svln=5), flow(dvln=5), flow(nh=""), flow(), flow(), flow()]
+    copies = surplus_copies(flows_of(spark, *records), telling=["router"])
+    assert rows_of(copies, "svln", "dvln", "nh", "surplus") == [(None, None, None, 2)]
+
+
+def test_delivered_lines_are_judged_where_they_lie(spark, typical_dir, plan_of):
+    plan = plan_of(queries.summary_delivery_report(spark, typical_dir))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("line_text" in line or "fields" in line for line in shuffled)
+
+
+def test_a_step_of_a_graph_loop_moves_values_but_no_arcs(spark):
+    spokes = spark.range(1, 5001).selectExpr("0L AS src", "id AS dst")
+    arcs = Arcs(both_directions(spokes))
+    with arcs.stepping():
+        carried = arcs.carrying(arcs.vertices.where("vertex = 0").drop("degree"))
+        assert shuffles_of(carried) == [(3, 5)]
+    assert carried.select("piece").distinct().count() == 5
+
+
+def test_a_narrow_part_of_a_large_registry_is_still_broadcast(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "5000"})
+    registry = registry_of(spark, *((n, "x" * 1000, "AU") for n in range(20)))
+    assert registry.keeping("research_flag").lookup.is_small and not registry.lookup.is_small
 
 
 def test_a_hot_connection_is_one_transfer_per_router(hot_connection):
