@@ -6,38 +6,40 @@ from pyspark.sql import functions as F
 from flowloom.functions.times import MINUTE, floor_to, seconds_between, to_micros
 from flowloom.functions.volumes import volume
 from flowloom.schemas import AS_PAIR, DATE, LONG, TEXT, TIME, schema_of
+from flowloom.session import release, write_through
 from flowloom.settings import NOISE_THRESHOLD, SAMPLING_RATE
-from flowloom.sources.tables import Table
+from flowloom.sources.daily_log import DailyLog
+from flowloom.sources.tables import KeyedTable
+from flowloom.streaming.job import StreamJob
 from flowloom.streaming.totals import RunningTotals
 
 ALERTS = schema_of(("sas das", LONG), ("crossed_on", DATE), ("bytes_then bytes", LONG))
+DAILY_VOLUMES = schema_of(("sas das", LONG), ("capture_day", DATE), ("bytes batch_id", LONG))
 
 
-def threshold_crossings(daily: DataFrame, min_bytes: int) -> DataFrame:
-    """From `bytes` per AS pair and day: the first day on which the running sum is `min_bytes`."""
-    running = F.sum("bytes").over(Window.partitionBy(*AS_PAIR).orderBy("capture_day"))
-    day_if_reached = F.when(F.col("running") >= min_bytes, F.col("capture_day"))
+def threshold_crossings(totals: DataFrame, latest_days: DataFrame, min_bytes: int) -> DataFrame:
+    """Add to each AS pair's total `bytes` its first `crossing` of `min_bytes` on the latest days.
+
+    A day's running sum is the total less what came after it, so earlier days aren't needed.
+    """
+    after = Window.partitionBy(*AS_PAIR).orderBy(F.desc("capture_day"))
+    running = F.col("bytes") - F.sum("day_bytes").over(after) + F.col("day_bytes")
+    crossing = F.struct(F.col("capture_day").alias("crossed_on"), "bytes_then")
     return (
-        daily.withColumn("running", running)
-        .groupBy(*AS_PAIR)
-        .agg(
-            F.min(day_if_reached).alias("crossed_on"),
-            F.min_by("running", day_if_reached).alias("bytes_then"),
-            F.sum("bytes").alias("bytes"),
-        )
-        .where(F.col("crossed_on").isNotNull())
+        totals.join(latest_days.withColumnRenamed("bytes", "day_bytes"), list(AS_PAIR))
+        .withColumn("bytes_then", running)
+        .groupBy(*AS_PAIR, "bytes")
+        .agg(F.min(F.when(F.col("bytes_then") >= min_bytes, crossing)).alias("crossing"))
     )
 
 
-class ThresholdAlerts(RunningTotals):
+class ThresholdAlerts(StreamJob):
     """One alert for each AS pair whose traffic so far has reached `min_bytes`.
 
-    Volumes are kept per day, so a late record can move an alert to an earlier day.
+    Volumes are kept per day, so a late record can move an alert to an earlier day. A batch cannot
+    change what happened before its earliest day, and so reads the volumes only from there on.
     """
 
-    schema = schema_of(("sas das", LONG), ("capture_day", DATE), ("bytes", LONG))
-    key = (*AS_PAIR, "capture_day")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -46,23 +48,46 @@ class ThresholdAlerts(RunningTotals):
         rate: int = SAMPLING_RATE,
     ):
         super().__init__(spark, folder)
-        self.alerts = Table(spark, f"{folder}/alerts", ALERTS)
+        self.volumes = DailyLog(spark, f"{folder}/volumes", DAILY_VOLUMES, "capture_day", AS_PAIR)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", ALERTS, AS_PAIR)
         self.min_bytes = min_bytes
         self.rate = rate
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        pairs = arrivals.dropna(subset=list(AS_PAIR))
-        return pairs.groupBy(*self.key).agg(volume(self.rate).alias("bytes"))
+        """Each pair's volume per day, and under a null day that of all days."""
+        day_and_all = F.explode(F.array("capture_day", F.lit(None)))
+        pairs = arrivals.dropna(subset=list(AS_PAIR)).withColumn("capture_day", day_and_all)
+        return pairs.groupBy(*AS_PAIR, "capture_day").agg(volume(self.rate).alias("bytes"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.totals.upsert(batch).select(*AS_PAIR)
-        their_days = self.totals.read().join(touched, list(AS_PAIR), "left_semi")
-        unchanged = self.alerts.read().join(touched, list(AS_PAIR), "left_anti")
-        alerts = unchanged.unionByName(threshold_crossings(their_days, self.min_bytes))
-        self.alerts.replace(alerts.hint("rebalance"))
+        batch = write_through(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        days = batch.agg(F.collect_set("capture_day")).first()[0]
+        if not days:
+            return
+        self.volumes.append(batch.dropna().hint("rebalance", "capture_day"), days, batch_id)
+        earliest = min(days)
+        latest_days = (
+            self.volumes.read([day for day in self.volumes.days() if day >= earliest])
+            .groupBy(*AS_PAIR, "capture_day")
+            .agg(F.max_by("bytes", "batch_id").alias("bytes"))
+        )
+        totals = batch.where("capture_day IS NULL").select(*AS_PAIR, "bytes")
+        former = self.result().select(
+            *AS_PAIR, F.struct("crossed_on", "bytes_then").alias("former")
+        )
+        settled = F.when(F.col("former.crossed_on") < earliest, F.col("former"))
+        self.alerts.upsert(
+            threshold_crossings(totals, latest_days, self.min_bytes)
+            .join(former, list(AS_PAIR), "left")
+            .where("crossing IS NOT NULL OR former IS NOT NULL")
+            .withColumn("crossing", F.coalesce(settled, "crossing"))
+            .select(*AS_PAIR, "crossing.*", "bytes")
+        )
+        release(batch)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        """The standing alerts. One that a correction has withdrawn is stored without a day."""
+        return self.alerts.read().where("crossed_on IS NOT NULL")
 
 
 class CaptureGaps(RunningTotals):

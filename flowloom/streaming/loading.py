@@ -15,7 +15,7 @@ from flowloom.streaming.totals import RunningTotals
 
 
 class SummaryLoader(StreamJob):
-    """Loads the files of `watch_deliveries` into a warehouse and refreshes its pair summary.
+    """Loads the files of `watch_deliveries` into a warehouse and updates its pair summary.
 
     The ledger decides what is new, so even a lost checkpoint loads nothing twice.
     """

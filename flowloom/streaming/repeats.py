@@ -1,24 +1,25 @@
 """Traffic that arrives twice: records delivered again, and flows seen by two routers.
 
 Both jobs must remember every record for good. That is as large as the captures themselves, too
-much for Spark's state store, so they look back into stored tables, at the times a batch touches.
+much for Spark's state store, so they look back into stored rows, on the days a batch touches.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowloom.functions.times import HOUR, SECOND, WEEK, floor_to, periods_between, to_micros
-from flowloom.operators.literals import literal_rows
+from flowloom.functions.times import HOUR, SECOND, floor_to, from_micros, periods_between, to_micros
 from flowloom.operators.sightings import TOLERANCE_SECONDS, count_overlaps
-from flowloom.schemas import CONNECTION, FLOWS, LONG, ROUTER_DAY, TEXT, schema_of
-from flowloom.sources.files import Folder
-from flowloom.sources.tables import AppendTable, Table
+from flowloom.schemas import CONNECTION, DATE, FLOWS, LONG, ROUTER_DAY, TEXT, schema_of
+from flowloom.sources.daily_log import DailyLog
+from flowloom.sources.tables import SummedTable
 from flowloom.streaming.job import StreamJob
 
 SIGHTING_COLUMNS = (*CONNECTION, "router", "in_if", "ts", "ibyt")
 SIGHTINGS = StructType(
-    [*(FLOWS[name] for name in SIGHTING_COLUMNS), *schema_of(("batch_id hour week", LONG))]
+    [*(FLOWS[name] for name in SIGHTING_COLUMNS), *schema_of(("hour", LONG), ("day", DATE))]
 )
 OVERLAPS = schema_of(
     ("router_a", TEXT), ("in_if_a", LONG), ("router_b", TEXT), ("in_if_b matches ibyt_b", LONG)
@@ -26,42 +27,29 @@ OVERLAPS = schema_of(
 
 
 class UniqueFlows(StreamJob):
-    """Stores each distinct record once in the Parquet table `<folder>/flows`.
-
-    A batch adds only what the table lacks, so offering it again adds nothing.
-    """
+    """Stores each distinct record once, in Parquet folders by day under `<folder>/flows`."""
 
     output_mode = "append"
 
-    @property
-    def path(self) -> str:
-        return f"{self.folder}/flows"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.flows = DailyLog(spark, f"{folder}/flows", FLOWS, "capture_day", order=["slot"])
 
     def stored(self) -> DataFrame:
-        if not self._has_table():
-            return literal_rows(self.spark, [], FLOWS)
-        return self.spark.read.schema(FLOWS).parquet(self.path).select(*FLOWS.names)
+        return self.flows.read(self.flows.days())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._unknown(batch) if self._has_table() else batch.distinct()
-        in_order = fresh.sortWithinPartitions("capture_day", "slot")
-        in_order.write.mode("append").partitionBy("capture_day").parquet(self.path)
-
-    def _has_table(self) -> bool:
-        return Folder(self.spark, self.path).exists()
-
-    def _unknown(self, batch: DataFrame) -> DataFrame:
-        """A repeat has the day and slot of its original, so all other stored files are skipped."""
+        """A repeat has the day and slot of its original, so all other stored rows are skipped."""
         days, slots = batch.agg(F.collect_set("capture_day"), F.collect_set("slot")).first()
-        known = self.stored().where(F.col("capture_day").isin(days) & F.col("slot").isin(slots))
-        return (
+        known = self.flows.read(days, before=batch_id).where(F.col("slot").isin(slots))
+        fresh = (
             batch.withColumn("is_known", F.lit(False))
             .unionByName(known.withColumn("is_known", F.lit(True)))
             .groupBy(*FLOWS.names)
             .agg(F.bool_or("is_known").alias("is_known"))
             .where(~F.col("is_known"))
-            .drop("is_known")
         )
+        self.flows.append(fresh, days, batch_id)
 
     def result(self) -> DataFrame:
         """The stored records and their unscaled bytes per router-day."""
@@ -81,36 +69,28 @@ class RouterOverlap(StreamJob):
         self, spark: SparkSession, folder: str, tolerance_seconds: int = TOLERANCE_SECONDS
     ):
         super().__init__(spark, folder)
-        self.seen = AppendTable(spark, f"{folder}/sightings", SIGHTINGS, partition_by=["week"])
-        self.overlaps = Table(spark, f"{folder}/overlaps", OVERLAPS)
+        self.seen = DailyLog(spark, f"{folder}/sightings", SIGHTINGS, "day", order=["hour"])
+        self.overlaps = SummedTable(spark, f"{folder}/overlaps", OVERLAPS, OVERLAPS.names[:4])
         self.tolerance_seconds = tolerance_seconds
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        at = to_micros(F.col("ts"))
-        periods = {"hour": floor_to(at, HOUR), "week": floor_to(at, WEEK)}
+        periods = {"hour": floor_to(to_micros(F.col("ts")), HOUR), "day": F.col("ts").cast("date")}
         return arrivals.select(*SIGHTING_COLUMNS).withColumns(periods)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        new = self.seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), tag)
-        candidates = new.unionByName(self._earlier_near(new, batch_id)) if batch_id else new
-        added = count_overlaps(candidates, F.col("batch_id") == batch_id, self.tolerance_seconds)
-        counts = (
-            self.overlaps.read()
-            .unionByName(added)
-            .groupBy("router_a", "in_if_a", "router_b", "in_if_b")
-            .agg(F.sum("matches").alias("matches"), F.sum("ibyt_b").alias("ibyt_b"))
-        )
-        self.overlaps.replace(counts, tag)
+        hours, days = self._within_reach(batch)
+        earlier = self.seen.read(days, before=batch_id).where(F.col("hour").isin(hours))
+        candidates = batch.withColumn("batch_id", F.lit(batch_id)).unionByName(earlier, True)
+        added = count_overlaps(candidates, F.isnotnull("batch_id"), self.tolerance_seconds)
+        self.overlaps.add(added, f"batch-{batch_id}")
+        self.seen.append(batch.hint("rebalance", "day"), days, batch_id)
 
     def result(self) -> DataFrame:
         return self.overlaps.read()
 
-    def _earlier_near(self, new: DataFrame, batch_id: int) -> DataFrame:
-        """Earlier batches' sightings from the hours that the new ones can reach."""
+    def _within_reach(self, batch: DataFrame) -> tuple[list[int], list[date]]:
+        """The hours and days in which a sighting can match one of the batch."""
         at, tolerance = to_micros(F.col("ts")), self.tolerance_seconds * SECOND
-        reached = new.select(F.explode(periods_between(at - tolerance, at + tolerance, HOUR)))
-        hours = [hour for (hour,) in reached.distinct().collect()]
-        weeks = {hour - hour % WEEK for hour in hours}
-        is_near = F.col("week").isin(weeks) & F.col("hour").isin(hours)
-        return self.seen.read().where(is_near & (F.col("batch_id") < batch_id))
+        hour = F.explode(periods_between(at - tolerance, at + tolerance, HOUR)).alias("hour")
+        day = from_micros(F.col("hour")).cast("date")
+        return batch.select(hour).agg(F.collect_set("hour"), F.collect_set(day)).first()

@@ -55,7 +55,7 @@ class ResearchHourly(RunningTotals):
         self, spark: SparkSession, folder: str, registry: Registry, rate: int = SAMPLING_RATE
     ):
         super().__init__(spark, folder)
-        self.research = registry.research_only()
+        self.research = registry.research_only().keeping("label")
         self.rate = rate
 
     def transform(self, arrivals: DataFrame) -> DataFrame:

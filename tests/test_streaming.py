@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowloom.schemas import FLOWS, HISTORY
+from flowloom.sources.daily_log import DailyLog
 from flowloom.sources.dataset import Dataset
+from flowloom.sources.files import Folder
 from flowloom.sources.streams import watch_parquet
 from flowloom.streaming import sql
 from flowloom.streaming.alerts import CaptureGaps, ThresholdAlerts
@@ -88,3 +90,41 @@ def test_records_that_differ_only_in_where_a_null_is_are_both_stored(spark, tmp_
     feed(job, records[0], records[0])
     feed(job, *records, *records)
     assert rows_of(job.stored()) == rows_of(flows_of(spark, *records))
+
+
+@pytest.mark.parametrize(
+    "kind, expected",
+    [
+        (UniqueFlows, [(router, day(3), 1, 10**9) for router in "ab"]),
+        (RouterOverlap, [("a", None, "b", None, 4, 4 * 10**9)]),
+        (ThresholdAlerts, [(1, 2, DAY, 2 * 10**11, 8 * 10**11)]),
+    ],
+)
+def test_a_batch_lists_and_opens_only_its_own_days(spark, tmp_path, monkeypatch, kind, expected):
+    def run_batches(*offsets: int) -> None:
+        for n in offsets:
+            seen = [
+                flow(router=name, capture_day=day(n), ts=at(86400 * n), ibyt=10**9) for name in "ab"
+            ]
+            write_parquet(tmp_path / "inbox" / f"{n}.parquet", seen)
+        job.start(watch_parquet(spark, str(tmp_path / "inbox"), FLOWS, 1)).awaitTermination()
+
+    job, listed, names = kind(spark, str(tmp_path)), [], Folder.names
+    run_batches(0, 1, 2)
+    for older in tmp_path.glob("*/*day=*/*/*.parquet"):
+        older.write_text("spoilt on purpose, so that reading it fails")
+    monkeypatch.setattr(Folder, "names", lambda *call: listed.append(call[1]) or names(*call))
+    run_batches(3)
+    assert {name[-10:] for name in listed if "day=" in name} == {str(day(3))}
+    result = job.result().where(f"capture_day = '{day(3)}'") if kind is UniqueFlows else job.result()
+    assert rows_of(result) == expected
+
+
+def test_the_parts_of_a_day_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flowloom.sources.daily_log.MERGE_AT_PARTS", 3)
+    log = DailyLog(spark, str(tmp_path), FLOWS[:4], "capture_day", ["slot"])
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 6, 7, 8, 9]:
+        log.append(flows_of(spark, flow(slot=str(batch_id))), [DAY], batch_id)
+    assert rows_of(log.read([DAY]), "slot") == [(str(n),) for n in range(10)]
+    assert rows_of(log.read([DAY], before=6), "slot") == [(str(n),) for n in range(6)]
+    assert len({Path(file).parent for file in log.read([DAY]).inputFiles()}) <= 3
