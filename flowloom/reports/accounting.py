@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowloom.functions.file_names import summary_file_name
 from flowloom.functions.volumes import share, total, total_if, volume
 from flowloom.operators.captures import FOLDER_DAY, folder_days
 from flowloom.operators.literals import literal_rows
@@ -10,10 +11,17 @@ from flowloom.operators.lookup import Lookup
 from flowloom.operators.matrix import MatrixOptions, assign_nodes, select_nodes
 from flowloom.operators.ranking import top_rows
 from flowloom.operators.registry import Registry
-from flowloom.operators.sightings import TOLERANCE_SECONDS, drop_second_sightings
-from flowloom.operators.summaries import SUMMARY_KEY, heaviest_rows, merge_flows, ready_flows
-from flowloom.schemas import AS_PAIR, LONG, ROUTER_DAY, TEXT, schema_of
-from flowloom.session import materialize
+from flowloom.operators.sieve import surplus_copies
+from flowloom.operators.sightings import TOLERANCE_SECONDS, second_sightings
+from flowloom.operators.summaries import (
+    SUMMARY_KEY,
+    heaviest_rows,
+    merge_flows,
+    ready_flows,
+    summarize,
+)
+from flowloom.schemas import AS_PAIR, CONNECTION, LONG, ROUTER_DAY, TEXT, schema_of
+from flowloom.session import materialize, write_through
 from flowloom.settings import CATCH_ALL, DAILY_CUT
 
 FATES = (
@@ -25,6 +33,7 @@ FATES = (
     "all_other",
     "named",
 )
+DRIFT_MEASURES = ("stored_rows", "stored_ibyt", "fresh_rows", "fresh_ibyt")
 
 
 def _sums() -> list[Column]:
@@ -97,19 +106,52 @@ def cut_losses(flows: DataFrame, limit: int = DAILY_CUT) -> DataFrame:
     )
 
 
-def drifted_days(history: DataFrame, summaries: DataFrame) -> DataFrame:
-    """For each router-day in both tables, how far the history is from a fresh summary.
+def drifted_days(history: DataFrame, ledger: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each captured router-day that history or ledger has, checked against a fresh summary.
 
     `differing_rows` counts the exporter and AS pair keys whose rows or bytes aren't the same in
-    both. Where there are any, the day was loaded twice, with other settings or before late captures
-    came, and can be redone.
+    both. The `status` is the first that applies:
+
+    - `no_first_slot`: it was loaded although its captures are incomplete.
+    - `not_stored`: the ledger lists it, so every run skips it, but the history has no rows.
+    - `differs`: it was loaded with other settings, or before late captures came.
+    - `doubled`: it has the right rows, but some more than once.
+    - `unrecorded`: it is right, but the ledger lacks it.
+    - `ok`.
     """
+    ready_folder = F.max(F.when(F.col("is_used") & F.col("has_first_slot"), F.col("folder")))
+    captured = Lookup.of(folder_days(flows).groupBy(*ROUTER_DAY).agg(ready_folder.alias("folder")))
+    days = captured.rows.agg(F.collect_set("capture_day")).first()[0]
+    stored = captured.join_to(history.where(F.col("capture_day").isin(days)), ROUTER_DAY, "semi")
+    entries = ledger.groupBy("file_name").agg(F.count("*").alias("ledger_rows"))
+    loaded = Lookup.of(
+        captured.rows.withColumn("file_name", summary_file_name())
+        .join(entries, "file_name", "left")
+        .join(stored.groupBy(*ROUTER_DAY).count(), list(ROUTER_DAY), "left")
+        .where("ledger_rows > 0 OR count > 0")
+    )
+    fresh = summarize(loaded.join_to(flows, FOLDER_DAY, "semi"))
+    status = (
+        F.when(F.col("folder").isNull(), "no_first_slot")
+        .when(F.col("stored_rows") == 0, "not_stored")
+        .when(F.col("differing_rows") > F.col("copied_rows"), "differs")
+        .when(F.col("copied_rows") > 0, "doubled")
+        .when(F.col("ledger_rows") == 0, "unrecorded")
+        .otherwise("ok")
+    )
+    compared = loaded.rows.join(_differences(stored, fresh), list(ROUTER_DAY), "left").fillna(0)
+    return compared.select(*ROUTER_DAY, status.alias("status"), *DRIFT_MEASURES, "differing_rows")
+
+
+def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     is_stored = F.col("is_stored")
-    measures = ("stored_rows", "stored_ibyt", "fresh_rows", "fresh_ibyt")
     differs = F.expr("stored_rows != fresh_rows OR stored_ibyt != fresh_ibyt")
+    is_copied = F.expr(
+        "stored_rows > 1 AND fresh_rows = 1 AND stored_ibyt = stored_rows * fresh_ibyt"
+    )
     return (
-        history.select(*SUMMARY_KEY, "ibyt", F.lit(True).alias("is_stored"))
-        .union(summaries.select(*SUMMARY_KEY, "ibyt", F.lit(False)))
+        stored.select(*SUMMARY_KEY, "ibyt", F.lit(True).alias("is_stored"))
+        .union(fresh.select(*SUMMARY_KEY, "ibyt", F.lit(False)))
         .groupBy(*SUMMARY_KEY)
         .agg(
             F.count_if(is_stored).alias("stored_rows"),
@@ -119,25 +161,61 @@ def drifted_days(history: DataFrame, summaries: DataFrame) -> DataFrame:
         )
         .groupBy(*ROUTER_DAY)
         .agg(
-            *(F.sum(name).alias(name) for name in measures),
+            *(F.sum(name).alias(name) for name in DRIFT_MEASURES),
             F.count_if(differs).alias("differing_rows"),
+            F.count_if(is_copied).alias("copied_rows"),
         )
-        .where("stored_rows > 0 AND fresh_rows > 0")
     )
 
 
 def counted_once(flows: DataFrame, tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
-    """Each AS pair's plain totals beside those without repeated records and second sightings."""
-    kept = drop_second_sightings(flows.distinct(), flows, tolerance_seconds)
-    is_kept = F.col("is_kept")
-    return materialize(
-        flows.select(*AS_PAIR, "ibyt", F.lit(False).alias("is_kept"))
-        .union(kept.select(*AS_PAIR, "ibyt", F.lit(True)))
+    """Each AS pair's plain totals beside those without repeated records and second sightings.
+
+    Both are few, so they are found by themselves and then subtracted from the plain totals.
+    """
+    columns = ("router", *CONNECTION, "ts", *AS_PAIR, "ibyt")
+    copies = write_through(surplus_copies(flows, telling=columns).select(*columns, "surplus"))
+    weighted = flows.selectExpr(*columns, "1L AS plain", "1L AS kept").union(
+        copies.selectExpr(*columns, "0L", "-surplus")
+    )
+    seconds = second_sightings(weighted, tolerance_seconds).selectExpr(*columns, "0L", "-kept")
+    return (
+        weighted.union(seconds)
         .groupBy(*AS_PAIR)
         .agg(
-            F.count_if(~is_kept).alias("records"),
-            total_if(~is_kept, "ibyt").alias("ibyt"),
-            F.count_if(is_kept).alias("kept_records"),
-            total_if(is_kept, "ibyt").alias("kept_ibyt"),
+            F.sum("plain").alias("records"),
+            F.sum(F.col("plain") * F.col("ibyt")).alias("ibyt"),
+            F.sum("kept").alias("kept_records"),
+            F.sum(F.col("kept") * F.col("ibyt")).alias("kept_ibyt"),
         )
     )
+
+
+def cell_sources(
+    history: DataFrame, ledger: DataFrame, registry: Registry, options: MatrixOptions
+) -> DataFrame:
+    """What each summary file adds to each cell that the diagram shows.
+
+    A file is `decisive` if without it the cell would fall under the noise threshold.
+    """
+    nodes = materialize(select_nodes(history, registry, options))
+    counted = history.withColumn("history_rows", F.lit(1))
+    named = registry.name_sums(counted, ROUTER_DAY, ("ibyt", "history_rows"))
+    parts = write_through(
+        assign_nodes(named.where(options.counts()), nodes)
+        .groupBy("src", "dst", *ROUTER_DAY)
+        .agg(
+            F.sum("history_rows").alias("history_rows"),
+            volume(options.sampling_rate).alias("bytes"),
+        )
+        .withColumn("file_name", summary_file_name())
+    )
+    cells = parts.groupBy("src", "dst").agg(F.sum("bytes").alias("cell"))
+    shown = cells.where((F.col("cell") >= options.min_bytes) & (F.col("cell") != 0))
+    loads = Lookup.of(ledger.groupBy("file_name").agg(F.min("load_date").alias("load_date")))
+    # The options bound the number of cells.
+    traced = parts.join(F.broadcast(shown), ["src", "dst"])
+    return loads.join_to(traced, "file_name", "left").select(
+        *("src", "dst", *ROUTER_DAY, "file_name", "load_date", "history_rows", "bytes"),
+        (F.col("cell") - F.col("bytes") < options.min_bytes).alias("decisive"),
+    )

@@ -79,7 +79,8 @@ def research_shares(flows: DataFrame, registry: Registry, rate: int = SAMPLING_R
     )
     counted = flows.withColumn("records", F.lit(1))
     return (
-        registry.name_sums(counted, ["capture_day"], ["records", "ibyt"], how="left")
+        registry.keeping("research_flag")
+        .name_sums(counted, ["capture_day"], ["records", "ibyt"], how="left")
         .groupBy("capture_day", category.alias("category"))
         .agg(F.sum("records").alias("records"), volume(rate).alias("bytes"))
         .withColumn("share", share("bytes", F.sum("bytes").over(Window.partitionBy("capture_day"))))
@@ -89,7 +90,8 @@ def research_shares(flows: DataFrame, registry: Registry, rate: int = SAMPLING_R
 def _sent_per_period(flows: DataFrame, registry: Registry, period: str, rate: int) -> DataFrame:
     per_network = flows.groupBy("sas", period).agg(F.sum("ibyt").alias("ibyt"))
     return (
-        registry.name_senders(per_network)
+        registry.keeping("label")
+        .name_senders(per_network)
         .groupBy(F.col("src").alias("label"), period)
         .agg(volume(rate).alias("bytes"))
     )
@@ -140,9 +142,8 @@ def spikes(
 def partner_changes(history: DataFrame, registry: Registry) -> DataFrame:
     """How many research partners each institution gained, kept and lost in each month."""
     history = history.withColumn("month_start", F.trunc("capture_day", "month"))
-    exchanges = registry.research_only().name_sums(
-        history.where(F.col("ibyt") > 0), by=["month_start"]
-    )
+    labels = registry.research_only().keeping("label")
+    exchanges = labels.name_sums(history.where(F.col("ibyt") > 0), by=["month_start"])
     # A partnership counts as current in its own month and as earlier in the next one.
     this_month_and_next = both_ways(
         month_start=("month_start", F.add_months("month_start", 1)),
@@ -173,6 +174,7 @@ def service_mix(
     services = flows.withColumn("port", F.least("sp", "dp"))
     per_service = materialize(
         registry.research_only()
+        .keeping("label")
         .name_sums(services, by=["pr", "port"])
         .groupBy(F.col("src").alias("label"), "pr", "port")
         .agg(volume(rate).alias("bytes"))

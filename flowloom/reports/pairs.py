@@ -50,7 +50,8 @@ def between_regions(
     ends = {f"{end}_region": region(F.col(f"{end}_country"), regions) for end in ("src", "dst")}
     pairs = traffic.groupBy(*AS_PAIR).agg(F.sum("ibyt").alias("ibyt"))
     return (
-        registry.name_ends(pairs)
+        registry.keeping("country_code")
+        .name_ends(pairs)
         .withColumns(ends)
         .groupBy(*ends)
         .agg(volume(rate).alias("bytes"), F.count("*").alias("as_pairs"))
@@ -64,7 +65,8 @@ def between_countries(
     keys = ("month_start", "src_country", "dst_country")
     monthly = history.withColumn("month_start", F.trunc("capture_day", "month"))
     per_sender = (
-        registry.name_sums(monthly, by=["month_start"])
+        registry.keeping("country_code", "research_flag")
+        .name_sums(monthly, by=["month_start"])
         .withColumns({name: country_prefix(F.col(name)) for name in keys[1:]})
         .groupBy(*keys, "sas")
         .agg(F.sum("ibyt").alias("ibyt"), total_if(is_research_pair(), "ibyt").alias("research"))
@@ -90,7 +92,8 @@ def sampling_margins(
     """
     packets, size, margin = F.col("packets"), F.col("bytes"), F.col("margin")
     return (
-        registry.name_sums(traffic, counters=("ipkt", "ibyt"))
+        registry.keeping("label")
+        .name_sums(traffic, counters=("ipkt", "ibyt"))
         .groupBy("src", "dst")
         .agg(total("ipkt").alias("packets"), volume(rate).alias("bytes"))
         .withColumn("margin", F.when(packets > 0, Z_95 * F.sqrt((1 - 1 / rate) / packets)))

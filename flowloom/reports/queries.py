@@ -15,7 +15,6 @@ from flowloom.operators.pairs import (
     touches_countries,
 )
 from flowloom.operators.registry import build_registry, winning_lines
-from flowloom.operators.summaries import ready_flows, summarize
 from flowloom.reports import (
     accounting,
     diagram,
@@ -280,7 +279,13 @@ def daily_cut_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded router-days checked against their captures, to find those that need redoing."""
     data = Dataset(spark, data_dir)
-    return accounting.drifted_days(data.history, summarize(ready_flows(data.flows)))
+    return accounting.drifted_days(data.history, data.ledger, data.flows)
+
+
+def trace_matrix_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary files behind every shown cell, marking those without which it would vanish."""
+    data = Dataset(spark, data_dir)
+    return accounting.cell_sources(data.history, data.ledger, data.registry, data.matrix_options())
 
 
 def cross_router_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from flowloom.functions.addresses import address_block
 from flowloom.functions.names import contains_any, starts_a_word
-from flowloom.functions.volumes import total, total_if, volume
+from flowloom.functions.volumes import or_zero, total, total_if, volume
 from flowloom.operators.literals import literal_rows
+from flowloom.operators.lookup import Lookup
 from flowloom.operators.pairs import both_ways
 from flowloom.operators.registry import Registry
 from flowloom.schemas import AS_PAIR, TEXT, schema_of
@@ -24,7 +25,7 @@ def unregistered_networks(
 ) -> DataFrame:
     """AS numbers with traffic but no entry: their volumes, peers and first and last day."""
     number, is_sender = F.col("as_number"), F.col("is_sender")
-    registered = registry.lookup.subset(lambda entries: entries.select("as_number"))
+    registered = registry.keeping().lookup
     days_seen = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
     traffic = flows.withColumns(dict.fromkeys(("first_day", "last_day"), F.col("capture_day")))
     if not registered.is_small:
@@ -46,12 +47,13 @@ def unregistered_networks(
 
 
 def likely_owners(
-    flows: DataFrame, min_agreement: float = 0.9, rate: int = SAMPLING_RATE
+    flows: DataFrame, min_agreement: float = 0.9, min_evidence: int = 3, rate: int = SAMPLING_RATE
 ) -> DataFrame:
     """Address blocks with traffic of unknown AS (null or 0), and the AS that they likely belong to.
 
     The matrix drops such traffic, though other records usually do name the block's AS. `evidence`
-    counts those, and `as_number` is set if at least `min_agreement` of them name the same.
+    counts those, and `as_number` is set if they are `min_evidence` or more and at least
+    `min_agreement` of them name the same.
     """
     number, records = F.col("as_number"), F.col("records")
     nothing = F.lit(0).cast("long")
@@ -63,6 +65,7 @@ def likely_owners(
     )
     votes = F.when(number.isNotNull(), records)
     favourite = F.max(F.when(number.isNotNull(), F.struct(records, number)))["as_number"]
+    is_clear = (F.sum(votes) >= min_evidence) & (F.max(votes) >= min_agreement * F.sum(votes))
     return (
         flows.select(ends)
         .withColumns({"block": address_block(F.col("address")), "as_number": F.nullifzero(number)})
@@ -74,7 +77,7 @@ def likely_owners(
         )
         .groupBy("block")
         .agg(
-            F.when(F.max(votes) >= min_agreement * F.sum(votes), favourite).alias("as_number"),
+            F.when(is_clear, favourite).alias("as_number"),
             total(votes).alias("evidence"),
             total_if(number.isNull(), "records").alias("unknown_records"),
             (total_if(number.isNull(), "sent") * rate).alias("sent"),
@@ -141,6 +144,28 @@ def keyword_matches(
     return asked.join(found, "keyword", "left").fillna(0)
 
 
+def retagging_effect(
+    before: DataFrame, after: DataFrame, traffic: DataFrame, rate: int = SAMPLING_RATE
+) -> DataFrame:
+    """Each AS number's flag in two registries, and the research traffic that it sends by each."""
+    old_flags = before.select("as_number", F.col("research_flag").alias("old_flag"))
+    flags = after.withColumnRenamed("research_flag", "new_flag").join(
+        old_flags, "as_number", "left"
+    )
+    tagged = flags.selectExpr("as_number AS das", "old_flag = 'Y' AS was", "new_flag = 'Y' AS now")
+    sent = (
+        Lookup.of(tagged.where("was OR now"))
+        .join_to(traffic.groupBy(*AS_PAIR).agg(F.sum("ibyt").alias("ibyt")), "das")
+        .groupBy(F.col("sas").alias("as_number"))
+        .agg(*(total_if(F.col(name), "ibyt").alias(name) for name in ("was", "now")))
+    )
+    return flags.join(sent, "as_number", "left").select(
+        *("as_number", "label", "old_flag", "new_flag"),
+        or_zero(F.when(F.col("old_flag") == "Y", F.col("was") * rate)).alias("old_sent"),
+        or_zero(F.when(F.col("new_flag") == "Y", F.col("now") * rate)).alias("new_sent"),
+    )
+
+
 def check_pins(
     pinned: Sequence[str],
     registry: Registry,

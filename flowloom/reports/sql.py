@@ -452,16 +452,44 @@ DAILY_CUT_LOSS = f"""
 HISTORY_DRIFT = f"""
     WITH {summaries()},
     stored AS (
-        SELECT router, capture_day, (ra, sas, das) AS pair, count(*) AS n, sum(ibyt) AS total
+        SELECT router, capture_day, (ra, sas, das) AS pair, count(*) AS n,
+               coalesce(sum(ibyt), 0) AS total
         FROM flow_history GROUP BY ALL
     ),
-    fresh AS (SELECT router, capture_day, (ra, sas, das) AS pair, ibyt FROM summaries)
-    SELECT router, capture_day, sum(n)::BIGINT AS stored_rows,
+    fresh AS (SELECT router, capture_day, (ra, sas, das) AS pair, ibyt FROM summaries),
+    days AS (
+        SELECT DISTINCT router, capture_day, is_complete,
+               {FILE_NAME} IN (SELECT file_name FROM loaded_files) AS is_recorded
+        FROM captured
+    )
+    SELECT router, capture_day,
+           CASE WHEN NOT is_complete THEN 'no_first_slot'
+                WHEN count(n) = 0 THEN 'not_stored'
+                WHEN count(*) FILTER (total = n * ibyt) < count(*) THEN 'differs'
+                WHEN max(n) > 1 THEN 'doubled'
+                WHEN NOT is_recorded THEN 'unrecorded' ELSE 'ok' END AS status,
+           coalesce(sum(n), 0)::BIGINT AS stored_rows,
            coalesce(sum(total), 0)::BIGINT AS stored_ibyt,
-           count(ibyt) AS fresh_rows, sum(ibyt)::BIGINT AS fresh_ibyt,
-           count(*) - count(*) FILTER (n = 1 AND coalesce(total, 0) = ibyt) AS differing_rows
-    FROM stored FULL JOIN fresh USING (router, capture_day, pair)
-    GROUP BY router, capture_day HAVING stored_rows > 0 AND fresh_rows > 0
+           count(ibyt) AS fresh_rows, coalesce(sum(ibyt), 0)::BIGINT AS fresh_ibyt,
+           count(coalesce(n, ibyt)) - count(*) FILTER (n = 1 AND total = ibyt) AS differing_rows
+    FROM days LEFT JOIN (FROM stored FULL JOIN fresh USING (router, capture_day, pair))
+         USING (router, capture_day)
+    GROUP BY router, capture_day, is_complete, is_recorded HAVING is_recorded OR stored_rows > 0
+"""
+
+TRACE_MATRIX_CELLS = f"""
+    WITH {_MATRIX},
+    parts AS (
+        SELECT coalesce(s.label, 'zz.All Other') AS src_node,
+               coalesce(d.label, 'zz.All Other') AS dst_node, router, capture_day,
+               {FILE_NAME} AS name, count(*) AS history_rows, sum(volume)::BIGINT AS part
+        FROM named LEFT JOIN nodes s ON s.label = src LEFT JOIN nodes d ON d.label = dst
+        GROUP BY ALL
+    )
+    SELECT src, dst, router, capture_day, name AS file_name,
+           (SELECT min(load_date) FROM loaded_files WHERE file_name = name) AS load_date,
+           history_rows, part AS bytes, cells.bytes - part < 100000000000 AS decisive
+    FROM parts JOIN cells ON src = src_node AND dst = dst_node WHERE cells.bytes > 0
 """
 
 CROSS_ROUTER_DEDUP = """
@@ -502,16 +530,20 @@ UNKNOWN_AS_OWNERS = r"""
         SELECT da, nullif(das, 0), 0, ibyt FROM flows
     ),
     blocks AS (
-        SELECT *, CASE WHEN address LIKE '%.%' THEN regexp_replace(address, '\d+$', '0/24')
-                       ELSE regexp_extract(replace(lower(address), '::', ':0:0:'), '^(\w*:){3}')
-                            || ':/48' END AS block
+        SELECT *, CASE WHEN address LIKE '%.%'
+                       THEN regexp_extract(address, '(\d+\.){3}') || '0/24'
+                       ELSE regexp_extract(regexp_replace(
+                                replace('0' || lower(address), '::', ':0:0:'),
+                                '(^|:)0+(\w)', '\1\2', 'g'), '^(\w*:){3}') || ':/48' END AS block
         FROM ends
     ),
     votes AS (
         SELECT block, owner, count(*) AS n, sum(count(*)) OVER (PARTITION BY block) AS all_votes
         FROM blocks WHERE owner IS NOT NULL GROUP BY block, owner
     ),
-    elected AS (SELECT block, owner AS as_number FROM votes WHERE 10 * n >= 9 * all_votes)
+    elected AS (
+        SELECT block, owner AS as_number FROM votes WHERE 10 * n >= 9 * all_votes AND all_votes >= 3
+    )
     SELECT block, as_number, count(owner) AS evidence, count(*) - count(owner) AS unknown_records,
            (100 * sum(outgoing) FILTER (owner IS NULL))::BIGINT AS sent,
            (100 * sum(incoming) FILTER (owner IS NULL))::BIGINT AS received
