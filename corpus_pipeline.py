@@ -55,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents. Each result is written as Parquet and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir), docs)
     return docs
