@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+WORD_AND_GAP = f"[^{BLANKS}]+[{BLANKS}]*"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -22,7 +22,9 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD)).cast("long")
+    """Each word shrinks to one mark; `regexp_count` would hold all the words of a text at once."""
+    marks = F.regexp_replace(F.ltrim(text, F.lit(BLANKS)), WORD_AND_GAP, "w")
+    return F.octet_length(marks).cast("long")
 
 
 def without_blanks(text: Column) -> Column:

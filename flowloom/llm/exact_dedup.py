@@ -49,7 +49,7 @@ def copy_groups(
         F.count("*").alias("group_size"),
     )
     members = digests.join(groups.where("group_size > 1"), "digest")
-    return store(members.select("doc_id", "keep_id", "group_size"))
+    return store(members.select("doc_id", "keep_id", "group_size"), outlines, digests)
 
 
 def mark_copies(rows: DataFrame, groups: DataFrame) -> DataFrame:

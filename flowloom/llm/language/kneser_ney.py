@@ -46,7 +46,7 @@ def probabilities(models: Sequence[Model], grams: np.ndarray) -> np.ndarray:
 
 
 def cross_entropies(models: Sequence[Model], texts: pa.Array, order: int) -> tuple[np.ndarray, ...]:
-    """Bits per character of each text (row) under each model (column), and the characters scored."""
+    """Bits per character of each text (row) under each model (column), and its characters."""
     bits, chars = np.zeros((len(texts), len(models))), np.zeros(len(texts), np.int64)
     for distinct, uses, rows, bounds in ngrams(texts, order):
         np.add.at(chars, rows, np.diff(bounds))

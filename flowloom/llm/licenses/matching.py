@@ -54,8 +54,8 @@ class Notice:
         self.sizer = Sizer(self.words)
 
     def compare(self, words: list[str]) -> tuple[dict, slice]:
-        """The `status`, `missing` and `added` words of the stretch of `words` that is most alike."""
-        matches = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()[:-1]
+        """The `status`, `missing` and `added` words of the most alike stretch of `words`."""
+        *matches, _ = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()
         if not matches:
             return {"status": "unconfirmed", "missing": self.words, "added": []}, slice(0, 0)
         place = {own + step: other + step for own, other, size in matches for step in range(size)}

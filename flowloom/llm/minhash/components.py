@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.steps import store_counting
+from flowloom.session import release
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -25,5 +26,6 @@ def connect(links: DataFrame) -> DataFrame:
             others = links.join(least, "doc_id").where("parent != least")
             moved = moved.union(others.select("parent", "least", F.lit(True)).distinct())
         links, new = store_counting(moved, F.col("is_new"))
+        release(least)
         if not new:
             return links.drop("is_new")

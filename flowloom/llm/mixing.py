@@ -18,6 +18,7 @@ from flowloom.operators.lookup import Lookup
 from flowloom.operators.ranking import number_rows
 
 # Expected copies are exact decimals, so their sums do not depend on how rows are partitioned.
+# The last two digits stay 0, as Spark gives up one when it adds sums.
 COPIES = "decimal(18,12)"
 
 Weigher = Callable[[DataFrame], DataFrame]
@@ -129,7 +130,8 @@ def _draw(docs: DataFrame, mixture: Mixture) -> DataFrame:
     targets = source_targets(sources, mixture).withColumn("key", source_key).drop("source")
     rows = Lookup.of_stored(targets).join_to(sizes.withColumn("key", source_key), "key")
 
-    expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(COPIES)
+    epochs = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    expected = F.round(epochs, 10).cast(COPIES)
     order = [F.col("size").desc(), "identity", "repeat"]
     summed = number_rows(rows.drop("key"), order, ["source"], {"reach": expected})
     draw = F.pmod(F.xxhash64("source", F.lit(mixture.seed)), F.lit(2**32)) / 2**32

@@ -63,8 +63,9 @@ def candidate_fragments(texts: DataFrame, anchoring: Anchoring) -> tuple[DataFra
     """The fragments whose anchor occurs more than once, as copies and originals.
 
     A copy equals an earlier fragment unit for unit, so all its windows are repeats; it has only
-    `doc_id`, `start` and `length`. An original also has its `content`, the hash of its `anchor`, and
-    the offset `anchor_at`. However often a passage occurs, it thus has to be searched only once.
+    `doc_id`, `start` and `length`. An original also has its `content`, the hash of its `anchor`,
+    and the offset `anchor_at`. However often a passage occurs, it thus has to be searched only
+    once.
     """
     places = store(_shared_places(texts, anchoring))
     placed = sieve(texts, places).join(places, "doc_id")
@@ -82,7 +83,7 @@ def candidate_fragments(texts: DataFrame, anchoring: Anchoring) -> tuple[DataFra
             "anchor": F.when(is_original, F.col("anchor")),
         }
     )
-    fragments = store(judged.where("NOT is_repeated_row").drop("is_repeated_row"))
+    fragments = store(judged.where("NOT is_repeated_row").drop("is_repeated_row"), places, cut)
     copies = fragments.where("content IS NULL").select("doc_id", "start", "length")
     return copies, fragments.where("content IS NOT NULL")
 

@@ -1,13 +1,13 @@
 """Suffix sorting by induction in external memory, with the lengths of common prefixes.
 
-A suffix is *falling* if it is greater than the one after it, and *rising* otherwise. A *valley* is a
-rising suffix after a falling one. Given the valleys in order, one upward sweep through a priority
+A suffix is *falling* if it is greater than the one after it, and *rising* otherwise. A *valley* is
+a rising suffix after a falling one. Given the valleys in order, one upward sweep through a priority
 queue puts each falling suffix in place when the suffix after it is popped, and one downward sweep
 does the same for the rising ones. The valleys are ordered by the same two sweeps, which first name
 the stretches between them, and by recursion on the text of those names.
 
-A suffix travels as a tuple that carries the symbols before it, so a sweep goes back to the text only
-on the rare long slope. Only a few blocks are worked on at once; the rest lies on a `Spool`.
+A suffix travels as a tuple that carries the symbols before it, so a sweep goes back to the text
+only on the rare long slope. Only a few blocks are worked on at once; the rest lies on a `Spool`.
 
 See Nong, Zhang and Chan, "Linear Suffix Array Construction by Almost Pure Induced-Sorting" (2009),
 and Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory" (2013).
@@ -21,9 +21,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from flowloom.llm.arrays import changes
 from flowloom.llm.repeats.spool import BucketQueue, Tape, sort_rows
 
-# The columns of a tuple. RANK is equal for suffixes that the sweeps cannot tell apart, COMMON is the
-# prefix shared with the suffix popped before, and RUN is how often the first symbol repeats. After
-# that SYMBOL come the symbols BEFORE it, nearest first.
+# The columns of a tuple. RANK is equal for suffixes that the sweeps cannot tell apart, COMMON is
+# the prefix shared with the suffix popped before, and RUN is how often the first symbol repeats.
+# After that SYMBOL come the symbols BEFORE it, nearest first.
 POSITION, RANK, COMMON, RUN, SYMBOL, BEFORE = range(6)
 CARRIED = 8
 WIDTH = SYMBOL + CARRIED
@@ -34,7 +34,7 @@ MAX_SYMBOLS = 2**31 - 1
 
 
 def sorted_suffixes(text: Tape, alphabet: int, cap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of the suffixes in descending order: positions, and prefixes shared with the one before.
+    """The suffixes in descending order: blocks of positions and of prefixes shared with the last.
 
     The text has symbols from 1 to below `alphabet`, at most 2^15, and then a 0, whose suffix is
     left out. Common prefixes are measured up to `cap`.
@@ -46,7 +46,7 @@ def sorted_suffixes(text: Tape, alphabet: int, cap: int) -> Iterator[tuple[np.nd
 
 
 class _Level:
-    """One text of the recursion. Between two `edges` lie one symbol or at most a block of suffixes."""
+    """One text of the recursion. Two `edges` enclose one symbol, or at most a block of suffixes."""
 
     def __init__(self, text: Tape, edges: np.ndarray):
         self.text, self.edges, self.spool = text, edges, text.spool
@@ -76,7 +76,7 @@ class _Level:
 
     def _named_valleys(self) -> tuple[Tape, np.ndarray]:
         """The text of the ranks of the stretches from each valley to the next, and its edges."""
-        splitters, count = [], 0
+        splitters, spacing, count = [], self.spool.block_rows, 0
 
         def counted_from_top() -> Iterator[np.ndarray]:
             nonlocal count
@@ -87,7 +87,7 @@ class _Level:
                     is_new = np.diff(rows[:, RANK], prepend=last_rank) != 0
                     last_rank = rows[-1, RANK]
                     rows[:, RANK] = count + np.cumsum(is_new)
-                    splitters.extend(rows[-seen % self.spool.block_rows :: self.spool.block_rows, RANK])
+                    splitters.extend(rows[-seen % spacing :: spacing, RANK])
                     seen, count = seen + len(rows), int(rows[-1, RANK])
                     yield rows
 
@@ -104,7 +104,7 @@ class _Level:
         return tape
 
     def _valleys(self, ranks: Tape | None = None, cap: int = 0) -> Iterator[np.ndarray]:
-        """The valleys' tuples, from the end of the text, with their first `cap` symbols appended."""
+        """The valleys' tuples, last block first, with their first `cap` symbols appended."""
         rises_after, unranked = True, len(ranks or ())
         ahead = cap + cap % 2
         for end in range(len(self.text), 0, -self.spool.block_rows):
@@ -134,7 +134,9 @@ class _Level:
         symbols[positions < 0] = NO_SYMBOL
         return symbols
 
-    def _induce(self, valleys: Iterator[np.ndarray], cap: int = 0) -> Iterator[tuple[np.ndarray, ...]]:
+    def _induce(self, valleys: Iterator[np.ndarray], cap: int = 0) -> Iterator[
+        tuple[np.ndarray, ...]
+    ]:
         """All tuples in descending order, and which of them are rising."""
         seeds, falling = BucketQueue(self.spool, self.edges), BucketQueue(self.spool, self.edges)
         for rows in valleys:
@@ -227,7 +229,8 @@ class _Sweep:
         self._rank = int(rows[-1, RANK])
 
         leaves = (rows[:, BEFORE] < low) | (high <= rows[:, BEFORE])
-        earlier = self._level.predecessors(rows, np.flatnonzero(self._induces(rows, induced) & leaves))
+        chosen = np.flatnonzero(self._induces(rows, induced) & leaves)
+        earlier = self._level.predecessors(rows, chosen)
         self._queue.push(earlier[:, SYMBOL], earlier)
         return rows, induced
 

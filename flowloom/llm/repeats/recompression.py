@@ -5,7 +5,8 @@ one to a right one that follows it. A new symbol is named by a hash of its parts
 on the names without a dictionary.
 
 Whether a symbol is formed depends on a few words around it, its *context*. Any passage that holds
-the context gets the same symbol wherever it occurs; only near its ends can it be parsed differently.
+the context gets the same symbol wherever it occurs; only near its ends can it be parsed
+differently.
 See Jeż, "Recompression: A Simple and Powerful Technique for Word Equations" (2016).
 """
 
@@ -74,7 +75,9 @@ def levels(words: np.ndarray, splits: Sequence[int]) -> Iterator[Symbols]:
         yield symbols
 
 
-def count_pairs(words: np.ndarray, bounds: np.ndarray, splits: Sequence[int], reach: int) -> list[int]:
+def count_pairs(
+    words: np.ndarray, bounds: np.ndarray, splits: Sequence[int], reach: int
+) -> list[int]:
     """For each bit, the pairs that one more round would form with a context of up to `reach` words.
 
     Contexts that cross the `bounds` between texts do not count.
@@ -88,11 +91,13 @@ def count_pairs(words: np.ndarray, bounds: np.ndarray, splits: Sequence[int], re
     return [np.count_nonzero(joining_bits & 1 << bit) for bit in range(SPLIT_BITS)]
 
 
-def highest_symbols(words: np.ndarray, splits: Sequence[int], reach: int, window: int) -> np.ndarray:
+def highest_symbols(
+    words: np.ndarray, splits: Sequence[int], reach: int, window: int
+) -> np.ndarray:
     """Each window's anchor: the context of the highest symbol that it alone determines.
 
-    Contexts have up to `reach` words. Ties go to the longer symbol, then by name, then to the first.
-    Single words are symbols too, so every window has an anchor.
+    Contexts have up to `reach` words. Ties go to the longer symbol, then by name, then to the
+    first. Single words are symbols too, so every window has an anchor.
     """
     by_span = np.zeros((reach, len(words)), np.int64)
     for level, (names, starts, needs_from, needs_to) in enumerate(levels(words, splits)):

@@ -30,7 +30,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame, units: Callable[[pa.Array], Uni
         return batch_column(cut, CUT, whole_text(), packed)
 
     span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
-    return annotate(docs, store(spans.groupBy("doc_id").agg(F.array_agg(span).alias("spans"))), fields)
+    by_document = spans.groupBy("doc_id").agg(F.array_agg(span).alias("spans"))
+    return annotate(docs, store(by_document), fields)
 
 
 def _cut(units: Units, packed: pa.Array) -> pa.Array:

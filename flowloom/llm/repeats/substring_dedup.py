@@ -5,7 +5,8 @@ symbols joins the most pairs. Under these splits equal passages get equal interi
 window is anchored at its highest one. Symbols that occur twice reveal the candidates, and the words
 themselves verify them, so no hash decides what is removed.
 
-A round parses the texts again instead of storing its symbols, which would be larger than the corpus.
+A round parses the texts again instead of storing its symbols, which would be larger than the
+corpus.
 """
 
 import math
@@ -31,16 +32,16 @@ def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     """Add `size` in words, the maximal word ranges `removed`, `n_removed` and the text `kept`.
 
     A word goes if `window` consecutive words cover it that also occur in a document with a smaller
-    id; repeats within a document stay. Windows are judged on the input. `kept` has one space between
-    its words. Null is an empty text. Repeated rows are one document and get the same answer. A row
-    without an id keeps all its words.
+    id; repeats within a document stay. Windows are judged on the input. `kept` has one space
+    between its words. Null is an empty text. Repeated rows are one document and get the same
+    answer. A row without an id keeps all its words.
     """
     cut = cut_spans(docs, repeated_spans(docs, window), Words)
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """`doc_id`, `start` and `length` of ranges, maybe overlapping, that cover all repeated windows."""
+    """`doc_id`, `start` and `length` of overlapping ranges that cover the repeated windows."""
     texts = identified_texts(docs)
     # A longer context makes an anchor rarer by chance; a shorter one lets more windows share it.
     reach = math.ceil(window * 2 / 3)
@@ -86,6 +87,8 @@ def _repeated_windows(rivals: DataFrame, window: int) -> DataFrame:
             F.array_join(F.slice("words", F.col("step") + 1, window), " ").alias("words"),
         )
     )
-    owners = windows.groupBy("words").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    owners = windows.groupBy("words").agg(
+        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")
+    )
     repeats = windows.join(store(owners.where("owner < last")), "words").where("doc_id > owner")
     return repeats.select("doc_id", "start", F.lit(window).cast("long").alias("length"))

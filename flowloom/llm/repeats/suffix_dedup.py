@@ -82,7 +82,7 @@ def remove_repeated_bytes(
 
 
 def repeated_spans(docs: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """`doc_id`, `start` and `length` of ranges, maybe overlapping, that cover all repeated windows."""
+    """`doc_id`, `start` and `length` of overlapping ranges that cover the repeated windows."""
     anchor_bytes = math.ceil(window / 3)
     choose = partial(minimisers, window=window, anchor_bytes=anchor_bytes)
     anchoring = fragments.Anchoring(window, Bytes, choose, earlier=("doc_id", "start"))
@@ -103,7 +103,7 @@ def repeated_spans(docs: DataFrame, window: int, sharding: Sharding) -> DataFram
 
 
 def minimisers(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
-    """Each window's anchor: of its strings of that length, the first whose beginning hashes least."""
+    """Each window's anchor: its first string of that length whose beginning hashes least."""
     beginnings = octets(data)[: len(data) - anchor_bytes + 1] << 8 * max(0, 8 - anchor_bytes)
     hashes = ((beginnings ^ GOLDEN) * GOLDEN >> 48).astype(np.uint32)
     ranked = hashes << 16 | np.arange(len(hashes), dtype=np.uint32)
@@ -150,7 +150,7 @@ def _search_shards(originals: DataFrame, window: int, sharding: Sharding) -> Dat
 
 
 def _repeats_in_shard(batches: Batches, window: int, spool: Spool) -> Batches:
-    """The fragments come in corpus order, so of equal windows the first in the shard is earliest."""
+    """Fragments come in corpus order, so of equal windows the first in the shard is earliest."""
     text, owners, index = _lay_out(batches, spool)
     suffixes = sorted_suffixes(text, FIRST_BYTE + 256, window)
     for rows in sort_rows(spool, _later_occurrences(suffixes, window), 0, len(text)):
@@ -160,7 +160,9 @@ def _repeats_in_shard(batches: Batches, window: int, spool: Spool) -> Batches:
         runs = np.flatnonzero(changes(positions[inside] - np.arange(len(inside))))
         windows, first = np.diff(runs, append=len(inside)), inside[runs]
         starts = (start + positions - offset)[first]
-        yield pa.record_batch({"doc_id": doc_id[first], "start": starts, "length": windows + window - 1})
+        yield pa.record_batch(
+            {"doc_id": doc_id[first], "start": starts, "length": windows + window - 1}
+        )
 
 
 def _lay_out(batches: Batches, spool: Spool) -> tuple[Tape, Tape, Tape]:
@@ -171,7 +173,9 @@ def _lay_out(batches: Batches, spool: Spool) -> tuple[Tape, Tape, Tape]:
         offsets = bounds_of(length + 1)
         symbols = np.full(offsets[-1], SEPARATOR, np.int16)
         symbols[ranges(offsets[:-1], length)] = utf8(part["content"])[0] + np.int16(FIRST_BYTE)
-        owners.append(np.arange(len(index), len(index) + len(part), dtype=np.int32).repeat(length + 1))
+        owners.append(
+            np.arange(len(index), len(index) + len(part), dtype=np.int32).repeat(length + 1)
+        )
         index.append(np.column_stack([doc_id, start, length, len(text) + offsets[:-1]]))
         text.append(symbols)
     text.append(np.zeros(1, np.int16))

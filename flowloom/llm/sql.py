@@ -22,18 +22,21 @@ WORDS_WITHOUT_EARLIER_WINDOWS = f"""
     windows AS (
         SELECT *, string_agg(word, ' ') OVER ahead AS content, count(*) OVER ahead = 13 AS is_whole
         FROM words
-        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
+                         ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
     ),
     repeats AS (
         SELECT *, is_whole AND doc_id > min(doc_id) OVER (PARTITION BY content) AS is_repeat
         FROM windows
     ),
     covered AS (
-        SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
+        SELECT *,
+               bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
         FROM repeats
     )
     SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), ''))
+               AS kept_sha256
     FROM documents LEFT JOIN covered USING (doc_id)
     GROUP BY doc_id
 """

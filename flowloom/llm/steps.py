@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.columns import unused_name, whole_text, with_fields
-from flowloom.session import tuned, write_through
+from flowloom.operators.sieve import sieve as sieve_by_key
+from flowloom.session import release, tuned, write_measuring, write_through
 
 STEP_SETTINGS = {
     # A stored step is never computed again, so its shuffle files can go at once.
@@ -14,37 +15,27 @@ STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-# The most rows that the bitmap of a `sieve` can have, at 64 bits each.
-SIEVE_WORDS = 2**20
 
+def store(rows: DataFrame, *used_up: DataFrame) -> DataFrame:
+    """Compute `rows` once into a table in the shared folder, where they outlive any executor.
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a table in the shared folder, where they outlive any executor."""
+    Earlier stored tables that are `used_up` by this step are then freed.
+    """
     with tuned(rows.sparkSession, STEP_SETTINGS):
-        return write_through(rows)
+        stored = write_through(rows)
+    release(*used_up)
+    return stored
 
 
 def store_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`store`, and the number of rows that meet the condition, if there is one."""
-    seen = Observation()
-    counted = F.count("*") if condition is None else F.count_if(condition)
-    stored = store(rows.observe(seen, counted.alias("rows")))
-    return stored, seen.get["rows"]
+    with tuned(rows.sparkSession, STEP_SETTINGS):
+        return write_measuring(rows, F.count("*") if condition is None else F.count_if(condition))
 
 
 def sieve(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is in `wanted`, and maybe others, without a shuffle.
-
-    The ids are folded into a bitmap of bounded size, which is broadcast. The more ids there are,
-    the more unwanted rows pass, so this only spares work for an exact step that follows.
-    """
-    doc_id = F.col("doc_id").cast("long")
-    word = F.pmod(F.xxhash64(F.shiftright(doc_id, 6)), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
-    index, bits = unused_name(docs, "word"), unused_name(docs, "bits")
-    bitmap = wanted.groupBy(word.alias(index)).agg(F.bit_or(bit).alias(bits))
-    is_set = (word == F.col(index)) & (F.col(bits).bitwiseAND(bit) != 0)
-    return docs.join(F.broadcast(bitmap), is_set, "left_semi")
+    """The rows of `docs` whose `doc_id` is in `wanted`, and maybe others, without a shuffle."""
+    return sieve_by_key(docs, F.col("doc_id"), wanted.select("doc_id"))
 
 
 def annotate(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:

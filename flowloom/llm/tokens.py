@@ -2,6 +2,7 @@
 
 import base64
 import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,8 +16,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The pattern backtracks over white space, so longer runs of it are encoded in parts of this length.
-LONGEST_BLANK_RUN = 2**16
+# Encoding an unbroken run, of white space or of anything else, takes more than linear time and
+# stack. So a run of this many characters is cut.
+LONGEST_RUN = 2**12
+RUN = re.compile(r"\s+|\S+")
 
 
 def load_encoding(rank_file: str | None = None) -> tiktoken.Encoding:
@@ -31,8 +34,8 @@ def load_encoding(rank_file: str | None = None) -> tiktoken.Encoding:
 
 def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
     """The tokens of a whole text. Names of special tokens in it are ordinary text."""
-    step = LONGEST_BLANK_RUN
-    cuts = [at for at in range(step, len(text), step) if text[at - step : at + 1].isspace()]
+    marks = range(LONGEST_RUN, len(text), LONGEST_RUN)
+    cuts = [at for at in marks if RUN.fullmatch(text, at - LONGEST_RUN, at + 1)]
     tokens = []
     for start, end in zip([0, *cuts], [*cuts, len(text)]):
         tokens += encoding.encode_ordinary(text[start:end])

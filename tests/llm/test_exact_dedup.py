@@ -53,12 +53,14 @@ def test_only_survivors_are_hashed_whole(spark, monkeypatch):
 
 
 def test_dropping_leaves_other_columns_alone_even_with_a_full_sieve(spark, monkeypatch):
-    monkeypatch.setattr(steps, "SIEVE_WORDS", 1)
+    monkeypatch.setattr("flowloom.operators.sieve.SIEVE_WORDS", 1)
     docs = documents(spark, TEXTS | {65: "alone"}, (5, "ba"), (None, "x"), (None, "y"), (None, "y"))
     docs = docs.withColumns(dict.fromkeys(["identity", "keep_id", "word", "length"], F.lit("mine")))
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "keep_id") == [(n, "mine") for n in (None, None, 2, 4, 5, 6, 8, 9, 65)]
+    assert rows_of(kept, "doc_id", "keep_id") == [
+        (n, "mine") for n in (None, None, 2, 4, 5, 6, 8, 9, 65)
+    ]
 
 
 def test_an_empty_table(spark):

@@ -22,7 +22,9 @@ def lines(first: int, last: int) -> str:
 def test_order_does_not_matter_but_multiplicity_does(spark):
     texts = ["a\nb", "b\n\na\n", "a\nb\nb", "ab", None, "", lines(0, 9000), lines(0, 9001)]
     docs = documents(spark, dict(enumerate(texts)), (0, "a\nb"), (None, "ab"))
-    rows = rows_of(with_fingerprints(docs.withColumn("fingerprint", F.lit(1))), "doc_id", "fingerprint")
+    rows = rows_of(
+        with_fingerprints(docs.withColumn("fingerprint", F.lit(1))), "doc_id", "fingerprint"
+    )
     of = dict(rows)
     assert len(rows) == 10 and of[0] == of[1] and of[None] == of[3] and of[4] == of[5] == EMPTY
     assert len({bytes(value) for value in of.values()}) == 6
@@ -49,8 +51,12 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
         for shift in (0, 1, 10, 30)
         for start in range(0, 4000, 100)
     ]
-    rows = table(spark, "shift int, left string, right string", [*pairs, (0, None, ""), (30, "", "a")])
-    rows = rows.withColumn("near", likeness(fingerprint(F.col("left")), fingerprint(F.col("right"))))
+    rows = table(
+        spark, "shift int, left string, right string", [*pairs, (0, None, ""), (30, "", "a")]
+    )
+    rows = rows.withColumn(
+        "near", likeness(fingerprint(F.col("left")), fingerprint(F.col("right")))
+    )
     found = rows_of(rows.groupBy("shift").agg(F.avg("near"), F.min("near"), F.max("near")))
     for shift, mean, least, most in found:
         assert mean == pytest.approx((30 - shift) / (30 + shift), abs=0.03)

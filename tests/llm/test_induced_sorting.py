@@ -33,7 +33,9 @@ def fibonacci_word(length: int) -> list[int]:
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
 @given(
-    pieces=st.lists(st.tuples(st.lists(st.integers(1, 4), max_size=12), st.integers(1, 4)), max_size=5),
+    pieces=st.lists(
+        st.tuples(st.lists(st.integers(1, 4), max_size=12), st.integers(1, 4)), max_size=5
+    ),
     cap=st.integers(1, 30),
     memory_bytes=st.sampled_from([2**10, 2**14, 2**22]),
 )

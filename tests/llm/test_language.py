@@ -25,7 +25,9 @@ LABELLED = "lang string, text string"
 
 def speak(language: str, seed: int, words: int = 60) -> str:
     chance = random.Random(f"{language}{seed}")
-    return " ".join("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,9 @@ def test_probabilities_are_those_of_the_textbook_recursion_and_add_up():
     counted = Counter(dict(zip(map(tuple, seen.distinct), counts)))
     expected = [textbook_probability(counted, tuple(gram)) for gram in unseen.distinct]
     assert kneser_ney.probabilities([model], unseen.distinct)[0] == pytest.approx(expected, 1e-5)
-    continuations = np.array([(ord("k"), ord("a"), code) for code in range(kneser_ney.ALPHABET)], "u4")
+    continuations = np.array(
+        [(ord("k"), ord("a"), code) for code in range(kneser_ney.ALPHABET)], "u4"
+    )
     assert kneser_ney.probabilities([model], continuations).sum() == pytest.approx(1, 1e-5)
 
 
@@ -77,7 +81,9 @@ def test_unseen_texts_are_recognised_and_unknown_languages_rejected(spark, ident
 
 def test_odd_rows(spark, identifier):
     text = speak("ka", 2000)
-    docs = documents(spark, {1: None, 2: "", 3: "12 %% 😀", 4: text}, (4, text), (None, text.upper()))
+    docs = documents(
+        spark, {1: None, 2: "", 3: "12 %% 😀", 4: text}, (4, text), (None, text.upper())
+    )
     docs = docs.withColumns(dict.fromkeys(["score", "prediction", "rejected"], F.lit("mine")))
     found = rows_of(identifier.predict(docs), "lang_pred", "rejected", "score")
     assert found == [("ka", False, found[0][2])] * 3 + [("und", True, 0.0)] * 3
@@ -88,9 +94,15 @@ def test_odd_rows(spark, identifier):
 def test_nothing_to_learn_from_and_tied_languages(spark):
     docs = documents(spark, {1: "abc", 2: None})
     untaught = learn_languages(table(spark, LABELLED, []))
-    assert rows_of(untaught.predict(docs), "lang_pred", "rejected") == [("und", False), ("und", True)]
+    assert rows_of(untaught.predict(docs), "lang_pred", "rejected") == [
+        ("und", False),
+        ("und", True),
+    ]
     assert untaught.predict(documents(spark, {})).collect() == []
     twins = table(spark, LABELLED, [("y", "abc"), ("x", "abc")])
-    assert rows_of(learn_languages(twins).predict(docs), "lang_pred", "score") == [("und", 0), ("x", 0.5)]
+    assert rows_of(learn_languages(twins).predict(docs), "lang_pred", "score") == [
+        ("und", 0),
+        ("x", 0.5),
+    ]
     with pytest.raises(ValueError, match="max_languages"):
         learn_languages(twins, Training(max_languages=1))

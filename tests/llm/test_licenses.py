@@ -26,7 +26,9 @@ def test_every_template_is_found_amid_other_text_however_it_is_wrapped(spark):
         for number, template in enumerate(DEFAULT_TEMPLATES)
     ]
     found = rows_of(scan_licenses(documents(spark, dict(enumerate(texts)))), "doc_id", "licenses")
-    assert [licenses for _, licenses in found] == [[template.license] for template in DEFAULT_TEMPLATES]
+    assert [licenses for _, licenses in found] == [
+        [template.license] for template in DEFAULT_TEMPLATES
+    ]
 
 
 @pytest.mark.parametrize(
@@ -71,4 +73,7 @@ def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark):
 def test_own_templates(spark):
     own = [Template("House", "Shared under the house rules of the institute")]
     docs = documents(spark, {1: "Shared under the house rules of the Institute!", 2: "house rules"})
-    assert rows_of(scan_licenses(docs, own, cues="house"), "doc_id", "licenses") == [(1, ["House"]), (2, [])]
+    assert rows_of(scan_licenses(docs, own, cues="house"), "doc_id", "licenses") == [
+        (1, ["House"]),
+        (2, []),
+    ]

@@ -59,7 +59,9 @@ def test_groups_are_those_of_all_pairs(spark, tiny_batches, block_documents):
         if 0 < 180 * len(sets[left] & sets[right]) >= 80 * (len(sets[left]) + len(sets[right]))
     ]
     root = smallest_in_reach(sets, links)
-    expected = [(doc_id, len(sets[doc_id]), root[doc_id], root[doc_id] == doc_id) for doc_id in sets]
+    expected = [
+        (doc_id, len(sets[doc_id]), root[doc_id], root[doc_id] == doc_id) for doc_id in sets
+    ]
     docs = documents(spark, texts, list(texts.items())[40], (None, "one"))
     found = near_duplicate_groups(docs, MinHash(shingle_words=4), block_documents)
     assert rows_of(found) == [(None, 1, None, True), *sorted([*expected, expected[40]])]

@@ -25,7 +25,9 @@ MIXTURE = Mixture(cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2)
 def uneven_rows() -> list[tuple]:
     chance = random.Random(1)
     sources = chance.choices(["B", "a", "é", None], [1, 3, 12, 4], k=600)
-    rows = [(n, source, "w " * int(chance.paretovariate(1.5) * 9)) for n, source in enumerate(sources)]
+    rows = [
+        (n, source, "w " * int(chance.paretovariate(1.5) * 9)) for n, source in enumerate(sources)
+    ]
     rows += [(700, "a", None), (701, "wordless", ""), (None, "a", "x y"), (702, "é", "w " * 3000)]
     return rows + [(800, "é", "the same row")] * 300
 
@@ -49,7 +51,9 @@ def test_targets(spark, mixture, targets):
 def test_sources_come_within_one_document_of_their_targets_in_any_row_order(spark, tiny_batches):
     rows = uneven_rows()
     plan = plan_mix(table(spark, DOCUMENTS, rows), MIXTURE).collect()
-    assert Counter(plan) == Counter(plan_mix(table(spark, DOCUMENTS, rows[::-1], 5), MIXTURE).collect())
+    assert Counter(plan) == Counter(
+        plan_mix(table(spark, DOCUMENTS, rows[::-1], 5), MIXTURE).collect()
+    )
     assert len(plan) == len(rows)
     for source in {row.source for row in plan}:
         own = [row for row in plan if row.source == source]

@@ -45,7 +45,9 @@ def test_every_token_is_placed_once_with_little_padding(spark):
 
     expected = Counter()
     for doc_id, size in rows:
-        expected.update((doc_id, at, min(8192, (size or 0) - at)) for at in range(0, size or 1, 8192))
+        expected.update(
+            (doc_id, at, min(8192, (size or 0) - at)) for at in range(0, size or 1, 8192)
+        )
     assert Counter((row.doc_id, row.start, row.length) for row in placed) == expected
     sequences = defaultdict(list)
     for row in sorted(placed, key=lambda row: row.position or 0):
@@ -70,6 +72,7 @@ def test_tokens_are_counted_under_the_given_vocabulary(spark, tmp_path):
     tokens = [bytes([byte]) for byte in range(256)] + [b"ab"]
     ranks = tmp_path / "small.tiktoken"
     ranks.write_text("".join(f"{base64.b64encode(t).decode()} {n}\n" for n, t in enumerate(tokens)))
-    docs = documents(spark, {1: None, 2: "abé ab", 3: "<|endoftext|>", 4: " " * 1_500_000 + "x"})
+    runs = " " * 1_500_000 + "ab" * 700_000
+    docs = documents(spark, {1: None, 2: "abé ab", 3: "<|endoftext|>", 4: runs})
     counted = docs.select("doc_id", token_count(F.col("text"), str(ranks)))
-    assert rows_of(counted) == [(1, 0), (2, 5), (3, 13), (4, 1_500_001)]
+    assert rows_of(counted) == [(1, 0), (2, 5), (3, 13), (4, 2_200_000)]

@@ -25,8 +25,12 @@ def test_query_matches_its_sql(spark, typical_dir, query, statement):
 
 def test_held_out_languages_are_right_and_hardly_any_is_rejected(spark, typical_dir):
     labels = queries.read_documents(spark, typical_dir).select("doc_id", "lang")
-    rows = queries.language_id(spark, typical_dir).where("held_out").join(labels, "doc_id").collect()
-    assert sum(row.lang_pred == row.lang and not row.rejected for row in rows) > 0.98 * len(rows) > 0
+    rows = queries.language_id(spark, typical_dir).where("held_out").join(
+        labels, "doc_id"
+    ).collect()
+    assert sum(
+        row.lang_pred == row.lang and not row.rejected for row in rows
+    ) > 0.98 * len(rows) > 0
 
 
 def test_every_license_line_is_confirmed(spark, typical_dir):
@@ -40,7 +44,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, typical_dir):
     given = queries.read_documents(spark, typical_dir)
     model = given.where("n_chars > 5000").orderBy("doc_id").first()
     fresh = " ".join(reversed(model.text.split()))
-    planted = {-5: f"{fresh} ", -4: fresh, -3: f"{fresh} the end", -2: prose(1, 90, "αβγδε"), -1: None}
+    planted = {
+        -5: f"{fresh} ",
+        -4: fresh,
+        -3: f"{fresh} the end",
+        -2: prose(1, 90, "αβγδε"),
+        -1: None,
+    }
     rows = [(doc_id, text, None, None, None) for doc_id, text in planted.items()]
     docs = given.union(table(spark, given.schema.toDDL(), rows + rows[:1]))
     kept = {}

@@ -26,7 +26,9 @@ def by_all_windows(units: dict, window: int, within_document: bool) -> dict:
             here = (doc_id, start * within_document)
             if owners.setdefault(tuple(sequence[start : start + window]), here) != here:
                 gone[start : start + window] = [True] * window
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        runs = [
+            list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone
+        ]
         kept = [unit for unit, is_gone in zip(sequence, gone) if not is_gone]
         answers[doc_id] = [(run[0], run[-1] + 1) for run in runs], kept
     return answers
@@ -51,7 +53,9 @@ def awkward_rows(spark, texts: dict):
     """With a repeated row, a row without an id, and columns named like results and working ones."""
     lone = prose(99, 60)
     docs = documents(spark, texts | {7: lone}, (7, lone), (None, lone), *list(texts.items())[-3:])
-    return docs.withColumns(dict.fromkeys(["kept", "spans", "finding", "record", "start"], F.lit(1)))
+    return docs.withColumns(
+        dict.fromkeys(["kept", "spans", "finding", "record", "start"], F.lit(1))
+    )
 
 
 @pytest.mark.parametrize(
@@ -96,7 +100,10 @@ def test_an_anchor_depends_on_its_window_alone(alphabet, window, reach, splits):
     symbols = np.array(random.Random(alphabet).choices(range(alphabet), k=300), np.uint8)
     for units, choose in [
         (symbols, lambda part: minimisers(part, window, 5)),
-        (mix(symbols.astype("u8")), lambda part: recompression.highest_symbols(part, splits, reach, window)),
+        (
+            mix(symbols.astype("u8")),
+            lambda part: recompression.highest_symbols(part, splits, reach, window),
+        ),
     ]:
         for start, anchor in enumerate(choose(units)):
             (alone,) = choose(units[start : start + window])
@@ -114,7 +121,10 @@ def test_recompression_names_a_passage_alike_in_any_surroundings():
 
 
 def test_words_are_split_and_hashed_by_their_whole_spelling():
-    texts = [text or "" for text in ODD_TEXTS] + [prose(1, 500), "abcdefgh abcdefghi abcdefghj a\0 a"]
+    texts = [text or "" for text in ODD_TEXTS] + [
+        prose(1, 500),
+        "abcdefgh abcdefghi abcdefghj a\0 a",
+    ]
     words, spelled = Words(pa.array(texts)), [word for text in texts for word in words_of(text)]
     assert list(np.diff(words.bounds)) == [len(words_of(text)) for text in texts]
     assert len(set(zip(spelled, words.symbols()))) == len(set(spelled)) == len(set(words.symbols()))

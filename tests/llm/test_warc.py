@@ -42,10 +42,14 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     for page_id, _, html in rows:
         payload, revisits = (html or "").encode(), page_id in (original + 1, original + 2)
         outcome = ("revisit", original, None) if revisits else ("response", None, payload)
-        expected.append((page_id, len(payload), f"sha256:{hashlib.sha256(payload).hexdigest()}", *outcome))
+        expected.append(
+            (page_id, len(payload), f"sha256:{hashlib.sha256(payload).hexdigest()}", *outcome)
+        )
     records = read_archives(spark, str(folder))
     ids = [page_id_of(F.col(name)) for name in ("record_id", "refers_to")]
-    found = records.select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1], "payload")
+    found = records.select(
+        ids[0], "payload_bytes", "payload_digest", "record_type", ids[1], "payload"
+    )
     assert rows_of(found) == [expected[-1], *sorted(expected[:-1])]
 
     # Any decoder reads the files, given the dictionary at their start.
@@ -58,7 +62,9 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
 
 def test_damage_is_reported_and_costs_as_little_as_possible(spark, tmp_path):
     good = frame(record())
-    dictionary = zstandard.train_dictionary(2000, [record(prose(n, 30).encode()) for n in range(99)])
+    dictionary = zstandard.train_dictionary(
+        2000, [record(prose(n, 30).encode()) for n in range(99)]
+    )
     leading = skippable_frame(DICTIONARY_MAGIC, dictionary.as_bytes())
     noise = random.Random(1).randbytes(300_000)
     cases = {
@@ -77,7 +83,9 @@ def test_damage_is_reported_and_costs_as_little_as_possible(spark, tmp_path):
         "header": (frame(record().replace(b"WARC-Date", b"Date")), ["missing warc-date"]),
         "date": (frame(record().replace(b"00Z", b"00")), ["not a UTC time"]),
         "digest": (frame(record().replace(b"hello", b"jello")), ["warc-block-digest"]),
-        "bomb": (frame(record(bytes(10**7))) + frame(record(noise)) + good, ["more than"] * 2 + [None]),
+        "bomb": (
+            frame(record(bytes(10**7))) + frame(record(noise)) + good, ["more than"] * 2 + [None]
+        ),
     }
     for name, (content, _) in cases.items():
         (tmp_path / f"{name}.warc.zst").write_bytes(content)
