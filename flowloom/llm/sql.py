@@ -31,7 +31,7 @@ WORDS_WITHOUT_EARLIER_WINDOWS = f"""
     ),
     covered AS (
         SELECT *,
-               bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes
+               bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) goes
         FROM repeats
     )
     SELECT doc_id, count(word) AS n_words, count(word) FILTER (goes) AS n_removed,
