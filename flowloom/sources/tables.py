@@ -175,7 +175,7 @@ class Table:
         if keys is not None:
             keys.write.parquet(self.folder / f"keys/{commit.folder}")
         if self._is_claimed(int(commit.number)):
-            raise RuntimeError(f"another job changed {self.folder.path} meanwhile; run this one again")
+            raise RuntimeError(f"another job changed {self.folder.path} meanwhile; run again")
         self.folder.touch(f"claims/{int(commit.number)}")
         self.folder.touch(f"commits/{commit.name}")
         self._listed.append(commit)

@@ -18,6 +18,9 @@ SCHEMAS = {
     "summary_lines": schema_of(
         ("file_name", TEXT), ("delivered_at", TIME), ("line_no", LONG), ("line_text", TEXT)
     ),
+    "capture_lines": schema_of(
+        ("path", TEXT), ("delivered_at", TIME), ("line_no", LONG), ("line_text", TEXT)
+    ),
     "as_public": schemas.REGISTRY_LINES,
     "as_private": schemas.REGISTRY_LINES,
     "pinned_institutions": schemas.PINNED,
@@ -102,6 +105,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
         "flow_history": _history(random),
         "loaded_files": [(name, f"2024-02-{20 - n}") for n, name in enumerate(recorded)],
         "summary_lines": _summary_lines(random),
+        "capture_lines": _capture_lines(),
         "as_public": [(3 * n, *line) for n, line in enumerate(public)],
         "as_private": [(3 * n, *line) for n, line in enumerate(private)],
         "pinned_institutions": [(10 * n - 5, label) for n, label in enumerate(PINNED)],
@@ -214,6 +218,42 @@ def _summary_lines(random: Random) -> list[tuple]:
         (summary_name(""), content()),
         ("aggregated_netflow.4.20.20231131.csv", content()),
     ]
+    return _delivered(deliveries)
+
+
+def _capture_lines() -> list[tuple]:
+    def line(**fields) -> str:
+        return summary_line(**{"flg": "A", "sas": 64497, "das": 64500, "ibyt": 10**9, **fields})
+
+    good = [
+        line(),
+        line() + "\r",
+        line(sas=64501, td=" -0.5", ra='"a', tr="2024-03-10 02:30:00.125"),
+    ]
+    bad = [
+        line(flg=""),
+        line(dp=2**31),
+        line(cl="1e3"),
+        line(ts="2024-03-10 24:00:00"),
+        line()[:70],
+    ]
+    return _delivered(
+        [
+            ("4.20/nfcapd.202403100000.csv", good),
+            ("4.20/nfcapd.202403100000.csv", [HEADER]),
+            ("4.20/nfcapd.202403100230.csv", [HEADER, *good, "", *bad]),
+            ("4.20/nfcapd.202403110005.csv", good),
+            ("Zoë 5%+/nfcapd.202403100000.csv", good),
+            ("Zoë 5%+/ipv4/nfcapd.202403100000.csv", good[:1]),
+            ("Zoë 5%+/ipv6/nfcapd.202403100000.csv", good),
+            ("4.20/IPV4/nfcapd.202403100000.csv", good),
+            ("4.20/nfcapd.202403100060.csv", good),
+            ("nfcapd.202403100000.csv", good),
+        ]
+    )
+
+
+def _delivered(deliveries: list[tuple[str, list[str]]]) -> list[tuple]:
     return [
         (name, datetime(2024, 2, 1, hour), number, text)
         for hour, (name, lines) in enumerate(deliveries)

@@ -10,8 +10,8 @@ from flowloom.streaming.totals import DailySummaries
 from tests.rows import summary_line, summary_name, write_parquet
 
 INPUTS = {
-    "netflow/a/nfcapd.202402050000.csv": summary_line(ibyt=10**9, in_if=1),
-    "netflow/a/nfcapd.202402050005.csv": summary_line(ibyt=10**9, in_if=2),
+    "netflow/a/nfcapd.202402050000.csv": summary_line(ibyt=10**9, flg="A", in_if=1),
+    "netflow/a/nfcapd.202402050005.csv": summary_line(ibyt=10**9, flg="A", in_if=2),
     "public.csv": "as_number,as_name,country_code,research_flag\n1,Alpha,AU,\n2,Beta,NZ,",
     "keywords.txt": "alpha\nbeta\n",
     "pinned.txt": "nz.Beta\n",

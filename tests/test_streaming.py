@@ -116,8 +116,8 @@ def test_a_batch_lists_and_opens_only_its_own_days(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(Folder, "names", lambda *call: listed.append(call[1]) or names(*call))
     run_batches(3)
     assert {name[-10:] for name in listed if "day=" in name} == {str(day(3))}
-    result = job.result().where(f"capture_day = '{day(3)}'") if kind is UniqueFlows else job.result()
-    assert rows_of(result) == expected
+    unspoilt = f"capture_day = '{day(3)}'" if kind is UniqueFlows else "true"
+    assert rows_of(job.result().where(unspoilt)) == expected
 
 
 def test_the_parts_of_a_day_do_not_pile_up(spark, tmp_path, monkeypatch):
