@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flowloom.days import DayRange
 from flowloom.operators.captures import FOLDER_DAY
@@ -10,7 +11,7 @@ from flowloom.plans.discard import take_out
 from flowloom.plans.importing import import_files
 from flowloom.plans.summarize import Summarizer
 from flowloom.schemas import CAPTURE_FILE, DATE, LONG, ROUTER_DAY, TEXT, schema_of
-from flowloom.session import write_measuring
+from flowloom.session import release, write_measuring
 from flowloom.sources.capture_files import RouterFolders
 from flowloom.sources.captures import Archive, ArchivedCaptures
 from flowloom.sources.site import is_published, read_site
@@ -27,8 +28,8 @@ class CaptureFollower(StreamJob):
     each router-day was last summarised from, and is written last, so any run finishes what a
     stopped one left.
 
-    A file that is written again under its old path starts no batch. It is noticed with the next
-    one.
+    Spark's file source knows a file by its path, so one that is written again starts no batch. Such
+    files are looked for with every batch and at every start.
     """
 
     output_mode = "append"
@@ -40,21 +41,14 @@ class CaptureFollower(StreamJob):
         self.archive = Archive(self.spark, jobs.base)
         self.followed = KeyedTable(self.spark, f"{self.folder}/followed", FOLLOWED_DAYS, ROUTER_DAY)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.archive.catalog.exists():
-            archived = self.archive.catalog.read()
-            batch = batch.unionByName(
-                self.folders.files().join(archived, CAPTURE_FILE.names, "semi")
-            )
-        import_files(self.archive, self.folders, batch)
-        captures = ArchivedCaptures(self.archive)
-        changed, count = write_measuring(self._changed_days(captures), F.count("*"))
-        if count:
-            self._forget_former_folders(changed)
-            cache, options = self.jobs.warehouse.summaries, self.jobs.summary_options
-            self.jobs.load(Summarizer(captures, cache, options, force=True).run_for(changed))
-            self.jobs.publish()
-            self.followed.upsert(changed)
+            self._take_in(self._known_files())
+        return super().start(arrivals, every)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        is_first = not self.archive.catalog.exists()
+        self._take_in(batch if is_first else batch.unionByName(self._known_files()))
 
     def result(self) -> DataFrame:
         """The published cells; before the first capture, those of a matrix without traffic."""
@@ -68,6 +62,21 @@ class CaptureFollower(StreamJob):
         found = ArchivedCaptures(self.archive).router_days().rows
         return found.where(~self.jobs.summary_options.is_ready()).select(*ROUTER_DAY, "records")
 
+    def _known_files(self) -> DataFrame:
+        return self.folders.files().join(self.archive.catalog.read(), CAPTURE_FILE.names, "semi")
+
+    def _take_in(self, files: DataFrame) -> None:
+        import_files(self.archive, self.folders, files)
+        captures = ArchivedCaptures(self.archive)
+        changed, count = write_measuring(self._changed_days(captures), F.count("*"))
+        if count:
+            self._forget_former_folders(changed)
+            cache, options = self.jobs.warehouse.summaries, self.jobs.summary_options
+            self.jobs.load(Summarizer(captures, cache, options, force=True).run_for(changed))
+            self.jobs.publish()
+            self.followed.upsert(changed)
+        release(changed)
+
     def _changed_days(self, captures: ArchivedCaptures) -> DataFrame:
         """With their `former_folder`. A day that is no longer in a used folder has none now."""
         deliveries = F.bit_xor(F.xxhash64("folder", "slot", "batch")).alias("deliveries")
@@ -75,9 +84,8 @@ class CaptureFollower(StreamJob):
         former = self.followed.read().withColumnsRenamed(
             {"folder": "former_folder", "deliveries": "former_deliveries"}
         )
-        both = captures.router_days().join_to(hashes, FOLDER_DAY).join(
-            former, list(ROUTER_DAY), "full"
-        )
+        current = captures.router_days().join_to(hashes, FOLDER_DAY)
+        both = current.join(former, list(ROUTER_DAY), "full")
         return both.where("deliveries IS DISTINCT FROM former_deliveries")
 
     def _forget_former_folders(self, changed: DataFrame) -> None:
