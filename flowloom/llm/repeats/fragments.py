@@ -11,10 +11,19 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import Batches, changes, mix, numbered, ranges, text_slices
+from flowloom.llm.arrays import (
+    Batches,
+    bounds_of,
+    changes,
+    list_array,
+    mix,
+    numbered,
+    ranges,
+    text_slices,
+)
 from flowloom.llm.steps import sieve, store
 from flowloom.llm.tasks import map_batches
 from flowloom.llm.words import sequence_hashes
@@ -27,7 +36,10 @@ WINDOWS_AT_ONCE = 2**15
 FRAGMENTS_AT_ONCE = 2**14
 
 ANCHORS = "route long, doc_id long, place long, is_shared boolean"
-FRAGMENTS = "doc_id long, start long, length long, anchor_at long, anchor long, content binary"
+FRAGMENTS = (
+    "doc_id long, start long, length long, anchor_at long, anchor long, content binary,"
+    " also_at array<long>"
+)
 
 
 class Units(Protocol):
@@ -64,30 +76,35 @@ def candidate_fragments(texts: DataFrame, anchoring: Anchoring) -> tuple[DataFra
 
     A copy equals an earlier fragment unit for unit, so all its windows are repeats; it has only
     `doc_id`, `start` and `length`. An original also has its `content`, the hash of its `anchor`,
-    and the offset `anchor_at`. However often a passage occurs, it thus has to be searched only
-    once.
+    the offset `anchor_at`, and in `also_at` the starts of equal fragments that are just as early.
+    However often a passage occurs, it thus has to be searched only once.
     """
     places = store(_shared_places(texts, anchoring))
     placed = sieve(texts, places).join(places, "doc_id")
     cut = store(map_batches(placed, _cutter(anchoring), FRAGMENTS))
 
-    # Copies that a task has recognised by itself have no content, and form no common group here.
-    spread = F.xxhash64(F.coalesce("content", F.concat_ws(" ", "doc_id", "start").cast("binary")))
-    same = Window.partitionBy(spread, "content").orderBy("doc_id", "start")
+    # The tasks have recognised the copies among their own rows, so a group has one row per batch.
+    same = Window.partitionBy(F.xxhash64("content"), "content").orderBy("doc_id", "start")
     age, position = F.struct(*anchoring.earlier), F.struct("doc_id", "start")
     is_original = age == F.first(age).over(same.rowsBetween(Window.unboundedPreceding, 0))
-    judged = cut.withColumns(
+    judged = cut.where("content IS NOT NULL").withColumns(
         {
             "is_repeated_row": F.lag(position).over(same).eqNullSafe(position),
             "content": F.when(is_original, F.col("content")),
             "anchor": F.when(is_original, F.col("anchor")),
         }
     )
-    fragments = store(judged.where("NOT is_repeated_row").drop("is_repeated_row"), places, cut)
-    copies = fragments.where("content IS NULL").select("doc_id", "start", "length")
+    judged = judged.where("NOT is_repeated_row").drop("is_repeated_row")
+    fragments = store(judged.union(cut.where("content IS NULL")), places, cut)
+    copies = fragments.where("content IS NULL").select("doc_id", every_start(), "length")
     return copies, fragments.where("content IS NOT NULL")
 
 
+def every_start() -> Column:
+    """One row for a fragment's `start` and for each one in its `also_at`."""
+    return F.explode(F.array_prepend("also_at", F.col("start"))).alias("start")
+
+
 def contested(originals: DataFrame) -> DataFrame:
     """The fragments that share their `anchor` with others, and how many `rivals` they are."""
     sizes = originals.groupBy("anchor").agg(F.count("*").alias("rivals"))
@@ -190,7 +207,15 @@ def _cutter(anchoring: Anchoring) -> Callable[[Batches], Batches]:
         _, firsts, same = np.unique(numbered(content)[0], True, return_inverse=True)
         ages = [columns[name] for name in anchoring.earlier]
         is_original = np.logical_and.reduce([age == age[firsts[same]] for age in ages])
-        columns["anchor"] = sequence_hashes(symbols, origin + at, span).view(np.int64)
-        return pa.record_batch(columns | {"content": pc.if_else(is_original, content, None)})
+        hashes = sequence_hashes(symbols, origin + at, span).view(np.int64)
+        is_twin = is_original & (firsts[same] != np.arange(len(same)))
+        twins_of = firsts[same][is_twin]
+        twins = start[is_twin][np.argsort(twins_of)]
+        columns |= {
+            "anchor": pa.array(hashes, mask=~is_original),
+            "content": pc.if_else(is_original, content, None),
+            "also_at": list_array(twins, bounds_of(np.bincount(twins_of, minlength=len(same)))),
+        }
+        return pa.record_batch(columns).filter(~is_twin)
 
     return cut

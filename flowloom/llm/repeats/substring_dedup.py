@@ -78,17 +78,17 @@ def _count_pairs(texts: DataFrame, splits: tuple[int, ...], reach: int) -> list[
 
 def _repeated_windows(rivals: DataFrame, window: int) -> DataFrame:
     """Compare the windows of fragments that differ, word for word."""
+    steps = F.sequence(F.lit(0), (F.col("length") - window).cast("int"))
     windows = (
         rivals.withColumn("words", F.split(F.col("content").cast("string"), " "))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), (F.col("length") - window).cast("int"))))
-        .select(
-            "doc_id",
-            (F.col("start") + F.col("step")).alias("start"),
-            F.array_join(F.slice("words", F.col("step") + 1, window), " ").alias("words"),
-        )
+        .withColumn("step", F.explode(steps))
+        .withColumn("words", F.array_join(F.slice("words", F.col("step") + 1, window), " "))
     )
-    owners = windows.groupBy("words").agg(
-        F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")
+    owners = windows.groupBy("words").agg(F.min("doc_id"), F.max("doc_id"))
+    shared = store(owners.toDF("words", "owner", "last").where("owner < last"))
+    return (
+        windows.join(shared, "words")
+        .where("doc_id > owner")
+        .select("doc_id", "step", fragments.every_start())
+        .selectExpr("doc_id", "start + step AS start", f"{window}L AS length")
     )
-    repeats = windows.join(store(owners.where("owner < last")), "words").where("doc_id > owner")
-    return repeats.select("doc_id", "start", F.lit(window).cast("long").alias("length"))
