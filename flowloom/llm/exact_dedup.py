@@ -48,7 +48,7 @@ def copy_groups(
         F.min_by("doc_id", F.struct(-F.col("chars"), "doc_id")).alias("keep_id"),
         F.count("*").alias("group_size"),
     )
-    members = digests.join(groups.where("group_size > 1"), "digest")
+    members = digests.join(store(groups.where("group_size > 1")), "digest")
     return store(members.select("doc_id", "keep_id", "group_size"), outlines, digests)
 
 
@@ -75,6 +75,9 @@ def drop_copies(docs: DataFrame, normalize: Normalizer = without_blanks) -> Data
 
 
 def _in_company(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose keys another document has too. Counting first keeps large groups harmless."""
+    """The rows whose keys another document has too.
+
+    Spark splits a large group in the join only if the other side is a table, not an aggregation.
+    """
     groups = rows.groupBy(*keys).agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
-    return rows.join(groups.where("is_shared"), list(keys), "left_semi")
+    return rows.join(store(groups.where("is_shared")), list(keys), "left_semi")
