@@ -17,10 +17,14 @@ from flowloom.llm.arrays import Batches, binary_array, list_array, slices, text_
 from flowloom.llm.columns import identified_texts, long_id, whole_text
 from flowloom.llm.minhash import tiles
 from flowloom.llm.minhash.components import connect
+from flowloom.llm.minhash.crowds import thin_out
 from flowloom.llm.minhash.signatures import MinHash
-from flowloom.llm.steps import drop_documents, sieve, store, store_counting
+from flowloom.llm.steps import drop_documents, store, store_counting, texts_of
 from flowloom.llm.tasks import batch_column, map_batches
 
+# Beyond this many blocks, looking at the shingles of a bucket costs less than its tiles do.
+CROWDED_BLOCKS = 16
+
 SKETCHES = "doc_id long, digest binary, n_shingles long, bands array<long>, signature binary"
 
 
@@ -41,16 +45,17 @@ def near_duplicate_groups(
     )
     slots = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     hubs = slots.groupBy("bucket").agg(F.min("doc_id").alias("parent"), F.count("*").alias("size"))
-    spokes = store(slots.join(hubs.where("size > 1"), "bucket").where("doc_id != parent"))
+    spokes = store(slots.join(store(hubs.where("size > 1")), "bucket").where("doc_id != parent"))
     texts, signatures = identified_texts(docs), distinct.select("doc_id", "signature")
 
     roots = connect(_links_to_hubs(spokes, signatures, texts, minhash))
     members = spokes.where("size > 2").select("bucket", "doc_id").join(roots, "doc_id", "left")
     members = members.select("bucket", "doc_id", F.coalesce("parent", "doc_id").alias("component"))
-    seats = tiles.seat(store(members), block_documents).join(signatures, "doc_id")
+    members = thin_out(store(members), texts, minhash, CROWDED_BLOCKS * block_documents)
+    seats = tiles.seat(members, block_documents).join(signatures, "doc_id")
     suspects, count = store_counting(tiles.suspects(seats, minhash))
     if count:
-        with_texts = suspects.join(_texts_of(texts, suspects), "doc_id")
+        with_texts = suspects.join(texts_of(texts, suspects), "doc_id")
         further, count = store_counting(tiles.spanning_links(with_texts, minhash))
         roots = connect(roots.union(further)) if count else roots
 
@@ -104,7 +109,7 @@ def _links_to_hubs(
 
     likely = _passing(spokes.select("doc_id", "parent").distinct(), signatures, plausible)
     ends = likely.select(F.explode(F.array("doc_id", "parent")).alias("doc_id"))
-    return _passing(likely, _texts_of(texts, ends), linked)
+    return _passing(likely, texts_of(texts, ends), linked)
 
 
 def _passing(pairs: DataFrame, values: DataFrame, test: Callable[..., pa.Array]) -> DataFrame:
@@ -113,7 +118,3 @@ def _passing(pairs: DataFrame, values: DataFrame, test: Callable[..., pa.Array])
     both = both.join(values.toDF("parent", "hub"), "parent")
     tested = both.withColumn("passes", batch_column(test, "boolean", F.col("own"), F.col("hub")))
     return store(tested.where("passes").select("doc_id", "parent"))
-
-
-def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    return store(sieve(texts, wanted).dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi"))

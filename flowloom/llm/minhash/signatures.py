@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +44,11 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's number of distinct shingles, row of band keys and row of signature words."""
-        words = Words(pc.ascii_lower(texts))
-        starts, lengths, bounds = self._shingles(words)
-        shingles = sequence_hashes(words.symbols(), starts, lengths)
-        sizes = np.array([len(part) for part in _sets(shingles, bounds)], np.int64)
+        sets = self.hashed_sets(texts)
+        sizes = np.array([len(one) for one in sets], np.int64)
+        shingles, starts = np.concatenate(sets).astype(np.uint32), bounds_of(sizes)[:-1]
         minima = np.zeros((len(texts), self.minima), np.uint64)
-        minima[sizes > 0] = self._minima(shingles.astype(np.uint32), bounds[:-1][sizes > 0]).T
+        minima[sizes > 0] = self._minima(shingles, starts[sizes > 0]).T
         return sizes, self._band_keys(minima), self._packed(minima)
 
     def estimate(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -68,6 +68,12 @@ class MinHash:
         error = math.sqrt(unequal * (1 - unequal) / self.minima) / informative
         return self.estimate(left, right) >= self.threshold - SAFETY * error
 
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The texts' shingles as 64-bit hashes, which are the same in every task."""
+        words = Words(pc.ascii_lower(texts))
+        starts, lengths, bounds = self._shingles(words)
+        return _sets(sequence_hashes(words.symbols(), starts, lengths), bounds)
+
     def exact_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The texts' shingles as sorted numbers that are equal only for equal words."""
         words = Words(pc.ascii_lower(texts))
@@ -81,8 +87,14 @@ class MinHash:
 
     def linked(self, left: np.ndarray, right: np.ndarray) -> bool:
         """Whether two `exact_sets` reach the threshold, in whole numbers."""
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return 0 < shared >= Fraction(str(self.threshold)) * (len(left) + len(right) - shared)
+        merged = np.sort(np.concatenate([left, right]), kind="stable")
+        shared = np.count_nonzero(merged[1:] == merged[:-1])
+        numerator, denominator = self._threshold_ratio
+        return 0 < shared * denominator >= numerator * (len(merged) - shared)
+
+    @cached_property
+    def _threshold_ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
 
     def _shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each shingle's first word and length, and where each text's shingles begin."""

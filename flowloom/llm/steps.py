@@ -38,6 +38,12 @@ def sieve(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return sieve_by_key(docs, F.col("doc_id"), wanted.select("doc_id"))
 
 
+def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A stored table with one row of `texts` for each `doc_id` in `wanted`."""
+    ids = wanted.select("doc_id").distinct()
+    return store(sieve(texts, wanted).dropDuplicates(["doc_id"]).join(ids, "doc_id", "left_semi"))
+
+
 def annotate(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
     """Add to every row of `docs` the fields of a struct made from its row of `findings`.
 

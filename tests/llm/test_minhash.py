@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowloom.llm.minhash import tiles
 from flowloom.llm.minhash.components import connect
+from flowloom.llm.minhash.crowds import thin_out
 from flowloom.llm.minhash.dedup import drop_near_duplicates, near_duplicate_groups
 from flowloom.llm.minhash.signatures import MinHash
 from tests.compare import rows_of
@@ -50,7 +51,8 @@ def drifting_copies(seed: int) -> dict:
 
 
 @pytest.mark.parametrize("block_documents", [4, 256])
-def test_groups_are_those_of_all_pairs(spark, tiny_batches, block_documents):
+def test_groups_are_those_of_all_pairs(spark, tiny_batches, monkeypatch, block_documents):
+    monkeypatch.setattr("flowloom.llm.minhash.dedup.CROWDED_BLOCKS", 1)
     texts = drifting_copies(block_documents)
     sets = {doc_id: shingles(text, 4) for doc_id, text in texts.items()}
     links = [
@@ -107,3 +109,12 @@ def test_a_large_component_is_never_tiled_with_itself(spark):
     seats = tiles.seat(table(spark, "bucket long, doc_id long, component long", members), 50)
     sizes = [size for _, size in seats.groupBy("tile").count().collect()]
     assert max(sizes) < 100 and sum(sizes) < 2200
+
+
+def test_a_passage_that_many_share_does_not_keep_them_in_its_bucket(spark):
+    texts = {doc_id: f"{prose(0, 70)} {prose(doc_id, 30)}" for doc_id in range(1, 300)}
+    texts[300] = f"{texts[7]} more"
+    rows = [(1, doc_id, doc_id) for doc_id in texts] + [(2, 8, 8), (2, 9, 9)]
+    members = table(spark, "bucket long, doc_id long, component long", rows)
+    staying = thin_out(members, documents(spark, texts), MinHash(), crowd=10)
+    assert rows_of(staying, "bucket", "doc_id") == [(1, 7), (1, 300), (2, 8), (2, 9)]
