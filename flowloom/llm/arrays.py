@@ -70,8 +70,10 @@ def numbered(values: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def changes(*columns: np.ndarray) -> np.ndarray:
     """True at the first row and at each row that differs from the one before."""
-    changed = np.ones(len(columns[0]), bool)
-    changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    changed = np.zeros(len(columns[0]), bool)
+    changed[:1] = True
+    for column in columns:
+        changed[1:] |= column[1:] != column[:-1]
     return changed
 
 
@@ -86,6 +88,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def stretches(values: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A row of `length` consecutive values for each start, each copied in one piece."""
+    piece, count = f"V{length * values.itemsize}", len(values) - length + 1
+    rows = np.ndarray(count, piece, values, strides=values.strides)[starts]
+    return rows.view(values.dtype).reshape(len(starts), length)
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of `utf8`."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]

@@ -16,20 +16,23 @@ and Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Me
 from collections.abc import Iterator
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from flowloom.llm.arrays import changes
+from flowloom.llm.arrays import changes, stretches
 from flowloom.llm.repeats.spool import BucketQueue, Tape, sort_rows
 
-# The columns of a tuple. RANK is equal for suffixes that the sweeps cannot tell apart, COMMON is
-# the prefix shared with the suffix popped before, and RUN is how often the first symbol repeats.
-# After that SYMBOL come the symbols BEFORE it, nearest first.
-POSITION, RANK, COMMON, RUN, SYMBOL, BEFORE = range(6)
+# A tuple is a row of 32-bit numbers. In its HEAD, RANK is equal for suffixes that the sweeps cannot
+# tell apart. The last two sweeps need no ranks, and carry in their place the length of the prefix
+# that a suffix has in COMMON with the one popped before.
+POSITION, RANK, HEAD = range(3)
+COMMON = RANK
+
+# The rest is a piece of the text, as narrow as the alphabet allows, that ends with the suffix's
+# first SYMBOL. A symbol is 0 where it is no longer carried, or lies outside the text.
 CARRIED = 8
-WIDTH = SYMBOL + CARRIED
+BEFORE, SYMBOL = CARRIED - 2, CARRIED - 1
 
-NO_SYMBOL, NOT_CARRIED = -1, -2
 UPWARD, DOWNWARD = 1, -1
+QUEUED, INDUCED_HERE, SEED = range(3)
 MAX_SYMBOLS = 2**31 - 1
 
 
@@ -37,25 +40,64 @@ def sorted_suffixes(text: Tape, alphabet: int, cap: int) -> Iterator[tuple[np.nd
     """The suffixes in descending order: blocks of positions and of prefixes shared with the last.
 
     The text has symbols from 1 to below `alphabet`, at most 2^15, and then a 0, whose suffix is
-    left out. Common prefixes are measured up to `cap`.
+    left out. It is used up. Common prefixes are measured up to `cap`.
     """
     if len(text) > MAX_SYMBOLS:
         raise ValueError(f"a shard must not have more than {MAX_SYMBOLS} symbols")
-    for rows in _Level(text, np.arange(alphabet + 1)).suffixes(cap):
+    for rows in _Level(*_renumbered(text, alphabet)).suffixes(cap):
         yield rows[:, POSITION], rows[:, COMMON]
 
 
+def _renumbered(text: Tape, alphabet: int) -> tuple[Tape, np.ndarray]:
+    """The text without gaps in its alphabet, and its edges. UTF-8 then takes a byte a symbol."""
+    is_used = np.zeros(alphabet, bool)
+    for symbols in text:
+        is_used[symbols] = True
+    codes, dense = np.cumsum(is_used) - 1, Tape(text.spool)
+    codes = codes.astype(np.min_scalar_type(codes[-1]))
+    for symbols in text.drain():
+        dense.append(codes.take(symbols))
+    return dense, np.arange(is_used.sum() + 1)
+
+
 class _Level:
     """One text of the recursion. Two `edges` enclose one symbol, or at most a block of suffixes."""
 
     def __init__(self, text: Tape, edges: np.ndarray):
         self.text, self.edges, self.spool = text, edges, text.spool
+        self._dtype = np.min_scalar_type(edges[-1] - 1)
+        self._head_symbols = 4 * HEAD // self._dtype.itemsize
 
     def suffixes(self, cap: int = 0) -> Iterator[np.ndarray]:
         ranks = self._valley_ranks()
         seeds = sort_rows(self.spool, self._valleys(ranks, cap), RANK, len(ranks))
         ranks.clear()
-        return (rows for rows, _ in self._induce(_compared(seeds, cap) if cap else seeds, cap))
+        seeds = self._compared(seeds, cap) if cap else seeds
+        return (rows for rows, _ in self._induce(seeds, cap))
+
+    def carried(self, rows: np.ndarray) -> np.ndarray:
+        """A view of the symbols in some tuples."""
+        return rows.view(self._dtype)[:, self._head_symbols :]
+
+    def predecessors(self, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The tuples of the suffixes that start one symbol before the chosen ones."""
+        rows = rows.take(chosen, axis=0)
+        earlier = np.empty_like(rows)
+        earlier.reshape(-1).view(self._dtype)[1:] = rows.reshape(-1).view(self._dtype)[:-1]
+        earlier[:, POSITION], earlier[:, RANK] = rows[:, POSITION] - 1, rows[:, RANK]
+        carried = self.carried(earlier)
+        carried[:, 0] = 0
+        spent = np.flatnonzero(carried[:, BEFORE] == 0)
+        if len(spent):
+            needed = earlier[spent, POSITION, None] + np.arange(-SYMBOL, 1)
+            positions, uses = np.unique(needed, return_inverse=True)
+            carried[spent] = self._symbols(positions)[uses].reshape(needed.shape)
+        return earlier
+
+    def common_prefix(self, one: int, other: int, cap: int) -> int:
+        """How many symbols the suffixes at two positions share, read from the text."""
+        differs = self._symbols(one + np.arange(cap)) != self._symbols(other + np.arange(cap))
+        return np.append(differs, True).argmax()
 
     def _valley_ranks(self) -> Tape:
         """Each valley's rank among the valleys, in text order."""
@@ -66,9 +108,8 @@ class _Level:
         def ranked() -> Iterator[np.ndarray]:
             above = len(names)
             for rows in _Level(names, edges).suffixes():
-                rows[:, RANK] = above - 1 - np.arange(len(rows))
+                yield _heads(rows[:, POSITION], above - 1 - np.arange(len(rows)))
                 above -= len(rows)
-                yield rows[:, : RANK + 1]
 
         by_position = sort_rows(self.spool, ranked(), POSITION, len(names))
         names.clear()
@@ -82,14 +123,13 @@ class _Level:
             nonlocal count
             seen, last_rank = 0, -1
             for rows, rising in self._induce(self._valleys()):
-                rows = rows[rising & (rows[:, BEFORE] > rows[:, SYMBOL]), : RANK + 1]
+                carried = self.carried(rows)
+                rows = rows.compress(rising & (carried[:, BEFORE] > carried[:, SYMBOL]), axis=0)
                 if len(rows):
-                    is_new = np.diff(rows[:, RANK], prepend=last_rank) != 0
-                    last_rank = rows[-1, RANK]
-                    rows[:, RANK] = count + np.cumsum(is_new)
-                    splitters.extend(rows[-seen % spacing :: spacing, RANK])
-                    seen, count = seen + len(rows), int(rows[-1, RANK])
-                    yield rows
+                    names = count + _running_count(rows[:, RANK], last_rank)
+                    splitters.extend(names[-seen % spacing :: spacing])
+                    seen, count, last_rank = seen + len(rows), int(names[-1]), rows[-1, RANK]
+                    yield _heads(rows[:, POSITION], names)
 
         by_position = sort_rows(self.spool, counted_from_top(), POSITION, len(self.text))
         alone = count + 1 - np.array(splitters, np.int64)
@@ -104,63 +144,58 @@ class _Level:
         return tape
 
     def _valleys(self, ranks: Tape | None = None, cap: int = 0) -> Iterator[np.ndarray]:
-        """The valleys' tuples, last block first, with their first `cap` symbols appended."""
+        """The valleys' tuples, last block first, with at least `cap` further symbols appended."""
         rises_after, unranked = True, len(ranks or ())
-        ahead = cap + cap % 2
+        behind, ahead = self._head_symbols + SYMBOL, cap + -cap % 4
         for end in range(len(self.text), 0, -self.spool.block_rows):
             start = max(0, end - self.spool.block_rows)
-            symbols = self._symbols(np.arange(start - CARRIED + 1, end + ahead + 1))
-            slope = np.diff(symbols[CARRIED - 2 : CARRIED + end - start])
-            turns = np.flatnonzero(slope)
-            rises = np.append(slope[turns] > 0, rises_after)
-            rises_after = rises[int(slope[0] != 0)]
-            found = turns[~rises[:-1] & rises[1:] & (turns < end - start)]
+            symbols = self._symbols(np.arange(start - behind, end + ahead + 1))
+            around = symbols[behind - 1 : behind + end - start + 1]
+            turns = np.flatnonzero(around[1:] != around[:-1])
+            rises = np.append((around[1:] > around[:-1])[turns], rises_after)
+            rises_after = rises[int(around[0] != around[1])]
+            found = turns.compress(~rises[:-1] & rises[1:] & (turns < end - start))
             if not len(found):
                 continue
-            rows = np.zeros((len(found), WIDTH + ahead // 2), np.int32)
-            rows[:, POSITION] = start + found
-            rows[:, SYMBOL:WIDTH] = sliding_window_view(symbols, CARRIED)[found, ::-1]
+            rows = stretches(symbols, found, behind + 1 + ahead).view(np.int32)
+            rows[:, POSITION], rows[:, RANK] = start + found, 0
             if ranks:
                 rows[:, RANK] = ranks.take(np.arange(unranked - len(found), unranked))
                 unranked -= len(found)
-            if cap:
-                narrow = symbols[CARRIED - 1 :].astype(np.int16)
-                rows[:, WIDTH:] = sliding_window_view(narrow, ahead)[found].view(np.int32)
             yield rows
 
+    def _compared(self, valleys: Iterator[np.ndarray], cap: int) -> Iterator[np.ndarray]:
+        """Trade the symbols appended to sorted valleys for their COMMON values."""
+        first, last = self._head_symbols + SYMBOL, 0
+        for rows in valleys:
+            symbols = rows.view(self._dtype)
+            differs = np.empty(symbols.shape, bool)
+            differs[0], last = symbols[0] != last, symbols[-1].copy()
+            np.not_equal(symbols[1:], symbols[:-1], out=differs[1:])
+            differs[:, :first], differs[:, first + cap] = False, True
+            rows[:, COMMON] = differs.argmax(axis=1) - first
+            yield symbols[:, : first + 1].copy().view(np.int32)
+
     def _symbols(self, positions: np.ndarray) -> np.ndarray:
-        """The symbols at ascending positions; the final 0 goes on beyond the end."""
-        symbols = self.text.take(np.clip(positions, 0, len(self.text) - 1)).astype(np.int32)
-        symbols[positions < 0] = NO_SYMBOL
+        """The symbols at ascending positions, which may lie outside the text."""
+        symbols = np.zeros(len(positions), self._dtype)
+        low, high = np.searchsorted(positions, [0, len(self.text)])
+        if low < high:
+            symbols[low:high] = self.text.take(positions[low:high])
         return symbols
 
-    def _induce(self, valleys: Iterator[np.ndarray], cap: int = 0) -> Iterator[
-        tuple[np.ndarray, ...]
-    ]:
+    def _induce(
+        self, valleys: Iterator[np.ndarray], cap: int = 0
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All tuples in descending order, and which of them are rising."""
         seeds, falling = BucketQueue(self.spool, self.edges), BucketQueue(self.spool, self.edges)
         for rows in valleys:
-            seeds.push(rows[:, SYMBOL], rows)
+            seeds.push(self.carried(rows)[:, SYMBOL], rows)
         for bucket, rows, induced in _Sweep(self, UPWARD, cap).run(seeds):
             falling.buckets[bucket].append(rows.compress(induced, axis=0))
         for _, rows, induced in _Sweep(self, DOWNWARD, cap).run(falling):
             yield rows, induced
 
-    def predecessors(self, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The tuples of the suffixes that start one symbol before the chosen ones."""
-        rows = rows.take(chosen, axis=0)
-        earlier = np.empty_like(rows)
-        earlier.reshape(-1)[:-1] = rows.reshape(-1)[1:]
-        earlier[:, -1] = NOT_CARRIED
-        earlier[:, POSITION], earlier[:, RANK] = rows[:, POSITION] - 1, rows[:, RANK]
-        earlier[:, RUN] = (rows[:, BEFORE] == rows[:, SYMBOL]) * rows[:, RUN] + 1
-        spent = np.flatnonzero(earlier[:, BEFORE] == NOT_CARRIED)
-        if len(spent):
-            needed = earlier[spent, POSITION, None] - np.arange(CARRIED)
-            positions, uses = np.unique(needed, return_inverse=True)
-            earlier[spent, SYMBOL:] = self._symbols(positions)[uses].reshape(needed.shape)
-        return earlier
-
 
 class _Sweep:
     """One pass over the symbols, which pops each bucket's induced suffixes and then its seeds."""
@@ -168,136 +203,164 @@ class _Sweep:
     def __init__(self, level: _Level, step: int, cap: int):
         self._level, self._step, self._rank = level, step, 0
         self._queue = BucketQueue(level.spool, level.edges)
-        self._prefixes = _CommonPrefixes(level.edges[-1], cap) if cap else None
+        self._prefixes = _CommonPrefixes(level, cap) if cap else None
 
     def run(self, seeds: BucketQueue) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Blocks in the order of the sweep: their bucket, their tuples, and which were induced."""
-        edges = self._level.edges
-        for bucket in range(len(edges) - 1)[:: self._step]:
+        edges = self._level.edges.tolist()
+        # Upwards the lowest bucket holds the final 0; downwards only what starts before the text.
+        for bucket in range(int(self._step == DOWNWARD), len(edges) - 1)[:: self._step]:
             queued, given = self._queue.buckets[bucket], seeds.buckets[bucket]
             if edges[bucket + 1] - edges[bucket] == 1:
                 for induced, blocks in (True, queued.drain()), (False, given.drain(self._step)):
-                    for rows in self._stream(blocks, induced):
+                    for rows in self._stream(blocks, edges[bucket], induced):
                         yield bucket, rows, np.full(len(rows), induced)
             elif len(queued) or len(given):
                 yield bucket, *self._settle(queued, given, edges[bucket], edges[bucket + 1])
+        self._queue.buckets[0].clear()
 
-    def _stream(self, blocks: Iterator[np.ndarray], induced: bool) -> Iterator[np.ndarray]:
+    def _stream(
+        self, blocks: Iterator[np.ndarray], symbol: int, induced: bool
+    ) -> Iterator[np.ndarray]:
         """Suffixes with the same first symbol arrive in order, however many they are."""
-        last = None
+        last_rank = -1
         for rows in blocks:
-            is_new = changes(rows[:, RANK])
-            is_new[0], last = rows[0, RANK] != last, rows[-1, RANK]
-            rows[:, RANK] = self._rank + np.cumsum(is_new)
-            self._rank = int(rows[-1, RANK])
-            chosen = np.flatnonzero(self._induces(rows, induced))
-            earlier = self._level.predecessors(rows, chosen)
             if self._prefixes:
-                self._prefixes.mend(rows, induced, self._step)
-                earlier[:, COMMON] = self._prefixes.induce(rows, chosen)
-            self._queue.push(earlier[:, SYMBOL], earlier)
+                self._prefixes.mend(rows, symbol, induced, self._step)
+            else:
+                ranks = self._rank + _running_count(rows[:, RANK], last_rank)
+                last_rank, self._rank = rows[-1, RANK], int(ranks[-1])
+                rows[:, RANK] = ranks
+            before = self._level.carried(rows)[:, BEFORE].copy()
+            self._push_predecessors(rows, before, self._induces(before, symbol, induced))
             yield rows
 
     def _settle(self, queued: Tape, given: Tape, low: int, high: int) -> tuple[np.ndarray, ...]:
         """Order a bucket of many symbols, with all the suffixes that it induces into itself.
 
         Within a symbol come those induced from earlier buckets, those induced here, then the seeds.
-        Those induced here are in the order of their inducers, which doubling follows to the end.
+        Each of the three is in order already.
+        """
+        origins = np.repeat([QUEUED, SEED], [len(queued), len(given)])
+        rows = np.concatenate([*queued.drain(), *given.drain(self._step)])
+        offspring = self._offspring(rows, origins, low, high)
+        rows = np.concatenate([rows, offspring])
+        keys = self._keys(rows, np.append(origins, np.full(len(offspring), INDUCED_HERE)), low)
+        keys = np.sort(keys + np.arange(len(rows)))
+        rows, keys = rows.take(keys & 2**32 - 1, axis=0), keys >> 32
+        rows[:, RANK] = self._rank + np.cumsum(changes(keys, rows[:, RANK]), dtype=np.int32)
+        self._rank = int(rows[-1, RANK])
+
+        induced, (before, symbol) = keys & 3 != SEED, self._level.carried(rows).T[BEFORE:].copy()
+        leaves = (before < low) | (high <= before)
+        self._push_predecessors(rows, before, self._induces(before, symbol, induced) & leaves)
+        return rows, induced
+
+    def _offspring(self, rows: np.ndarray, origins: np.ndarray, low: int, high: int) -> np.ndarray:
+        """The suffixes that a bucket induces into itself, ranked and in order.
+
+        They are in the order of their inducers, which doubling follows to the end.
         """
-        origins = np.repeat([0, 2], [len(queued), len(given)])
-        latest = np.concatenate([*queued.drain(), *given.drain()])
-        latest[origins == 2, RANK] *= self._step
-        generations, inducers, induced = [latest], [np.arange(len(latest))], origins == 0
-        while len(latest):
-            stays = (low <= latest[:, BEFORE]) & (latest[:, BEFORE] < high)
-            chosen = np.flatnonzero(self._induces(latest, induced) & stays)
+
+        def staying(rows: np.ndarray, induced: np.ndarray | bool) -> np.ndarray:
+            before, symbol = self._level.carried(rows).T[BEFORE:].copy()
+            stays = (low <= before) & (before < high)
+            return np.flatnonzero(self._induces(before, symbol, induced) & stays)
+
+        roots = staying(rows, origins == QUEUED)
+        latest, origins, chosen = rows.take(roots, axis=0), origins[roots], np.arange(len(roots))
+        if not len(roots):
+            return latest
+        latest[origins == SEED, RANK] *= self._step
+        generations, inducers = [latest], [chosen]
+        while len(chosen):
             inducers.append(sum(map(len, generations[:-1])) + chosen)
-            latest, induced = self._level.predecessors(latest, chosen), True
-            latest[:, RANK] = 0
+            latest = self._level.predecessors(latest, chosen)
+            latest[:, RANK], chosen = 0, staying(latest, True)
             generations.append(latest)
         rows, inducer = np.concatenate(generations), np.concatenate(inducers)
-        origins = np.pad(origins, (0, len(rows) - len(origins)), constant_values=1)
+        origins = np.append(origins, np.full(len(rows) - len(roots), INDUCED_HERE))
 
-        symbols = self._step * (rows[:, SYMBOL].astype(np.int64) - low)
-        order, ranks = _dense_ranks((symbols * 4 + origins << 32) + rows[:, RANK])
-        for _ in range((len(generations) - 2).bit_length()):
+        order, ranks = _dense_ranks(self._keys(rows, origins, low) + rows[:, RANK])
+        for _ in range((len(generations) - 1).bit_length()):
             if ranks[order[-1]] + 1 < len(rows):
                 order, ranks = _dense_ranks(ranks * len(rows) + ranks[inducer])
                 inducer = inducer[inducer]
-        rows[:, RANK] = self._rank + 1 + ranks
-        rows, induced = rows.take(order, axis=0), origins[order] != 2
-        self._rank = int(rows[-1, RANK])
+        rows[:, RANK] = ranks
+        return rows.take(order[order >= len(roots)], axis=0)
 
-        leaves = (rows[:, BEFORE] < low) | (high <= rows[:, BEFORE])
-        chosen = np.flatnonzero(self._induces(rows, induced) & leaves)
-        earlier = self._level.predecessors(rows, chosen)
-        self._queue.push(earlier[:, SYMBOL], earlier)
-        return rows, induced
+    def _keys(self, rows: np.ndarray, origins: np.ndarray, low: int) -> np.ndarray:
+        """Numbers in the order of symbol and origin, with room for a rank in their lower half."""
+        symbols = self._level.carried(rows)[:, SYMBOL].astype(np.int64)
+        return self._step * 4 * (symbols - low) + origins << 32
 
-    def _induces(self, rows: np.ndarray, induced: np.ndarray | bool) -> np.ndarray:
+    def _induces(
+        self, before: np.ndarray, symbol: np.ndarray | int, induced: np.ndarray | bool
+    ) -> np.ndarray:
         """Whether the suffix before each is of the kind that this sweep puts in place."""
-        before = rows[:, BEFORE]
-        return (self._step * (before - rows[:, SYMBOL]) + induced > 0) & (before != NO_SYMBOL)
+        is_ahead = before > symbol if self._step == UPWARD else before < symbol
+        return is_ahead | (induced & (before == symbol))
+
+    def _push_predecessors(self, rows: np.ndarray, before: np.ndarray, wanted: np.ndarray) -> None:
+        chosen = np.flatnonzero(wanted)
+        order, buckets = self._queue.group(before.take(chosen))
+        chosen = chosen.take(order)
+        earlier = self._level.predecessors(rows, chosen)
+        if self._prefixes:
+            earlier[:, COMMON] = self._prefixes.induce(rows, chosen, buckets)
+        self._queue.push_grouped(buckets, earlier)
 
 
 class _CommonPrefixes:
-    """Induces common prefixes along with the order.
+    """Induces common prefixes along with the order, in a text that has one bucket per symbol.
 
     Two suffixes that follow each other in a bucket share one symbol more than their inducers do,
     and those share the least of all the values that were popped between them.
     """
 
-    def __init__(self, alphabet: int, cap: int):
-        self._cap = cap
-        self._least_since = np.full(alphabet, -1, np.int16)
-        self._last, self._last_induced = np.full(WIDTH, NO_SYMBOL), None
+    def __init__(self, level: _Level, cap: int):
+        self._level, self._cap = level, cap
+        self._least_since = np.full(level.edges[-1], -1, np.int32)
+        self._last, self._last_symbol, self._last_induced = np.zeros(HEAD, np.int32), None, None
 
-    def mend(self, rows: np.ndarray, induced: bool, step: int) -> None:
+    def mend(self, rows: np.ndarray, symbol: int, induced: bool, step: int) -> None:
         """Make each value of a popped block refer to the suffix that was popped just before."""
         last, self._last = self._last, rows[-1].copy()
         if step == DOWNWARD and not induced:
             rows[:, COMMON] = np.append(last[COMMON], rows[:-1, COMMON])
-        if last[SYMBOL] != rows[0, SYMBOL]:
+        if symbol != self._last_symbol:
             rows[0, COMMON] = 0
         elif induced != self._last_induced:
-            # A falling and a rising suffix agree for as long as both repeat their first symbol.
-            rows[0, COMMON] = min(last[RUN], rows[0, RUN], self._cap)
-        self._last_induced = induced
-
-    def induce(self, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The values of the predecessors of the chosen rows of a popped block."""
-        common = np.append(rows[:, COMMON], self._cap).astype(np.int16)
-        targets = rows[:, BEFORE].astype(np.int16)[chosen]
-        order = np.argsort(targets, kind="stable")
-        at, targets = chosen[order], targets[order]
-        first = changes(targets)
-        last = np.roll(first, -1)
-        least = np.roll(np.minimum.reduceat(common, at + 1), 1)
+            # Falling and rising suffixes meet once in a bucket, and neither induced the other.
+            neighbours = last[POSITION], rows[0, POSITION]
+            rows[0, COMMON] = self._level.common_prefix(*neighbours, self._cap)
+        self._last_symbol, self._last_induced = symbol, induced
+
+    def induce(self, rows: np.ndarray, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The values of the predecessors of a popped block's rows, chosen by ascending target."""
+        common = np.append(rows[:, COMMON], np.int32(self._cap))
+        least = np.roll(np.minimum.reduceat(common, chosen + 1), 1)
+        first = np.flatnonzero(changes(targets))
+        last, targets = np.roll(first, -1) - 1, targets[first]
         up_to = np.minimum.accumulate(common)
-        least[first] = np.minimum(self._least_since[targets[first]], up_to[at[first]])
+        least[first] = np.minimum(self._least_since[targets], up_to[chosen[first]])
         self._least_since = np.minimum(self._least_since, up_to[-1])
-        self._least_since[targets[last]] = np.minimum.accumulate(common[::-1])[::-1][at[last] + 1]
-        values = np.empty_like(least)
-        values[order] = np.minimum(least + 1, self._cap)
-        return values
-
-
-def _compared(valleys: Iterator[np.ndarray], cap: int) -> Iterator[np.ndarray]:
-    """Trade the first symbols that sorted valleys carry for their COMMON and RUN values."""
-    last = np.full((1, cap), NO_SYMBOL, np.int16)
-    for rows in valleys:
-        ahead = rows[:, WIDTH:].view(np.int16)[:, :cap]
-        rows[:1, COMMON] = _leading(ahead[:1] == last)
-        rows[1:, COMMON] = _leading(ahead[1:] == ahead[:-1])
-        rows[:, RUN] = _leading(ahead == ahead[:, :1])
-        last = ahead[-1:]
-        yield rows[:, :WIDTH]
-
-
-def _leading(matches: np.ndarray) -> np.ndarray:
-    """How many values at the start of each row are true."""
-    first_false = matches.argmin(axis=1)
-    return np.where(matches[np.arange(len(matches)), first_false], matches.shape[1], first_false)
+        self._least_since[targets] = np.minimum.accumulate(common[::-1])[::-1][chosen[last] + 1]
+        return np.minimum(least + 1, self._cap)
+
+
+def _heads(positions: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Tuples that carry no symbols."""
+    rows = np.empty((len(positions), HEAD), np.int32)
+    rows[:, POSITION], rows[:, RANK] = positions, ranks
+    return rows
+
+
+def _running_count(ranks: np.ndarray, last_rank: int) -> np.ndarray:
+    """How often the rank has changed up to each row, given the one before the first."""
+    is_new = changes(ranks)
+    is_new[0] = ranks[0] != last_rank
+    return np.cumsum(is_new, dtype=np.int32)
 
 
 def _dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

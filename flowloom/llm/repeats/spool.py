@@ -6,7 +6,7 @@ Files are written once and read one compressed block at a time, as any cluster f
 from __future__ import annotations
 
 import uuid
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,12 +18,18 @@ from flowloom.llm.tasks import locate
 # Blocks have one row for this many bytes of the budget, so a few of the widest fit beside it.
 BUDGET_PER_ROW = 2**10
 
+# Smaller blocks take in what is appended next, or keeping track of them would outweigh their rows.
+SMALL_BLOCK_BYTES = 2**13
+
 
 class Block:
     """Rows in memory, or their place in a file."""
 
+    __slots__ = ("rows", "count", "dtype", "row_shape", "file", "offset", "size")
+
     def __init__(self, rows: np.ndarray):
-        self.rows, self.count, self.like = rows, len(rows), (rows.dtype, rows.shape[1:])
+        self.rows, self.count = rows, len(rows)
+        self.dtype, self.row_shape = rows.dtype, rows.shape[1:]
         self.file, self.offset, self.size = None, 0, 0
 
 
@@ -62,7 +68,7 @@ class Spool:
             return block.rows
         with self._files.open_input_file(block.file) as file:
             content = self._decoder.decompress(file.read_at(block.size, block.offset))
-        return np.frombuffer(content, block.like[0]).reshape(block.count, *block.like[1])
+        return np.frombuffer(content, block.dtype).reshape(block.count, *block.row_shape)
 
     def release(self, block: Block) -> None:
         if block.file is None:
@@ -93,26 +99,34 @@ class Tape:
     """Rows that are appended at the end, and either read in place or popped from one end."""
 
     def __init__(self, spool: Spool):
-        self.spool, self._blocks, self._length, self._bounds = spool, deque(), 0, None
+        self.spool, self._blocks, self._length, self._bounds = spool, [], 0, None
 
     def __len__(self) -> int:
         return self._length
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return map(self.spool.read, self._blocks)
+
     def append(self, rows: np.ndarray) -> None:
+        self._length, self._bounds = self._length + len(rows), None
+        tail = self._blocks[-1].rows if self._blocks else None
+        if tail is not None and tail.nbytes + rows.nbytes <= SMALL_BLOCK_BYTES:
+            self.spool.release(self._blocks.pop())
+            rows = np.concatenate([tail, rows])
         for start in range(0, len(rows), self.spool.block_rows):
             self._blocks.append(self.spool.keep(rows[start : start + self.spool.block_rows]))
-        self._length, self._bounds = self._length + len(rows), None
 
     def drain(self, step: int = 1) -> Iterator[np.ndarray]:
         """Pop all rows, also those appended meanwhile, about a block at a time; -1 reverses."""
         while self._blocks:
             parts, before = [], self._length
             while self._blocks and before - self._length < self.spool.block_rows:
-                block = self._blocks.popleft() if step > 0 else self._blocks.pop()
-                parts.append(self.spool.read(block)[::step])
+                block = self._blocks.pop(0 if step > 0 else -1)
+                parts.append(self.spool.read(block))
                 self.spool.release(block)
                 self._length, self._bounds = self._length - block.count, None
-            yield np.concatenate(parts)
+            rows = np.concatenate(parts[::step])
+            yield rows if step > 0 else rows.take(np.arange(len(rows))[::-1], axis=0)
 
     def clear(self) -> None:
         while self._blocks:
@@ -143,15 +157,25 @@ class BucketQueue:
         self.buckets = [Tape(spool) for _ in edges[1:]]
 
     def push(self, keys: np.ndarray, rows: np.ndarray) -> None:
+        order, buckets = self.group(keys)
+        self.push_grouped(buckets, rows.take(order, axis=0))
+
+    def group(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stable order that brings the keys of each bucket together, and their buckets."""
         if self._width:
             buckets = keys // self._width
         else:
             buckets = np.searchsorted(self._edges, keys, "right") - 1
-        order = np.argsort(buckets.astype(np.min_scalar_type(len(self.buckets))), kind="stable")
-        buckets, rows = buckets[order], rows.take(order, axis=0)
-        cuts = [*np.flatnonzero(changes(buckets)).tolist(), len(rows)]
-        for start, end in zip(cuts, cuts[1:]):
-            self.buckets[buckets[start]].append(rows[start:end])
+        buckets = buckets.astype(np.min_scalar_type(len(self.buckets)))
+        order = np.argsort(buckets, kind="stable")
+        return order, buckets.take(order)
+
+    def push_grouped(self, buckets: np.ndarray, rows: np.ndarray) -> None:
+        """`push` for rows that are in the order of `group`."""
+        starts = np.flatnonzero(changes(buckets))
+        cuts = [*starts.tolist(), len(rows)]
+        for bucket, start, end in zip(buckets[starts].tolist(), cuts, cuts[1:]):
+            self.buckets[bucket].append(rows[start:end])
 
 
 def sort_rows(
@@ -162,11 +186,11 @@ def sort_rows(
     for rows in blocks:
         queue.push(rows[:, column], rows)
     buckets = (np.concatenate(list(bucket.drain())) for bucket in queue.buckets if len(bucket))
-    return (_in_slots(rows, rows[:, column] % spool.block_rows) for rows in buckets)
+    return (_in_slots(rows, rows[:, column] - rows[:, column].min()) for rows in buckets)
 
 
 def _in_slots(rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """The rows in the order of their small, distinct numbers, without comparing any."""
     owners = np.full(slots.max() + 1, -1)
     owners[slots] = np.arange(len(rows))
-    return rows.take(owners[owners >= 0], axis=0)
+    return rows.take(owners.compress(owners >= 0), axis=0)
