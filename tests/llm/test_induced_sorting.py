@@ -12,11 +12,13 @@ from flowloom.llm.repeats.induced_sorting import sorted_suffixes
 from flowloom.llm.repeats.spool import Spool, Tape
 
 
-def assert_sorted(symbols: list[int], cap: int, folder, memory_bytes: int) -> None:
+def assert_sorted(
+    symbols: list[int], cap: int, folder, memory_bytes: int, alphabet: int = 41
+) -> None:
     with Spool(folder.as_uri(), memory_bytes) as spool:
         text = Tape(spool)
         text.append(np.array([*symbols, 0], np.int16))
-        found = [pair for block in sorted_suffixes(text, 41, cap) for pair in zip(*block)]
+        found = [pair for block in sorted_suffixes(text, alphabet, cap) for pair in zip(*block)]
     order = sorted(range(len(symbols)), key=lambda start: symbols[start:], reverse=True)
     suffixes = [[], *(symbols[start:] for start in order)]
     common = [min(cap, len(os.path.commonprefix(pair))) for pair in zip(suffixes, suffixes[1:])]
@@ -53,6 +55,45 @@ def test_hard_texts(tmp_path, symbols):
     assert_sorted(symbols, 100, tmp_path, 2**14)
 
 
+@pytest.mark.parametrize("alphabet", [256, 257, 258, 1000])
+def test_alphabets_that_just_fit_a_byte_or_do_not(tmp_path, alphabet):
+    every = np.random.default_rng(alphabet).permutation(np.arange(1, alphabet)).tolist()
+    symbols = [*every, *sorted(every), *every[:150], *sorted(every, reverse=True), *every]
+    assert_sorted(symbols, 100, tmp_path, 2**16, alphabet)
+
+
+def test_more_names_than_two_bytes_can_number(tmp_path):
+    half = np.random.default_rng(2).integers(1, 60, 250_000).astype(np.int16)
+    symbols = np.concatenate([half, half[:30_000], np.zeros(1, np.int16)])
+    with Spool(tmp_path.as_uri(), 2**24) as spool:
+        text = Tape(spool)
+        text.append(symbols)
+        positions, common = map(np.concatenate, zip(*sorted_suffixes(text, 60, 20)))
+    assert np.array_equal(np.sort(positions), np.arange(len(symbols) - 1))
+
+    # Suffixes are in order exactly if their first symbols, then the ranks of their rests, are.
+    ranks = np.zeros(len(symbols), np.int64)
+    ranks[positions] = np.arange(len(positions), 0, -1)
+    keys = symbols[positions].astype(np.int64) * len(symbols) + ranks[positions + 1]
+    assert (np.diff(keys) < 0).all()
+    beginnings = symbols.take(positions[:, None] + np.arange(20), mode="clip")
+    shared = np.logical_and.accumulate(beginnings[1:] == beginnings[:-1], axis=1).sum(axis=1)
+    assert np.array_equal(common[1:], shared)
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_tape_keeps_the_order_of_small_appends_through_spills(tmp_path, step):
+    rows = np.arange(12_000, dtype=np.int32).reshape(-1, 4)
+    with Spool(tmp_path.as_uri(), 2**14) as spool:
+        tape = Tape(spool)
+        for part in np.array_split(rows, 700):
+            tape.append(part)
+        assert spool.spilled_bytes and np.array_equal(np.concatenate(list(tape)), rows)
+        assert np.array_equal(tape.take(np.arange(5, len(rows), 97)), rows[5::97])
+        assert np.array_equal(np.concatenate(list(tape.drain(step))), rows[::step])
+        assert not len(tape)
+
+
 def test_memory_stays_far_below_what_the_tuples_take(tmp_path):
     symbols = np.tile(np.random.default_rng(1).integers(1, 5, 100_000).astype(np.int16), 2)
     tracemalloc.start()
