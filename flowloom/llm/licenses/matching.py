@@ -3,15 +3,18 @@
 import re
 from collections.abc import Sequence
 from difflib import SequenceMatcher
+from itertools import takewhile
 
 import zstandard
 
 from flowloom.llm.licenses.templates import Template
 
 # A version number is one word, so that 2.1 is never taken for 2.
-TERM = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+TERM = re.compile(r"(\d+(?:\.\d+)+|[^\W_]+)([.!?;]\s)?")
+STOP = "."
 
-# Added this many words or fewer before the deciding ones, these turn a notice into its opposite.
+# Added this many words or fewer before the deciding ones, and in the same sentence, these turn a
+# notice into its opposite.
 NEGATIONS = frozenset({"no", "not", "never", "neither", "nor", "cannot", "isn", "aren", "wasn"})
 NEGATION_REACH = 6
 
@@ -20,8 +23,12 @@ RESEMBLANCE = 0.4
 
 
 def terms(text: str) -> list[str]:
-    """The words without case, punctuation, comment marks or line breaks; 3.0 is the same as 3."""
-    return [term.removesuffix(".0") for term in TERM.findall(text.lower())]
+    """The words without case, punctuation, comment marks or line breaks; 3.0 is the same as 3.
+
+    Only a word that ends a sentence keeps a `STOP`.
+    """
+    found = TERM.findall(text.lower())
+    return [term.removesuffix(".0") + STOP * bool(stop) for term, stop in found]
 
 
 class Sizer:
@@ -47,14 +54,15 @@ class Notice:
         self.license, self.words, self.deciding = template.license, [], []
         for index, part in enumerate(re.split(r"[\[\]]", template.wording)):
             start = len(self.words)
-            self.words += terms(part)
+            self.words += _bare(terms(part))
             if index % 2:
                 self.deciding.append((start, len(self.words)))
         self.deciding = self.deciding or [(0, len(self.words))]
         self.sizer = Sizer(self.words)
 
-    def compare(self, words: list[str]) -> tuple[dict, slice]:
-        """The `status`, `missing` and `added` words of the most alike stretch of `words`."""
+    def compare(self, block: list[str]) -> tuple[dict, slice]:
+        """The `status`, `missing` and `added` words of the most alike stretch of some `terms`."""
+        words = _bare(block)
         *matches, _ = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()
         if not matches:
             return {"status": "unconfirmed", "missing": self.words, "added": []}, slice(0, 0)
@@ -67,7 +75,8 @@ class Notice:
         def stands(start: int, end: int) -> bool:
             if not any(own <= start and end <= own + size for own, _, size in matches):
                 return False
-            before = range(max(0, place[start] - NEGATION_REACH), place[start])
+            reach = range(max(0, place[start] - NEGATION_REACH), place[start])
+            before = takewhile(lambda at: not block[at].endswith(STOP), reversed(reach))
             return not any(words[at] in NEGATIONS for at in before if at not in matched)
 
         if not all(stands(*span) for span in self.deciding):
@@ -100,7 +109,8 @@ class Matcher:
             words = [*words[: stretch.start], *finding["added"], *words[stretch.stop :]]
         return found
 
-    def _best(self, words: list[str]) -> tuple[dict, slice] | None:
+    def _best(self, block: list[str]) -> tuple[dict, slice] | None:
+        words = _bare(block)
         plain = self._plain.size(words)
         savings = [plain - notice.sizer.size(words) for notice in self._notices]
         podium = sorted({saved for saved in savings if saved > 0}, reverse=True)[: self._winners]
@@ -108,7 +118,7 @@ class Matcher:
         for rank, saved in enumerate(podium, 1):
             tied = [notice for notice, own in zip(self._notices, savings) if own == saved]
             for notice in tied:
-                comparison, stretch = notice.compare(words)
+                comparison, stretch = notice.compare(block)
                 finding = {"license": notice.license, "rank": rank, "saved_bytes": saved}
                 if comparison["status"] != "unconfirmed":
                     return finding | comparison, stretch
@@ -120,5 +130,9 @@ class Matcher:
         return self._plain.size(notice.words) - notice.sizer.size(notice.words)
 
 
+def _bare(block: Sequence[str]) -> list[str]:
+    return [term.removesuffix(STOP) for term in block]
+
+
 def _spelled(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()

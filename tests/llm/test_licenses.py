@@ -40,7 +40,11 @@ def test_every_template_is_found_amid_other_text_however_it_is_wrapped(spark):
         ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
         ("Use it under the GNU General Public License, version 2.", ["GPL-2.0"]),
         ("Under the MIT license or the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
+        ("No warranty. Licensed under the MIT License.", ["MIT"]),
+        ("Generated file, do not edit. SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]),
+        ("Do not copy; all rights reserved.", ["Proprietary"]),
         ("This work is not licensed under the MIT License.", []),
+        ("Take note. It is no longer licensed under the MIT License.", []),
         ("This work is licensed under the Apache License, Version 1.1.", []),
         ("This work is licensed under the GNU General Public License, version 2.5.", []),
         (plain(GRANTS["MIT"]).replace("without restriction", "without commercial use"), []),
