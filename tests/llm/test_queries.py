@@ -1,7 +1,10 @@
 """The corpus queries and the pipeline on a typical dataset."""
 
 from collections import Counter
+from hashlib import sha256
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -23,14 +26,50 @@ def test_query_matches_its_sql(spark, typical_dir, query, statement):
     assert_matches_sql(query(spark, typical_dir), typical_dir, statement)
 
 
+def utf8_texts(spark, data_dir: str) -> dict[int, bytes]:
+    rows = queries.read_documents(spark, data_dir).orderBy("doc_id").collect()
+    return {row.doc_id: (row.text or "").encode() for row in rows}
+
+
+def test_suffix_array_dedup_matches_a_set_of_all_windows(spark, typical_dir):
+    seen, expected = set(), []
+    for doc_id, text in utf8_texts(spark, typical_dir).items():
+        gone = np.zeros(len(text), bool)
+        for start in range(len(text) - 99):
+            window = text[start : start + 100]
+            if window in seen:
+                gone[start : start + 100] = True
+            seen.add(window)
+        spans = np.count_nonzero(np.diff(gone, prepend=False) & gone)
+        kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+        expected.append((doc_id, len(text), gone.sum(), spans, sha256(kept).hexdigest()))
+    assert any(spans for *_, spans, _ in expected)
+    assert sorted(map(tuple, queries.suffix_array_dedup(spark, typical_dir).collect())) == expected
+
+
+def test_minhash_dedup_matches_a_comparison_of_all_pairs(spark, typical_dir):
+    sets = {}
+    for doc_id, text in utf8_texts(spark, typical_dir).items():
+        words = text.lower().split()
+        starts = range(max(len(words) - 3, bool(words)))
+        sets[doc_id] = {b" ".join(words[start : start + 4]) for start in starts}
+    roots = {doc_id: doc_id for doc_id in sets}
+    for (one, left), (other, right) in combinations(sets.items(), 2):
+        shared = len(left & right)
+        if 0 < 100 * shared >= 80 * (len(left) + len(right) - shared):
+            low, high = sorted([roots[one], roots[other]])
+            roots = {doc_id: low if root == high else root for doc_id, root in roots.items()}
+    expected = [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()]
+    assert not all(kept for *_, kept in expected)
+    assert sorted(map(tuple, queries.minhash_dedup(spark, typical_dir).collect())) == expected
+
+
 def test_held_out_languages_are_right_and_hardly_any_is_rejected(spark, typical_dir):
     labels = queries.read_documents(spark, typical_dir).select("doc_id", "lang")
-    rows = queries.language_id(spark, typical_dir).where("held_out").join(
-        labels, "doc_id"
-    ).collect()
-    assert sum(
-        row.lang_pred == row.lang and not row.rejected for row in rows
-    ) > 0.98 * len(rows) > 0
+    held_out = queries.language_id(spark, typical_dir).where("held_out")
+    rows = held_out.join(labels, "doc_id").collect()
+    right = sum(row.lang_pred == row.lang and not row.rejected for row in rows)
+    assert right > 0.98 * len(rows) > 0
 
 
 def test_every_license_line_is_confirmed(spark, typical_dir):
