@@ -63,7 +63,8 @@ def write_archives(
 
     frames = map_batches(rows, archive, "frame binary").select(F.col("frame").cast("string"))
     separator = skippable_frame(SKIPPABLE_MAGICS[0]).decode("ascii")
-    frames.write.text(folder, compression="none", lineSep=separator)
+    # A task's frames need the dictionary at their start, so they must not roll over to a new file.
+    frames.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=separator)
 
 
 def page_id_of(record_id: Column) -> Column:

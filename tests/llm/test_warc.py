@@ -99,3 +99,10 @@ def test_damage_is_reported_and_costs_as_little_as_possible(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     write_archives(table(spark, PAGES, []), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).collect() == []
+
+
+def test_records_stay_with_their_dictionary_if_the_session_limits_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "30"})
+    rows = [(n, None, f"<p>{prose(n, 80)}</p>") for n in range(200)]
+    write_archives(table(spark, PAGES, rows), str(tmp_path / "archives"))
+    assert rows_of(read_archives(spark, str(tmp_path / "archives")), "error") == [(None,)] * 200
