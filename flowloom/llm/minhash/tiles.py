@@ -11,12 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowloom.llm.arrays import Batches, sorted_groups, utf8
+from flowloom.llm.arrays import Batches, changes, sorted_groups, utf8
 from flowloom.llm.minhash.signatures import MinHash
 from flowloom.llm.steps import store
 from flowloom.llm.tasks import map_batches
 
 BLOCK_DOCUMENTS = 256
+
+# Shingle sets take some 30 times their text to build, so a tile's are built two portions at a time.
+PORTION_BYTES = 2 * 2**20
+
 SEATS = "tile long, side int, doc_id long, component long, signature binary"
 
 
@@ -63,9 +67,9 @@ def suspects(seats: DataFrame, minhash: MinHash) -> DataFrame:
 
     def sift(batches: Batches) -> Batches:
         for tile in sorted_groups(batches, "tile"):
-            left, right = _plausible_pairs(tile, minhash)
-            if len(left):
-                yield tile.take(np.union1d(left, right))
+            pairs = _plausible_pairs(tile, minhash)
+            if len(pairs):
+                yield tile.take(np.unique(pairs))
 
     in_order = seats.select("tile", "side", "doc_id", "component", "signature")
     return map_batches(_by_tile(in_order), sift, SEATS)
@@ -91,20 +95,32 @@ def _by_tile(seats: DataFrame) -> DataFrame:
     return seats.repartition("tile").sortWithinPartitions("tile", "doc_id")
 
 
-def _plausible_pairs(tile: pa.RecordBatch, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
+def _plausible_pairs(tile: pa.RecordBatch, minhash: MinHash) -> np.ndarray:
     side, component = tile["side"].to_numpy(), tile["component"].to_numpy()
     words = signature_words(tile["signature"])
     left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
     rows, columns = np.nonzero(minhash.plausible(words[left, None], words[None, right]))
     left, right = left[rows], right[columns]
     wanted = (component[left] != component[right]) & ((side[left] != 0) | (left < right))
-    return left[wanted], right[wanted]
+    return np.column_stack([left, right])[wanted]
 
 
 def _spanning_links(tile: pa.RecordBatch, minhash: MinHash) -> Iterator[tuple[int, int]]:
-    sets, ids = minhash.exact_sets(tile["text"]), tile["doc_id"].to_numpy()
-    component = tile["component"].to_numpy().copy()
-    for left, right in zip(*_plausible_pairs(tile, minhash)):
-        if component[left] != component[right] and minhash.linked(sets[left], sets[right]):
-            component[component == component[right]] = component[left]
-            yield max(ids[left], ids[right]), min(ids[left], ids[right])
+    ids, component = tile["doc_id"].to_numpy(), tile["component"].to_numpy().copy()
+    for pairs in _by_portions(_plausible_pairs(tile, minhash), tile["text"]):
+        unsettled = pairs[component[pairs[:, 0]] != component[pairs[:, 1]]]
+        if not len(unsettled):
+            continue
+        rows = np.unique(unsettled)
+        sets = dict(zip(rows.tolist(), minhash.exact_sets(tile["text"].take(rows))))
+        for left, right in unsettled.tolist():
+            if component[left] != component[right] and minhash.linked(sets[left], sets[right]):
+                component[component == component[right]] = component[left]
+                yield max(ids[left], ids[right]), min(ids[left], ids[right])
+
+
+def _by_portions(pairs: np.ndarray, texts: pa.Array) -> list[np.ndarray]:
+    """The pairs, grouped by the two portions of `texts` in which their ends begin."""
+    portion = utf8(texts)[1] // PORTION_BYTES
+    pairs = pairs[np.lexsort(portion[pairs].T)]
+    return np.split(pairs, np.flatnonzero(changes(*portion[pairs].T))[1:])

@@ -118,3 +118,22 @@ def test_a_passage_that_many_share_does_not_keep_them_in_its_bucket(spark):
     members = table(spark, "bucket long, doc_id long, component long", rows)
     staying = thin_out(members, documents(spark, texts), MinHash(), crowd=10)
     assert rows_of(staying, "bucket", "doc_id") == [(1, 7), (1, 300), (2, 8), (2, 9)]
+
+
+def test_a_tile_of_long_texts_is_compared_in_portions(monkeypatch):
+    texts = pa.array([f"{prose(doc_id % 3, 400)} {doc_id}" for doc_id in range(40)])
+    ids, minhash, exact_sets, sizes = range(len(texts)), MinHash(), MinHash.exact_sets, []
+    signatures = [words.tobytes() for words in minhash.sketch(texts)[2]]
+    tile = pa.record_batch(
+        {"side": [0] * 40, "doc_id": ids, "component": ids, "signature": signatures, "text": texts}
+    )
+
+    def measured(self, some):
+        sizes.append(some.nbytes)
+        return exact_sets(self, some)
+
+    monkeypatch.setattr(MinHash, "exact_sets", measured)
+    monkeypatch.setattr(tiles, "PORTION_BYTES", texts.nbytes // 10)
+    links = list(tiles._spanning_links(tile, minhash))
+    assert smallest_in_reach(ids, links) == {doc_id: doc_id % 3 for doc_id in ids}
+    assert len(links) == 37 and max(sizes) < texts.nbytes / 4
