@@ -23,7 +23,7 @@ from flowloom.operators.ranking import number_rows
 PIECES_PER_SHARD = 20_000
 
 PLACEMENTS = (
-    "doc_id long, size long, start long, length long,"
+    "doc_id long, size long, start long, length long, serial long,"
     " sequence_id long, position long, capacity long, filled long"
 )
 
@@ -57,12 +57,56 @@ def pack_documents(
 
     Pieces are dealt out by length, so all shards get the same blend and pack equally well.
     """
+    _check_options(costs, pieces_per_shard)
+    sizes = docs.select(long_id(), F.greatest(size.cast("long"), F.lit(0)).alias("size"))
+    pieces, count = store_counting(_pieces(sizes, max(costs)), F.col("length") > 0)
+    placed = _place(pieces.where("length > 0"), costs, math.ceil(count / pieces_per_shard))
+    return placed.unionByName(pieces.where("length = 0"), True).drop("serial")
+
+
+def pack_tokens(
+    docs: DataFrame,
+    tokens: Column,
+    padding: int,
+    costs: Mapping[int, float] = DEFAULT_COSTS,
+    pieces_per_shard: int = PIECES_PER_SHARD,
+) -> DataFrame:
+    """The sequences that `pack_documents` lays out, filled from each row's array of `tokens`.
+
+    A `sequence_id` has `capacity` `tokens`, of which all after the first `filled` are `padding`.
+    Its `pieces` list `position`, `doc_id`, `start` and `length` in order, for attention masks.
+    Repeated rows and those without an id are packed too; null or empty arrays are in no sequence.
+    """
+    _check_options(costs, pieces_per_shard)
+    whole = docs.select(long_id(), tokens.cast("array<int>").alias("tokens"))
+    sizes = whole.withColumn("size", F.array_size("tokens").cast("long")).where("size > 0")
+    own = F.slice("tokens", F.col("start").cast("int") + 1, F.col("length").cast("int"))
+    pieces, count = store_counting(_pieces(sizes, max(costs)).withColumn("tokens", own))
+    placed = _place(pieces.drop("tokens"), costs, math.ceil(count / pieces_per_shard))
+
+    piece = F.struct("position", "doc_id", "start", "length", "tokens")
+    sequences = (
+        placed.join(pieces.select("serial", "tokens"), "serial")
+        .groupBy("sequence_id", "capacity", "filled")
+        .agg(F.sort_array(F.array_agg(piece)).alias("pieces"))
+    )
+    blank = F.array_repeat(F.lit(padding), (F.col("capacity") - F.col("filled")).cast("int"))
+    return sequences.withColumns(
+        {
+            "tokens": F.concat(F.flatten("pieces.tokens"), blank),
+            "pieces": F.transform("pieces", lambda piece: piece.dropFields("tokens")),
+        }
+    )
+
+
+def _check_options(costs: Mapping[int, float], pieces_per_shard: int) -> None:
     if not costs or min(costs) < 1 or pieces_per_shard < 1:
         raise ValueError("sequence lengths and pieces_per_shard must be positive")
-    pieces, count = store_counting(_pieces(docs, size, max(costs)), F.col("length") > 0)
-    shards = max(1, math.ceil(count / pieces_per_shard))
-    order = [F.col("length").desc(), "doc_id", "size", "start", "repeat"]
-    dealt = number_rows(pieces.where("length > 0"), order)
+
+
+def _place(pieces: DataFrame, costs: Mapping[int, float], shards: int) -> DataFrame:
+    """Deal the pieces out to the shards, longest first, and pack each shard."""
+    dealt = number_rows(pieces, [F.col("length").desc(), "doc_id", "size", "start", "serial"])
 
     def pack_shard(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
@@ -73,13 +117,12 @@ def pack_documents(
             "capacity": capacity[sequence],
             "filled": filled[sequence],
         }
-        given = {name: table[name] for name in ("doc_id", "size", "start", "length")}
+        given = {name: table[name] for name in ("doc_id", "size", "start", "length", "serial")}
         return pa.table(given | placed)
 
-    prepare(docs.sparkSession)
-    by_shard = dealt.withColumn("shard", (F.col("place") - 1) % shards).groupBy("shard")
-    empty = pieces.where("length = 0").drop("repeat")
-    return by_shard.applyInArrow(pack_shard, PLACEMENTS).unionByName(empty, True)
+    prepare(pieces.sparkSession)
+    by_shard = dealt.withColumn("shard", (F.col("place") - 1) % max(shards, 1)).groupBy("shard")
+    return by_shard.applyInArrow(pack_shard, PLACEMENTS)
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.ndarray, ...]:
@@ -109,12 +152,11 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[np.nda
     return tuple(np.array(part, np.int64) for part in (sequences, positions, capacities, filled))
 
 
-def _pieces(docs: DataFrame, size: Column, longest: int) -> DataFrame:
-    sizes = docs.select(long_id(), F.greatest(size.cast("long"), F.lit(0)).alias("size"))
+def _pieces(sizes: DataFrame, longest: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest))
     return sizes.withColumn("start", F.explode(starts)).select(
         "*",
         F.least(F.col("size") - F.col("start"), F.lit(longest)).alias("length"),
-        # It orders only pieces that are interchangeable, so that they can span several tasks.
-        F.monotonically_increasing_id().alias("repeat"),
+        # It tells apart pieces that are otherwise alike, so that they can span several tasks.
+        F.monotonically_increasing_id().alias("serial"),
     )

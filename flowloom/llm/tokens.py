@@ -1,4 +1,4 @@
-"""Counting the tokens of texts under a published byte-level vocabulary."""
+"""The tokens of texts under a published byte-level vocabulary."""
 
 import base64
 import os
@@ -24,6 +24,8 @@ RUN = re.compile(r"\s+|\S+")
 
 def load_encoding(rank_file: str | None = None) -> tiktoken.Encoding:
     """The encoding of a local `.tiktoken` file, by default one in the folder `TOKENIZER_DIR`."""
+    if not rank_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a rank file, or set TOKENIZER_DIR to where {DEFAULT_VOCABULARY} is")
     path = Path(rank_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     entries = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
@@ -51,3 +53,14 @@ def token_count(text: Column, rank_file: str | None = None) -> Column:
         return pa.array(counts, pa.int64())
 
     return batch_column(count, "long", text)
+
+
+def token_ids(text: Column, rank_file: str | None = None) -> Column:
+    """The tokens of each text, as many as `token_count` says."""
+    shared = SparkSession.active().sparkContext.broadcast(load_encoding(rank_file))
+
+    def tokenize(texts: pa.Array) -> pa.Array:
+        tokens = [encode(shared.value, text or "") for text in texts.to_pylist()]
+        return pa.array(tokens, pa.list_(pa.int32()))
+
+    return batch_column(tokenize, "array<int>", text)

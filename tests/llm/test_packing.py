@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from flowloom.llm.packing import DEFAULT_COSTS, best_fit, pack_documents
-from flowloom.llm.tokens import token_count
+from flowloom.llm.packing import DEFAULT_COSTS, best_fit, pack_documents, pack_tokens
+from flowloom.llm.tokens import load_encoding, token_count, token_ids
 from tests.compare import rows_of
-from tests.llm.corpus import documents, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 
 # Per token, 10 is the cheapest length and 4 the dearest.
 COSTS = {4: 6, 10: 10, 16: 20}
@@ -62,7 +62,28 @@ def test_every_token_is_placed_once_with_little_padding(spark):
     assert sum(row.length for row in placed) > 0.99 * capacity
 
 
+def test_filled_sequences_follow_the_layout_and_give_back_every_text(spark):
+    texts = dict(enumerate([*ODD_TEXTS, *(prose(n, n) for n in range(60)), prose(60, 5000)]))
+    docs = documents(spark, texts, (3, texts[3]), (None, "no id")).withColumn("tokens", F.lit(0))
+    options = {"costs": {64: 70, 256: 256}, "pieces_per_shard": 90}
+    sequences = pack_tokens(docs, token_ids(F.col("text")), -1, **options).collect()
+
+    layout, parts = Counter(), defaultdict(dict)
+    for row in sequences:
+        assert row.tokens[row.filled :] == [-1] * (row.capacity - row.filled)
+        for position, doc_id, start, length in row.pieces:
+            layout[doc_id, start, length, row.sequence_id, position] += 1
+            parts[doc_id][start] = row.tokens[position : position + length]
+    planned = pack_documents(docs, token_count(F.col("text")), **options).where("length > 0")
+    columns = ("doc_id", "start", "length", "sequence_id", "position")
+    assert layout == Counter(rows_of(planned, *columns))
+    decode = load_encoding().decode
+    restored = {n: decode([t for at in sorted(own) for t in own[at]]) for n, own in parts.items()}
+    assert restored == {doc_id: text for doc_id, text in texts.items() if text} | {None: "no id"}
+
+
 def test_an_empty_table_and_impossible_lengths(spark):
+    assert pack_tokens(documents(spark, {}), F.array(F.lit(1)), 0).collect() == []
     assert pack_documents(documents(spark, {}), F.length("text")).collect() == []
     with pytest.raises(ValueError):
         pack_documents(documents(spark, {}), F.length("text"), {0: 1})
