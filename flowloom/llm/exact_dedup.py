@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.columns import identified_texts, without_blanks
-from flowloom.llm.steps import annotate, drop_documents, sieve, store
+from flowloom.llm.steps import annotate, as_one_step, drop_documents, sieve, store
 
 PREFIX_CHARS = 128
 
 Normalizer = Callable[[Column], Column]
 
 
+@as_one_step
 def copy_groups(
     docs: DataFrame, normalize: Normalizer = without_blanks, prefix_chars: int = PREFIX_CHARS
 ) -> DataFrame:
@@ -49,7 +50,7 @@ def copy_groups(
         F.count("*").alias("group_size"),
     )
     members = digests.join(store(groups.where("group_size > 1")), "digest")
-    return store(members.select("doc_id", "keep_id", "group_size"), outlines, digests)
+    return members.select("doc_id", "keep_id", "group_size")
 
 
 def mark_copies(rows: DataFrame, groups: DataFrame) -> DataFrame:

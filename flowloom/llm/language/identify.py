@@ -16,8 +16,9 @@ from flowloom.llm.arrays import Batches, record_array
 from flowloom.llm.columns import unused_name, whole_text, with_fields
 from flowloom.llm.language import kneser_ney
 from flowloom.llm.language.ngrams import ngrams
-from flowloom.llm.steps import store, store_counting
+from flowloom.llm.steps import as_one_step, store_counting
 from flowloom.llm.tasks import batch_column, map_batches
+from flowloom.session import release
 
 UNDETERMINED = "und"
 PREDICTION = (
@@ -109,9 +110,12 @@ def learn_languages(labelled: DataFrame, training: Training = Training()) -> Ide
     counts = _count_ngrams(sample, training.order)
     trial = Identifier(training.order, _fit(counts, "fitting", training.order), {}, np.inf)
     final = replace(trial, models=_fit(counts, "all", training.order))
-    return _calibrated(final, trial, sample.where("calibrates"), training)
+    calibrated = _calibrated(final, trial, sample.where("calibrates"), training)
+    release(sample)
+    return calibrated
 
 
+@as_one_step
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -122,7 +126,7 @@ def _sample(labelled: DataFrame, training: Training) -> DataFrame:
         raise ValueError(f"{languages} different labels are more than max_languages")
     drawn = rows.join(F.broadcast(shares), "lang").where(draw <= F.col("share"))
     calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    return store(drawn.select("lang", "text").distinct().withColumn("calibrates", calibrates))
+    return drawn.select("lang", "text").distinct().withColumn("calibrates", calibrates)
 
 
 def _count_ngrams(sample: DataFrame, order: int) -> pa.Table:

@@ -19,7 +19,7 @@ from flowloom.llm.minhash import tiles
 from flowloom.llm.minhash.components import connect
 from flowloom.llm.minhash.crowds import thin_out
 from flowloom.llm.minhash.signatures import MinHash
-from flowloom.llm.steps import drop_documents, store, store_counting, texts_of
+from flowloom.llm.steps import as_one_step, drop_documents, store, store_counting, texts_of
 from flowloom.llm.tasks import batch_column, map_batches
 
 # Beyond this many blocks, looking at the shingles of a bucket costs less than its tiles do.
@@ -28,6 +28,7 @@ CROWDED_BLOCKS = 16
 SKETCHES = "doc_id long, digest binary, n_shingles long, bands array<long>, signature binary"
 
 
+@as_one_step
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_documents: int = tiles.BLOCK_DOCUMENTS
 ) -> DataFrame:
@@ -72,7 +73,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, unchanged, and of repeated rows one."""
-    return drop_documents(docs, store(near_duplicate_groups(docs, minhash).where("NOT kept")))
+    return drop_documents(docs, near_duplicate_groups(docs, minhash).where("NOT kept"))
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -94,6 +95,7 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
     return map_batches(texts.withColumn("digest", F.unhex(F.sha2("text", 256))), sketch, SKETCHES)
 
 
+@as_one_step
 def _links_to_hubs(
     spokes: DataFrame, signatures: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:
@@ -107,7 +109,7 @@ def _links_to_hubs(
             verdicts += map(minhash.linked, sets, sets[len(sets) // 2 :])
         return pa.array(verdicts, pa.bool_())
 
-    likely = _passing(spokes.select("doc_id", "parent").distinct(), signatures, plausible)
+    likely = store(_passing(spokes.select("doc_id", "parent").distinct(), signatures, plausible))
     ends = likely.select(F.explode(F.array("doc_id", "parent")).alias("doc_id"))
     return _passing(likely, texts_of(texts, ends), linked)
 
@@ -117,4 +119,4 @@ def _passing(pairs: DataFrame, values: DataFrame, test: Callable[..., pa.Array])
     both = pairs.join(values.toDF("doc_id", "own"), "doc_id")
     both = both.join(values.toDF("parent", "hub"), "parent")
     tested = both.withColumn("passes", batch_column(test, "boolean", F.col("own"), F.col("hub")))
-    return store(tested.where("passes").select("doc_id", "parent"))
+    return tested.where("passes").select("doc_id", "parent")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowloom.llm.columns import unused_name, whole_text, word_count
-from flowloom.llm.steps import store
+from flowloom.llm.steps import as_one_step, store
 from flowloom.operators.lookup import Lookup
 from flowloom.operators.ranking import number_rows
 
@@ -84,6 +84,7 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     return weighed.withColumn("target", target)
 
 
+@as_one_step
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Per row of `docs`: `doc_id`, `source`, `size`, `source_size`, `target`, `copies`, `taken`.
 
@@ -99,13 +100,15 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Rows that agree in id, source and text are repeats, and any of them may stand for the others.
     """
-    key, copy = unused_name(docs, "identity"), unused_name(docs, "copy")
-    taken = _draw(docs, mixture).where("copies > 0")
-    copies = taken.select(
-        F.col("identity").alias(key), F.explode(F.sequence(F.lit(1), "copies")).alias(copy)
-    )
+    key = unused_name(docs, "identity")
     distinct = docs.withColumn(key, _identity()).dropDuplicates([key])
-    return distinct.join(store(copies), key).drop(key, copy)
+    return distinct.join(_drawn_identities(docs, mixture).toDF(key), key).drop(key)
+
+
+@as_one_step
+def _drawn_identities(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each row's identity, once for every copy that is taken."""
+    return _draw(docs, mixture).select(F.explode(F.array_repeat("identity", "copies")))
 
 
 def _identity() -> Column:

@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 from flowloom.llm.arrays import list_array, ranges, record_array, slices
 from flowloom.llm.columns import whole_text
 from flowloom.llm.repeats.fragments import Units
-from flowloom.llm.steps import annotate, store
+from flowloom.llm.steps import annotate
 from flowloom.llm.tasks import batch_column
 
 CUT = "struct<size long, removed array<struct<start long, end long>>, n_removed long, kept binary>"
 
 
+def by_document(spans: DataFrame) -> DataFrame:
+    """Gather `start` and `length` of ranges, which may overlap, as the `spans` of each `doc_id`."""
+    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
+    return spans.groupBy("doc_id").agg(F.array_agg(span).alias("spans"))
+
+
 def cut_spans(docs: DataFrame, spans: DataFrame, units: Callable[[pa.Array], Units]) -> DataFrame:
     """Add each text's `size`, the maximal runs `removed`, `n_removed` and the bytes `kept`.
 
-    `spans` has `doc_id`, `start` and `length` in units, and they may overlap.
+    `spans` comes from `by_document`, and counts in the same units.
     """
 
     def cut(texts: pa.Array, packed: pa.Array) -> pa.Array:
@@ -29,9 +35,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, units: Callable[[pa.Array], Uni
         packed = F.coalesce(found["spans"], F.array().cast("array<long>"))
         return batch_column(cut, CUT, whole_text(), packed)
 
-    span = F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")
-    by_document = spans.groupBy("doc_id").agg(F.array_agg(span).alias("spans"))
-    return annotate(docs, store(by_document), fields)
+    return annotate(docs, spans, fields)
 
 
 def _cut(units: Units, packed: pa.Array) -> pa.Array:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from flowloom.llm.arrays import Batches, text_slices
 from flowloom.llm.columns import identified_texts
 from flowloom.llm.repeats import fragments, recompression
-from flowloom.llm.repeats.spans import cut_spans
-from flowloom.llm.steps import store
+from flowloom.llm.repeats.spans import by_document, cut_spans
+from flowloom.llm.steps import as_one_step, store
 from flowloom.llm.tasks import map_batches
 from flowloom.llm.words import Words
 
@@ -40,8 +40,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
+@as_one_step
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    """`doc_id`, `start` and `length` of overlapping ranges that cover the repeated windows."""
+    """Per `doc_id`, overlapping `spans` that cover its repeated windows."""
     texts = identified_texts(docs)
     # A longer context makes an anchor rarer by chance; a shorter one lets more windows share it.
     reach = math.ceil(window * 2 / 3)
@@ -49,7 +50,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     choose = partial(recompression.highest_symbols, splits=splits, reach=reach, window=window)
     anchoring = fragments.Anchoring(window, Words, choose, earlier=("doc_id",))
     copies, originals = fragments.candidate_fragments(texts, anchoring)
-    return copies.union(_repeated_windows(store(fragments.contested(originals)), window))
+    rivals = store(fragments.contested(originals))
+    return by_document(copies.union(_repeated_windows(rivals, window)))
 
 
 def choose_splits(texts: DataFrame, reach: int) -> tuple[int, ...]:

@@ -30,9 +30,9 @@ from flowloom.llm.arrays import (
 from flowloom.llm.columns import identified_texts
 from flowloom.llm.repeats import fragments
 from flowloom.llm.repeats.induced_sorting import sorted_suffixes
-from flowloom.llm.repeats.spans import cut_spans
+from flowloom.llm.repeats.spans import by_document, cut_spans
 from flowloom.llm.repeats.spool import Spool, Tape, sort_rows
-from flowloom.llm.steps import store, store_counting
+from flowloom.llm.steps import as_one_step, store, store_counting
 from flowloom.llm.tasks import map_batches
 from flowloom.session import shared_folder
 
@@ -81,8 +81,9 @@ def remove_repeated_bytes(
     return cut_spans(docs, repeated_spans(docs, window, sharding), Bytes)
 
 
+@as_one_step
 def repeated_spans(docs: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """`doc_id`, `start` and `length` of overlapping ranges that cover the repeated windows."""
+    """Per `doc_id`, overlapping `spans` that cover its repeated windows."""
     anchor_bytes = math.ceil(window / 3)
     choose = partial(minimisers, window=window, anchor_bytes=anchor_bytes)
     anchoring = fragments.Anchoring(window, Bytes, choose, earlier=("doc_id", "start"))
@@ -99,7 +100,7 @@ def repeated_spans(docs: DataFrame, window: int, sharding: Sharding) -> DataFram
         spans.append(halves.where("is_copy").select("doc_id", "start", "length"))
         originals, anchor_bytes = halves.where("NOT is_copy"), anchor_bytes + growth
     spans.append(_search_shards(reduce(DataFrame.union, to_sort), window, sharding))
-    return reduce(DataFrame.union, spans)
+    return by_document(reduce(DataFrame.union, spans))
 
 
 def minimisers(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Building blocks of jobs that decide on narrow rows and move texts as little as possible."""
 
 from collections.abc import Callable
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# What has been stored so far within the innermost running `as_one_step` function.
+_scratch_tables: ContextVar[list[DataFrame]] = ContextVar("scratch_tables")
+
 
 def store(rows: DataFrame, *used_up: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor.
@@ -23,14 +28,36 @@ def store(rows: DataFrame, *used_up: DataFrame) -> DataFrame:
     """
     with tuned(rows.sparkSession, STEP_SETTINGS):
         stored = write_through(rows)
+    _scratch_tables.get([]).append(stored)
     release(*used_up)
     return stored
 
 
 def store_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`store`, and the number of rows that meet the condition, if there is one."""
+    measure = F.count("*") if condition is None else F.count_if(condition)
     with tuned(rows.sparkSession, STEP_SETTINGS):
-        return write_measuring(rows, F.count("*") if condition is None else F.count_if(condition))
+        stored, count = write_measuring(rows, measure)
+    _scratch_tables.get([]).append(stored)
+    return stored, count
+
+
+def as_one_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function `store` its result and free all that it stored on the way, even if it fails.
+
+    Tables that it was given are left alone.
+    """
+
+    @wraps(compute)
+    def step(*arguments, **options) -> DataFrame:
+        inside, scratch = copy_context(), []
+        inside.run(_scratch_tables.set, scratch)
+        try:
+            return store(inside.run(compute, *arguments, **options))
+        finally:
+            release(*scratch)
+
+    return step
 
 
 def sieve(docs: DataFrame, wanted: DataFrame) -> DataFrame:
