@@ -13,8 +13,9 @@ from flowloom.llm.minhash.dedup import drop_near_duplicates
 from flowloom.llm.mixing import mix_sources
 from flowloom.llm.packing import pack_documents
 from flowloom.llm.queries import MIXTURE, read_documents
-from flowloom.llm.steps import store
+from flowloom.llm.steps import as_one_step
 from flowloom.llm.tokens import token_count
+from flowloom.session import release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents. Each result is written as Parquet and reread."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), docs)
+        used_up, docs = docs, as_one_step(stage)(spark, docs, sf_dir)
+        release(used_up)
     return docs
