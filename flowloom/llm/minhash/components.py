@@ -1,10 +1,9 @@
 """Connected components of links between documents, which never leave the cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from flowloom.llm.steps import store_counting
-from flowloom.session import release
+from flowloom.llm.steps import store
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -12,20 +11,26 @@ def connect(links: DataFrame) -> DataFrame:
 
     In every step a document passes its other parents to its smallest one and moves on to that
     one's own smallest parent. Chains thus halve, and a hub is only ever aggregated or joined to.
+    It ends when no document with a parent has any other link.
     """
+    both_ends = F.stack(F.lit(2), "doc_id", "parent", "parent", F.lit(None).cast("long"))
     while True:
-        least = links.groupBy("doc_id").agg(F.min("parent").alias("least"), F.count("*").alias("n"))
-        least, torn = store_counting(least, F.col("n") > 1)
-        upper = least.select(F.col("doc_id").alias("least"), F.col("least").alias("above"))
-        moved = least.join(upper, "least", "left").select(
-            "doc_id",
-            F.coalesce("above", "least").alias("parent"),
-            F.col("above").isNotNull().alias("is_new"),
+        degrees = Observation()
+        nearest = store(
+            links.select(both_ends.alias("doc_id", "parent"))
+            .groupBy("doc_id")
+            .agg(F.min("parent"), F.count("parent"), F.count("*"))
+            .toDF("doc_id", "parent", "parents", "links")
+            .where("parents > 0")
+            .observe(degrees, *(F.count_if(F.col(of) > 1).alias(of) for of in ("parents", "links")))
+            .select("doc_id", "parent")
         )
-        if torn:
+        if not degrees.get["links"]:
+            return nearest
+        least, upper = nearest.toDF("doc_id", "least"), nearest.toDF("least", "above")
+        moved = least.join(upper, "least", "left")
+        moved = moved.select("doc_id", F.coalesce("above", "least").alias("parent"))
+        if degrees.get["parents"]:
             others = links.join(least, "doc_id").where("parent != least")
-            moved = moved.union(others.select("parent", "least", F.lit(True)).distinct())
-        links, new = store_counting(moved, F.col("is_new"))
-        release(least)
-        if not new:
-            return links.drop("is_new")
+            moved = moved.union(others.select("parent", "least").distinct())
+        links = store(moved, nearest)

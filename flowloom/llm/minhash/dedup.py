@@ -28,7 +28,6 @@ CROWDED_BLOCKS = 16
 SKETCHES = "doc_id long, digest binary, n_shingles long, bands array<long>, signature binary"
 
 
-@as_one_step
 def near_duplicate_groups(
     docs: DataFrame, minhash: MinHash = MinHash(), block_documents: int = tiles.BLOCK_DOCUMENTS
 ) -> DataFrame:
@@ -44,10 +43,37 @@ def near_duplicate_groups(
         .groupBy("digest", "bands", "signature")
         .agg(F.min("doc_id").alias("doc_id"))
     )
+    roots = _roots(distinct, identified_texts(docs), minhash, block_documents)
+    classes = distinct.join(roots, "doc_id", "left")
+    classes = classes.select("digest", F.coalesce("parent", "doc_id").alias("root"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
+    return sketches.join(classes, "digest", "left").select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The rows that `near_duplicate_groups` keeps, unchanged, and of repeated rows one."""
+    return drop_documents(docs, _surplus(docs, minhash))
+
+
+@as_one_step
+def _surplus(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    return near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id")
+
+
+@as_one_step
+def _roots(
+    distinct: DataFrame, texts: DataFrame, minhash: MinHash, block_documents: int
+) -> DataFrame:
+    """For each of the `distinct` texts that reaches a smaller id, the smallest as its `parent`."""
     slots = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     hubs = slots.groupBy("bucket").agg(F.min("doc_id").alias("parent"), F.count("*").alias("size"))
     spokes = store(slots.join(store(hubs.where("size > 1")), "bucket").where("doc_id != parent"))
-    texts, signatures = identified_texts(docs), distinct.select("doc_id", "signature")
+    signatures = distinct.select("doc_id", "signature")
 
     roots = connect(_links_to_hubs(spokes, signatures, texts, minhash))
     members = spokes.where("size > 2").select("bucket", "doc_id").join(roots, "doc_id", "left")
@@ -59,21 +85,7 @@ def near_duplicate_groups(
         with_texts = suspects.join(texts_of(texts, suspects), "doc_id")
         further, count = store_counting(tiles.spanning_links(with_texts, minhash))
         roots = connect(roots.union(further)) if count else roots
-
-    classes = distinct.join(roots, "doc_id", "left")
-    classes = classes.select("digest", F.coalesce("parent", "doc_id").alias("root"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
-    return sketches.join(classes, "digest", "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, unchanged, and of repeated rows one."""
-    return drop_documents(docs, near_duplicate_groups(docs, minhash).where("NOT kept"))
+    return roots
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:

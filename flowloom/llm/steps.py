@@ -45,7 +45,7 @@ def store_counting(rows: DataFrame, condition: Column | None = None) -> tuple[Da
 def as_one_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function `store` its result and free all that it stored on the way, even if it fails.
 
-    Tables that it was given are left alone.
+    Tables that it was given are left alone, and one that it stored itself is not written again.
     """
 
     @wraps(compute)
@@ -53,7 +53,12 @@ def as_one_step(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         inside, scratch = copy_context(), []
         inside.run(_scratch_tables.set, scratch)
         try:
-            return store(inside.run(compute, *arguments, **options))
+            result = inside.run(compute, *arguments, **options)
+            if result not in scratch:
+                return store(result)
+            scratch.remove(result)
+            _scratch_tables.get([]).append(result)
+            return result
         finally:
             release(*scratch)
 
