@@ -1,8 +1,8 @@
-"""Ranking templates by how well they help to compress a block, and confirming the winners."""
+"""Ranking templates by how well they help to compress a block, and confirming them in that order."""
 
 import re
-from collections.abc import Sequence
-from difflib import SequenceMatcher
+from collections.abc import Iterator, Sequence
+from difflib import Match, SequenceMatcher
 from itertools import takewhile
 
 import zstandard
@@ -58,12 +58,42 @@ class Notice:
             if index % 2:
                 self.deciding.append((start, len(self.words)))
         self.deciding = self.deciding or [(0, len(self.words))]
+        self.phrases = [self.words[start:end] for start, end in self.deciding]
         self.sizer = Sizer(self.words)
 
+    def may_be_in(self, spelled: bytes) -> bool:
+        """Whether a block has all the deciding words, without which nothing is confirmed."""
+        return all(_spelled(phrase) in spelled for phrase in self.phrases)
+
     def compare(self, block: list[str]) -> tuple[dict, slice]:
-        """The `status`, `missing` and `added` words of the most alike stretch of some `terms`."""
+        """The `status`, `missing` and `added` words of the most alike stretch of some `terms`.
+
+        Other wording may be more alike than the notice itself. So if that stretch is unconfirmed,
+        every place that has the deciding words is tried too.
+        """
+        most_alike = self._judge(block, _matches(self.words, _bare(block)))
+        if most_alike[0]["status"] != "unconfirmed":
+            return most_alike
+        others = (self._judge(block, matches) for matches in self._anchored(block))
+        return next((one for one in others if one[0]["status"] != "unconfirmed"), most_alike)
+
+    def _anchored(self, block: list[str]) -> Iterator[list[Match]]:
+        """For each place of the first deciding words, the matches within their sentence."""
+        words, (start, end) = _bare(block), self.deciding[0]
+        stops = [at + 1 for at, term in enumerate(block) if term.endswith(STOP)]
+        for at in range(len(words)):
+            behind = at + end - start
+            if behind > at and words[at:behind] == self.phrases[0]:
+                first = max((stop for stop in stops if stop <= at), default=0)
+                last = min((stop for stop in stops if stop >= behind), default=len(words))
+                yield [
+                    *_matches(self.words[:start], words[first:at], 0, first),
+                    Match(start, at, end - start),
+                    *_matches(self.words[end:], words[behind:last], end, behind),
+                ]
+
+    def _judge(self, block: list[str], matches: list[Match]) -> tuple[dict, slice]:
         words = _bare(block)
-        *matches, _ = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()
         if not matches:
             return {"status": "unconfirmed", "missing": self.words, "added": []}, slice(0, 0)
         place = {own + step: other + step for own, other, size in matches for step in range(size)}
@@ -87,12 +117,11 @@ class Notice:
 
 
 class Matcher:
-    """Finds the notices in a block. The best `winners` savings are confirmed, with all ties."""
+    """Finds the notices in a block. Savings only set the order in which templates are tried."""
 
-    def __init__(self, templates: Sequence[Template], winners: int):
+    def __init__(self, templates: Sequence[Template]):
         self._notices = [Notice(template) for template in templates]
         self._plain = Sizer([])
-        self._winners = winners
         self.longest = max(len(notice.words) for notice in self._notices)
 
     def findings(self, words: list[str]) -> list[dict]:
@@ -113,21 +142,30 @@ class Matcher:
         words = _bare(block)
         plain = self._plain.size(words)
         savings = [plain - notice.sizer.size(words) for notice in self._notices]
-        podium = sorted({saved for saved in savings if saved > 0}, reverse=True)[: self._winners]
-        resembling = None
-        for rank, saved in enumerate(podium, 1):
+        spelled, resembling = _spelled(words), None
+        for rank, saved in enumerate(sorted(set(savings), reverse=True), 1):
             tied = [notice for notice, own in zip(self._notices, savings) if own == saved]
             for notice in tied:
+                resembles = rank == 1 and self._resembles(notice, saved)
+                if not resembles and not notice.may_be_in(spelled):
+                    continue
                 comparison, stretch = notice.compare(block)
                 finding = {"license": notice.license, "rank": rank, "saved_bytes": saved}
                 if comparison["status"] != "unconfirmed":
                     return finding | comparison, stretch
-                if rank == 1 and saved >= RESEMBLANCE * self._saving_on_itself(notice):
+                if resembles:
                     resembling = resembling or (finding | comparison, stretch)
         return resembling
 
-    def _saving_on_itself(self, notice: Notice) -> int:
-        return self._plain.size(notice.words) - notice.sizer.size(notice.words)
+    def _resembles(self, notice: Notice, saved: int) -> bool:
+        on_itself = self._plain.size(notice.words) - notice.sizer.size(notice.words)
+        return saved > 0 and saved >= RESEMBLANCE * on_itself
+
+
+def _matches(own: list[str], other: list[str], own_at: int = 0, other_at: int = 0) -> list[Match]:
+    """The runs of words that two excerpts share, placed by where the excerpts begin."""
+    *runs, _ = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()
+    return [Match(own_at + run.a, other_at + run.b, run.size) for run in runs]
 
 
 def _bare(block: Sequence[str]) -> list[str]:

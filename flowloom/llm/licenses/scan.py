@@ -1,8 +1,8 @@
 """Scanning a table of documents for license notices.
 
-A block that holds a cue word is compressed with each template as dictionary. The templates that
-shrink it most are then compared with it word by word, since compression alone can hardly tell
-version 2 from version 3, or "licensed" from "not licensed".
+A block that holds a cue word is compressed with each template as dictionary. All templates whose
+deciding words it has are then compared with it word by word, those that shrink it most first, since
+compression alone can hardly tell version 2 from version 3, or "licensed" from "not licensed".
 """
 
 import re
@@ -35,7 +35,6 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = DEFAULT_TEMPLATES,
     cues: str = CUES,
-    winners: int = 3,
 ) -> DataFrame:
     """Add the `notices` in each text, and the sorted `licenses` of the confirmed ones.
 
@@ -45,9 +44,9 @@ def scan_licenses(
     each notice must contain. Texts without notices, such as null ones, get empty lists. Rows are
     independent, so repeats and missing ids make no difference.
     """
-    if not templates or winners < 1:
-        raise ValueError("a scan needs at least one template and one winner")
-    scanner = _Scanner(templates, cues, winners)
+    if not templates:
+        raise ValueError("a scan needs at least one template")
+    scanner = _Scanner(templates, cues)
     result = to_arrow_type(DataType.fromDDL(NOTICES))
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -63,13 +62,13 @@ def scan_licenses(
 class _Scanner:
     """Travels to the tasks without compressors, and builds them there on first use."""
 
-    def __init__(self, templates: Sequence[Template], cues: str, winners: int):
-        self._templates, self._winners = tuple(templates), winners
+    def __init__(self, templates: Sequence[Template], cues: str):
+        self._templates = tuple(templates)
         self._cues = re.compile(cues, re.IGNORECASE)
 
     @cached_property
     def _matcher(self) -> Matcher:
-        return Matcher(self._templates, self._winners)
+        return Matcher(self._templates)
 
     @cached_property
     def _findings(self):

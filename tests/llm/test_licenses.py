@@ -11,7 +11,7 @@ from flowloom.llm.licenses.templates import DEFAULT_TEMPLATES, GRANTS, Template
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-MATCHER = Matcher(DEFAULT_TEMPLATES, winners=3)
+MATCHER = Matcher(DEFAULT_TEMPLATES)
 
 
 def plain(wording: str) -> str:
@@ -56,6 +56,39 @@ def test_the_exact_wording_decides(text, licenses):
     assert sorted(one["license"] for one in found if one["status"] != "unconfirmed") == licenses
 
 
+GPL_2_ONLY = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of"
+    " the GNU General Public License version 2 as published by the Free Software Foundation."
+)
+UNCONFIRMED = [
+    plain(GRANTS["LGPL-3.0"]).replace("version 3", "version 2.1"),
+    "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0.",
+    "This work is not licensed under the MIT License.",
+]
+
+
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        (GPL_2_ONLY, "GPL-2.0"),
+        (f"All rights reserved. {UNCONFIRMED[0]}", "Proprietary"),
+        (f"{UNCONFIRMED[1]} Its code has the MIT License.", "MIT"),
+    ],
+)
+def test_a_notice_is_found_however_many_templates_save_more(text, license):
+    (found,) = MATCHER.findings(terms(text))
+    assert found["license"] == license and found["status"] != "unconfirmed" and found["rank"] > 3
+
+
+@pytest.mark.parametrize("other", UNCONFIRMED)
+def test_unconfirmed_wording_hides_no_notice(other):
+    for license, wording in [*DEFAULT_TEMPLATES, ("MIT", "Code: MIT License.")]:
+        for text in (f"{plain(wording)} {other}", f"{other} {plain(wording)}"):
+            found = MATCHER.findings(terms(text))
+            confirmed = {one["license"] for one in found if one["status"] != "unconfirmed"}
+            assert confirmed == {license}, text
+
+
 def test_differences_are_reported_word_for_word():
     (same,) = MATCHER.findings(terms(plain(GRANTS["MIT"])))
     assert (same["status"], same["rank"]) == ("verbatim", 1) and same["saved_bytes"] > 150
