@@ -31,6 +31,18 @@ def terms(text: str) -> list[str]:
     return [term.removesuffix(".0") + STOP * bool(stop) for term, stop in found]
 
 
+def deciding_cues(templates: Sequence[Template]) -> str:
+    """A pattern that, ignoring case, finds every text in which a template can be confirmed.
+
+    It allows all spellings that `terms` takes for the same, and suits both Python and Arrow.
+    """
+    cues = set()
+    for words, deciding in map(_parsed, templates):
+        phrase = max((words[start:end] for start, end in deciding), key=len)
+        cues.add(r"[\W_]*".join(map(_spellings, phrase)))
+    return "|".join(sorted(cues))
+
+
 class Sizer:
     """Compressed sizes with a text as raw dictionary, tuned to notice matches of a few bytes."""
 
@@ -51,13 +63,8 @@ class Notice:
     """A template prepared for matching."""
 
     def __init__(self, template: Template):
-        self.license, self.words, self.deciding = template.license, [], []
-        for index, part in enumerate(re.split(r"[\[\]]", template.wording)):
-            start = len(self.words)
-            self.words += _bare(terms(part))
-            if index % 2:
-                self.deciding.append((start, len(self.words)))
-        self.deciding = self.deciding or [(0, len(self.words))]
+        self.license = template.license
+        self.words, self.deciding = _parsed(template)
         self.phrases = [self.words[start:end] for start, end in self.deciding]
         self.sizer = Sizer(self.words)
 
@@ -162,6 +169,24 @@ class Matcher:
         return saved > 0 and saved >= RESEMBLANCE * on_itself
 
 
+def _parsed(template: Template) -> tuple[list[str], list[tuple[int, int]]]:
+    """The words, and the ranges of the deciding ones. Without brackets, all decide."""
+    words, deciding = [], []
+    for index, part in enumerate(re.split(r"[\[\]]", template.wording)):
+        start = len(words)
+        words += _bare(terms(part))
+        if index % 2:
+            deciding.append((start, len(words)))
+    return words, deciding or [(0, len(words))]
+
+
+def _spellings(word: str) -> str:
+    """`terms` drops a number's ".0", and a dotted capital I ends its word as a plain i."""
+    if word.endswith("i"):
+        return f"{re.escape(word[:-1])}[iİ]"
+    return re.escape(word) + r"(?:\.0)?" * word[-1].isdecimal()
+
+
 def _matches(own: list[str], other: list[str], own_at: int = 0, other_at: int = 0) -> list[Match]:
     """The runs of words that two excerpts share, placed by where the excerpts begin."""
     *runs, _ = SequenceMatcher(None, own, other, autojunk=False).get_matching_blocks()

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from flowloom.llm.columns import whole_text
-from flowloom.llm.licenses.matching import Matcher, terms
+from flowloom.llm.licenses.matching import Matcher, deciding_cues, terms
 from flowloom.llm.licenses.templates import CUES, DEFAULT_TEMPLATES, Template
 from flowloom.llm.tasks import batch_column
 
@@ -40,12 +40,14 @@ def scan_licenses(
 
     A notice is `verbatim`, `reworded` in words that do not decide, or `unconfirmed`: like a
     template, but altered or negated where it matters. It lists the template's words that are
-    `missing`, those that were `added`, and its block's code point range. `cues` is a pattern that
-    each notice must contain. Texts without notices, such as null ones, get empty lists. Rows are
+    `missing`, those that were `added`, and its block's code point range. A block is scanned if it
+    has a template's deciding words or matches the pattern `cues`, so only unconfirmed notices
+    depend on `cues`. Texts without notices, such as null ones, get empty lists. Rows are
     independent, so repeats and missing ids make no difference.
     """
     if not templates:
         raise ValueError("a scan needs at least one template")
+    cues = f"{cues}|{deciding_cues(templates)}"
     scanner = _Scanner(templates, cues)
     result = to_arrow_type(DataType.fromDDL(NOTICES))
 

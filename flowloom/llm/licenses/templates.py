@@ -10,7 +10,7 @@ class Template(NamedTuple):
     wording: str
 
 
-# Texts without any of these, in whatever case, hold none of the notices below.
+# A block with one of these, in whatever case, may hold a notice whose deciding words were altered.
 CUES = (
     "licen[cs]|copyright|rights\\W+reserved|public\\W+domain|permission|redistribution"
     "|creative\\W+commons|cc\\W+by|cc0|gpl"

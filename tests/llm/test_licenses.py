@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowloom.llm.licenses.matching import Matcher, terms
 from flowloom.llm.licenses.scan import scan_licenses
-from flowloom.llm.licenses.templates import DEFAULT_TEMPLATES, GRANTS, Template
+from flowloom.llm.licenses.templates import DEFAULT_TEMPLATES, GRANTS, NAMES, Template
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -114,3 +114,25 @@ def test_own_templates(spark):
         (1, ["House"]),
         (2, []),
     ]
+
+
+def test_deciding_words_need_no_other_cue(spark):
+    cases = [
+        (f"Released under {name}.", license) for license, names in NAMES.items() for name in names
+    ]
+    cases += [
+        ("This work is released under Apache-2.0.", "Apache-2.0"),
+        ("Distributed under the BSD 3-Clause terms.", "BSD-3-Clause"),
+        ("Terms: bsd_2.0\n * CLAUSE", "BSD-2-Clause"),
+        (f"{prose(1, 500)} under MPL\u20112 {prose(2, 500)}", "MPL-2.0"),
+    ]
+    docs = documents(spark, {number: text for number, (text, _) in enumerate(cases)})
+    assert rows_of(scan_licenses(docs), "doc_id", "licenses") == [
+        (number, [license]) for number, (_, license) in enumerate(cases)
+    ]
+
+
+def test_own_templates_bring_their_cues(spark):
+    own = [Template("House", "Shared under the [Öz Bilgi rules 1.5]")]
+    docs = documents(spark, {1: "By ÖZ-BILGİ RULES 1.5.0", 2: "By Öz Bilgi rules 1.6"})
+    assert rows_of(scan_licenses(docs, own), "doc_id", "licenses") == [(1, ["House"]), (2, [])]
