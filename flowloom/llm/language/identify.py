@@ -119,9 +119,12 @@ def learn_languages(labelled: DataFrame, training: Training = Training()) -> Ide
 def _sample(labelled: DataFrame, training: Training) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
-    share = F.greatest(training.chars_per_language / F.sum(F.length("text")), F.min(draw))
-    shares, languages = store_counting(rows.groupBy("lang").agg(share.alias("share")))
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    # Copies are drawn together and count once, so they must not thin out their language's share.
+    texts = rows.select("lang", "hash", F.length("text").alias("chars")).distinct()
+    draw = F.shiftrightunsigned("hash", 11) / 2**53
+    share = F.greatest(training.chars_per_language / F.sum("chars"), F.min(draw))
+    shares, languages = store_counting(texts.groupBy("lang").agg(share.alias("share")))
     if languages > training.max_languages:
         raise ValueError(f"{languages} different labels are more than max_languages")
     drawn = rows.join(F.broadcast(shares), "lang").where(draw <= F.col("share"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowloom.llm.language import kneser_ney
-from flowloom.llm.language.identify import Training, learn_languages
+from flowloom.llm.language.identify import Training, _sample, learn_languages
 from flowloom.llm.language.ngrams import ngrams
 from tests.compare import rows_of
 from tests.llm.corpus import documents, table
@@ -79,6 +79,17 @@ def test_unseen_texts_are_recognised_and_unknown_languages_rejected(spark, ident
         assert row.rejected or row.lang_pred == row.lang
 
 
+def test_copies_do_not_shrink_the_sample(spark):
+    rows = [("ka", speak("ka", seed)) for seed in range(200)]
+    training = Training(chars_per_language=30_000)
+    without, with_copies = (
+        rows_of(_sample(table(spark, LABELLED, labelled), training), "text", "calibrates")
+        for labelled in (rows, rows + [rows[0]] * 1800)
+    )
+    assert sum(len(text) for text, _ in with_copies) == pytest.approx(30_000, rel=0.25)
+    assert with_copies == without and any(calibrates for _, calibrates in with_copies)
+
+
 def test_odd_rows(spark, identifier):
     text = speak("ka", 2000)
     docs = documents(
