@@ -1,7 +1,9 @@
 """The frames of a `.warc.zst` file."""
 
 import struct
+from collections import deque
 from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO
 
 import zstandard
@@ -22,11 +24,14 @@ def skippable_frame(magic: int, content: bytes = b"") -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
-def decode_frames(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[int, bytes | ArchiveError]]:
-    """The offset and the content of each data frame, holding only one in memory.
+def decode_frames(
+    stream: BinaryIO, max_bytes: int
+) -> Iterator[tuple[int, Iterator[bytes] | ArchiveError]]:
+    """The offset of each data frame, and its content in pieces, which last until the next frame.
 
-    A frame that does not decode yields its error, and reading goes on behind it. An error that
-    hides where the next frame begins, or spoils the dictionary, is the last thing yielded.
+    A data frame may have any size; `max_bytes` bounds the others. The pieces of a frame that does
+    not decode raise its error, and reading goes on behind it. After an error that hides where the
+    next frame begins, or spoils the dictionary, nothing more is yielded.
     """
     decoder = zstandard.ZstdDecompressor()
     while True:
@@ -37,7 +42,10 @@ def decode_frames(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[int, bytes
         magic = int.from_bytes(start, "little")
         try:
             if magic == DATA_MAGIC:
-                yield offset, _decode(decoder, _data_frame(stream, start, max_bytes), max_bytes)
+                parts = _data_frame(stream, start)
+                yield offset, _decode(decoder, parts)
+                # Pass over whatever the caller has left unread.
+                deque(parts, maxlen=0)
             elif magic not in SKIPPABLE_MAGICS:
                 raise ArchiveError("not a Zstandard frame")
             elif magic != DICTIONARY_MAGIC:
@@ -65,39 +73,30 @@ def _skippable_content(stream: BinaryIO, max_bytes: int) -> bytes:
     return _exactly(stream, size)
 
 
-def _data_frame(stream: BinaryIO, magic: bytes, max_bytes: int) -> list[bytes] | None:
-    """The frame's header, blocks and checksum, found by their sizes; None if it is too large."""
+def _data_frame(stream: BinaryIO, magic: bytes) -> Iterator[bytes]:
+    """The frame's header, which is read at once, and then its blocks."""
     header = magic + _exactly(stream, 1)
     header += _exactly(stream, zstandard.frame_header_size(header) - len(header))
-    parts, size, is_last = [header], 0, False
+    return chain([header], _blocks(stream, zstandard.get_frame_parameters(header).has_checksum))
+
+
+def _blocks(stream: BinaryIO, has_checksum: bool) -> Iterator[bytes]:
+    """Found by their sizes. The checksum comes with the last."""
+    is_last = False
     while not is_last:
         block_header = _exactly(stream, 3)
         fields = int.from_bytes(block_header, "little")
         is_last, kind = fields & 1, fields >> 1 & 3
-        block = _exactly(stream, 1 if kind == RUN_LENGTH_BLOCK else fields >> 3)
-        size += len(block_header) + len(block)
-        if size <= max_bytes:
-            parts.append(block_header + block)
-    if zstandard.get_frame_parameters(header).has_checksum:
-        parts.append(_exactly(stream, 4))
-    return parts if size <= max_bytes else None
-
-
-def _decode(
-    decoder: zstandard.ZstdDecompressor, parts: list[bytes] | None, max_bytes: int
-) -> bytes | ArchiveError:
-    """Block by block, so that a small frame cannot unfold beyond `max_bytes` unnoticed."""
-    frame, content = decoder.decompressobj(), bytearray()
+        size = 1 if kind == RUN_LENGTH_BLOCK else fields >> 3
+        yield block_header + _exactly(stream, size + (4 if is_last and has_checksum else 0))
+
+
+def _decode(decoder: zstandard.ZstdDecompressor, parts: Iterator[bytes]) -> Iterator[bytes]:
+    """Block by block, so that a small frame cannot unfold all at once."""
     try:
-        for part in parts or ():
-            content += frame.decompress(part)
-            if len(content) > max_bytes:
-                break
+        yield from map(decoder.decompressobj().decompress, parts)
     except zstandard.ZstdError as error:
-        return ArchiveError(f"undecodable frame: {error}")
-    if parts is None or len(content) > max_bytes:
-        return ArchiveError(f"frame of more than {max_bytes} bytes")
-    return bytes(content)
+        raise ArchiveError(f"undecodable frame: {error}") from error
 
 
 def _dictionary_decoder(content: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:

@@ -31,8 +31,9 @@ def read_archives(
     """One row per record of the archives at `paths`, which are files, folders or patterns.
 
     Spark shares the files out, and a task streams each of its own, so their size does not matter.
-    Checksums, required headers, lengths and digests are checked. A record that fails, or is larger
-    than `max_record_bytes`, has only `archive`, `offset` and an `error`. A revisit has no
+    Checksums, required headers, lengths and digests are checked. A record that fails has only
+    `archive`, `offset` and an `error`. One whose payload exceeds `max_record_bytes` is checked like
+    any other and has all columns but `payload`, with an `error` that says so. A revisit has no
     `payload`; its digest and size are those of the payload that it stands for. An empty file has no
     rows, and a record that is stored twice has two.
     """
@@ -54,7 +55,7 @@ def read_archives(
 
 
 def _records(archive: str, max_bytes: int) -> Iterator[tuple[dict, int]]:
-    """Each record's row and decoded size."""
+    """Each record's row, and the size of its headers and payload."""
     files, path = locate(archive)
     with io.BufferedReader(files.open_input_file(path), 2**20) as stream:
         for offset, content in decode_frames(stream, max_bytes):
@@ -62,6 +63,8 @@ def _records(archive: str, max_bytes: int) -> Iterator[tuple[dict, int]]:
             try:
                 if isinstance(content, ArchiveError):
                     raise content
-                yield place | parse_record(content), len(content)
+                row = parse_record(content, max_bytes)
+                head_size = sum(len(name) + len(value) for name, value in row["headers"].items())
+                yield place | row, head_size + len(row["payload"] or b"")
             except ArchiveError as error:
                 yield place | {"error": str(error)}, 0

@@ -3,11 +3,14 @@
 import base64
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
 
 from flowloom.llm.warc.frames import ArchiveError
 
 BLANK_LINE = b"\r\n\r\n"
+HEAD_END = re.compile(BLANK_LINE)
+HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 
 # The fields that the standard demands of every record, and of some types besides.
@@ -29,32 +32,34 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def parse_record(content: bytes) -> dict:
-    """The columns of the one record that `content` must be; raises `ArchiveError` otherwise."""
-    head, blank, rest = content.partition(BLANK_LINE)
+def parse_record(content: Iterator[bytes], max_bytes: int) -> dict:
+    """The columns of the one record that `content` must be; raises `ArchiveError` otherwise.
+
+    All of it is checked and measured piece by piece. A payload is kept only up to `max_bytes`.
+    """
+    head, rest = _split(content, HEAD_END, max_bytes)
     version, *lines = _unfolded_lines(head)
-    if version not in VERSIONS or not blank:
+    if version not in VERSIONS or rest is None:
         raise ArchiveError("no WARC header")
     if not all(":" in line for line in lines):
         raise ArchiveError("header line without a colon")
     headers = _fields(lines)
     _check_headers(headers)
-    block = rest[: int(headers["content-length"])]
-    if rest[len(block) :] != BLANK_LINE:
-        raise ArchiveError("Content-Length does not match the frame")
-    _check_digest(headers, "warc-block-digest", block)
+    block = _checked(headers, "warc-block-digest", _block(rest, int(headers["content-length"])))
 
-    http_headers, payload = {}, block
+    http_headers, body, error = {}, block, None
     if headers.get("content-type", "").lower().startswith("application/http"):
-        http_head, *body = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
-        http_headers, payload = _fields(_unfolded_lines(http_head)[1:]), b"".join(body)
-    if headers["warc-type"] == "revisit":
+        http_head, body = _split(block, HTTP_HEAD_END, max_bytes)
+        http_headers, body = _fields(_unfolded_lines(http_head)[1:]), body or ()
+    is_revisit = headers["warc-type"] == "revisit"
+    if not is_revisit and not headers.keys() & {"warc-truncated", "warc-segment-number"}:
+        body = _checked(headers, "warc-payload-digest", body)
+    payload, size = _gather(body, max_bytes)
+    if is_revisit:
         stated = http_headers.get("content-length", "")
         payload, size = None, int(stated) if LENGTH.fullmatch(stated) else None
-    else:
-        size = len(payload)
-        if not headers.keys() & {"warc-truncated", "warc-segment-number"}:
-            _check_digest(headers, "warc-payload-digest", payload)
+    elif payload is None:
+        error = f"payload of more than {max_bytes} bytes was checked but left out"
     return {
         "record_type": headers["warc-type"],
         "record_id": headers["warc-record-id"],
@@ -64,9 +69,48 @@ def parse_record(content: bytes) -> dict:
         "payload_bytes": size,
         "headers": headers,
         "payload": payload,
+        "error": error,
     }
 
 
+def _split(
+    pieces: Iterator[bytes], separator: re.Pattern, max_bytes: int
+) -> tuple[bytes, Iterator[bytes] | None]:
+    """The head before the first separator, and the pieces behind it; None if there is none."""
+    head = bytearray()
+    for piece in pieces:
+        searched = max(0, len(head) - len(BLANK_LINE))
+        head += piece
+        if found := separator.search(head, searched):
+            return bytes(head[: found.start()]), chain([bytes(head[found.end() :])], pieces)
+        if len(head) > max_bytes:
+            raise ArchiveError(f"header of more than {max_bytes} bytes")
+    return bytes(head), None
+
+
+def _block(pieces: Iterator[bytes], length: int) -> Iterator[bytes]:
+    """The first `length` bytes, which a blank line and nothing else must follow."""
+    tail = b""
+    for piece in pieces:
+        yield piece[:length]
+        tail += piece[length:]
+        length = max(0, length - len(piece))
+        if len(tail) > len(BLANK_LINE):
+            break
+    if tail != BLANK_LINE:
+        raise ArchiveError("Content-Length does not match the frame")
+
+
+def _gather(pieces: Iterable[bytes], max_bytes: int) -> tuple[bytes | None, int]:
+    """The pieces joined, or None if they are too large for that, and their size."""
+    kept, size = [], 0
+    for piece in pieces:
+        size += len(piece)
+        if size <= max_bytes:
+            kept.append(piece)
+    return (b"".join(kept) if size <= max_bytes else None), size
+
+
 def _unfolded_lines(head: bytes) -> list[str]:
     return re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
 
@@ -91,11 +135,19 @@ def _check_headers(headers: Mapping[str, str]) -> None:
         raise ArchiveError("WARC-Date is not a UTC time")
 
 
-def _check_digest(headers: Mapping[str, str], name: str, data: bytes) -> None:
-    """Digests may be hexadecimal or base 32. Those of unknown algorithms are not checked."""
+def _checked(headers: Mapping[str, str], name: str, pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """Pass the pieces on, and raise after the last if their digest is not the stated one.
+
+    Digests may be hexadecimal or base 32. Those of unknown algorithms are not checked.
+    """
     algorithm, _, stated = headers.get(name, "").lower().partition(":")
-    if algorithm in DIGESTS:
-        digest = hashlib.new(algorithm, data).digest()
-        if stated != digest.hex():
-            if stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
-                raise ArchiveError(f"{name} does not match")
+    if algorithm not in DIGESTS:
+        yield from pieces
+        return
+    running = hashlib.new(algorithm)
+    for piece in pieces:
+        running.update(piece)
+        yield piece
+    if stated != running.hexdigest():
+        if stated.rstrip("=") != base64.b32encode(running.digest()).decode().lower().rstrip("="):
+            raise ArchiveError(f"{name} does not match")

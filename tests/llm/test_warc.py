@@ -96,6 +96,36 @@ def test_damage_is_reported_and_costs_as_little_as_possible(spark, tmp_path):
             assert error in row.error if error else row.url == "http://example.org/", name
 
 
+def test_an_oversized_page_keeps_its_id_size_and_digest(spark, tmp_path):
+    htmls = ["before", prose(1, 100_000), "after"]
+    pages = [(n, None, html) for n, html in enumerate(htmls)]
+    folder = str(tmp_path / "archives")
+    write_archives(table(spark, PAGES, pages, 1), folder)
+    rows = read_archives(spark, folder, max_record_bytes=250_000).orderBy("record_id").collect()
+    for n, (row, payload) in enumerate(zip(rows, map(str.encode, htmls), strict=True)):
+        assert (row.record_id, row.record_type) == (f"<urn:page:{n}>", "response")
+        assert row.payload_bytes == len(payload)
+        assert row.payload_digest == f"sha256:{hashlib.sha256(payload).hexdigest()}"
+    assert [row.payload for row in rows] == [b"before", None, b"after"]
+    assert [row.error and "left out" in row.error for row in rows] == [None, True, None]
+
+
+def test_oversized_records_are_checked_to_their_end(spark, tmp_path):
+    large = record(bytes(10**6) + b"hello")
+    cases = [
+        (frame(large.replace(b"hello", b"jello")), "warc-block-digest"),
+        (frame(large + b"!"), "Content-Length does not match"),
+        (frame(large.replace(b"WARC-Date", b"Date")), "missing warc-date"),
+        (frame(large)[:-4] + bytes(4), "undecodable"),
+        (frame(large), "left out"),
+        (frame(large)[:-9], "truncated"),
+    ]
+    (tmp_path / "large.warc.zst").write_bytes(b"".join(content for content, _ in cases))
+    rows = read_archives(spark, str(tmp_path), max_record_bytes=250_000).collect()
+    for row, (_, error) in zip(rows, cases, strict=True):
+        assert error in row.error and (row.record_id is None) == (error != "left out")
+
+
 def test_an_empty_table(spark, tmp_path):
     write_archives(table(spark, PAGES, []), str(tmp_path / "none"))
     assert read_archives(spark, str(tmp_path / "none")).collect() == []
