@@ -1,4 +1,4 @@
-"""Ranking templates by how well they help to compress a block, and confirming them in that order."""
+"""Ranking templates by how well they help to compress a block, and confirming them in turn."""
 
 import re
 from collections.abc import Iterator, Sequence
