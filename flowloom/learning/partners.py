@@ -22,34 +22,65 @@ RANKS_PER_ROW = 1000
 
 
 def suggest(edges: DataFrame, count: int = 5) -> DataFrame:
-    """For each vertex `src`, the `count` best scoring vertices `dst` that it has no edge with."""
+    """For each vertex `src`, the `count` best scoring vertices `dst` that it has no edge with.
+
+    The result is that of scoring everyone. A vertex's most popular candidates are scored first, and
+    then all that could beat one of them. In between, vertices go by their rank, not their label.
+    """
     ranks = Lookup.of(number_rows(degrees(edges), [F.desc("partners"), "vertex"]))
-    arcs = Lookup.of(attach_both(both_directions(edges.select("src", "dst")), ranks))
-    unlinked = arcs.join_to(_contenders(arcs, ranks, count), ["src", "dst"], "left_anti")
-    candidates = write_through(attach_both(unlinked, ranks))
-    score = F.expr(f"{SCORE_UNIT} DIV dst_place") + or_zero("votes")
-    scored = candidates.join(_votes(candidates, arcs), ["src", "dst"], "left")
-    return top_rows(scored, count, [score.desc(), "dst_place"], ["src"]).select(
-        "src", "place", "dst"
+    vertices = ranks.view(lambda rows: rows.selectExpr("place AS vertex", "partners"))
+    ranked = attach_both(both_directions(edges.select("src", "dst")), ranks)
+    arcs = Lookup.of(ranked.selectExpr("src_place AS src", "dst_place AS dst", "dst_partners"))
+    voters = _voters(arcs)
+    popular = write_through(_scored(_most_popular(vertices, arcs, count), vertices, voters))
+    challengers = _scored(_challengers(popular, voters, arcs, count), vertices, voters)
+    best = top_rows(popular.union(challengers), count, [F.desc("score"), "dst"], ["src"])
+    labels = ranks.view(lambda rows: rows.selectExpr("place AS vertex", "vertex AS label"))
+    return attach_both(best, labels).selectExpr("src_label AS src", "place", "dst_label AS dst")
+
+
+def _voters(arcs: Lookup) -> Lookup:
+    """Each `src` with every `voter`: a partner that it can have in common with another vertex.
+
+    `rest` sums the votes of its more popular voters, none of which is greater than this `vote`.
+    """
+    shared = arcs.rows.where("dst_partners > 1").selectExpr(
+        "src", "dst AS voter", f"{SCORE_UNIT} DIV dst_partners AS vote"
     )
+    summed = number_rows(shared, ["voter"], ["src"], {"so_far": F.col("vote")})
+    return Lookup.of(summed.selectExpr("src", "voter", "vote", "so_far - vote AS rest"))
+
+
+def _most_popular(vertices: Lookup, arcs: Lookup, count: int) -> DataFrame:
+    """Each vertex's first `count` candidates. With n partners, n + count + 1 ranks hold them."""
+    enough = F.least(F.col("partners") + count + 1, F.lit(vertices.rows.count()))
+    pairs = _each_place_up_to(vertices.rows, enough).selectExpr("vertex AS src", "place AS dst")
+    return top_rows(_unlinked(pairs, arcs), count, ["dst"], ["src"]).drop("place")
 
 
-def _contenders(arcs: Lookup, ranks: Lookup, count: int) -> DataFrame:
-    """All pairs that can be among a vertex's best, so the result is that of scoring everyone.
+def _challengers(popular: DataFrame, voters: Lookup, arcs: Lookup, count: int) -> DataFrame:
+    """All other candidates that may score above the `bar`, the lowest of the `popular` scores.
 
-    A vertex with n partners has enough candidates in the first m = n + count + 1 ranks, and these
-    score 1/m or more. A contender must therefore get half of that from its rank or from votes. The
-    votes of hubs cannot add up to that much, so no hub's partners are paired with each other.
+    A pair's least popular voter has the vote that is left out, so the pair gets at most the `rest`
+    that either end has there. At a hub that is next to nothing, so its partners are not paired.
     """
-    enough = F.col("src_partners") + count + 1
-    vertices = ranks.rows.selectExpr("vertex AS src", "partners AS src_partners")
-    popular = ranks.join_to(_each_place_up_to(vertices, 2 * enough), "place").select(
-        "src", "vertex"
+    bars = popular.groupBy("src").agg(
+        F.min("score").alias("bar"), F.max("dst").alias("last"), F.count("*").alias("found")
     )
-    can_tip = F.col("dst_partners") < 2 * enough * (F.col("src_partners") - 1)
-    introduced = _through(arcs.rows.where(can_tip).selectExpr("src", "dst AS via"), arcs)
-    pairs = popular.union(introduced.select("src", "partner")).toDF("src", "dst")
-    return pairs.where("src != dst").distinct()
+    promising = voters.join_to(bars.where(F.col("found") == count), "src").where(
+        f"{SCORE_UNIT} DIV (last + 1) + rest > bar"
+    )
+    others = voters.view(
+        lambda rows: rows.where("rest > 0").selectExpr("voter", "src AS dst", "rest AS dst_rest")
+    )
+    pairs = others.join_to(promising, "voter").where(
+        f"dst > last AND {SCORE_UNIT} DIV dst + least(rest, dst_rest) > bar"
+    )
+    return _unlinked(pairs.select("src", "dst").distinct(), arcs)
+
+
+def _unlinked(pairs: DataFrame, arcs: Lookup) -> DataFrame:
+    return arcs.join_to(pairs.where("src != dst"), ["src", "dst"], "left_anti")
 
 
 def _each_place_up_to(vertices: DataFrame, last: Column) -> DataFrame:
@@ -59,23 +90,20 @@ def _each_place_up_to(vertices: DataFrame, last: Column) -> DataFrame:
     return vertices.withColumn("first", first).hint("rebalance").withColumn("place", place)
 
 
-def _through(rows: DataFrame, arcs: Lookup) -> DataFrame:
-    """Each row with every `partner` of its vertex `via`, and that partner's `vote`."""
-    vote = f"{SCORE_UNIT} DIV dst_partners AS vote"
-    onward = arcs.view(lambda links: links.selectExpr("src AS via", "dst AS partner", vote))
-    return onward.join_to(rows, "via")
-
-
-def _votes(pairs: DataFrame, arcs: Lookup) -> DataFrame:
-    """Find each pair's common partners by going through those of the end that has fewer."""
-    ends = pairs.withColumn("via", F.expr("if(src_partners <= dst_partners, src, dst)"))
-    tried = _through(ends.withColumn("other", F.expr("if(via = src, dst, src)")), arcs)
-    return (
-        arcs.view(lambda rows: rows.selectExpr("src AS other", "dst AS partner"))
-        .join_to(tried, ["other", "partner"], "left_semi")
-        .groupBy("src", "dst")
-        .agg((F.sum("vote") - F.max("vote")).alias("votes"))
+def _scored(pairs: DataFrame, vertices: Lookup, voters: Lookup) -> DataFrame:
+    """Each pair's `score`. Common partners are sought among those of the end that has fewer."""
+    ends = attach_both(pairs, vertices).selectExpr(
+        "src",
+        "dst",
+        "if(src_partners <= dst_partners, src, dst) AS smaller",
+        "if(src_partners <= dst_partners, dst, src) AS larger",
     )
+    of_smaller = voters.view(lambda rows: rows.selectExpr("src AS smaller", "voter"))
+    of_larger = voters.view(lambda rows: rows.selectExpr("src AS larger", "voter", "vote"))
+    tried = of_smaller.join_to(ends, "smaller", "left")
+    score = F.expr(f"{SCORE_UNIT} DIV dst") + or_zero(F.sum("vote") - F.max("vote"))
+    votes = of_larger.join_to(tried, ["larger", "voter"], "left")
+    return votes.groupBy("src", "dst").agg(score.alias("score"))
 
 
 def mark_hits(suggestions: DataFrame, later_edges: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from flowloom.operators.literals import literal_rows
 from flowloom.operators.lookup import Lookup
 from flowloom.schemas import CSV_FIELDS, FLOW_FIELDS, HISTORY, TEXT, schema_of
 from flowloom.sources.files import Folder
+from flowloom.sources.streams import file_stream
 from flowloom.sources.tables import Table
 from flowloom.sources.text_files import CSV_READING, write_csv_files
 
@@ -116,7 +117,7 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def watch_deliveries(spark: SparkSession, inbox: str, files_per_batch: int = 10_000) -> DataFrame:
     """`read_deliveries` as a stream. A file counts once its name ends in `.csv`, however old."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = file_stream(spark, files_per_batch)
     return _delivered_lines(
         reader.text(inbox, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
     )

@@ -11,7 +11,7 @@ from flowloom.plans.discard import take_out
 from flowloom.plans.importing import import_files
 from flowloom.plans.summarize import Summarizer
 from flowloom.schemas import CAPTURE_FILE, DATE, LONG, ROUTER_DAY, TEXT, schema_of
-from flowloom.session import release, write_measuring
+from flowloom.session import release, write_measuring, write_through
 from flowloom.sources.capture_files import RouterFolders
 from flowloom.sources.captures import Archive, ArchivedCaptures
 from flowloom.sources.site import is_published, read_site
@@ -29,7 +29,8 @@ class CaptureFollower(StreamJob):
     stopped one left.
 
     Spark's file source knows a file by its path, so one that is written again starts no batch. Such
-    files are looked for with every batch and at every start.
+    files are looked for at every start, and whenever a file has appeared since the last look. So
+    the batches of a backlog share one listing of the folders.
     """
 
     output_mode = "append"
@@ -40,6 +41,7 @@ class CaptureFollower(StreamJob):
         self.folders = folders
         self.archive = Archive(self.spark, jobs.base)
         self.followed = KeyedTable(self.spark, f"{self.folder}/followed", FOLLOWED_DAYS, ROUTER_DAY)
+        self._listed: DataFrame | None = None
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         if self.archive.catalog.exists():
@@ -47,8 +49,9 @@ class CaptureFollower(StreamJob):
         return super().start(arrivals, every)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_first = not self.archive.catalog.exists()
-        self._take_in(batch if is_first else batch.unionByName(self._known_files()))
+        if self.archive.catalog.exists() and self._has_unlisted(batch):
+            batch = batch.unionByName(self._known_files())
+        self._take_in(batch)
 
     def result(self) -> DataFrame:
         """The published cells; before the first capture, those of a matrix without traffic."""
@@ -62,8 +65,15 @@ class CaptureFollower(StreamJob):
         found = ArchivedCaptures(self.archive).router_days().rows
         return found.where(~self.jobs.summary_options.is_ready()).select(*ROUTER_DAY, "records")
 
+    def _has_unlisted(self, files: DataFrame) -> bool:
+        return self._listed is None or not files.join(self._listed, "uri", "left_anti").isEmpty()
+
     def _known_files(self) -> DataFrame:
-        return self.folders.files().join(self.archive.catalog.read(), CAPTURE_FILE.names, "semi")
+        """List the folders anew, and keep the files of captures that the archive holds."""
+        former, self._listed = self._listed, write_through(self.folders.files())
+        if former is not None:
+            release(former)
+        return self._listed.join(self.archive.catalog.read(), CAPTURE_FILE.names, "semi")
 
     def _take_in(self, files: DataFrame) -> None:
         import_files(self.archive, self.folders, files)

@@ -2,9 +2,11 @@
 
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from flowloom.learning.scans import scanning_hosts
 from flowloom.operators.registry import winning_lines
 from flowloom.operators.sql import named, registry
 from flowloom.schemas import TEXT, schema_of
+from flowloom.session import shared_folder
 from flowloom.sources.dataset import Dataset
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.rows import at, day, flow, flows_of, registry_lines, table
@@ -144,6 +147,39 @@ def test_an_unpopular_partner_of_partners_is_suggested(spark):
     assert (2, "stranger") in rows_of(suggested, "place", "dst")
 
 
+def test_pairs_that_cannot_win_are_never_stored(spark):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.rglob("part-*.parquet"))
+    crowd = [(f"hub{hub:02d}", f"leaf{leaf:03d}") for hub in range(12) for leaf in range(300)]
+    suggested = partners.suggest(table(spark, crowd, schema_of(("src dst", TEXT))))
+    assert rows_of(suggested.where("src = 'leaf299'"), "place", "dst") == [
+        (n + 1, f"leaf{n:03d}") for n in range(5)
+    ]
+    stored = set(shared.rglob("part-*.parquet")) - earlier
+    assert sum(pq.read_metadata(file).num_rows for file in stored) < len(crowd)
+
+
+def test_no_winner_is_missed_among_hubs_and_close_circles(spark):
+    draw, unit, old = Random(7), partners.SCORE_UNIT, defaultdict(set)
+    ends = [(int(300 ** draw.random()), draw.randrange(300)) for _ in range(600)]
+    ends += [(n, n // 6 * 6 + draw.randrange(6)) for n in range(200, 360) for _ in range(2)]
+    links = {(f"v{min(pair)}", f"v{max(pair)}") for pair in ends if pair[0] != pair[1]}
+    for a, b in links:
+        old[a].add(b)
+        old[b].add(a)
+    ranks, expected = {label: n for n, label in enumerate(by_popularity(old), 1)}, []
+    for label, own in old.items():
+        scores = {
+            other: unit // rank + sum(sorted(unit // len(old[z]) for z in own & old[other])[:-1])
+            for other, rank in ranks.items()
+            if other != label and other not in own
+        }
+        best = sorted(scores, key=scores.get, reverse=True)[:3]
+        expected += [(label, n, other) for n, other in enumerate(best, 1)]
+    edges = table(spark, links, schema_of(("src dst", TEXT)))
+    assert rows_of(partners.suggest(edges, 3)) == sorted(expected)
+
+
 def test_fits_that_reach_their_bounds_say_so(spark, typical_dir):
     data = Dataset(spark, typical_dir)
     with pytest.raises(RuntimeError, match="did not converge"):

@@ -92,6 +92,19 @@ def test_records_that_differ_only_in_where_a_null_is_are_both_stored(spark, tmp_
     assert rows_of(job.stored()) == rows_of(flows_of(spark, *records))
 
 
+def test_a_task_holds_a_bounded_share_of_a_flooded_day(spark, tmp_path, monkeypatch, feed):
+    monkeypatch.setattr("flowloom.streaming.repeats.RECORDS_PER_TASK", 100, raising=False)
+    job = UniqueFlows(spark, str(tmp_path))
+    flood = [flow(sp=port, ibyt=1) for port in range(3000)]
+    quiet = [flow(sp=port, ibyt=1, capture_day=day(1)) for port in range(40)]
+    expected = [("r1", DAY, 3000, 3000), ("r1", day(1), 40, 40)]
+    assert feed(job, *flood, *quiet, *flood[:200]) == expected
+    files = list(tmp_path.glob("flows/*/*/*.parquet"))
+    assert max(pq.read_metadata(file).num_rows for file in files) <= 150
+    assert sum(str(day(1)) in file.parts[-3] for file in files) <= 2
+    assert feed(job, *quiet, flow(sp=0, ibyt=1, td=-0.0)) == feed(job) == expected
+
+
 @pytest.mark.parametrize(
     "kind, expected",
     [
