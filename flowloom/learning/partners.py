@@ -30,7 +30,9 @@ def suggest(edges: DataFrame, count: int = 5) -> DataFrame:
     ranks = Lookup.of(number_rows(degrees(edges), [F.desc("partners"), "vertex"]))
     vertices = ranks.view(lambda rows: rows.selectExpr("place AS vertex", "partners"))
     ranked = attach_both(both_directions(edges.select("src", "dst")), ranks)
-    arcs = Lookup.of(ranked.selectExpr("src_place AS src", "dst_place AS dst", "dst_partners"))
+    arcs = Lookup.of(
+        ranked.selectExpr("src_place AS src", "dst_place AS dst", "src_partners", "dst_partners")
+    )
     voters = _voters(arcs)
     popular = write_through(_scored(_most_popular(vertices, arcs, count), vertices, voters))
     challengers = _scored(_challengers(popular, voters, arcs, count), vertices, voters)
@@ -42,13 +44,14 @@ def suggest(edges: DataFrame, count: int = 5) -> DataFrame:
 def _voters(arcs: Lookup) -> Lookup:
     """Each `src` with every `voter`: a partner that it can have in common with another vertex.
 
-    `rest` sums the votes of its more popular voters, none of which is greater than this `vote`.
+    `so_far` sums this `vote` and those of its more popular voters, none of which is greater. An
+    only partner is no voter, as its vote would always be the one left out.
     """
-    shared = arcs.rows.where("dst_partners > 1").selectExpr(
+    shared = arcs.rows.where("src_partners > 1 AND dst_partners > 1").selectExpr(
         "src", "dst AS voter", f"{SCORE_UNIT} DIV dst_partners AS vote"
     )
     summed = number_rows(shared, ["voter"], ["src"], {"so_far": F.col("vote")})
-    return Lookup.of(summed.selectExpr("src", "voter", "vote", "so_far - vote AS rest"))
+    return Lookup.of(summed.drop("place"))
 
 
 def _most_popular(vertices: Lookup, arcs: Lookup, count: int) -> DataFrame:
@@ -61,22 +64,34 @@ def _most_popular(vertices: Lookup, arcs: Lookup, count: int) -> DataFrame:
 def _challengers(popular: DataFrame, voters: Lookup, arcs: Lookup, count: int) -> DataFrame:
     """All other candidates that may score above the `bar`, the lowest of the `popular` scores.
 
-    A pair's least popular voter has the vote that is left out, so the pair gets at most the `rest`
-    that either end has there. At a hub that is next to nothing, so its partners are not paired.
+    The popular voters of either end are skipped while their votes add up to no more than `half` of
+    what a pair needs, so a hub's partners are not paired. The other common voters must then give
+    more than that half, which few pairs manage. No pair gets more than the `most` of its `src`.
     """
-    bars = popular.groupBy("src").agg(
-        F.min("score").alias("bar"), F.max("dst").alias("last"), F.count("*").alias("found")
-    )
-    promising = voters.join_to(bars.where(F.col("found") == count), "src").where(
-        f"{SCORE_UNIT} DIV (last + 1) + rest > bar"
-    )
-    others = voters.view(
-        lambda rows: rows.where("rest > 0").selectExpr("voter", "src AS dst", "rest AS dst_rest")
+    bars = (
+        popular.unionByName(voters.rows, allowMissingColumns=True)
+        .groupBy("src")
+        .agg(
+            F.min("score").alias("bar"),
+            F.max("dst").alias("last"),
+            F.count("dst").alias("found"),
+            F.max(F.col("so_far") - F.col("vote")).alias("most"),
+        )
+        .withColumn("needed", F.expr(f"bar - {SCORE_UNIT} DIV (last + 1)"))
+        .where(f"found = {count} AND most > needed")
     )
-    pairs = others.join_to(promising, "voter").where(
-        f"dst > last AND {SCORE_UNIT} DIV dst + least(rest, dst_rest) > bar"
+    promising = voters.join_to(bars, "src").where("so_far > needed DIV 2")
+    others = voters.view(lambda rows: rows.selectExpr("voter", "src dst", "so_far dst_so_far"))
+    pairs = (
+        others.join_to(promising, "voter")
+        .withColumn("needed", F.expr(f"bar - {SCORE_UNIT} DIV dst"))
+        .withColumn("half", F.expr("needed DIV 2"))
+        .where("dst > last AND most > needed AND least(so_far, dst_so_far) > half")
+        .groupBy("src", "dst", "half")
+        .agg((F.sum("vote") - F.max("vote")).alias("votes"))
+        .where("votes > half")
     )
-    return _unlinked(pairs.select("src", "dst").distinct(), arcs)
+    return _unlinked(pairs.select("src", "dst"), arcs)
 
 
 def _unlinked(pairs: DataFrame, arcs: Lookup) -> DataFrame:

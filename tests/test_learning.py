@@ -180,6 +180,16 @@ def test_no_winner_is_missed_among_hubs_and_close_circles(spark):
     assert rows_of(partners.suggest(edges, 3)) == sorted(expected)
 
 
+def test_pairs_that_share_partners_by_chance_are_not_scored(spark, monkeypatch):
+    draw, scored, score = Random(3), [], partners._scored
+    ends = [(int(1000 ** draw.random()), draw.randrange(1000)) for _ in range(8000)]
+    links = {(f"v{min(pair)}", f"v{max(pair)}") for pair in ends if pair[0] != pair[1]}
+    monkeypatch.setattr(partners, "_scored", lambda *call: scored.append(call[0]) or score(*call))
+    suggestions = partners.suggest(table(spark, links, schema_of(("src dst", TEXT)))).count()
+    assert suggestions == 5 * len({end for link in links for end in link})
+    assert sum(pairs.count() for pairs in scored) < 2 * suggestions
+
+
 def test_fits_that_reach_their_bounds_say_so(spark, typical_dir):
     data = Dataset(spark, typical_dir)
     with pytest.raises(RuntimeError, match="did not converge"):
