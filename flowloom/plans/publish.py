@@ -1,11 +1,14 @@
 """The job that writes the files of the chord diagram."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowloom.days import DayRange
 from flowloom.operators.matrix import MatrixOptions, traffic_matrix, transpose
 from flowloom.operators.registry import Registry
-from flowloom.session import materialize
+from flowloom.operators.sieve import sieve
+from flowloom.schemas import AS_PAIR
+from flowloom.session import materialize, release, write_through
 from flowloom.sources.site import write_site
 from flowloom.sources.warehouse import Warehouse
 
@@ -34,12 +37,20 @@ def publish_stored(
     days: DayRange | None = None,
     by_receiver: bool = False,
 ) -> DataFrame:
-    """`publish_matrix` for a warehouse's pair summary, or for some `days` of its history."""
+    """`publish_matrix` for a warehouse's pair summary, or for some `days` of its history.
+
+    This runs after every load, so the registry is scanned only once, and just the networks that
+    occur in the traffic go on to be shuffled or broadcast.
+    """
     if not warehouse.registry.exists():
         raise ValueError(f"the warehouse {warehouse.root} has no registry yet")
     if days is None:
         traffic = warehouse.pair_summary.read()
     else:
         traffic = warehouse.history.read().where(days.covers())
-    registry = Registry.of_stored(warehouse.registry.read())
-    return publish_matrix(traffic, registry, options, site or warehouse.site, by_receiver)
+    ends = traffic.select(F.explode(F.array(*AS_PAIR)))
+    entries = write_through(sieve(warehouse.registry.read(), F.col("as_number"), ends))
+    registry = Registry.of_stored(entries)
+    cells = publish_matrix(traffic, registry, options, site or warehouse.site, by_receiver)
+    release(entries)
+    return cells

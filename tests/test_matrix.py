@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 
 from flowloom.operators.matrix import MatrixOptions, select_nodes
-from flowloom.plans.publish import publish_matrix
+from flowloom.plans.history import refresh_pair_summary
+from flowloom.plans.publish import publish_matrix, publish_stored
+from flowloom.plans.registry import store_registry
 from flowloom.reports.diagram import two_way_links
 from flowloom.settings import GB
 from flowloom.sources.site import read_site
+from flowloom.sources.warehouse import Warehouse
 from tests.compare import rows_of
-from tests.rows import flow, history_of, registry_of
+from tests.rows import flow, history_of, registry_lines, registry_of
 
 OPTIONS = MatrixOptions(["au.Marrowick University", "nz.Otterwick College"], ranked_senders=3)
 LABELS = [*OPTIONS.pinned, "ch.Bigdata Org", "us.Telescope", "zz.All Other"]
@@ -123,3 +126,23 @@ def test_names_rank_across_countries_and_may_share_a_node(spark):
         (1, "gb.Shared Transit", "ranked"),
         (2, "zz.All Other", "other"),
     ]
+
+
+def test_networks_without_traffic_stay_out_of_a_publication(spark, tmp_path, monkeypatch):
+    history = history_of(spark, flow(ibyt=7), flow(sas=3, das=None), flow(sas=9999))
+    warehouse, joined = Warehouse(spark, str(tmp_path), history), []
+    store_registry(warehouse, registry_lines(spark, *((n, f"Net {n}", "AU") for n in range(500))))
+    refresh_pair_summary(warehouse)
+
+    def noting_networks(traffic, registry, *others):
+        joined.extend(rows_of(registry.entries, "as_number"))
+        return publish_matrix(traffic, registry, *others)
+
+    monkeypatch.setattr("flowloom.plans.publish.publish_matrix", noting_networks)
+    cells = publish_stored(warehouse, MatrixOptions(min_bytes=0))
+    assert rows_of(cells.where("dst = 'zz.All Other'"), "src", "bytes") == [
+        ("au.Net 1", 700),
+        ("au.Net 3", 0),
+        ("zz.All Other", 0),
+    ]
+    assert joined == [(1,), (2,), (3,)]
