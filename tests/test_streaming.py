@@ -1,16 +1,18 @@
 """Streams give their final result in any order and batching, also across a crash."""
 
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowloom.schemas import FLOWS, HISTORY
 from flowloom.sources.daily_log import DailyLog
 from flowloom.sources.dataset import Dataset
 from flowloom.sources.files import Folder
 from flowloom.sources.streams import watch_parquet
-from flowloom.streaming import sql
+from flowloom.streaming import repeats, sql
 from flowloom.streaming.alerts import CaptureGaps, ThresholdAlerts
 from flowloom.streaming.job import STATE_SETTINGS
 from flowloom.streaming.loading import LiveMatrix
@@ -105,6 +107,36 @@ def test_a_task_holds_a_bounded_share_of_a_flooded_day(spark, tmp_path, monkeypa
     assert feed(job, *quiet, flow(sp=0, ibyt=1, td=-0.0)) == feed(job) == expected
 
 
+@pytest.mark.parametrize("waits", [True, False], ids=["catch_up", "start"])
+def test_a_task_reads_a_bounded_share_of_new_and_stored_records(
+    spark, tmp_path, monkeypatch, waits
+):
+    session, inbox = spark.newSession(), tmp_path / "inbox"
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    job, deal, most_read = UniqueFlows(session, str(tmp_path)), repeats._dealt_to_tasks, []
+
+    def measuring(flows, sizes):
+        per_task = flows.groupBy(F.spark_partition_id()).count()
+        most_read.append(per_task.agg(F.max("count")).first()[0])
+        return deal(flows, sizes)
+
+    monkeypatch.setattr(repeats, "_dealt_to_tasks", measuring)
+    monkeypatch.setattr(repeats, "RECORDS_PER_TASK", 40)
+    # Made up for the test: 100 kB of noise as the next hop, so that 400 records fill 40 MB.
+    records = [flow(ibyt=1, nh=Random(n).randbytes(50_000).hex()) for n in range(400)]
+    for delivery in range(2):
+        for n in range(10):
+            write_parquet(inbox / f"{delivery}-{n}.parquet", records[n::10])
+        arrivals = watch_parquet(session, str(inbox), FLOWS)
+        if waits:
+            job.catch_up(arrivals)
+            assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+        else:
+            job.start(arrivals).awaitTermination()
+        assert rows_of(job.result()) == [("r1", DAY, 400, 400)]
+        assert most_read[delivery] <= 170
+
+
 @pytest.mark.parametrize(
     "kind, expected",
     [
