substring_dedup: compare repeated text as whole passages

Symptom: Removing repeated words shuffled 8.04 times its input, 4,098 MB written and read for 0.51 GB.
Evidence: 2,049 MB went into comparing fragments that overlap by twelve words, shuffled by content, again by anchor and twice more window by window.
Fix: Fragments of anchors that occur at most 64 times are joined into passages, shuffled once and compared word for word where they meet; more frequent anchors keep the path that reduces hot passages first. Anchor rows are ordered to compress better. Results are unchanged.
Effect: at 0.6 GB of input CPU 828 -> 631 s, shuffle 4.73 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.71 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 5372 -> 3954 s, shuffle 54.52 -> 28.22 GB, spill 3.29 -> 0.06 GB, read 47.79 -> 37.82 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 772 -> 1007 MB; with hot keys, at 0.6 GB of input CPU 457 -> 441 s, shuffle 1.09 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.11 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -6,6 +6,7 @@ units, which are bytes or words.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -22,10 +23,11 @@ from flowloom.llm.arrays import (
     mix,
     numbered,
     ranges,
+    record_array,
     text_slices,
 )
 from flowloom.llm.steps import sieve, store
-from flowloom.llm.tasks import map_batches
+from flowloom.llm.tasks import batch_column, map_batches
 from flowloom.llm.words import sequence_hashes
 
 # A start, a length up to a window's and an offset within a window are packed into one number.
@@ -34,11 +36,18 @@ MAX_WINDOW = 2**LENGTH_BITS - 1
 
 WINDOWS_AT_ONCE = 2**15
 FRAGMENTS_AT_ONCE = 2**14
+PASSAGE_UNITS_AT_ONCE = 2**16
 
-ANCHORS = "route long, doc_id long, place long, is_shared boolean"
+# A text is divided into stretches of so many units, each of which can be the home of rare anchors.
+HOME_UNITS = 2**10
+
+# The columns that differ in every row stand together, so that shuffled rows compress better.
+ANCHORS = "doc_id long, is_common boolean, route long, place long"
+PLACES = "doc_id long, home int, place long"
+PASSAGES = "array<struct<home int, start long, end long>>"
 FRAGMENTS = (
     "doc_id long, start long, length long, anchor_at long, anchor long, content binary,"
-    " also_at array<long>"
+    " also_at array<long>, home int"
 )
 
 
@@ -59,25 +68,32 @@ class Anchoring:
     """How texts are read and anchored, and which columns say that an occurrence is `earlier`.
 
     `choose` gives each window of some symbols its anchor, as `start << LENGTH_BITS | length`.
+    An anchor is rare if it has at most `max_rare` fragments, and common otherwise.
     """
 
     window: int
     units: Callable[[pa.Array], Units]
     choose: Callable[[np.ndarray], np.ndarray]
     earlier: tuple[str, ...]
+    max_rare: int = 1
 
     def __post_init__(self):
         if not 1 <= self.window <= MAX_WINDOW:
             raise ValueError(f"the window must be from 1 to {MAX_WINDOW}")
 
 
-def candidate_fragments(texts: DataFrame, anchoring: Anchoring) -> tuple[DataFrame, DataFrame]:
-    """The fragments whose anchor occurs more than once, as copies and originals.
+def candidate_fragments(
+    texts: DataFrame, anchoring: Anchoring
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The fragments whose anchor occurs more than once, as copies, originals and passages.
 
     A copy equals an earlier fragment unit for unit, so all its windows are repeats; it has only
     `doc_id`, `start` and `length`. An original also has its `content`, the hash of its `anchor`,
     the offset `anchor_at`, and in `also_at` the starts of equal fragments that are just as early.
     However often a passage occurs, it thus has to be searched only once.
+
+    Fragments of rare anchors are not judged. They come joined into passages, which have `doc_id`,
+    `start`, `content` and a `home` that is the same for all fragments of an anchor.
     """
     places = store(_shared_places(texts, anchoring))
     placed = sieve(texts, places).join(places, "doc_id")
@@ -87,7 +103,8 @@ def candidate_fragments(texts: DataFrame, anchoring: Anchoring) -> tuple[DataFra
     same = Window.partitionBy(F.xxhash64("content"), "content").orderBy("doc_id", "start")
     age, position = F.struct(*anchoring.earlier), F.struct("doc_id", "start")
     is_original = age == F.first(age).over(same.rowsBetween(Window.unboundedPreceding, 0))
-    judged = cut.where("content IS NOT NULL").withColumns(
+    is_open = F.col("content").isNotNull() & F.col("home").isNull()
+    judged = cut.where(is_open).withColumns(
         {
             "is_repeated_row": F.lag(position).over(same).eqNullSafe(position),
             "content": F.when(is_original, F.col("content")),
@@ -95,9 +112,10 @@ def candidate_fragments(texts: DataFrame, anchoring: Anchoring) -> tuple[DataFra
         }
     )
     judged = judged.where("NOT is_repeated_row").drop("is_repeated_row")
-    fragments = store(judged.union(cut.where("content IS NULL")), places, cut)
+    fragments = store(judged.union(cut.where(~is_open)), places, cut)
     copies = fragments.where("content IS NULL").select("doc_id", every_start(), "length")
-    return copies, fragments.where("content IS NOT NULL")
+    passages = fragments.where("home IS NOT NULL").select("doc_id", "start", "content", "home")
+    return copies, fragments.where(is_open).drop("home"), passages
 
 
 def every_start() -> Column:
@@ -111,38 +129,86 @@ def contested(originals: DataFrame) -> DataFrame:
     return originals.join(store(sizes.where("rivals > 1")), "anchor")
 
 
-def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every `width` consecutive values, by doubling."""
+def sliding(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """Combine every `width` consecutive values, as to their minimum, from overlapping halves."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values, covered = best(values[:-step], values[step:]), covered + step
+        values, covered = combine(values[:-step], values[step:]), covered + step
     return values
 
 
 def _shared_places(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per document the `places` of fragments whose anchor occurs twice. No text is shuffled."""
+    """Per document the `places` of common anchors' fragments, and the `passages` of rare ones.
+
+    No text is shuffled.
+    """
 
     def anchors(batches: Batches) -> Batches:
         for batch in batches:
             found = [_anchors(part, anchoring) for part in text_slices([batch])]
-            yield _routed(*map(np.concatenate, zip(*found)))
+            yield _routed(*map(np.concatenate, zip(*found)), anchoring.max_rare)
 
     def shared(batches: Batches) -> Batches:
-        last = None
+        held = []
         for batch in batches:
-            rows = batch if last is None else pa.concat_batches([last, batch])
-            alone = np.append(changes(rows["route"].to_numpy()), True)
-            is_shared = pc.or_(rows["is_shared"], ~(alone[:-1] & alone[1:]))
-            rows = rows.set_column(3, rows.field(3), is_shared)
-            yield rows[:-1].filter(is_shared[:-1])
-            last = rows[-1:]
-        if last is not None:
-            yield last.filter(last["is_shared"])
+            rows = pa.concat_batches([*held, batch])
+            firsts, sizes = _routes(rows)
+            is_common = np.logical_or.reduceat(np.asarray(rows["is_common"]), firsts)
+            is_common |= sizes > anchoring.max_rare
+            rows = rows.set_column(1, rows.field(1), pa.array(is_common.repeat(sizes)))
+            # The last route may go on in the next batch. Of a common one, a single row is held.
+            done = len(rows) - 1 if is_common[-1] else firsts[-1]
+            yield _with_homes(rows[:done], anchoring.earlier)
+            held = [rows[done:]]
+        yield from (_with_homes(rows, anchoring.earlier) for rows in held)
 
     routed = map_batches(texts, anchors, ANCHORS).repartition("route").sortWithinPartitions("route")
-    by_document = map_batches(routed, shared, ANCHORS).groupBy("doc_id")
-    return by_document.agg(F.collect_set("place").alias("places"))
+    by_document = map_batches(routed, shared, PLACES).groupBy("doc_id")
+    is_rare = F.col("home").isNotNull()
+    listed = by_document.agg(
+        F.collect_set(F.when(~is_rare, F.col("place"))).alias("places"),
+        F.collect_set(F.when(is_rare, F.struct("home", "place"))).alias("rare"),
+    )
+    passages = batch_column(partial(_passages, window=anchoring.window), PASSAGES, F.col("rare"))
+    return listed.select("doc_id", "places", passages.alias("passages"))
+
+
+def _routes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The first row and the number of rows of each route, by which the rows are sorted."""
+    firsts = np.flatnonzero(changes(rows["route"].to_numpy()))
+    return firsts, np.diff(firsts, append=len(rows))
+
+
+def _with_homes(rows: pa.RecordBatch, earlier: tuple[str, ...]) -> pa.RecordBatch:
+    """A rare anchor is at home in that of its stretches which hashes least; a common one nowhere.
+
+    A rare anchor is dropped if none of its fragments is `earlier` than another.
+    """
+    ids, places, is_common = (np.asarray(rows[name]) for name in ("doc_id", "place", "is_common"))
+    firsts, sizes = _routes(rows)
+    ages = {"doc_id": ids, "start": places >> 3 * LENGTH_BITS}
+    differs = np.logical_or.reduce([ages[by] != ages[by][firsts].repeat(sizes) for by in earlier])
+    may_repeat = np.logical_or.reduceat(differs, firsts).repeat(sizes)
+
+    stretches = mix(mix(ids.view(np.uint64)) + (ages["start"] // HOME_UNITS).view(np.uint64))
+    homes = np.minimum.reduceat(stretches, firsts).astype(np.int32).repeat(sizes)
+    columns = {"doc_id": ids, "home": pa.array(homes, mask=is_common), "place": places}
+    return pa.record_batch(columns).filter(is_common | may_repeat)
+
+
+def _passages(rare: pa.Array, window: int) -> pa.Array:
+    """Join those of each document's fragments that overlap and have the same home."""
+    homes, places = (field.to_numpy() for field in rare.flatten().flatten())
+    rows = np.repeat(np.arange(len(rare)), rare.value_lengths())
+    order = np.lexsort((places, homes, rows))
+    homes, places = homes[order], places[order]
+    starts = places >> 3 * LENGTH_BITS
+    ends = starts + (places >> 2 * LENGTH_BITS & MAX_WINDOW) + window - 1
+    firsts = np.flatnonzero(changes(rows, homes) | (starts > np.roll(ends, 1)))
+    ends = np.maximum.reduceat(ends, firsts)
+    joined = record_array(home=homes[firsts], start=starts[firsts], end=ends)
+    return list_array(joined, np.searchsorted(rows[firsts], np.arange(len(rare) + 1)))
 
 
 def _anchors(batch: pa.RecordBatch, anchoring: Anchoring) -> tuple[np.ndarray, ...]:
@@ -171,17 +237,20 @@ def _anchors(batch: pa.RecordBatch, anchoring: Anchoring) -> tuple[np.ndarray, .
     return sequence_hashes(symbols, at, length), batch["doc_id"].to_numpy()[row], place
 
 
-def _routed(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """An anchor that recurs within the batch is known to be shared.
+def _routed(
+    hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, max_rare: int
+) -> pa.RecordBatch:
+    """An anchor with more than `max_rare` fragments within the batch is known to be common.
 
     Only one of its occurrences is routed by its hash, and the others are scattered, so that even
-    the most frequent anchor sends one row per batch to the same task.
+    the most frequent anchor sends at most `max_rare` rows per batch to the same task.
     """
     numbers, examples = numbered(hashes)
-    routes = mix(mix(ids.view(np.uint64)) + places.view(np.uint64))
+    is_common = np.bincount(numbers)[numbers] > max_rare
+    routes = np.where(is_common, mix(mix(ids.view(np.uint64)) + places.view(np.uint64)), hashes)
     routes[examples] = hashes[examples]
-    columns = [routes.view(np.int64), ids, places, np.bincount(numbers)[numbers] > 1]
-    return pa.record_batch(columns, ["route", "doc_id", "place", "is_shared"])
+    columns = [ids, is_common, routes.view(np.int64), places]
+    return pa.record_batch(columns, ["doc_id", "is_common", "route", "place"])
 
 
 def _cutter(anchoring: Anchoring) -> Callable[[Batches], Batches]:
@@ -195,6 +264,28 @@ def _cutter(anchoring: Anchoring) -> Callable[[Batches], Batches]:
             for first in range(0, len(order), FRAGMENTS_AT_ONCE):
                 part = order[first : first + FRAGMENTS_AT_ONCE]
                 yield fragments(units, symbols, ids[rows[part]], rows[part], places[part])
+            yield from passages(units, ids, batch["passages"])
+
+    def passages(units: Units, ids: np.ndarray, listed: pa.Array) -> Batches:
+        homes, starts, ends = (field.to_numpy() for field in listed.flatten().flatten())
+        rows = np.repeat(np.arange(len(listed)), listed.value_lengths())
+        # Where different texts have one id, a passage may reach beyond the end of the shorter one.
+        lengths = np.minimum(ends, np.diff(units.bounds)[rows]) - starts
+        fits = np.flatnonzero(lengths >= anchoring.window)
+        edges = np.flatnonzero(changes(np.cumsum(lengths[fits]) // PASSAGE_UNITS_AT_ONCE))
+        for part in np.split(fits, edges)[1:]:
+            row, start, length = rows[part], starts[part], lengths[part]
+            columns = {
+                "doc_id": ids[row],
+                "start": start,
+                "length": length,
+                "anchor_at": pa.nulls(len(part), pa.int64()),
+                "anchor": pa.nulls(len(part), pa.int64()),
+                "content": units.joined(ranges(units.bounds[row] + start, length), length),
+                "also_at": pa.nulls(len(part), pa.list_(pa.int64())),
+                "home": homes[part],
+            }
+            yield pa.record_batch(columns)
 
     def fragments(
         units: Units, symbols: np.ndarray, ids: np.ndarray, rows: np.ndarray, places: np.ndarray
@@ -215,6 +306,7 @@ def _cutter(anchoring: Anchoring) -> Callable[[Batches], Batches]:
             "anchor": pa.array(hashes, mask=~is_original),
             "content": pc.if_else(is_original, content, None),
             "also_at": list_array(twins, bounds_of(np.bincount(twins_of, minlength=len(same)))),
+            "home": pa.nulls(len(same), pa.int32()),
         }
         return pa.record_batch(columns).filter(~is_twin)
 

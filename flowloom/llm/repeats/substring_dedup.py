@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flowloom.llm.arrays import Batches, text_slices
 from flowloom.llm.columns import identified_texts
 from flowloom.llm.repeats import fragments, recompression
+from flowloom.llm.repeats.passages import repeats_in_passages
 from flowloom.llm.repeats.spans import by_document, cut_spans
 from flowloom.llm.steps import as_one_step, store
 from flowloom.llm.tasks import map_batches
@@ -27,6 +28,9 @@ from flowloom.llm.words import Words
 # Every round widens a symbol's context by at least this many words.
 CONTEXT_PER_ROUND = 3
 
+# Up to so many occurrences of a passage meet in one task. More are reduced before they move.
+MAX_RARE = 64
+
 
 def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     """Add `size` in words, the maximal word ranges `removed`, `n_removed` and the text `kept`.
@@ -48,10 +52,11 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     reach = math.ceil(window * 2 / 3)
     splits = choose_splits(texts, reach)
     choose = partial(recompression.highest_symbols, splits=splits, reach=reach, window=window)
-    anchoring = fragments.Anchoring(window, Words, choose, earlier=("doc_id",))
-    copies, originals = fragments.candidate_fragments(texts, anchoring)
+    anchoring = fragments.Anchoring(window, Words, choose, earlier=("doc_id",), max_rare=MAX_RARE)
+    copies, originals, passages = fragments.candidate_fragments(texts, anchoring)
     rivals = store(fragments.contested(originals))
-    return by_document(copies.union(_repeated_windows(rivals, window)))
+    common = copies.union(_repeated_windows(rivals, window))
+    return by_document(common.union(repeats_in_passages(passages, window)))
 
 
 def choose_splits(texts: DataFrame, reach: int) -> tuple[int, ...]:

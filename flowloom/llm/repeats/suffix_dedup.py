@@ -87,7 +87,7 @@ def repeated_spans(docs: DataFrame, window: int, sharding: Sharding) -> DataFram
     anchor_bytes = math.ceil(window / 3)
     choose = partial(minimisers, window=window, anchor_bytes=anchor_bytes)
     anchoring = fragments.Anchoring(window, Bytes, choose, earlier=("doc_id", "start"))
-    copies, originals = fragments.candidate_fragments(identified_texts(docs), anchoring)
+    copies, originals, _ = fragments.candidate_fragments(identified_texts(docs), anchoring)
     spans, to_sort = [copies], []
     while True:
         is_crowded = (F.col("rivals") > sharding.max_rivals) & F.lit(anchor_bytes < window)

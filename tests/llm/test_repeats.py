@@ -1,6 +1,7 @@
 """Both ways of removing repeated passages, against a dictionary of all windows."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowloom.llm.arrays import mix
-from flowloom.llm.repeats import recompression
+from flowloom.llm.repeats import fragments, recompression, substring_dedup
 from flowloom.llm.repeats.fragments import LENGTH_BITS, MAX_WINDOW
 from flowloom.llm.repeats.substring_dedup import remove_repeated_words
 from flowloom.llm.repeats.suffix_dedup import Sharding, minimisers, remove_repeated_bytes
@@ -78,6 +79,55 @@ def test_repeated_words_go(spark, tiny_batches, window):
     assert_cut_right(rows, words_of, " ".join, window, within_document=False)
 
 
+@pytest.mark.parametrize("max_rare", [1, 3, 10**6])
+def test_it_changes_nothing_which_anchors_count_as_rare(spark, tiny_batches, monkeypatch, max_rare):
+    monkeypatch.setattr(substring_dedup, "MAX_RARE", max_rare)
+    docs = awkward_rows(spark, patchwork(max_rare, 60))
+    rows = remove_repeated_words(docs).collect()
+    assert len(rows) == docs.count()
+    assert_cut_right(rows, words_of, " ".join, 13, within_document=False)
+
+
+@pytest.fixture
+def candidates(monkeypatch) -> list[dict]:
+    """Gets the rows that a run cuts out of its texts for comparing."""
+    seen, find = [], fragments.candidate_fragments
+
+    def recording(*arguments):
+        found = find(*arguments)
+        seen.extend(row.asDict() for rows in found for row in rows.collect())
+        return found
+
+    monkeypatch.setattr(fragments, "candidate_fragments", recording)
+    return seen
+
+
+def test_a_copied_passage_moves_whole_and_one_within_a_text_not_at_all(spark, candidates):
+    passage, refrain = prose(1, 600), prose(2, 100)
+    texts = {1: passage, 2: f"{prose(3, 50)} {passage} {prose(4, 50)}", 3: f"{refrain} " * 3}
+    rows = remove_repeated_words(documents(spark, texts)).collect()
+    assert_cut_right(rows, words_of, " ".join, 13, within_document=False)
+    assert sorted(row["doc_id"] for row in candidates) == [1, 2]
+
+
+def test_neither_many_copies_nor_long_ones_gather_in_one_home(spark, tiny_batches, candidates):
+    texts = dict.fromkeys(range(300), prose(1, 30)) | dict.fromkeys([300, 301], prose(2, 10_000))
+    rows = remove_repeated_words(documents(spark, texts)).collect()
+    assert_cut_right(rows, words_of, " ".join, 13, within_document=False)
+    words_at = Counter()
+    for row in candidates:
+        if "home" in row:
+            words_at[row["home"]] += len(row["content"].split())
+    assert max(words_at.values()) < 3 * fragments.HOME_UNITS
+
+
+def test_different_texts_with_one_id_lose_the_same_ranges(spark):
+    passage = prose(1, 40)
+    docs = documents(spark, {1: passage, 2: f"{prose(2, 5)} {passage}"}, (2, prose(3, 60)))
+    rows = remove_repeated_words(docs).select("doc_id", "size", "removed").collect()
+    assert sorted(rows) == [(1, 40, []), (2, 45, [(5, 45)]), (2, 60, [(5, 45)])]
+
+
 def test_very_long_texts_and_repeats_right_at_the_window(spark):
     long = prose(1, 70_000, "abcdefgh")
     words = long.split()
