@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowloom.functions.volumes import total, volume
+from flowloom.functions.volumes import total, total_if, volume
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.registry import Registry
 from flowloom.schemas import AS_PAIR, LONG, PAIR_SUMMARY, schema_of
@@ -49,11 +49,22 @@ def look_up_pairs(traffic: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataF
 
 
 def institution_links(
-    traffic: DataFrame, registry: Registry, rate: int = SAMPLING_RATE
+    traffic: DataFrame, registry: Registry, rate: int = SAMPLING_RATE, two_way: bool = False
 ) -> DataFrame:
-    """Scaled `bytes` per directed pair of labels, without catch-all or threshold."""
+    """Scaled `bytes` per directed pair of labels, without catch-all or threshold.
+
+    With `two_way`, both directions share one row: `src` is the lesser label, and `bytes_back` is
+    what `dst` sent to it. Traffic within one label counts as `bytes` only.
+    """
     named = registry.keeping("label").name_sums(traffic)
-    return named.groupBy("src", "dst").agg(volume(rate).alias("bytes"))
+    if not two_way:
+        return named.groupBy("src", "dst").agg(volume(rate).alias("bytes"))
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    goes_back = F.col("src") > F.col("dst")
+    return named.groupBy(*ends).agg(
+        (total_if(~goes_back, "ibyt") * rate).alias("bytes"),
+        (total_if(goes_back, "ibyt") * rate).alias("bytes_back"),
+    )
 
 
 def is_research_pair() -> Column:

@@ -11,15 +11,15 @@ from flowloom.session import materialize
 from flowloom.settings import NOISE_THRESHOLD, SAMPLING_RATE
 
 
-def _link_ends(links: DataFrame) -> DataFrame:
+def _link_ends(links: DataFrame, two_way: bool = False) -> DataFrame:
     """Each institution link as its sender sees it and as its receiver does."""
-    nothing = F.lit(0).cast("long")
+    back = F.col("bytes_back") if two_way else F.lit(0).cast("long")
     return links.select(
         both_ways(
             label=("src", "dst"),
             partner=("dst", "src"),
-            sent=("bytes", nothing),
-            received=(nothing, "bytes"),
+            sent=("bytes", back),
+            received=(back, "bytes"),
         )
     )
 
@@ -42,13 +42,12 @@ def inside_catch_all(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def balances(links: DataFrame, top: int = 5) -> DataFrame:
-    """What each institution sends, receives and keeps inside, and its `top` partners."""
+    """What each institution sends, receives and keeps inside, and its `top` partners.
+
+    `links` are two-way `institution_links`, so each already has all that two partners exchanged.
+    """
     external = F.col("label") != F.col("partner")
-    per_partner = materialize(
-        _link_ends(links)
-        .groupBy("label", "partner")
-        .agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
-    )
+    per_partner = _link_ends(materialize(links), two_way=True)
     totals = per_partner.groupBy("label").agg(
         total_if(external, "sent").alias("sent"),
         total_if(external, "received").alias("received"),

@@ -191,7 +191,7 @@ def all_other_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def institution_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every institution sends, receives and keeps inside, and its main partners."""
     data = Dataset(spark, data_dir)
-    return institutions.balances(institution_links(data.history, data.registry))
+    return institutions.balances(institution_links(data.history, data.registry, two_way=True))
 
 
 def research_share_daily(spark: SparkSession, data_dir: str) -> DataFrame:

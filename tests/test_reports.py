@@ -234,6 +234,23 @@ def test_the_worked_answer(spark, worked_dir, name):
     assert_same_rows(rows_of(result.where(condition)), expected)
 
 
+def test_a_balance_of_repeats_nulls_ties_and_internal_traffic(spark, tmp_path):
+    owners = [*OWNERS, (5, "Uni", "AU"), (6, None, None), (7, "Alone", "JP")]
+    traffic = [(1, 2, 1), (5, 2, 2), (5, 2, 2), (2, 1, 4), (3, 5, 9), (6, 1, None), (4, 9, 8)]
+    traffic += [(1, 5, 10), (5, 1, 20), (1, 1, 40), (7, 7, 3), (None, 1, 8), (4, None, 8)]
+    tables = {
+        "as_public": [(line_no, *owner) for line_no, owner in enumerate(owners)],
+        "flow_history": [flow(sas=sas, das=das, ibyt=ibyt) for sas, das, ibyt in traffic],
+    }
+    assert rows_of(QUERIES["institution_balance"](spark, write_dataset(tmp_path, tables))) == [
+        ("__.nan", 0, 0, 0, 1, [UNI]),
+        (UNI, 500, 1300, 7000, 3, [LAB, SHOP, "__.nan"]),
+        ("jp.Alone", 0, 0, 300, 0, []),
+        (LAB, 400, 500, 0, 1, [UNI]),
+        (SHOP, 900, 0, 0, 1, [UNI]),
+    ]
+
+
 def test_each_cause_of_drift_has_its_status(spark):
     routers = ["ok", "unrecorded", "doubled", "differs", "not_stored", "never_loaded"]
     flows = [flow(router=name) for name in routers] + [flow(router="no_first_slot", slot="0005")]

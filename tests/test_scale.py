@@ -13,7 +13,7 @@ from flowloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from flowloom.operators.ranking import number_rows, top_rows
 from flowloom.operators.sieve import surplus_copies
 from flowloom.operators.sightings import count_overlaps, second_sightings
-from flowloom.reports import queries
+from flowloom.reports import institutions, queries
 from flowloom.reports.transfers import large_transfers
 from flowloom.schemas import CONNECTION
 from flowloom.session import new_work_folder, shared_folder, tuned
@@ -147,6 +147,18 @@ def test_delivered_lines_are_judged_where_they_lie(spark, typical_dir, plan_of):
     assert shuffled and not any("line_text" in line or "fields" in line for line in shuffled)
 
 
+def test_a_balance_sums_both_directions_in_one_shuffle(
+    spark, typical_dir, configure, plan_of, monkeypatch
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    storing = MagicMock(wraps=institutions.materialize)
+    monkeypatch.setattr(institutions, "materialize", storing)
+    final_plan = plan_of(queries.institution_balance(spark, typical_dir))
+    assert [plan_of(*call.args).count(") Exchange") for call in storing.call_args_list] == [1]
+    assert re.findall(r"hashpartitioning\((\w+)#\d+, \d+\)", final_plan) == ["label", "label"]
+    assert final_plan.count(") Exchange") == 2 and "row_number(), 5, Partial" in final_plan
+
+
 def test_a_step_of_a_graph_loop_moves_values_but_no_arcs(spark):
     spokes = spark.range(1, 5001).selectExpr("0L AS src", "id AS dst")
     arcs = Arcs(both_directions(spokes))
