trace_matrix_cells: group by node numbers, not labels

Symptom: Tracing the cells shuffled 20.1 MB, written and read, for 26 MB of input.
Evidence: The largest shuffle, 9.4 MB, summed the history per cell and router-day with two label strings in each of its 227,417 rows.
Fix: Nodes are assigned once per registry entry, the history is grouped by their numbers, and the labels come back from the node list, whose length the options bound. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 340 -> 350 s, shuffle 0.68 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 273 -> 145 MB; at 6 GB of input CPU 798 -> 678 s, shuffle 4.16 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 654 -> 638 MB; with hot keys, at 1 GB of input CPU 326 -> 298 s, shuffle 0.65 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 319 -> 185 MB.

@@ -117,9 +117,11 @@ def order_home_first(nodes: DataFrame, home: Sequence[str] = HOME_COUNTRIES) ->
     return placed.select(*keyed.columns, (F.col("place") - 1).alias("new_idx"))
 
 
-def assign_nodes(named: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Replace each `src` and `dst` that isn't the `label` of a node with the catch-all."""
-    for end in ("src", "dst"):
+def assign_nodes(
+    named: DataFrame, nodes: DataFrame, by: Sequence[str] = (), ends: Sequence[str] = ("src", "dst")
+) -> DataFrame:
+    """Replace each of the `ends` that isn't the `label` of a node with the catch-all."""
+    for end in ends:
         listed = nodes.select(*by, F.col("label").alias(end), F.col("label").alias("node"))
         named = (
             named.join(F.broadcast(listed), [*by, end], "left")
@@ -129,6 +131,20 @@ def assign_nodes(named: DataFrame, nodes: DataFrame, by: Sequence[str] = ()) ->
     return named
 
 
+def number_by_node(registry: Registry, nodes: DataFrame) -> Registry:
+    """A registry that names each end by its node's `idx`, which is less to shuffle than a label."""
+
+    def numbered(entries: DataFrame) -> DataFrame:
+        return (
+            assign_nodes(entries, nodes, ends=["label"])
+            .join(F.broadcast(nodes.select("label", "idx")), "label")
+            .drop("label")
+            .withColumnRenamed("idx", "label")
+        )
+
+    return Registry(registry.lookup.view(numbered))
+
+
 def raw_matrix(
     traffic: DataFrame, registry: Registry, options: MatrixOptions, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from flowloom.functions.volumes import share, total, total_if, volume
 from flowloom.operators.captures import FOLDER_DAY, folder_days
 from flowloom.operators.literals import literal_rows
 from flowloom.operators.lookup import Lookup
-from flowloom.operators.matrix import MatrixOptions, assign_nodes, select_nodes
+from flowloom.operators.matrix import MatrixOptions, assign_nodes, number_by_node, select_nodes
 from flowloom.operators.ranking import top_rows
 from flowloom.operators.registry import Registry
 from flowloom.operators.sieve import surplus_copies
@@ -200,21 +200,24 @@ def cell_sources(
     """
     nodes = materialize(select_nodes(history, registry, options))
     counted = history.withColumn("history_rows", F.lit(1))
-    named = registry.name_sums(counted, ROUTER_DAY, ("ibyt", "history_rows"))
+    named = number_by_node(registry, nodes).name_sums(counted, ROUTER_DAY, ("ibyt", "history_rows"))
     parts = write_through(
-        assign_nodes(named.where(options.counts()), nodes)
-        .groupBy("src", "dst", *ROUTER_DAY)
+        named.where(options.counts())
+        .groupBy(*ROUTER_DAY, F.col("src").alias("src_idx"), F.col("dst").alias("dst_idx"))
         .agg(
             F.sum("history_rows").alias("history_rows"),
             volume(options.sampling_rate).alias("bytes"),
         )
         .withColumn("file_name", summary_file_name())
     )
-    cells = parts.groupBy("src", "dst").agg(F.sum("bytes").alias("cell"))
+    cells = parts.groupBy("src_idx", "dst_idx").agg(F.sum("bytes").alias("cell"))
     shown = cells.where((F.col("cell") >= options.min_bytes) & (F.col("cell") != 0))
+    for end in ("src", "dst"):
+        labels = nodes.selectExpr(f"idx AS {end}_idx", f"label AS {end}")
+        shown = shown.join(F.broadcast(labels), f"{end}_idx")
     loads = Lookup.of(ledger.groupBy("file_name").agg(F.min("load_date").alias("load_date")))
     # The options bound the number of cells.
-    traced = parts.join(F.broadcast(shown), ["src", "dst"])
+    traced = parts.join(F.broadcast(shown), ["src_idx", "dst_idx"])
     return loads.join_to(traced, "file_name", "left").select(
         *("src", "dst", *ROUTER_DAY, "file_name", "load_date", "history_rows", "bytes"),
         (F.col("cell") - F.col("bytes") < options.min_bytes).alias("decisive"),

@@ -251,6 +251,28 @@ def test_a_balance_of_repeats_nulls_ties_and_internal_traffic(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("is_registry_large", [False, True])
+def test_a_trace_of_repeats_nulls_and_filtered_traffic(spark, request, is_registry_large):
+    if is_registry_large:
+        request.getfixturevalue("without_broadcasts")
+    registry = registry_of(spark, *OWNERS, (5, "All Other", "ZZ"), (6, None, None))
+    traffic = [(1, 2, EDGE), (1, 2, EDGE), (1, 3, EDGE), (1, 5, 1), (1, 6, None), (2, 1, 1)]
+    traffic += [(1, 9, EDGE), (1, None, EDGE), (None, 2, EDGE)]
+    rows = [flow(sas=sas, das=das, ibyt=ibyt) for sas, das, ibyt in traffic]
+    rows.append(flow(router=None, ibyt=None))
+    ledger = table(spark, [(summary_name("r1"), loaded) for loaded in "bab"], LEDGER)
+
+    def traced(rows: list[dict], **filters) -> list[tuple]:
+        options = MatrixOptions([LAB, LAB], ranked_senders=1, **filters)
+        result = accounting.cell_sources(history_of(spark, *rows), ledger, registry, options)
+        return rows_of(result.drop("capture_day", "file_name"))
+
+    to_lab = [(UNI, LAB, None, None, 1, 0, False), (UNI, LAB, "r1", "a", 2, 200 * GB, True)]
+    assert traced(rows) == [*to_lab, (UNI, CATCH_ALL, "r1", "a", 3, 100 * GB + 100, True)]
+    assert traced(rows, research_only=True, countries=["AU"]) == to_lab
+    assert traced([]) == []
+
+
 def test_each_cause_of_drift_has_its_status(spark):
     routers = ["ok", "unrecorded", "doubled", "differs", "not_stored", "never_loaded"]
     flows = [flow(router=name) for name in routers] + [flow(router="no_first_slot", slot="0005")]

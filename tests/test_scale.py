@@ -13,7 +13,7 @@ from flowloom.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from flowloom.operators.ranking import number_rows, top_rows
 from flowloom.operators.sieve import surplus_copies
 from flowloom.operators.sightings import count_overlaps, second_sightings
-from flowloom.reports import institutions, queries
+from flowloom.reports import accounting, institutions, queries
 from flowloom.reports.transfers import large_transfers
 from flowloom.schemas import CONNECTION
 from flowloom.session import new_work_folder, shared_folder, tuned
@@ -159,6 +159,22 @@ def test_a_balance_sums_both_directions_in_one_shuffle(
     assert final_plan.count(") Exchange") == 2 and "row_number(), 5, Partial" in final_plan
 
 
+@pytest.fixture
+def trace_shuffles(spark, typical_dir, monkeypatch, without_broadcasts) -> list[str]:
+    """The schema of each shuffle by which a trace sums the history if the registry is large."""
+    storing = MagicMock(wraps=accounting.write_through)
+    monkeypatch.setattr(accounting, "write_through", storing)
+    queries.trace_matrix_cells(spark, typical_dir)
+    nodes = [storing.call_args.args[0]._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return [node.schema().catalogString() for node in nodes if node.nodeName() == "Exchange"]
+
+
+def test_a_trace_shuffles_no_labels(trace_shuffles):
+    assert set(re.findall(r"(\w+):string", " ".join(trace_shuffles))) == {"router"}
+
+
 def test_a_step_of_a_graph_loop_moves_values_but_no_arcs(spark):
     spokes = spark.range(1, 5001).selectExpr("0L AS src", "id AS dst")
     arcs = Arcs(both_directions(spokes))
