trace_matrix_cells: don't sum the history before naming it

Symptom: With a registry too large to broadcast, tracing wrote 516 MB of shuffle for 0.26 GB of input that has a fifth of its rows on one sender.
Evidence: The history was shuffled once just to sum it per router-day and AS pair, although a summary already has one row per exporter and AS pair.
Fix: name_sums takes sum_first=False, and the trace uses it to send its rows straight into the joins. Other callers, small registries and results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 340 -> 350 s, shuffle 0.68 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 273 -> 145 MB; at 6 GB of input CPU 798 -> 678 s, shuffle 4.16 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.16 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 654 -> 638 MB; with hot keys, at 1 GB of input CPU 326 -> 298 s, shuffle 0.65 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 319 -> 185 MB.

@@ -124,13 +124,15 @@ class Registry:
         by: Sequence[str] = (),
         counters: Sequence[str] = ("ibyt",),
         how: str = "inner",
+        sum_first: bool = True,
     ) -> DataFrame:
         """`name_ends` for a caller that goes on to add up `counters` per `by` and named ends.
 
         A broadcast registry names the rows where they lie. If it is too large for that, the rows
-        are summed per AS pair first, so that only sums are shuffled into the joins.
+        are summed per AS pair first, so that only sums are shuffled into the joins. That takes a
+        shuffle of its own, so turn `sum_first` off for rows that hardly merge.
         """
-        if not self.lookup.is_small:
+        if sum_first and not self.lookup.is_small:
             sums = [F.sum(name).alias(name) for name in counters]
             traffic = traffic.groupBy(*by, *AS_PAIR).agg(*sums)
         return self.name_ends(traffic.select(*by, *AS_PAIR, *counters), how)

@@ -200,7 +200,9 @@ def cell_sources(
     """
     nodes = materialize(select_nodes(history, registry, options))
     counted = history.withColumn("history_rows", F.lit(1))
-    named = number_by_node(registry, nodes).name_sums(counted, ROUTER_DAY, ("ibyt", "history_rows"))
+    numbered = number_by_node(registry, nodes)
+    # A router-day's summary already has one row per exporter and AS pair.
+    named = numbered.name_sums(counted, ROUTER_DAY, ("ibyt", "history_rows"), sum_first=False)
     parts = write_through(
         named.where(options.counts())
         .groupBy(*ROUTER_DAY, F.col("src").alias("src_idx"), F.col("dst").alias("dst_idx"))

@@ -175,6 +175,10 @@ def test_a_trace_shuffles_no_labels(trace_shuffles):
     assert set(re.findall(r"(\w+):string", " ".join(trace_shuffles))) == {"router"}
 
 
+def test_a_trace_shuffles_the_history_once_per_end_and_once_for_the_cells(trace_shuffles):
+    assert sum("capture_day" in schema for schema in trace_shuffles) == 3
+
+
 def test_a_step_of_a_graph_loop_moves_values_but_no_arcs(spark):
     spokes = spark.range(1, 5001).selectExpr("0L AS src", "id AS dst")
     arcs = Arcs(both_directions(spokes))
